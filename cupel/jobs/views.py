@@ -1,0 +1,17 @@
+"""Materialized views: a query's stored result, recomputed only when its input has moved on."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from cupel.sources.tables import Table
+
+
+def refresh_view(view: Table, source: Table, query: Callable[[DataFrame], DataFrame]) -> bool:
+    """Store `query` over `source` unless the view already reflects its newest load. Tells whether it did."""
+    head = source.head()
+    reflects = f"{source.location(head)}#{head.number}"
+    if view.tags().get("reflects") == reflects:
+        return False
+    view.overwrite(query(source.read(at=head)), tags={"reflects": reflects})
+    return True

@@ -1,0 +1,77 @@
+"""Folder operations on any file system that Spark can read."""
+
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+
+from cupel.session import shared_folder
+
+
+class Size(NamedTuple):
+    files: int
+    bytes: int
+
+
+class Folders:
+    """The Hadoop file system that holds `root`."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._fs = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def exists(self, path: str) -> bool:
+        return self._fs.exists(self._path(path))
+
+    def names(self, folder: str) -> list[str]:
+        """The entries of a folder; none if it is missing."""
+        if not self.exists(folder):
+            return []
+        return [status.getPath().getName() for status in self._fs.listStatus(self._path(folder))]
+
+    def size(self, folder: str) -> Size:
+        summary = self._fs.getContentSummary(self._path(folder))
+        return Size(summary.getFileCount(), summary.getLength())
+
+    def make(self, folder: str) -> None:
+        self._fs.mkdirs(self._path(folder))
+
+    def read_text(self, path: str) -> str:
+        stream = self._fs.open(self._path(path))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, path: str, text: str) -> None:
+        stream = self._fs.create(self._path(path), False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def rename(self, source: str, target: str) -> None:
+        """Give a folder a name that is not taken yet."""
+        if self.exists(target) or not self._fs.rename(self._path(source), self._path(target)):
+            raise OSError(f"cannot rename {source} to {target}; is another job writing there?")
+
+    @contextmanager
+    def staging(self, parent: str) -> Iterator[str]:
+        """A new folder that Spark's readers ignore. It is removed unless the block renames it."""
+        folder = f"{parent}/_staging-{uuid.uuid4().hex}"
+        try:
+            yield folder
+        finally:
+            self._fs.delete(self._path(folder), True)
+
+
+@contextmanager
+def stored_copy(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute `rows` once into the shared work folder, where they outlive any executor, for the block's length."""
+    spark = rows.sparkSession
+    parent = shared_folder(spark)
+    with Folders(spark, parent).staging(parent) as folder:
+        rows.write.parquet(f"{folder}/rows")
+        yield spark.read.schema(rows.schema).parquet(f"{folder}/rows")

@@ -1,0 +1,99 @@
+"""Gold tables of the country layout, kept up to date from a stream of feed rows.
+
+Rows may come in any order and in any batches; none is too late.
+"""
+
+from datetime import date
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cupel.operators.history import END
+from cupel.operators.layout import gather
+from cupel.operators.upsert import UpsertTable
+from cupel.plans import country
+from cupel.sources.folders import stored_copy
+from cupel.sources.tables import Table
+from cupel.sources.warehouse import Warehouse
+from cupel.streaming.trigger import Batch, Target, run_until_caught_up
+
+# The type 2 dimension is partitioned by the month in which a version ended.
+END_MONTH = "end_month"
+STILL_OPEN = date(9999, 12, 1)
+
+
+def refresh_running_sales(warehouse: Warehouse, feed: DataFrame, full_refresh: bool = False) -> DataFrame:
+    """Add the new valid rows to the sales figures per country in `running_sales`, and return that table.
+
+    Spark's state store holds one line per country, and the table is replaced after every batch.
+    """
+    table = warehouse["running_sales"]
+    valid = country.with_validity(country.bronze(feed)).where(country.ACCEPTED)
+    totals = country.country_sales(valid).withColumnRenamed("total_customers", "accepted_rows")
+    run_until_caught_up(
+        totals,
+        [Target(table, totals)],
+        lambda batch: batch.overwrite(table, batch.rows),
+        full_refresh=full_refresh,
+        output_mode="complete",
+    )
+    warehouse.expose("running_sales")
+    return table.read()
+
+
+def refresh_dim_type1(
+    warehouse: Warehouse, feed: DataFrame, full_refresh: bool = False, tiles: int | None = None
+) -> DataFrame:
+    """Upsert the new valid rows into `live_dim_type1`, clustered by account, and return the dimension."""
+    table = warehouse["live_dim_type1"]
+    dimension = UpsertTable(table, country.KEYS, country.SEQUENCE, country.KEYS, tiles)
+    changes = _accepted(feed).select(*country.KEYS, *country.TRACKED, *country.SEQUENCE)
+
+    def store(batch: Batch) -> None:
+        if not batch.is_stored_in(table):
+            dimension.merge(batch.rows, batch.tags)
+        dimension.upkeep()
+
+    run_until_caught_up(changes, [Target(table, dimension.as_stored(changes))], store, full_refresh=full_refresh)
+    return country.as_dim_type1(dimension.read())
+
+
+def refresh_dim_type2(warehouse: Warehouse, feed: DataFrame, full_refresh: bool = False) -> DataFrame:
+    """Work the new valid rows into the versions in `live_dim_type2`, and return the dimension.
+
+    `change_log` keeps all valid rows, because a late one can split a version that earlier rows had joined.
+    """
+    table, log = warehouse["live_dim_type2"], warehouse["change_log"]
+    changes = _accepted(feed)
+
+    def store(batch: Batch) -> None:
+        batch.append(log, batch.rows)
+        if not batch.is_stored_in(table):
+            _merge_versions(table, batch, batch.rows_in(log), batch.rows_before(log))
+
+    targets = [Target(table, _with_end_month(country.history().shape(changes)), END_MONTH), Target(log, changes)]
+    run_until_caught_up(changes, targets, store, full_refresh=full_refresh)
+    warehouse.expose("live_dim_type2")
+    return table.read().drop(END_MONTH)
+
+
+def _merge_versions(table: Table, batch: Batch, changes: DataFrame, earlier_changes: DataFrame) -> None:
+    """Rewrite the months from the batch's earliest change on; versions that ended before are not even read."""
+    history = country.history()
+    since = changes.agg(F.trunc(F.min(history.instant), "month")).first()[0]
+    if since is None:
+        return
+    stored = table.read().where(F.col(END_MONTH) >= since).drop(END_MONTH)
+    unaffected, to_build = history.reopen(stored, changes, earlier_changes)
+    with stored_copy(to_build) as rows:
+        versions = _with_end_month(unaffected.unionByName(history.build(rows)))
+        months = [month for month in table.partitions() if month >= since.isoformat()]
+        table.replace_partitions(gather(versions, END_MONTH), months, tags=batch.tags)
+
+
+def _with_end_month(versions: DataFrame) -> DataFrame:
+    return versions.withColumn(END_MONTH, F.coalesce(F.trunc(END, "month"), F.lit(STILL_OPEN)))
+
+
+def _accepted(feed: DataFrame) -> DataFrame:
+    return country.accepted(country.bronze(feed))
