@@ -1,4 +1,6 @@
-"""What counts as a valid e-mail, country and status, as SQL conditions on a named column."""
+"""What counts as a valid e-mail, country and status, as SQL conditions on a column."""
+
+from cupel.functions.sql_text import wholly_matches
 
 # The accepted shape of an e-mail, the countries that are served, and the states an account can be in.
 EMAIL_PATTERN = "[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+[.][A-Za-z]{2,}"
@@ -6,13 +8,8 @@ COUNTRIES = ("US", "GB", "CA", "AU", "DE", "FR", "IT", "ES")
 STATUSES = ("active", "inactive", "pending")
 
 
-def whole(pattern: str) -> str:
-    """Anchor a pattern at both ends. `$` would not do: it also matches before a final line break."""
-    return rf"\A(?:{pattern})\z"
-
-
 def is_email(column: str) -> str:
-    return f"{column} RLIKE r'{whole(EMAIL_PATTERN)}'"
+    return wholly_matches(column, EMAIL_PATTERN)
 
 
 def is_country(column: str) -> str:

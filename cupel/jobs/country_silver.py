@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cupel.jobs.country_bronze import CLUSTER_COLUMNS
 from cupel.operators.quality import Audit, fatal_for, kept_by
-from cupel.operators.upsert import Upkeep, UpsertTable
+from cupel.operators.upsert import UpsertTable
 from cupel.plans import country
 from cupel.sources.feeds import COUNTRY_FEED, require_columns
 from cupel.sources.tables import Load, Table
@@ -50,28 +50,17 @@ def publish_by_file(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     verdicts = warehouse["file_verdicts"].read()
     kept = rows.where(in_bronze & kept_by(country.SILVER_RULES))
     warehouse["published_rows"].overwrite(kept.join(verdicts.where("violations = 0"), "export_file", "left_semi"))
+    warehouse.expose("file_verdicts", "published_rows")
 
     stored = warehouse["published_rows"].read().groupBy("export_file").agg(F.count("*").alias("stored_rows"))
     return verdicts.join(stored, "export_file", "left").fillna(0, "stored_rows")
 
 
-class MergedSilver:
-    """Silver kept by nightly merges and clustered by account and country.
+def merged_silver(table: Table) -> UpsertTable:
+    """Silver as nightly merges keep it, clustered by account and country."""
+    return UpsertTable(table, country.KEYS, country.SEQUENCE, CLUSTER_COLUMNS, visible="country_valid")
 
-    An account whose latest row has an invalid country is stored but not shown, so that an older row
-    that comes late cannot bring it back.
-    """
-
-    def __init__(self, table: Table, tiles: int | None = None):
-        self._rows = UpsertTable(table, country.KEYS, country.SEQUENCE, CLUSTER_COLUMNS, tiles)
-
-    def merge(self, bronze_rows: DataFrame) -> Load:
-        """Apply new bronze rows; the first call builds the table."""
-        return self._rows.merge(country.cleansed(bronze_rows).where("email_valid"))
-
-    def upkeep(self) -> Upkeep:
-        """Sort again those parts of the table that merges have put out of order."""
-        return self._rows.upkeep()
 
-    def read(self, at: Load | None = None) -> DataFrame:
-        return self._rows.read(at).where(kept_by(country.SILVER_RULES))
+def merge(table: Table, bronze_rows: DataFrame) -> Load:
+    """Merge new bronze rows into `merged_silver`; the first call builds it. Follow it with that table's upkeep."""
+    return merged_silver(table).merge(country.cleansed(bronze_rows).where("email_valid"))

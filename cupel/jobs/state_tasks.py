@@ -13,10 +13,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cupel.functions.sql_text import quoted
 from cupel.plans import state
 from cupel.session import run_together
-from cupel.sources.feeds import STATE_FEED, require_columns, with_arrival
-from cupel.sources.warehouse import Warehouse, quoted
+from cupel.sources.feeds import STATE_FEED, open_source, require_columns, with_arrival
+from cupel.sources.warehouse import Warehouse
 
 _log = logging.getLogger(__name__)
 
@@ -25,7 +26,7 @@ _log = logging.getLogger(__name__)
 class Attempt:
     """One try at a run of the chain.
 
-    `source` names the feed table and defaults to `state_feed` in the tasks' schema. `before_publish`
+    `source` is the feed's table or path, by default `state_feed` in the tasks' schema. `before_publish`
     gets a table's name once its rows are written, and can keep them from being published by raising.
     """
 
@@ -45,9 +46,9 @@ class ChainFailed(Exception):
 
 
 def bronze_task(spark: SparkSession, catalog: str, schema: str, attempt: Attempt = Attempt()) -> None:
-    feed = with_arrival(spark.table(attempt.source or quoted(catalog, schema, state.SOURCE)), STATE_FEED)
-    rows = state.bronze(require_columns(feed, STATE_FEED), attempt.source or f"{catalog}.{schema}.{state.SOURCE}")
-    _publish(Warehouse.in_catalog(spark, catalog, schema), "bronze", rows, attempt)
+    source = attempt.source or quoted(catalog, schema, state.SOURCE)
+    feed = require_columns(with_arrival(open_source(spark, source), STATE_FEED), STATE_FEED)
+    _publish(Warehouse.in_catalog(spark, catalog, schema), "bronze", state.bronze(feed, source), attempt)
 
 
 def silver_task(spark: SparkSession, catalog: str, schema: str, attempt: Attempt = Attempt()) -> None:

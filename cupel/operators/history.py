@@ -40,18 +40,20 @@ class History:
     def instant(self) -> str:
         return self.sequence_by[0]
 
-    def build(self, changes: DataFrame, slices: int | None = None) -> DataFrame:
+    def build(self, changes: DataFrame, slices: int | None = None, sampled: DataFrame | None = None) -> DataFrame:
         """All versions, from all changes in any order. Changes without a key or instant are ignored.
 
         An ordinary key takes one shuffle and one window. A key with more than 1/`slices` of the rows
         would overload its task, so its timeline is cut into slices of that size, which are versioned
         side by side and then joined at their edges. A small sample, drawn at once, finds those keys
         and cuts; both ways give the same versions, so the sample cannot affect the result.
+        It can be drawn from `sampled`, a superset of the changes that is cheaper to scan.
         """
         changes = changes.dropna(subset=[*self.keys, self.instant])
         slices = slices or _default_slices(changes)
         key_hash, position = F.xxhash64(*self.keys), _position(changes, self.instant)
-        sample = sample_rows(changes.select(key_hash, position), slices * _SAMPLE_ROWS_PER_SLICE)
+        population = (changes if sampled is None else sampled).select(key_hash, position)
+        sample = sample_rows(population, slices * _SAMPLE_ROWS_PER_SLICE)
         hot_keys = {key for key, rows in Counter(key for key, _ in sample).items() if rows * slices > len(sample)}
         if not hot_keys:
             versions = self._versions_per_key(changes)

@@ -6,12 +6,11 @@ it needs neither the hashing nor the broadcast that a model in memory would.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from math import log
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Every row has this feature, so its counts are the class frequencies.
+# Every training row has this feature, so its counts are the class frequencies.
 _EVERY_ROW = ""
 # Evidence is summed as whole numbers of this unit, so the order of addition cannot change a prediction.
 _UNIT = 1e-6
@@ -32,29 +31,25 @@ class NaiveBayes:
     def train(self, rows: DataFrame, label: str) -> DataFrame:
         """The model: for each feature, how often it occurred with each class."""
         counts = F.array(*(F.count_if(F.col(label) == name) for name in self.classes))
-        return self._by_feature(rows, [label]).groupBy("feature").agg(counts.alias("counts"))
+        features = F.array_append(self.features, feature(F.lit(_EVERY_ROW), 1))
+        sightings = rows.select(label, F.inline(features)).where("feature IS NOT NULL")
+        return sightings.groupBy("feature").agg(counts.alias("counts"), F.count("*").alias("sightings"))
 
     def predict(self, model: DataFrame, rows: DataFrame, ids: Sequence[str]) -> DataFrame:
         """The `ids` of each row, which must identify it, with a `prediction` and its probability `confidence`."""
-        priors = self._priors(model)
-        places = range(len(self.classes))
-        counts = [F.coalesce(F.col("counts")[place], F.lit(0)) for place in places]
-        smoothing = F.col("smoothing")
-        # How much likelier a class is given the feature than without it; 1 for an unseen feature.
-        lifts = [(count / prior + smoothing) / (sum(counts) + smoothing) for count, prior in zip(counts, priors)]
-        scores = [F.sum(F.floor(F.log(lift) / _UNIT)) * _UNIT + log(prior) for lift, prior in zip(lifts, priors)]
-        scored = self._by_feature(rows, ids).join(model, "feature", "left").groupBy(*ids)
-        best = F.array_max("scores")
-        return scored.agg(F.array(*scores).alias("scores")).select(
+        scores = []
+        for place, prior in enumerate(self._priors(model)):
+            # How much likelier the class is with the feature than without it. An unseen feature says nothing.
+            lift = f"coalesce((counts[{place}] / {prior!r}D + smoothing) / (sightings + smoothing), 1)"
+            scores.append(F.expr(f"sum(floor(ln({lift}) / {_UNIT})) * {_UNIT} + ln({prior!r}D)"))
+        evidence = rows.select(*ids, F.inline_outer(self.features)).join(model, "feature", "left")
+        scored = evidence.groupBy(*ids).agg(F.array(*scores).alias("scores")).withColumn("best", F.array_max("scores"))
+        return scored.select(
             *ids,
-            F.element_at(F.lit(list(self.classes)), F.array_position("scores", best).cast("int")).alias("prediction"),
-            (1 / sum(F.exp(F.col("scores")[place] - best) for place in places)).alias("confidence"),
+            F.element_at(F.lit(list(self.classes)), F.expr("int(array_position(scores, best))")).alias("prediction"),
+            F.expr("1 / aggregate(scores, 0D, (total, score) -> total + exp(score - best))").alias("confidence"),
         )
 
-    def _by_feature(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-        features = F.array_append(self.features, feature(F.lit(_EVERY_ROW), 1))
-        return rows.select(*columns, F.inline(features)).where(F.col("feature").isNotNull())
-
     def _priors(self, model: DataFrame) -> list[float]:
         line = model.where(F.col("feature") == _EVERY_ROW).first()
         counts = [count + 1 for count in line.counts] if line else [1] * len(self.classes)

@@ -7,13 +7,13 @@ one rule drops is still counted by the others and can still fail the refresh.
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from enum import StrEnum
-from functools import cached_property, reduce
-from operator import and_, or_
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.functions.frames import small_frame
+from cupel.functions.sql_text import literal
 
 FAILED_RULES = "failed_rules"
 
@@ -33,8 +33,9 @@ class Rule:
     action: Action = Action.WARN
 
     @property
-    def broken(self) -> Column:
-        return ~F.expr(self.condition).eqNullSafe(True)
+    def broken(self) -> str:
+        """The SQL condition of the rows that break the rule. It is never null."""
+        return f"({self.condition}) IS NOT TRUE"
 
 
 class RuleViolation(Exception):
@@ -47,12 +48,12 @@ class RuleViolation(Exception):
 
 def kept_by(rules: Sequence[Rule]) -> Column:
     """True for rows that no rule drops, else false or null. Left bare so that scans can apply it."""
-    return reduce(and_, (F.expr(rule.condition) for rule in rules if rule.action is Action.DROP), F.lit(True))
+    return F.expr(" AND ".join(f"({rule.condition})" for rule in rules if rule.action == Action.DROP) or "true")
 
 
 def fatal_for(rules: Sequence[Rule]) -> Column:
     """True for rows that break a fail rule, else false."""
-    return reduce(or_, (rule.broken for rule in rules if rule.action is Action.FAIL), F.lit(False))
+    return F.expr(" OR ".join(rule.broken for rule in rules if rule.action == Action.FAIL) or "false")
 
 
 def enforce(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -62,15 +63,17 @@ def enforce(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """
     verdict = kept_by(rules)
     for rule in reversed(rules):
-        if rule.action is Action.FAIL:
+        if rule.action == Action.FAIL:
             # Raising from the filter keeps the check in the plan; an unused column would be pruned.
-            verdict = F.when(rule.broken, F.raise_error(f"a row violates rule {rule.name}")).otherwise(verdict)
+            stop = F.raise_error(f"a row violates rule {rule.name}")
+            verdict = F.when(F.expr(rule.broken), stop).otherwise(verdict)
     return rows.where(verdict)
 
 
 def with_failed_rules(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Add the names of the rules that each row breaks, in the order of `rules`."""
-    return rows.withColumn(FAILED_RULES, F.array_compact(F.array(*(F.when(r.broken, r.name) for r in rules))))
+    names = F.array(*(F.when(F.expr(rule.broken), rule.name) for rule in rules))
+    return rows.withColumn(FAILED_RULES, F.array_compact(names))
 
 
 def split(rows: DataFrame, rules: Sequence[Rule]) -> tuple[DataFrame, DataFrame]:
@@ -81,21 +84,17 @@ def split(rows: DataFrame, rules: Sequence[Rule]) -> tuple[DataFrame, DataFrame]
 
 def rule_counts(rows: DataFrame, rules: Sequence[Rule], by: Sequence[str] = ()) -> DataFrame:
     """Passed and failed rows per rule and per group of `by`, in one pass whatever the number of rules."""
-    lines = [
-        F.struct(
-            F.lit(rule.name).alias("rule_name"),
-            F.lit(rule.action.value).alias("rule_action"),
-            (F.col("judged") - F.col(f"failed_{place}")).alias("passed"),
-            F.col(f"failed_{place}").alias("failed"),
-        )
+    lines = ", ".join(
+        f"struct({literal(rule.name)} AS rule_name, '{rule.action}' AS rule_action,"
+        f" judged - failed_{place} AS passed, failed_{place} AS failed)"
         for place, rule in enumerate(rules)
-    ]
-    return rows.groupBy(*by).agg(*_tallies(rules)).select(*by, F.inline(F.array(*lines)))
+    )
+    return rows.groupBy(*by).agg(*_tallies(rules)).select(*by, F.expr(f"inline(array({lines}))"))
 
 
 def _tallies(rules: Sequence[Rule]) -> list[Column]:
-    failures = [F.count_if(rule.broken).alias(f"failed_{place}") for place, rule in enumerate(rules)]
-    return [F.count("*").alias("judged"), *failures]
+    failures = [F.expr(f"count_if({rule.broken}) AS failed_{place}") for place, rule in enumerate(rules)]
+    return [F.expr("count(*) AS judged"), *failures]
 
 
 class Audit:
@@ -118,7 +117,7 @@ class Audit:
 
     def verify(self) -> None:
         """After the write, raise `RuleViolation` if any row broke a fail rule."""
-        fatal = [line for line in self._lines if line["rule_action"] is Action.FAIL and line["failed"]]
+        fatal = [line for line in self._lines if line["rule_action"] == Action.FAIL and line["failed"]]
         if fatal:
             raise RuleViolation({line["rule_name"]: line["failed"] for line in fatal})
 

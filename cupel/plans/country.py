@@ -104,7 +104,7 @@ def history(sequence: Sequence[str] = SEQUENCE) -> History:
 
 def dim_type2(bronze_rows: DataFrame, sequence: Sequence[str] = SEQUENCE) -> DataFrame:
     """Every valid description that each account has had, with the time in which it held."""
-    return history(sequence).build(accepted(bronze_rows))
+    return history(sequence).build(accepted(bronze_rows), sampled=bronze_rows)
 
 
 def country_sales(silver_rows: DataFrame) -> DataFrame:

@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.functions.frames import union_all
-from cupel.jobs import country_bronze
-from cupel.jobs.country_silver import MergedSilver
+from cupel.jobs import country_bronze, country_silver
 from cupel.operators.clustering import skipping_report, write_clustered
 from cupel.operators.layout import compact
 from cupel.plans import country
@@ -40,11 +39,11 @@ def silver_cluster_upkeep(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     table, rows = Warehouse.scratch(spark, "cluster-upkeep")["silver"], bronze(spark, sf_dir)
     nights = sorted(row.load_date for row in rows.select("load_date").distinct().collect())[-MERGED_NIGHTS:]
-    silver = MergedSilver(table)
-    silver.merge(rows.where(~F.col("load_date").isin(nights)))
+    silver = country_silver.merged_silver(table)
+    country_silver.merge(table, rows.where(~F.col("load_date").isin(nights)))
 
     def merge_night(night: date | None) -> DataFrame:
-        silver.merge(rows.where(F.col("load_date") == night))
+        country_silver.merge(table, rows.where(F.col("load_date") == night))
         upkeep = silver.upkeep()
         return silver.read().select(
             F.lit(night).cast("date").alias("load_date"),

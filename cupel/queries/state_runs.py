@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 
 from cupel.functions.checks import EMAIL_PATTERN, STATUSES
 from cupel.functions.frames import union_all
+from cupel.functions.sql_text import quoted
 from cupel.jobs.state_tasks import Attempt, ChainFailed, finished_tasks, run_chain
 from cupel.operators.profile import row_counts, side_by_side
 from cupel.plans import state
 from cupel.queries.state_tables import STATE_LAYERS_SQL, read_feed, run_time
 from cupel.session import work_folder
 from cupel.sources.feeds import source_path
-from cupel.sources.warehouse import Warehouse, quoted
+from cupel.sources.warehouse import Warehouse
 from cupel.streaming.replay import Replay
 from cupel.streaming.state_refresh import TABLES, StateRefresh
 

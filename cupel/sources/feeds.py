@@ -50,6 +50,18 @@ def source_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
+def open_source(spark: SparkSession, source: str) -> DataFrame:
+    """A catalog table or, if `source` holds a slash, the Parquet files at that path."""
+    return spark.read.parquet(source) if "/" in source else spark.table(source)
+
+
+def open_stream(spark: SparkSession, source: str) -> DataFrame:
+    """The appends to a catalog table or to a folder of Parquet files."""
+    if "/" not in source:
+        return spark.readStream.table(source)
+    return spark.readStream.schema(open_source(spark, source).schema).parquet(source)
+
+
 def require_columns(rows: DataFrame, required: Mapping[str, str]) -> DataFrame:
     """Return `rows`, or raise with every missing or mistyped column. Further columns are welcome."""
     found = dict(rows.dtypes)

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from cupel.functions.sql_text import quoted
 from cupel.sources.folders import Folders, Size
 
 LOAD_ID = "load_id"
@@ -44,6 +45,11 @@ class Load:
     replaced_in: Mapping[str, int] = field(default_factory=dict)
     tags: Mapping[str, object] = field(default_factory=dict)
 
+    @property
+    def folder_columns(self) -> list[str]:
+        """The columns that name the folders inside a load."""
+        return [name for name in (self.partition_by, self.grouped and FILE_GROUP) if name]
+
 
 class Table:
     """A stored table. Writers may pass `tags`, which are published together with the rows."""
@@ -122,7 +128,7 @@ class Table:
         if not folders:
             return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in at.schema))
         reader = self.spark.read.schema(at.schema).option("basePath", self.location(at))
-        return reader.parquet(*folders).select(*at.schema.names)
+        return reader.parquet(*folders).selectExpr(*map(quoted, at.schema.names))
 
     def read_stream(self) -> DataFrame:
         """Follow the appends to the current version."""
@@ -174,14 +180,12 @@ class Table:
 
     @staticmethod
     def _write(rows: DataFrame, load: Load, folder: str, check: Check | None) -> None:
-        levels = [load.partition_by] if load.partition_by else []
-        if load.grouped:
-            # Spark reads a set of folders in one scan only if all are nested alike.
-            rows = rows if FILE_GROUP in rows.columns else rows.withColumn(FILE_GROUP, F.lit("all"))
-            levels.append(FILE_GROUP)
-        else:
+        # Spark reads a set of folders in one scan only if all are nested alike.
+        if not load.grouped:
             rows = rows.drop(FILE_GROUP)
-        rows.write.partitionBy(*levels).parquet(folder)
+        elif FILE_GROUP not in rows.columns:
+            rows = rows.withColumn(FILE_GROUP, F.lit("all"))
+        rows.write.partitionBy(*load.folder_columns).parquet(folder)
         if check:
             check()
 

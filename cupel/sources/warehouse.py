@@ -4,18 +4,13 @@ from collections import defaultdict
 
 from pyspark.sql import SparkSession
 
+from cupel.functions.sql_text import literal, quoted
 from cupel.session import work_folder
 from cupel.sources.folders import Folders
-from cupel.sources.tables import LOAD_ID, Load, Table
+from cupel.sources.tables import FILE_GROUP, LOAD_ID, Load, Table
 
-
-def quoted(*parts: str) -> str:
-    """A dotted SQL name whose parts may hold any character."""
-    return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
-
-
-def _text(value: str) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+# A table whose stored rows are not what readers should see names a query over `{rows}` in this tag.
+VIEW_TAG = "view"
 
 
 class Warehouse:
@@ -29,13 +24,13 @@ class Warehouse:
     @classmethod
     def in_catalog(cls, spark: SparkSession, catalog: str, schema: str, location: str | None = None) -> "Warehouse":
         """The warehouse in the folder of `catalog.schema`. A missing schema is created, at `location` if given."""
-        where = f"LOCATION {_text(location)}" if location else ""
+        where = f"LOCATION {literal(location)}" if location else ""
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(catalog, schema)} {where}")
         return cls(spark, spark.catalog.getDatabase(quoted(catalog, schema)).locationUri, (catalog, schema))
 
     @classmethod
     def scratch(cls, spark: SparkSession, purpose: str) -> "Warehouse":
-        """A new, empty warehouse in the session's shared work folder."""
+        """A new, empty warehouse in the session's shared folder."""
         return cls(spark, work_folder(spark, purpose))
 
     def __getitem__(self, name: str) -> Table:
@@ -45,39 +40,40 @@ class Warehouse:
         return sorted(name for name in Folders(self.spark, self.root).names(self.root) if self[name].exists())
 
     def expose(self, *names: str) -> None:
-        """Point `catalog.schema.name` at each table's published state. Without a namespace, do nothing."""
+        """Make `catalog.schema.name` show each table's published state. Without a namespace, do nothing.
+
+        The name is a view on the external table `name_v<version>`, so SQL readers switch in one step.
+        """
         for name in names if self.namespace else ():
-            table = self[name]
-            head = table.head()
-            declare = self._declare_view if head.partition_by else self._declare_table
-            declare(quoted(*self.namespace, name), table, head)
-
-    def _declare_table(self, sql_name: str, table: Table, head: Load) -> None:
-        columns = {f.name: f"{quoted(f.name)} {f.dataType.simpleString()}" for f in head.schema}
-        location = _text(table.location(head))
-        if not self.spark.catalog.tableExists(sql_name):
-            self.spark.sql(
-                f"CREATE TABLE {sql_name} ({', '.join(columns.values())}) USING parquet "
-                f"OPTIONS (recursiveFileLookup true) LOCATION {location}"
-            )
-            return
-        self.spark.sql(f"ALTER TABLE {sql_name} SET LOCATION {location}")
-        known = self.spark.table(sql_name).columns
-        if added := [definition for name, definition in columns.items() if name not in known]:
-            self.spark.sql(f"ALTER TABLE {sql_name} ADD COLUMNS ({', '.join(added)})")
-        self.spark.catalog.refreshTable(sql_name)
-
-    def _declare_view(self, sql_name: str, table: Table, head: Load) -> None:
-        """A partitioned table becomes a view whose partition filter hides the replaced folders."""
-        replaced = defaultdict(list)
-        for value, number in head.replaced_in.items():
-            replaced[number].append(_text(value))
-        partition = f"CAST({quoted(head.partition_by)} AS STRING)"
-        hidden = [f"({LOAD_ID} < {n} AND {partition} IN ({', '.join(values)}))" for n, values in replaced.items()]
-        filled = bool(table.partitions())
-        columns = ", ".join(
-            f"CAST({quoted(f.name) if filled else 'NULL'} AS {f.dataType.simpleString()}) AS {quoted(f.name)}"
-            for f in head.schema
+            head = self[name].head()
+            files = quoted(*self.namespace, f"{name}_v{head.version}")
+            self._declare_files(files, self[name].location(head), head)
+            rows = f"(SELECT {', '.join(map(quoted, head.schema.names))} FROM {files} WHERE {_not_replaced(head)})"
+            query = head.tags.get(VIEW_TAG, "{rows}").format(rows=rows)
+            self.spark.sql(f"CREATE OR REPLACE VIEW {quoted(*self.namespace, name)} AS {query}")
+
+    def _declare_files(self, sql_name: str, location: str, head: Load) -> None:
+        types = {f.name: f.dataType.simpleString() for f in head.schema} | {LOAD_ID: "int"}
+        if head.grouped:
+            types[FILE_GROUP] = "string"
+        columns = {name: f"{quoted(name)} {data_type}" for name, data_type in types.items()}
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {sql_name} ({', '.join(columns.values())}) USING parquet "
+            f"PARTITIONED BY ({', '.join(map(quoted, [LOAD_ID, *head.folder_columns]))}) LOCATION {literal(location)}"
         )
-        source = f"FROM parquet.{quoted(table.location(head))} WHERE ({' OR '.join(hidden) or 'false'}) IS NOT TRUE"
-        self.spark.sql(f"CREATE OR REPLACE VIEW {sql_name} AS SELECT {columns} {source if filled else 'WHERE false'}")
+        declared = self.spark.table(sql_name).columns
+        if added := [column for name, column in columns.items() if name not in declared]:
+            self.spark.sql(f"ALTER TABLE {sql_name} ADD COLUMNS ({', '.join(added)})")
+        self.spark.catalog.recoverPartitions(sql_name)
+
+
+def _not_replaced(head: Load) -> str:
+    """A condition on partition columns that hides the folders which later loads have replaced."""
+    replaced = defaultdict(list)
+    for value, number in head.replaced_in.items():
+        replaced[number].append(literal(value))
+    hidden = [
+        f"{LOAD_ID} < {number} AND CAST({quoted(head.partition_by)} AS STRING) IN ({', '.join(values)})"
+        for number, values in replaced.items()
+    ]
+    return f"({' OR '.join(hidden)}) IS NOT TRUE" if hidden else "true"

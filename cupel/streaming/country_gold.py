@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cupel.functions.checks import COUNTRIES
 from cupel.operators.history import END
 from cupel.operators.layout import gather
 from cupel.operators.upsert import UpsertTable
@@ -36,17 +37,16 @@ def refresh_running_sales(warehouse: Warehouse, feed: DataFrame, full_refresh: b
         lambda batch: batch.overwrite(table, batch.rows),
         full_refresh=full_refresh,
         output_mode="complete",
+        state_partitions=len(COUNTRIES),
     )
     warehouse.expose("running_sales")
     return table.read()
 
 
-def refresh_dim_type1(
-    warehouse: Warehouse, feed: DataFrame, full_refresh: bool = False, tiles: int | None = None
-) -> DataFrame:
+def refresh_dim_type1(warehouse: Warehouse, feed: DataFrame, full_refresh: bool = False) -> DataFrame:
     """Upsert the new valid rows into `live_dim_type1`, clustered by account, and return the dimension."""
     table = warehouse["live_dim_type1"]
-    dimension = UpsertTable(table, country.KEYS, country.SEQUENCE, country.KEYS, tiles)
+    dimension = UpsertTable(table, country.KEYS, country.SEQUENCE, cluster_by=country.KEYS)
     changes = _accepted(feed).select(*country.KEYS, *country.TRACKED, *country.SEQUENCE)
 
     def store(batch: Batch) -> None:
@@ -54,7 +54,8 @@ def refresh_dim_type1(
             dimension.merge(batch.rows, batch.tags)
         dimension.upkeep()
 
-    run_until_caught_up(changes, [Target(table, dimension.as_stored(changes))], store, full_refresh=full_refresh)
+    run_until_caught_up(changes, [Target(table, changes)], store, full_refresh=full_refresh)
+    warehouse.expose("live_dim_type1")
     return country.as_dim_type1(dimension.read())
 
 
