@@ -1,202 +1,196 @@
 """Run the jobs from the command line: `python -m cupel --schema NAME COMMAND ...`."""
 
 import argparse
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cupel.functions.sql_text import quoted
 from cupel.jobs import country_bronze, country_build, country_model, country_silver, state_tasks
-from cupel.operators.changes import table_changes
+from cupel.jobs.change_capture import capture_changes
 from cupel.operators.clustering import skipping_report, write_clustered
-from cupel.operators.layout import compact
+from cupel.operators.layout import compact, superseded_folders
 from cupel.plans import country, landing, register
 from cupel.session import build_session
 from cupel.sources.csv_files import landing_stream, write_csv
 from cupel.sources.feeds import COUNTRY_FEED, STATE_FEED, open_source, open_stream, with_arrival
-from cupel.sources.warehouse import Warehouse
-from cupel.streaming import country_gold, state_refresh
+from cupel.sources.warehouse import SESSION_CATALOG, Warehouse
+from cupel.streaming import country_refresh, state_refresh
 from cupel.streaming.csv_ingest import ingest_csv
 
+# Tables and their progress must outlive the process, so the catalog has to be a metastore.
+_SETTINGS = {"spark.sql.catalogImplementation": "hive"}
 _SHOWN_ROWS = 200
 
+_ARGUMENTS = {
+    "source": {"help": "a catalog table, or a path (with a slash) of Parquet files"},
+    "folder": {"help": "a folder of CSV files"},
+    "table": {"help": "a table of the schema"},
+    "columns": {"nargs": "+"},
+    "statement": {},
+    "task": {"choices": list(state_tasks.TASKS)},
+    "--first": {"type": date.fromisoformat, "required": True, "help": "first load date"},
+    "--last": {"type": date.fromisoformat, "required": True, "help": "last load date"},
+    "--test-from": {"type": date.fromisoformat, "required": True, "help": "first load date to hold out"},
+    "--strict": {"action": "store_true", "help": "abort if an account's latest row has an invalid e-mail"},
+    "--full-refresh": {"action": "store_true", "help": "start from empty tables and read everything again"},
+    "--tables": {"nargs": "+", "choices": state_refresh.TABLES, "default": state_refresh.TABLES},
+    "--sort-by": {"nargs": "+", "default": (), "help": "columns to sort each new file by"},
+    "--feed": {"help": "a catalog table or Parquet path; by default the table state_feed of the schema"},
+    "--run-id": {"help": "attempts with the same id skip the tasks that are finished"},
+    "--attempt": {"type": int, "default": 1},
+}
+_COMMANDS: dict[str, tuple[Callable, Sequence[str]]] = {}
 
-def _country_feed(warehouse: Warehouse, source: str) -> DataFrame:
-    return with_arrival(open_source(warehouse.spark, source), COUNTRY_FEED)
 
+def _command(name: str, *arguments: str) -> Callable:
+    """Offer a function as a command. It gets the warehouse and the `arguments`, and may return a report to show."""
+
+    def register_command(run: Callable) -> Callable:
+        _COMMANDS[name] = (run, arguments)
+        return run
+
+    return register_command
 
-def _store(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
-    warehouse[name].overwrite(rows)
-    warehouse.expose(name)
-    return warehouse[name].read()
 
+def _country_feed(warehouse: Warehouse, source: str) -> DataFrame:
+    return with_arrival(open_source(warehouse.spark, source), COUNTRY_FEED)
 
+
+@_command("country-build", "source", "--strict")
 def _country_build(warehouse: Warehouse, source: str, strict: bool) -> None:
     """Rebuild all tables of the country layout."""
     country_build.build(warehouse, _country_feed(warehouse, source), strict)
 
 
+@_command("country-refresh", "source", "--full-refresh")
+def _country_refresh(warehouse: Warehouse, source: str, full_refresh: bool) -> DataFrame:
+    """Work the source's new rows into the live tables of the country layout."""
+    feed = with_arrival(open_stream(warehouse.spark, source), COUNTRY_FEED)
+    country_refresh.refresh_all(warehouse, feed, source, full_refresh)
+    return warehouse["running_sales"].read()
+
+
+@_command("country-metrics", "source")
 def _country_metrics(warehouse: Warehouse, source: str) -> DataFrame:
     """Log passed and failed rows per rule without building anything."""
     return country_build.log_rule_metrics(warehouse, _country_feed(warehouse, source))
 
 
+@_command("country-file-gate", "source")
 def _country_file_gate(warehouse: Warehouse, source: str) -> DataFrame:
     """Publish the export files that hold no invalid e-mail, and list the others."""
     return country_silver.publish_by_file(warehouse, _country_feed(warehouse, source)).where("violations > 0")
 
 
+@_command("country-reload", "source", "--first", "--last")
 def _country_reload(warehouse: Warehouse, source: str, first: date, last: date) -> None:
     """Replace a range of load dates in bronze."""
     country_bronze.reload(warehouse["bronze"], _country_feed(warehouse, source), first, last)
-    warehouse.expose("bronze")
 
 
+@_command("country-merge", "source", "--first", "--last")
 def _country_merge(warehouse: Warehouse, source: str, first: date, last: date) -> None:
     """Merge a range of load dates into merged_silver and keep it clustered."""
-    table, rows = warehouse["merged_silver"], country.bronze(_country_feed(warehouse, source))
-    country_silver.merge(table, rows.where(rows.load_date.between(first, last)))
-    print(country_silver.merged_silver(table).upkeep())
-    warehouse.expose("merged_silver")
-
-
-def _country_refresh(warehouse: Warehouse, source: str, full_refresh: bool) -> DataFrame:
-    """Work the source's new rows into the live dimensions and the running sales."""
-    feed = with_arrival(open_stream(warehouse.spark, source), COUNTRY_FEED)
-    country_gold.refresh_dim_type1(warehouse, feed, full_refresh)
-    country_gold.refresh_dim_type2(warehouse, feed, full_refresh)
-    return country_gold.refresh_running_sales(warehouse, feed, full_refresh)
+    rows = country.bronze(_country_feed(warehouse, source))
+    print(country_silver.merge(warehouse, rows.where(rows.load_date.between(first, last))).upkeep())
 
 
+@_command("country-model", "source", "--test-from")
 def _country_model(warehouse: Warehouse, source: str, test_from: date) -> DataFrame:
     """Store a proposed country for each record without one, and show the held-out accuracy."""
     scored = country_model.propose_countries(warehouse["country_model"], _country_feed(warehouse, source), test_from)
-    proposals = _store(warehouse, "proposed_countries", scored)
-    return proposals.selectExpr("avg(int(predicted_country = known_country)) AS accuracy")
+    warehouse["proposed_countries"].overwrite(scored)
+    return warehouse["proposed_countries"].read().selectExpr("avg(int(predicted_country = known_country)) AS accuracy")
 
 
+@_command("csv-ingest", "folder", "--full-refresh")
 def _csv_ingest(warehouse: Warehouse, folder: str, full_refresh: bool) -> None:
     """Load the new CSV files of a landing folder into bronze."""
-    ingest_csv(warehouse, landing_stream(warehouse.spark, folder), full_refresh)
+    ingest_csv(warehouse, landing_stream(warehouse.spark, folder), folder, full_refresh)
 
 
+@_command("csv-build", "--strict")
 def _csv_build(warehouse: Warehouse, strict: bool) -> None:
     """Rebuild silver and gold from the bronze table that csv-ingest fills."""
     country_build.build_from_bronze(warehouse, strict, landing.SEQUENCE)
 
 
+@_command("state-refresh", "source", "--tables", "--full-refresh")
 def _state_refresh(warehouse: Warehouse, source: str, tables: Sequence[str], full_refresh: bool) -> DataFrame:
     """Work the source's new rows into the tables of the state layout."""
     feed = with_arrival(open_stream(warehouse.spark, source), STATE_FEED)
-    return state_refresh.StateRefresh(warehouse, feed, source).run_and_report(tables, full_refresh)
+    return state_refresh.StateRefresh(warehouse, source).run_and_report(feed, tables, full_refresh)
 
 
+@_command("state-task", "task", "--feed")
 def _state_task(warehouse: Warehouse, task: str, feed: str | None) -> None:
     """Run one batch task of the state layout."""
-    state_tasks.TASKS[task](warehouse.spark, *warehouse.namespace, state_tasks.Attempt(source=feed))
+    state_tasks.TASKS[task](warehouse.spark, warehouse.catalog, warehouse.schema, state_tasks.Attempt(source=feed))
 
 
+@_command("state-chain", "--feed", "--run-id", "--attempt")
 def _state_chain(warehouse: Warehouse, feed: str | None, run_id: str | None, attempt: int) -> None:
     """Run all batch tasks of the state layout, or those that a run left unfinished."""
-    state_tasks.run_chain(warehouse.spark, *warehouse.namespace, state_tasks.Attempt(run_id, attempt, feed))
+    this_attempt = state_tasks.Attempt(run_id, attempt, feed)
+    state_tasks.run_chain(warehouse.spark, warehouse.catalog, warehouse.schema, this_attempt)
 
 
+@_command("register-history", "source")
 def _register_history(warehouse: Warehouse, source: str) -> None:
     """Store the change feed and the history of a register that is known from dated copies."""
-    changes = _store(warehouse, "register_changes", register.changes(open_source(warehouse.spark, source)))
-    _store(warehouse, "register_history", register.history(changes))
+    warehouse["register_changes"].overwrite(register.changes(open_source(warehouse.spark, source)))
+    warehouse["register_history"].overwrite(register.history(warehouse["register_changes"].read()))
 
 
-def _changes(warehouse: Warehouse, table: str, columns: Sequence[str], since: int) -> DataFrame:
-    """Store what changed in a table after a version as TABLE_changes; the columns are its key."""
-    feed = table_changes(warehouse[table], columns, since=warehouse[table].head(since))
-    return _store(warehouse, f"{table}_changes", feed).groupBy("change_type").count()
+@_command("changes", "table", "columns")
+def _changes(warehouse: Warehouse, table: str, columns: Sequence[str]) -> DataFrame:
+    """Add what has changed in a table since the last call to TABLE_changes; the columns are its key."""
+    return capture_changes(warehouse, table, columns).groupBy("change_type").count()
 
 
-def _compact(warehouse: Warehouse, table: str) -> DataFrame:
+@_command("compact", "table", "--sort-by")
+def _compact(warehouse: Warehouse, table: str, sort_by: Sequence[str]) -> None:
     """Merge the small files of a partitioned table."""
-    report = compact(warehouse[table])
-    warehouse.expose(table)
-    return report.where("files_before != files_after")
+    compact(warehouse[table], sort_by=sort_by)
 
 
+@_command("cluster", "table", "columns")
 def _cluster(warehouse: Warehouse, table: str, columns: Sequence[str]) -> DataFrame:
     """Store a copy of a table that is clustered by the columns as TABLE_clustered."""
     copy = warehouse[f"{table}_clustered"]
-    grid = write_clustered(copy, _sql(warehouse, f"TABLE {quoted(table)}"), columns)
-    warehouse.expose(f"{table}_clustered")
-    return skipping_report(copy, grid)
+    write_clustered(copy, warehouse[table].read(), columns)
+    return skipping_report(copy)
 
 
+@_command("superseded", "table")
+def _superseded(warehouse: Warehouse, table: str) -> None:
+    """List the folders that a table no longer needs. Nothing is removed."""
+    for line in superseded_folders(warehouse[table]).toLocalIterator():
+        print(line.folder)
+
+
+@_command("export", "table", "folder")
 def _export(warehouse: Warehouse, table: str, folder: str) -> None:
     """Write a table to a new folder of CSV files."""
-    write_csv(_sql(warehouse, f"TABLE {quoted(table)}"), folder)
+    write_csv(warehouse[table].read(), folder)
 
 
+@_command("sql", "statement")
 def _sql(warehouse: Warehouse, statement: str) -> DataFrame:
     """Run a SQL statement over the schema's tables."""
-    catalog = warehouse.spark.catalog
-    warehouse.expose(*(name for name in warehouse.names() if not catalog.tableExists(quoted(*warehouse.namespace, name))))
-    warehouse.spark.sql(f"USE {quoted(*warehouse.namespace)}")
+    warehouse.spark.sql(f"USE {quoted(warehouse.catalog, warehouse.schema)}")
     return warehouse.spark.sql(statement)
 
 
-def _superseded(warehouse: Warehouse) -> None:
-    """List the folders that no current table needs. Nothing is removed."""
-    for name in warehouse.names():
-        for folder in warehouse[name].superseded_folders():
-            print(folder)
-
-
-_ARGUMENTS = {
-    "source": {"help": "a catalog table, or a path (with a slash) of Parquet files"},
-    "folder": {"help": "a folder of CSV files"},
-    "table": {"help": "a table of the schema"},
-    "columns": {"nargs": "+"},
-    "statement": {},
-    "task": {"choices": list(state_tasks.TASKS)},
-    "--first": {"type": date.fromisoformat, "required": True, "help": "first load date"},
-    "--last": {"type": date.fromisoformat, "required": True, "help": "last load date"},
-    "--test-from": {"type": date.fromisoformat, "required": True, "help": "first load date to hold out"},
-    "--since": {"type": int, "required": True, "help": "the version to compare with"},
-    "--strict": {"action": "store_true", "help": "abort if an account's latest row has an invalid e-mail"},
-    "--full-refresh": {"action": "store_true", "help": "start from empty tables and read everything again"},
-    "--tables": {"nargs": "+", "choices": state_refresh.TABLES, "default": state_refresh.TABLES},
-    "--feed": {"help": "a catalog table or Parquet path; by default the table state_feed of the schema"},
-    "--run-id": {"help": "attempts with the same id skip the tasks that are finished"},
-    "--attempt": {"type": int, "default": 1},
-}
-_COMMANDS = {
-    "country-build": (_country_build, "source", "--strict"),
-    "country-metrics": (_country_metrics, "source"),
-    "country-file-gate": (_country_file_gate, "source"),
-    "country-reload": (_country_reload, "source", "--first", "--last"),
-    "country-merge": (_country_merge, "source", "--first", "--last"),
-    "country-refresh": (_country_refresh, "source", "--full-refresh"),
-    "country-model": (_country_model, "source", "--test-from"),
-    "csv-ingest": (_csv_ingest, "folder", "--full-refresh"),
-    "csv-build": (_csv_build, "--strict"),
-    "state-refresh": (_state_refresh, "source", "--tables", "--full-refresh"),
-    "state-task": (_state_task, "task", "--feed"),
-    "state-chain": (_state_chain, "--feed", "--run-id", "--attempt"),
-    "register-history": (_register_history, "source"),
-    "changes": (_changes, "table", "columns", "--since"),
-    "compact": (_compact, "table"),
-    "cluster": (_cluster, "table", "columns"),
-    "export": (_export, "table", "folder"),
-    "sql": (_sql, "statement"),
-    "superseded": (_superseded,),
-}
-
-
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="cupel", description="Build and maintain bronze, silver and gold tables.")
-    parser.add_argument("--catalog", default="spark_catalog")
+    parser.add_argument("--catalog", default=SESSION_CATALOG)
     parser.add_argument("--schema", required=True, help="the schema that holds the tables; use one per source")
     parser.add_argument("--location", help="the schema's folder, if the catalog doesn't know the schema yet")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for name, (run, *arguments) in _COMMANDS.items():
+    for name, (run, arguments) in _COMMANDS.items():
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
         for argument in arguments:
@@ -207,6 +201,7 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     options = vars(_parser().parse_args(argv))
     place = [options.pop(name) for name in ("catalog", "schema", "location")]
-    report = options.pop("run")(Warehouse.in_catalog(spark or build_session(), *place), **options)
+    warehouse = Warehouse.open(spark or build_session(settings=_SETTINGS), *place)
+    report = options.pop("run")(warehouse, **options)
     if report is not None:
         report.show(_SHOWN_ROWS, truncate=False)

@@ -6,6 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -13,7 +14,13 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
-def small_frame(spark: SparkSession, rows: Iterable[Mapping], schema: str) -> DataFrame:
+def small_frame(spark: SparkSession, rows: Iterable[Mapping], schema: str | StructType) -> DataFrame:
     """Turn a few dictionaries into a frame. Unlike `createDataFrame`, this starts no Python worker."""
+    line = f"struct<{schema}>" if isinstance(schema, str) else schema.simpleString()
     text = json.dumps(list(rows), default=str)
-    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(text), f"array<struct<{schema}>>")))
+    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(text), f"array<{line}>")))
+
+
+def as_of_now(report: DataFrame) -> DataFrame:
+    """Evaluate a report of a few lines at once, so that later writes to its tables don't change it."""
+    return small_frame(report.sparkSession, (line.asDict() for line in report.collect()), report.schema)

@@ -10,10 +10,9 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 
-def sample_rows(rows: DataFrame, size: int) -> list[Row]:
-    """Collect about `size` evenly drawn rows, however many there are."""
-    fraction = min(1.0, size / max(rows.count(), 1))
-    return rows.sample(fraction=fraction, seed=0).collect()
+def sample_rows(rows: DataFrame, size: int, row_count: int) -> list[Row]:
+    """Collect about `size` evenly drawn rows out of `row_count`, however many those are."""
+    return rows.sample(fraction=min(1.0, size / max(row_count, 1)), seed=0).collect()
 
 
 def cut_points(sample: Iterable, ranges: int) -> list:

@@ -1,14 +1,23 @@
 """Names and values as SQL text."""
 
+from collections.abc import Iterable
+
 
 def quoted(*parts: str) -> str:
     """A dotted name whose parts may hold any character."""
     return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
 
 
-def literal(text: str) -> str:
-    """A string literal that reads back as exactly `text`."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def name_list(names: Iterable[str]) -> str:
+    return ", ".join(map(quoted, names))
+
+
+def literal(text: str | None) -> str:
+    """A literal that reads back as exactly `text`."""
+    if text is None:
+        return "NULL"
+    # Spark would take `${...}` for a variable, even inside quotes.
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
 
 
 def wholly_matches(value: str, pattern: str) -> str:

@@ -1,15 +1,15 @@
-"""Load, reload and lay out the bronze table of the country layout."""
+"""Load and reload the bronze table of the country layout."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cupel.operators.layout import gather
+from cupel.operators.layout import separate_files
 from cupel.operators.quality import Audit
 from cupel.plans import country
 from cupel.sources.feeds import COUNTRY_FEED, require_columns
-from cupel.sources.tables import FILE_GROUP, Load, Table
+from cupel.sources.tables import Table
 
 PARTITION = "load_date"
 CLUSTER_COLUMNS = ("customer_id", "country")
@@ -21,21 +21,21 @@ def load(table: Table, feed: DataFrame, files_per_export: bool = False) -> Audit
     With `files_per_export`, no stored file mixes rows of different export files.
     """
     rows = country.with_audit(require_columns(feed, COUNTRY_FEED))
-    folders = [PARTITION]
     if files_per_export:
-        rows = rows.withColumn(FILE_GROUP, F.xxhash64("source_file_name"))
-        folders.append(FILE_GROUP)
+        arranged = separate_files(rows, [PARTITION], by="source_file_name")
+    else:
+        arranged = rows.hint("rebalance", PARTITION)
     audit = Audit(country.BRONZE_RULES)
-    table.overwrite(audit.watch(gather(rows, *folders)), PARTITION, check=audit.verify)
+    table.overwrite(audit.watch(arranged), [PARTITION], check=audit.verify)
     return audit
 
 
-def reload(table: Table, feed: DataFrame, first: date, last: date) -> Load:
+def reload(table: Table, feed: DataFrame, first: date, last: date) -> None:
     """Replace the load dates `first` to `last` with the feed's rows of those dates.
 
     The files of other dates are not touched, and running it again changes no row. A date in the
     range for which the feed has no row ends up empty.
     """
     rows = country.bronze(require_columns(feed, COUNTRY_FEED)).where(F.col(PARTITION).between(first, last))
-    dates = [first + timedelta(days) for days in range((last - first).days + 1)]
-    return table.replace_partitions(gather(rows, PARTITION), dates)
+    in_range = [found for found in table.partitions() if str(first) <= str(found[PARTITION]) <= str(last)]
+    table.replace_partitions(rows.hint("rebalance", PARTITION), outdated=in_range)

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.jobs import country_bronze, country_silver
-from cupel.jobs.views import refresh_view
 from cupel.operators.history import IS_CURRENT
 from cupel.operators.quality import Audit
 from cupel.plans import country
 from cupel.session import run_together
 from cupel.sources.warehouse import Warehouse
+from cupel.streaming.batches import BATCH_ID, Target, append_batch, last_batch, read_batches, resume_or_start_over
 
 TABLES = ("bronze", "rejects", "silver", "dim_type1", "dim_type2", "country_sales", "sales_view")
 
@@ -23,49 +23,39 @@ def build(warehouse: Warehouse, feed: DataFrame, strict: bool = False) -> None:
     from the clock, so a second run leaves the same tables.
     """
     bronze_audit = country_bronze.load(warehouse["bronze"], feed)
-    warehouse.expose("bronze")
     silver_audit = build_from_bronze(warehouse, strict)
     counts = country.by_layer(bronze=bronze_audit.counts(warehouse.spark), silver=silver_audit.counts(warehouse.spark))
     warehouse["rule_counts"].overwrite(counts)
-    warehouse.expose("rule_counts")
 
 
 def build_from_bronze(warehouse: Warehouse, strict: bool = False, sequence: Sequence[str] = country.SEQUENCE) -> Audit:
     """Rebuild everything after the stored bronze table. If silver aborts, it and gold stay as they were."""
-    bronze = warehouse["bronze"].read()
+    bronze = warehouse["bronze"].read().drop(BATCH_ID)
     silver_audit, _ = run_together(
         warehouse.spark,
         lambda: country_silver.refresh(warehouse["silver"], bronze, strict, sequence),
-        lambda: _write_rejects(warehouse, bronze),
+        lambda: warehouse["rejects"].overwrite(country.rejects(bronze)),
     )
-    warehouse.expose("silver")
     run_together(warehouse.spark, lambda: _write_dimensions(warehouse, bronze, sequence), lambda: write_sales(warehouse))
     return silver_audit
 
 
 def write_sales(warehouse: Warehouse) -> None:
-    """Bring the country sales and their view up to date with the stored silver table."""
-    refresh_view(warehouse["country_sales"], warehouse["silver"], country.country_sales)
-    refresh_view(warehouse["sales_view"], warehouse["country_sales"], country.sales_view)
-    warehouse.expose("country_sales", "sales_view")
+    """Recompute the country sales from the stored silver table, and refresh their materialized view."""
+    warehouse["country_sales"].overwrite(country.country_sales(warehouse["silver"].read()))
+    warehouse["sales_view"].overwrite(country.sales_view(warehouse["country_sales"].read()))
 
 
 def log_rule_metrics(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     """Judge the feed by all rules without building anything. Adds the counts to `quality_log` and returns them."""
-    log = warehouse["quality_log"]
-    before = log.head() if log.exists() else None
-    entry = log.append(country.rule_metrics(feed).withColumn("logged_at", F.current_timestamp()))
-    warehouse.expose("quality_log")
-    return log.read(at=entry, after=before)
-
-
-def _write_rejects(warehouse: Warehouse, bronze: DataFrame) -> None:
-    warehouse["rejects"].overwrite(country.rejects(bronze))
-    warehouse.expose("rejects")
+    log, lines = warehouse["quality_log"], country.rule_metrics(feed).withColumn("logged_at", F.current_timestamp())
+    resume_or_start_over([Target.by_batch(log, lines)], country.SOURCE)
+    previous = last_batch(log)
+    append_batch(log, lines, previous + 1)
+    return read_batches(log, previous, previous + 1)
 
 
 def _write_dimensions(warehouse: Warehouse, bronze: DataFrame, sequence: Sequence[str]) -> None:
     warehouse["dim_type2"].overwrite(country.dim_type2(bronze, sequence))
     # An account's current version holds its latest row, so type 1 needs no shuffle of its own.
     warehouse["dim_type1"].overwrite(country.as_dim_type1(warehouse["dim_type2"].read().where(IS_CURRENT)))
-    warehouse.expose("dim_type1", "dim_type2")

@@ -5,12 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cupel.jobs.country_bronze import CLUSTER_COLUMNS
 from cupel.operators.quality import Audit, fatal_for, kept_by
 from cupel.operators.upsert import UpsertTable
 from cupel.plans import country
 from cupel.sources.feeds import COUNTRY_FEED, require_columns
-from cupel.sources.tables import Load, Table
+from cupel.sources.tables import Table
 from cupel.sources.warehouse import Warehouse
 
 
@@ -50,17 +49,16 @@ def publish_by_file(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     verdicts = warehouse["file_verdicts"].read()
     kept = rows.where(in_bronze & kept_by(country.SILVER_RULES))
     warehouse["published_rows"].overwrite(kept.join(verdicts.where("violations = 0"), "export_file", "left_semi"))
-    warehouse.expose("file_verdicts", "published_rows")
 
     stored = warehouse["published_rows"].read().groupBy("export_file").agg(F.count("*").alias("stored_rows"))
     return verdicts.join(stored, "export_file", "left").fillna(0, "stored_rows")
 
 
-def merged_silver(table: Table) -> UpsertTable:
-    """Silver as nightly merges keep it, clustered by account and country."""
-    return UpsertTable(table, country.KEYS, country.SEQUENCE, CLUSTER_COLUMNS, visible="country_valid")
+def merge(warehouse: Warehouse, bronze_rows: DataFrame) -> UpsertTable:
+    """Merge new bronze rows into `merged_silver`, which is clustered by account and country.
 
-
-def merge(table: Table, bronze_rows: DataFrame) -> Load:
-    """Merge new bronze rows into `merged_silver`; the first call builds it. Follow it with that table's upkeep."""
-    return merged_silver(table).merge(country.cleansed(bronze_rows).where("email_valid"))
+    The first call builds the table. Follow later ones with the `upkeep` of the table that is returned.
+    """
+    silver = UpsertTable(warehouse, "merged_silver", country.KEYS, country.SEQUENCE, ["country"], "country_valid")
+    silver.merge(country.cleansed(bronze_rows).where("email_valid"))
+    return silver

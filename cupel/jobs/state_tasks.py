@@ -48,29 +48,29 @@ class ChainFailed(Exception):
 def bronze_task(spark: SparkSession, catalog: str, schema: str, attempt: Attempt = Attempt()) -> None:
     source = attempt.source or quoted(catalog, schema, state.SOURCE)
     feed = require_columns(with_arrival(open_source(spark, source), STATE_FEED), STATE_FEED)
-    _publish(Warehouse.in_catalog(spark, catalog, schema), "bronze", state.bronze(feed, source), attempt)
+    _publish(Warehouse.open(spark, catalog, schema), "bronze", state.bronze(feed, source), attempt)
 
 
 def silver_task(spark: SparkSession, catalog: str, schema: str, attempt: Attempt = Attempt()) -> None:
     """Writes the quarantine first, because publishing silver marks the task as finished."""
-    warehouse = Warehouse.in_catalog(spark, catalog, schema)
+    warehouse = Warehouse.open(spark, catalog, schema)
     bronze = warehouse["bronze"].read()
     _publish(warehouse, "quarantine", state.quarantine(bronze), attempt)
     _publish(warehouse, "silver", state.silver(bronze), attempt)
 
 
 def current_task(spark: SparkSession, catalog: str, schema: str, attempt: Attempt = Attempt()) -> None:
-    warehouse = Warehouse.in_catalog(spark, catalog, schema)
+    warehouse = Warehouse.open(spark, catalog, schema)
     _publish(warehouse, "current", state.current(warehouse["silver"].read()), attempt)
 
 
 def history_task(spark: SparkSession, catalog: str, schema: str, attempt: Attempt = Attempt()) -> None:
-    warehouse = Warehouse.in_catalog(spark, catalog, schema)
+    warehouse = Warehouse.open(spark, catalog, schema)
     _publish(warehouse, "history", state.history(warehouse["silver"].read()), attempt)
 
 
 def by_state_task(spark: SparkSession, catalog: str, schema: str, attempt: Attempt = Attempt()) -> None:
-    warehouse = Warehouse.in_catalog(spark, catalog, schema)
+    warehouse = Warehouse.open(spark, catalog, schema)
     _publish(warehouse, "by_state", state.by_state(warehouse["silver"].read()), attempt)
 
 
@@ -85,9 +85,9 @@ TASKS = {name: task for stage in STAGES for name, task in stage.items()}
 
 
 def finished_tasks(warehouse: Warehouse, run_id: str | None) -> dict[str, int]:
-    """The attempt that completed each task of the run. It is published with the table, so it cannot be wrong."""
-    tags = {name: warehouse[name].tags() for name in TASKS}
-    return {name: found["attempt"] for name, found in tags.items() if run_id and found.get("run_id") == run_id}
+    """The attempt that completed each task of the run, as noted in the properties of the task's table."""
+    notes = {name: warehouse[name].properties() for name in TASKS}
+    return {name: int(note["attempt"]) for name, note in notes.items() if run_id and note.get("run_id") == run_id}
 
 
 def run_chain(spark: SparkSession, catalog: str, schema: str, attempt: Attempt = Attempt()) -> None:
@@ -95,7 +95,7 @@ def run_chain(spark: SparkSession, catalog: str, schema: str, attempt: Attempt =
 
     A failure lets the rest of its stage finish and then raises `ChainFailed`.
     """
-    finished = finished_tasks(Warehouse.in_catalog(spark, catalog, schema), attempt.run_id)
+    finished = finished_tasks(Warehouse.open(spark, catalog, schema), attempt.run_id)
     waiting = [name for name in TASKS if name not in finished]
     errors = {}
 
@@ -115,5 +115,5 @@ def run_chain(spark: SparkSession, catalog: str, schema: str, attempt: Attempt =
 
 def _publish(warehouse: Warehouse, name: str, rows: DataFrame, attempt: Attempt) -> None:
     check = partial(attempt.before_publish, name) if attempt.before_publish else None
-    warehouse[name].overwrite(rows, check=check, tags={"run_id": attempt.run_id, "attempt": attempt.number})
-    warehouse.expose(name)
+    note = {"run_id": attempt.run_id, "attempt": attempt.number} if attempt.run_id else None
+    warehouse[name].overwrite(rows, check=check, properties=note)

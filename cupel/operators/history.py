@@ -11,7 +11,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cupel.functions.frames import union_all
 from cupel.functions.ranges import cut_points, range_index, sample_rows
 from cupel.operators.dedup import latest_per_key
 
@@ -30,68 +29,60 @@ class History:
 
     The first column of `sequence_by` is the instant of a change (a time, date or number). Among the
     changes of a key at one instant, only the greatest in the remaining columns counts.
+
+    An ordinary key takes one shuffle. A key with more than 1/`slices` of the rows would overload its
+    task, so its timeline is cut into slices, which are versioned side by side and then joined at their
+    edges. Both ways give the same versions. By default there are two slices per shuffle partition.
     """
 
     keys: Sequence[str]
     sequence_by: Sequence[str]
     tracked: Sequence[str]
+    slices: int | None = None
 
     @property
     def instant(self) -> str:
         return self.sequence_by[0]
 
-    def build(self, changes: DataFrame, slices: int | None = None, sampled: DataFrame | None = None) -> DataFrame:
+    def build(self, changes: DataFrame, sampled: DataFrame | None = None) -> DataFrame:
         """All versions, from all changes in any order. Changes without a key or instant are ignored.
 
-        An ordinary key takes one shuffle and one window. A key with more than 1/`slices` of the rows
-        would overload its task, so its timeline is cut into slices of that size, which are versioned
-        side by side and then joined at their edges. A small sample, drawn at once, finds those keys
-        and cuts; both ways give the same versions, so the sample cannot affect the result.
-        It can be drawn from `sampled`, a superset of the changes that is cheaper to scan.
+        A small sample is drawn at once to find the hot keys. It can be drawn from `sampled`, a superset
+        of the changes that is cheaper to scan.
         """
-        changes = changes.dropna(subset=[*self.keys, self.instant])
-        slices = slices or _default_slices(changes)
-        key_hash, position = F.xxhash64(*self.keys), _position(changes, self.instant)
-        population = (changes if sampled is None else sampled).select(key_hash, position)
-        sample = sample_rows(population, slices * _SAMPLE_ROWS_PER_SLICE)
-        hot_keys = {key for key, rows in Counter(key for key, _ in sample).items() if rows * slices > len(sample)}
-        if not hot_keys:
-            versions = self._versions_per_key(changes)
-        else:
-            hot_positions = [at for key, at in sample if key in hot_keys]
-            cuts = cut_points(hot_positions, slices)
-            is_hot = key_hash.isin(*hot_keys)
-            sliced = changes.where(is_hot).withColumn("_slice", range_index(position, cuts))
-            versions = self._versions_per_key(changes.where(~is_hot)).unionByName(self._versions_per_slice(sliced))
-        return _with_is_current(versions)
+        hot = self._find_hot_keys(changes if sampled is None else sampled)
+        return self._versions(hot.other_rows(changes), hot.sliced_rows(changes))
+
+    def update(self, versions: DataFrame, log: DataFrame, new_changes: DataFrame) -> DataFrame:
+        """`versions`, with those of the keys in `new_changes` built anew from the `log` of all changes.
+
+        Hot keys count as changed, so that none of them goes through a join.
+        """
+        keys, hot = list(self.keys), self._find_hot_keys(log)
+        changed = hot.other_rows(new_changes).select(*keys).distinct()
+        rebuilt = self._versions(hot.other_rows(log).join(changed, keys, "left_semi"), hot.sliced_rows(log))
+        return rebuilt.unionByName(hot.other_rows(versions).join(changed, keys, "left_anti"))
 
     def shape(self, changes: DataFrame) -> DataFrame:
         """A frame with the columns that `build` would return, made without running anything."""
         return _with_is_current(self._as_spans(changes))
 
-    def reopen(self, versions: DataFrame, changes: DataFrame, log: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Prepare an update: the `versions` that new `changes` cannot affect, and the rows to `build` the rest from.
-
-        A key whose changes are all newer than what is stored continues from its current version. Only a
-        key with a late change goes back to the `log` of earlier changes, to the version that it falls in.
-        """
-        keys, instant, earliest = list(self.keys), F.col(self.instant), F.col("_earliest")
-        marked = versions.join(changes.groupBy(*keys).agg(F.min(instant).alias("_earliest")), keys, "left")
-        affected = earliest.isNotNull() & (F.col(END).isNull() | (F.col(END) >= earliest))
-
-        in_order = marked.where(F.col(END).isNull() & (instant < earliest))
-        first_and_last_change = in_order.withColumn(self.instant, F.explode(F.array(START, instant)))
-        # The rebalance frees the join from the grouping's partitioning, so Spark may split a hot key in it.
-        late_keys = (
-            marked.where(affected)
-            .hint("rebalance")
-            .groupBy(*keys)
-            .agg(F.min(START).alias("_replay_from"), F.bool_or(instant >= earliest).alias("_late"))
-            .where("_late")
-        )
-        replayed = log.join(late_keys, keys).where(instant >= F.col("_replay_from"))
-        to_build = union_all(rows.select(*changes.columns) for rows in (changes, first_and_last_change, replayed))
-        return marked.where(~affected).select(*versions.columns), to_build
+    def _find_hot_keys(self, rows: DataFrame) -> "_HotKeys":
+        slices = self.slices or _default_slices(rows)
+        key_hash, position = F.xxhash64(*self.keys), _position(rows, self.instant)
+        sample = sample_rows(rows.select(key_hash, position), slices * _SAMPLE_ROWS_PER_SLICE, rows.count())
+        hashes = {key for key, count in Counter(key for key, _ in sample).items() if count * slices > len(sample)}
+        if not hashes:
+            return _HotKeys()
+        cuts = cut_points([at for key, at in sample if key in hashes], slices)
+        return _HotKeys(key_hash.isin(*hashes), range_index(position, cuts))
+
+    def _versions(self, ordinary_changes: DataFrame, sliced_changes: DataFrame | None) -> DataFrame:
+        needed = [*self.keys, self.instant]
+        versions = self._versions_per_key(ordinary_changes.dropna(subset=needed))
+        if sliced_changes is not None:
+            versions = versions.unionByName(self._versions_per_slice(sliced_changes.dropna(subset=needed)))
+        return _with_is_current(versions)
 
     def _versions_per_key(self, changes: DataFrame) -> DataFrame:
         in_sequence = Window.partitionBy(*self.keys).orderBy(*self.sequence_by)
@@ -130,6 +121,20 @@ class History:
         return marked.withColumn(START, start).where("_runs_on IS NOT TRUE").drop("_runs_on")
 
 
+@dataclass(frozen=True)
+class _HotKeys:
+    """Tells the rows of hot keys, if there are any, and the slice of time that each falls in."""
+
+    is_hot: Column | None = None
+    slice_no: Column | None = None
+
+    def other_rows(self, rows: DataFrame) -> DataFrame:
+        return rows if self.is_hot is None else rows.where(~self.is_hot)
+
+    def sliced_rows(self, rows: DataFrame) -> DataFrame | None:
+        return None if self.is_hot is None else rows.where(self.is_hot).withColumn("_slice", self.slice_no)
+
+
 def as_of(versions: DataFrame, instant: Column) -> DataFrame:
     """The version of each key that was valid at `instant`."""
     return versions.where((F.col(START) <= instant) & (F.col(END).isNull() | (F.col(END) > instant)))

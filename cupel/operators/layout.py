@@ -1,75 +1,78 @@
-"""File sizes: write few files per folder, and compact folders that have gathered many."""
+"""File sizes: decide which rows share a file, and compact partitions that have gathered many small ones."""
 
-from itertools import accumulate
+from collections.abc import Sequence
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cupel.functions.frames import small_frame
-from cupel.sources.folders import Size
-from cupel.sources.tables import Table
+from cupel.sources.tables import Check, Table
 
 TARGET_FILE_BYTES = 128 * 2**20
+# How many account rows fill such a file, for rows that have not been written yet.
+ROWS_PER_FILE = 3_000_000
 
-_SMALL_INPUT_BYTES = 16 * 2**20
 
+def file_statistics(table: Table) -> DataFrame:
+    """The number of data `files` in each partition, and their `bytes`. No column is read."""
+    partition = table.partition_columns()
+    first_rows = table.read().where("_metadata.row_index = 0")
+    return first_rows.groupBy(*partition).agg(F.count("*").alias("files"), F.sum("_metadata.file_size").alias("bytes"))
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's size estimate, from the sizes of the input files. It errs on the high side."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
+def compact(
+    table: Table, target_bytes: int = TARGET_FILE_BYTES, sort_by: Sequence[str] = (), check: Check | None = None
+) -> DataFrame:
+    """Rewrite the partitions whose files average under half of `target_bytes`, and leave the others alone.
 
-def gather(rows: DataFrame, *folder_columns: str) -> DataFrame:
-    """Shuffle rows ahead of a partitioned write so that each folder is written by few tasks.
-
-    Rebalancing splits a hot folder over many tasks. It would also leave all folders of a small input
-    to a single task, so those are dealt out to all cores instead.
+    A partition switches to its new files in one step, so an interruption loses and doubles no row.
+    Returns the `file_statistics` from before.
     """
-    if estimated_bytes(rows) < _SMALL_INPUT_BYTES:
-        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *folder_columns)
-    return rows.hint("rebalance", *folder_columns)
+    spark, partition = table.spark, table.partition_columns()
+    if not partition:
+        raise ValueError(f"{table.sql_name} has no partitions to compact")
+    statistics = file_statistics(table)
+    lines = [line.asDict() for line in statistics.collect()]
+    if small := [line for line in lines if line["files"] > max(1, 2 * line["bytes"] / target_bytes)]:
+        fragmented = small_frame(spark, small, statistics.schema)
+        rows = table.read()
+        for name in partition:
+            values = {line[name] for line in small}
+            rows = rows.where(F.col(name).isin(*values) | F.col(name).isNull())
+        groups = fragmented.select(*partition, (F.col("bytes") / target_bytes).alias("_fill"))
+        files = _deal_into_files(rows, groups, partition)
+        table.replace_partitions(files.sortWithinPartitions(*partition, *sort_by), check=check)
+    return small_frame(spark, lines, statistics.schema)
 
 
-def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
-    """Rewrite the partitions whose files average under half of `target_bytes`, and leave the others alone.
+def separate_files(rows: DataFrame, partition: Sequence[str], by: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+    """Arrange rows for a partitioned write in which no file mixes values of the column `by`."""
+    groups = rows.groupBy(*partition, by).agg((F.count("*") / rows_per_file).alias("_fill"))
+    return _deal_into_files(rows, groups, partition)
+
+
+def superseded_folders(table: Table) -> DataFrame:
+    """The folders under `table` that hold none of its rows any more, for a retention policy to act on."""
+    folder = F.regexp_replace("_metadata.file_path", "/[^/]*$", "").alias("folder")
+    files = table.spark.read.load(table.folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.parquet")
+    sizes = files.groupBy(folder).agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
+    return sizes.join(table.read().where("_metadata.row_index = 0").select(folder), "folder", "left_anti")
+
+
+def _deal_into_files(rows: DataFrame, groups: DataFrame, partition: Sequence[str]) -> DataFrame:
+    """Keep the rows of `groups` and give each group files of its own; `_fill` says how many it would fill.
 
-    The new files of all partitions are published in one step, so an interruption changes nothing.
-    Returns `files_before` and `files_after` per partition.
+    A task writes one file per partition. So a group gets a slot per file, and the slots of a partition
+    go to different tasks. A hot group thus spreads over many tasks, and many small ones share a task.
     """
-    head = table.head()
-    if not head.partition_by:
-        raise ValueError(f"{table.path} has no partitions to compact")
-    before = table.partition_sizes()
-    fragmented = {value: size for value, size in before.items() if size.files > max(1, 2 * size.bytes / target_bytes)}
-    partition = f"{head.partition_by} {head.schema[head.partition_by].dataType.simpleString()}"
-    if fragmented:
-        table.replace_partitions(_one_file_per_slot(table, fragmented, target_bytes), fragmented)
-    lines = [
-        {head.partition_by: value, "files_before": before[value].files, "files_after": size.files}
-        for value, size in (table.partition_sizes() if fragmented else before).items()
-    ]
-    return small_frame(table.spark, lines, f"{partition}, files_before bigint, files_after bigint")
-
-
-def _one_file_per_slot(table: Table, sizes: dict[str, Size], target_bytes: int) -> DataFrame:
-    """Give each partition as many slots as it should have files, and send its slots to different tasks."""
-    spark, head = table.spark, table.head()
-    column = head.partition_by
-    data_type = head.schema[column].dataType.simpleString()
-    slots = [ceil(size.bytes / target_bytes) for size in sizes.values()]
-    full_files = ceil(sum(size.bytes for size in sizes.values()) / target_bytes)
-    tasks = min(sum(slots), max(full_files, spark.sparkContext.defaultParallelism))
-    plan = [
-        {column: value, "_first_slot": first, "_slots": count}
-        for value, first, count in zip(sizes, accumulate(slots, initial=0), slots)
-    ]
-    # A row's place in its file differs even among copies and is the same when a task is retried.
-    place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
-    rows = table.read(at=head).where(F.array_contains(F.lit(list(sizes)).cast(f"array<{data_type}>"), F.col(column)))
-    return (
-        rows.withColumn("_place", place)
-        .join(F.broadcast(small_frame(spark, plan, f"{column} {data_type}, _first_slot int, _slots int")), column)
-        .repartitionById(tasks, ((F.col("_first_slot") + F.pmod("_place", "_slots")) % tasks).cast("int"))
-        .select(*rows.columns)
-    )
+    key = F.struct(*(name for name in groups.columns if name != "_fill")).alias("_group")
+    slots = groups.withColumn("_slots", F.ceil("_fill"))
+    slots = slots.withColumn("_last_slot", F.sum("_slots").over(Window.partitionBy(*partition).orderBy(key)))
+    most_slots, full_files = slots.agg(F.max("_last_slot"), F.sum("_fill")).first()
+    tasks = max(most_slots or 0, ceil(full_files or 0), rows.sparkSession.sparkContext.defaultParallelism)
+    # Numbered as they are scanned, even copies differ, and a retried task numbers its rows alike.
+    numbered = rows.select("*", key, F.monotonically_increasing_id().alias("_row_no"))
+    task = F.pmod(F.hash(*partition) + F.col("_last_slot") - F.pmod("_row_no", "_slots"), tasks)
+    placed = numbered.join(slots.select(key, "_slots", "_last_slot"), "_group")
+    return placed.repartitionById(tasks, task.cast("int")).select(*rows.columns)

@@ -16,6 +16,7 @@ from cupel.operators.dedup import latest_per_key
 from cupel.operators.history import History
 from cupel.operators.quality import Action, Rule, enforce, rule_counts
 
+SOURCE = "country_feed"
 KEYS = ("customer_id",)
 SEQUENCE = ("ingestion_timestamp", "record_id")
 # A change in one of these opens a new version of the type 2 dimension.

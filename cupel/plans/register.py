@@ -1,37 +1,51 @@
-"""Changes and history of a register that is overwritten in place and only known from dated copies."""
+"""Changes and history of a register that is overwritten in place and only known from dated copies.
+
+An account has at most one entry per copy, so no account can overload its task in the windows here.
+"""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cupel.functions.frames import small_frame
-from cupel.operators.changes import CHANGE_TYPE, DELETE, PREIMAGE, change_feed
+from cupel.operators.changes import CHANGE_TYPE, DELETE, PREIMAGE, changes_between
 from cupel.operators.dedup import latest_per_key
 from cupel.operators.history import END, IS_CURRENT, START
 from cupel.sources.feeds import COUNTRY_ACCOUNT
 
+SOURCE = "customer_snapshots"
 KEYS = ("snapshot_date", "customer_id")
 
 
 def entries(snapshots: DataFrame) -> DataFrame:
     """One entry per copy and account: the later one where a copy lists it twice."""
-    identified = snapshots.where(F.col("customer_id").isNotNull())
+    identified = snapshots.where("customer_id IS NOT NULL")
     return latest_per_key(identified, KEYS, ["record_id"]).select("snapshot_date", *COUNTRY_ACCOUNT)
 
 
 def changes(snapshots: DataFrame) -> DataFrame:
     """What each copy changed against the one before. All accounts of the first copy are inserts."""
-    dates = sorted(row.snapshot_date for row in snapshots.select("snapshot_date").distinct().collect())
-    pairs = [{"copied_on": day, "snapshot_date": following} for day, following in zip(dates, dates[1:])]
-    # At most one line per calendar day, however large the register is.
-    calendar = F.broadcast(small_frame(snapshots.sparkSession, pairs, "copied_on date, snapshot_date date"))
-    new = entries(snapshots)
-    old = new.withColumnRenamed("snapshot_date", "copied_on").join(calendar, "copied_on").drop("copied_on")
-    return change_feed(old, new, KEYS)
+    in_time = Window.partitionBy("customer_id").orderBy("snapshot_date")
+    values = F.struct(*(name for name in COUNTRY_ACCOUNT if name not in KEYS))
+    listed_before = F.lag("snapshot_date").over(in_time) == F.col("previous_date")
+    listed_next = F.lead("snapshot_date").over(in_time).eqNullSafe(F.col("next_date"))
+    neighbours = {"old": F.when(listed_before, F.lag(values).over(in_time)), "stays": listed_next}
+    # Each entry stands for two steps: into its copy, and out of it if the next copy lacks the account.
+    step_in = F.struct("snapshot_date", "old", values.alias("new"))
+    step_out = F.struct(
+        F.col("next_date").alias("snapshot_date"), values.alias("old"), F.when(F.col("stays"), values).alias("new")
+    )
+    return (
+        entries(snapshots)
+        .join(_calendar(snapshots), "snapshot_date")
+        .withColumns(neighbours)
+        .select("customer_id", F.inline(F.array(step_in, step_out)))
+        .select(*KEYS, F.inline(changes_between(F.col("old"), F.col("new"))))
+        .select(*KEYS, CHANGE_TYPE, "image.*")
+    )
 
 
 def history(change_rows: DataFrame) -> DataFrame:
     """Type 2 versions from the change feed. A delete ends a version; an account that returns leaves a gap."""
-    # An account has at most one change per copy, so no account can overload its task.
     next_change = F.lead("snapshot_date").over(Window.partitionBy("customer_id").orderBy("snapshot_date"))
     return (
         change_rows.where(F.col(CHANGE_TYPE) != PREIMAGE)
@@ -39,3 +53,14 @@ def history(change_rows: DataFrame) -> DataFrame:
         .where(F.col(CHANGE_TYPE) != DELETE)
         .select(*COUNTRY_ACCOUNT, F.col("snapshot_date").alias(START), END, F.col(END).isNull().alias(IS_CURRENT))
     )
+
+
+def _calendar(snapshots: DataFrame) -> DataFrame:
+    """Each copy's date with those of its neighbours. At most a line per day, so it is safe to broadcast."""
+    dates = sorted(row.snapshot_date for row in snapshots.select("snapshot_date").distinct().collect())
+    lines = [
+        {"previous_date": previous, "snapshot_date": day, "next_date": following}
+        for previous, day, following in zip([None, *dates], dates, [*dates[1:], None])
+    ]
+    schema = "previous_date date, snapshot_date date, next_date date"
+    return F.broadcast(small_frame(snapshots.sparkSession, lines, schema))

@@ -6,30 +6,36 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cupel.functions.frames import union_all
+from cupel.functions.frames import small_frame
 from cupel.jobs import country_bronze, country_silver
 from cupel.operators.clustering import skipping_report, write_clustered
-from cupel.operators.layout import compact
+from cupel.operators.layout import compact, file_statistics
 from cupel.plans import country
 from cupel.queries.country_tables import bronze, read_feed
 from cupel.sources.warehouse import Warehouse
 
 MERGED_NIGHTS = 3
 
+_UPKEEP_REPORT = """
+    load_date date, files bigint, files_rewritten bigint, loose_rows bigint, rows_rewritten bigint,
+    silver_rows bigint, total_sales double
+"""
+
 
 def bronze_compaction(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store bronze with a file per export file, compact it, and report totals and file counts per load date."""
     table = Warehouse.scratch(spark, "compaction")["bronze"]
     country_bronze.load(table, read_feed(spark, sf_dir), files_per_export=True)
-    files = compact(table)
-    return country.load_summary(table.read()).join(files, "load_date")
+    before = compact(table).selectExpr("load_date", "files AS files_before")
+    after = file_statistics(table).selectExpr("load_date", "files AS files_after")
+    return country.load_summary(table.read()).join(before, "load_date").join(after, "load_date")
 
 
 def bronze_two_column_layout(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store bronze clustered by account and country, and report how many files a filter on either one skips."""
-    table = Warehouse.scratch(spark, "two-column-layout")["bronze"]
-    grid = write_clustered(table, bronze(spark, sf_dir), country_bronze.CLUSTER_COLUMNS)
-    return skipping_report(table, grid)
+    table = Warehouse.scratch(spark, "two_column_layout")["bronze"]
+    write_clustered(table, bronze(spark, sf_dir), country_bronze.CLUSTER_COLUMNS)
+    return skipping_report(table)
 
 
 def silver_cluster_upkeep(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -37,19 +43,13 @@ def silver_cluster_upkeep(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     One line per night: the files and loose rows that upkeep found, what it rewrote, and silver's totals after it.
     """
-    table, rows = Warehouse.scratch(spark, "cluster-upkeep")["silver"], bronze(spark, sf_dir)
+    warehouse, rows = Warehouse.scratch(spark, "cluster_upkeep"), bronze(spark, sf_dir)
     nights = sorted(row.load_date for row in rows.select("load_date").distinct().collect())[-MERGED_NIGHTS:]
-    silver = country_silver.merged_silver(table)
-    country_silver.merge(table, rows.where(~F.col("load_date").isin(nights)))
-
-    def merge_night(night: date | None) -> DataFrame:
-        country_silver.merge(table, rows.where(F.col("load_date") == night))
+    country_silver.merge(warehouse, rows.where(~F.col("load_date").isin(nights)))
+    lines = []
+    for night in nights:
+        silver = country_silver.merge(warehouse, rows.where(F.col("load_date") == night))
         upkeep = silver.upkeep()
-        return silver.read().select(
-            F.lit(night).cast("date").alias("load_date"),
-            *(F.lit(count).cast("bigint").alias(name) for name, count in asdict(upkeep).items()),
-            F.count("*").alias("silver_rows"),
-            F.sum("sales_amount").alias("total_sales"),
-        )
-
-    return union_all([merge_night(night) for night in nights]) if nights else merge_night(None).limit(0)
+        totals = silver.read().selectExpr("count(*) AS silver_rows", "sum(sales_amount) AS total_sales").first()
+        lines.append({"load_date": night, **asdict(upkeep), **totals.asDict()})
+    return small_frame(spark, lines, _UPKEEP_REPORT)

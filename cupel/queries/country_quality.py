@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.functions.checks import COUNTRIES, EMAIL_PATTERN, is_email
-from cupel.functions.frames import union_all
+from cupel.functions.frames import as_of_now, union_all
 from cupel.jobs import country_build, country_model, country_silver
 from cupel.operators import profile
 from cupel.operators.quality import RuleViolation
@@ -21,7 +21,7 @@ MODEL_TEST_FROM = date(2025, 5, 1)
 
 def rule_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Passed and failed rows for each of the six rules, as stored in the quality log."""
-    warehouse = Warehouse.scratch(spark, "rule-metrics")
+    warehouse = Warehouse.scratch(spark, "rule_metrics")
     return country_build.log_rule_metrics(warehouse, read_feed(spark, sf_dir)).drop("logged_at")
 
 
@@ -55,7 +55,7 @@ def fail_gate(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     Tells for each attempt whether it was published or aborted, and what the stored table held afterwards.
     """
-    table, bronze = Warehouse.scratch(spark, "fail-gate")["silver"], country.bronze(read_feed(spark, sf_dir))
+    table, bronze = Warehouse.scratch(spark, "fail_gate")["silver"], country.bronze(read_feed(spark, sf_dir))
 
     def attempt(number: int, rows: DataFrame) -> DataFrame:
         try:
@@ -63,13 +63,14 @@ def fail_gate(spark: SparkSession, sf_dir: str) -> DataFrame:
             outcome, violations = "published", 0
         except RuleViolation as error:
             outcome, violations = "aborted", sum(error.violations.values())
-        return table.read().select(
+        report = table.read().select(
             F.lit(number).alias("attempt"),
             F.lit(outcome).alias("outcome"),
             F.lit(violations).cast("bigint").alias("violations"),
             F.count("*").alias("stored_rows"),
             F.sum("sales_amount").alias("stored_sales"),
         )
+        return as_of_now(report)
 
     return union_all([attempt(1, bronze.where(is_email("trim(email)"))), attempt(2, bronze)])
 
@@ -85,7 +86,7 @@ FROM attempts
 
 def file_gate(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish or refuse each export file as a whole, and report every file's verdict and stored rows."""
-    return country_silver.publish_by_file(Warehouse.scratch(spark, "file-gate"), read_feed(spark, sf_dir))
+    return country_silver.publish_by_file(Warehouse.scratch(spark, "file_gate"), read_feed(spark, sf_dir))
 
 
 FILE_GATE_SQL = f"""{COUNTRY_LAYERS_SQL}
@@ -127,5 +128,5 @@ def sales_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def missing_country_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A proposed country for every record without one, and for the held-out records from May on."""
-    model = Warehouse.scratch(spark, "country-model")["country_model"]
+    model = Warehouse.scratch(spark, "country_model")["country_model"]
     return country_model.propose_countries(model, read_feed(spark, sf_dir), MODEL_TEST_FROM)

@@ -1,4 +1,4 @@
-"""Gold tables of the country layout, built by replaying `country_feed` as a stream.
+"""Tables of the country layout, built by replaying `country_feed` as a stream.
 
 Each period of the replay is handled by a run of its own, which resumes from the checkpoint.
 """
@@ -7,22 +7,31 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cupel.plans import country
 from cupel.queries.country_tables import COUNTRY_LAYERS_SQL, read_feed
 from cupel.sources.warehouse import Warehouse
-from cupel.streaming import country_gold
-from cupel.streaming.replay import Replay
+from cupel.streaming import country_refresh
+from cupel.streaming.replay import replay_evenly
 
 
 def _replayed(feed: DataFrame, refresh: Callable[[Warehouse, DataFrame], DataFrame]) -> DataFrame:
-    warehouse = Warehouse.scratch(feed.sparkSession, "country-stream")
-    *_, final = (refresh(warehouse, stream) for stream in Replay.in_periods(feed, "delivered_on").deliveries())
+    warehouse = Warehouse.scratch(feed.sparkSession, "country_stream")
+    *_, final = (refresh(warehouse, country.bronze(stream)) for stream in replay_evenly(feed, "delivered_on"))
     return final
 
 
+def rejects(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The rejects as two chained streams leave them: one fills bronze, the other follows that table."""
+    warehouse = Warehouse.scratch(spark, "country_stream")
+    for feed in replay_evenly(read_feed(spark, sf_dir), "delivered_on"):
+        country_refresh.refresh_rejects(warehouse, country_refresh.refresh_bronze(warehouse, feed))
+    return warehouse["live_rejects"].read()
+
+
 def running_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Sales figures per country over every valid row, repeats and older rows included."""
     feed = read_feed(spark, sf_dir).select("customer_id", "email", "country", "sales_amount", "delivered_on")
-    return _replayed(feed, country_gold.refresh_running_sales)
+    return _replayed(feed, country_refresh.refresh_running_sales)
 
 
 RUNNING_SALES_SQL = f"""{COUNTRY_LAYERS_SQL}
@@ -34,9 +43,9 @@ FROM accepted GROUP BY country
 
 def dim_type1(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The type 1 dimension kept by upserts. Despite late rows it equals the one built in a single pass."""
-    return _replayed(read_feed(spark, sf_dir), country_gold.refresh_dim_type1)
+    return _replayed(read_feed(spark, sf_dir), country_refresh.refresh_dim_type1)
 
 
 def dim_type2(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The type 2 dimension kept batch by batch. Despite late rows it equals the one built in a single pass."""
-    return _replayed(read_feed(spark, sf_dir), country_gold.refresh_dim_type2)
+    return _replayed(read_feed(spark, sf_dir), country_refresh.refresh_dim_type2)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cupel.functions.checks import COUNTRIES, EMAIL_PATTERN
 from cupel.jobs import country_build, country_silver
-from cupel.operators.changes import table_changes
+from cupel.jobs.change_capture import CAPTURE_NO, capture_changes
 from cupel.operators.history import as_of
 from cupel.operators.profile import row_counts
 from cupel.plans import country
@@ -42,7 +42,7 @@ WITH bronze AS (
 
 
 def read_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return read_source(spark, sf_dir, "country_feed")
+    return read_source(spark, sf_dir, country.SOURCE)
 
 
 def bronze(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -131,7 +131,7 @@ SALES_SQL = COUNTRY_LAYERS_SQL + SALES_OF_SILVER_SQL
 
 def sales_view(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store silver, the country sales and their materialized view, and read the view, best-selling country first."""
-    warehouse = Warehouse.scratch(spark, "sales-view")
+    warehouse = Warehouse.scratch(spark, "sales_view")
     country_silver.refresh(warehouse["silver"], bronze(spark, sf_dir))
     country_build.write_sales(warehouse)
     return warehouse["sales_view"].read().orderBy(F.desc("total_sales"))
@@ -142,11 +142,11 @@ SALES_VIEW_SQL = f"{SALES_SQL} ORDER BY total_sales DESC NULLS LAST"
 
 def silver_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The change feed of the stored silver table between its refresh at the end of April and its last."""
-    table, rows = Warehouse.scratch(spark, "silver-changes")["silver"], bronze(spark, sf_dir)
-    country_silver.refresh(table, rows.where(F.col("load_date") < SECOND_REFRESH_FROM))
-    first_refresh = table.head()
-    country_silver.refresh(table, rows)
-    return table_changes(table, country.KEYS, since=first_refresh)
+    warehouse, rows = Warehouse.scratch(spark, "silver_changes"), bronze(spark, sf_dir)
+    country_silver.refresh(warehouse["silver"], rows.where(F.col("load_date") < SECOND_REFRESH_FROM))
+    capture_changes(warehouse, "silver", country.KEYS)
+    country_silver.refresh(warehouse["silver"], rows)
+    return capture_changes(warehouse, "silver", country.KEYS).drop(CAPTURE_NO)
 
 
 SILVER_CHANGES_SQL = f"""{COUNTRY_LAYERS_SQL}, earlier AS (
@@ -165,7 +165,7 @@ FROM (FROM earlier EXCEPT FROM silver)
 
 def full_build(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run the full build and count the rows of its seven stored tables."""
-    warehouse = Warehouse.scratch(spark, "country-build")
+    warehouse = Warehouse.scratch(spark, "country_build")
     country_build.build(warehouse, read_feed(spark, sf_dir))
     return row_counts({name: warehouse[name].read() for name in country_build.TABLES})
 

@@ -10,8 +10,9 @@ from cupel.session import work_folder
 from cupel.sources.csv_files import read_csv, write_csv
 from cupel.sources.feeds import COUNTRY_ACCOUNT, read_source
 from cupel.sources.warehouse import Warehouse
+from cupel.streaming.batches import read_batches
 from cupel.streaming.csv_ingest import ingest_csv
-from cupel.streaming.replay import Replay
+from cupel.streaming.replay import replay_evenly
 
 LANDING_LAYERS_SQL = r"""
 WITH files AS (
@@ -49,14 +50,14 @@ WITH files AS (
 
 
 def _records(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return landing.records(read_source(spark, sf_dir, "customer_files"))
+    return landing.records(read_source(spark, sf_dir, landing.SOURCE))
 
 
 def _ingested_bronze(spark: SparkSession, sf_dir: str) -> DataFrame:
-    warehouse = Warehouse.scratch(spark, "csv-ingest")
-    for files in Replay.in_periods(read_source(spark, sf_dir, "customer_files"), "arrived_at").deliveries():
+    warehouse = Warehouse.scratch(spark, "csv_ingest")
+    for files in replay_evenly(read_source(spark, sf_dir, landing.SOURCE), "arrived_at"):
         ingest_csv(warehouse, files)
-    return warehouse["bronze"].read()
+    return read_batches(warehouse["bronze"])
 
 
 def streamed_bronze(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -78,7 +79,7 @@ def schema_evolution(spark: SparkSession, sf_dir: str) -> DataFrame:
             F.min(F.when(F.col(name).isNotNull(), F.col("load_date"))).alias("first_filled_on"),
             F.count(name).alias("filled_rows"),
         )
-        for place, (name, data_type) in enumerate(landing.data_columns(rows.schema).items(), 1)
+        for place, (name, data_type) in enumerate(landing.data_columns(rows).items(), 1)
     ]
     return rows.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
 

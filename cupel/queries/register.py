@@ -20,7 +20,7 @@ WITH copies AS (
 
 def change_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The inserts, updates (as a row before and a row after) and deletes that each copy brought."""
-    return register.changes(read_source(spark, sf_dir, "customer_snapshots"))
+    return register.changes(read_source(spark, sf_dir, register.SOURCE))
 
 
 CHANGE_FEED_SQL = f"""{REGISTER_ENTRIES_SQL}, new_rows AS (

@@ -3,7 +3,7 @@
 Every figure is read back from the tables that the job stored.
 """
 
-import uuid
+from collections.abc import Collection
 from contextlib import suppress
 from datetime import date
 
@@ -11,16 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.functions.checks import EMAIL_PATTERN, STATUSES
-from cupel.functions.frames import union_all
-from cupel.functions.sql_text import quoted
+from cupel.functions.frames import as_of_now, union_all
 from cupel.jobs.state_tasks import Attempt, ChainFailed, finished_tasks, run_chain
 from cupel.operators.profile import row_counts, side_by_side
 from cupel.plans import state
 from cupel.queries.state_tables import STATE_LAYERS_SQL, read_feed, run_time
-from cupel.session import work_folder
 from cupel.sources.feeds import source_path
 from cupel.sources.warehouse import Warehouse
-from cupel.streaming.replay import Replay
+from cupel.streaming.replay import replay, replay_evenly
 from cupel.streaming.state_refresh import TABLES, StateRefresh
 
 MARCH, MAY = date(2025, 3, 1), date(2025, 5, 1)
@@ -32,20 +30,16 @@ class PlannedStop(Exception):
     """Raised on purpose, to rehearse recovery."""
 
 
-def _refresh_of(replay: Replay, **options) -> StateRefresh:
-    return StateRefresh(Warehouse.scratch(replay.stream.sparkSession, "state-refresh"), replay.stream, **options)
-
-
-def _stored_rows(warehouse: Warehouse, label: str) -> DataFrame:
-    return row_counts({name: warehouse[name].read() for name in TABLES}).withColumnRenamed("row_count", label)
+def _new_refresh(spark: SparkSession, **options) -> StateRefresh:
+    return StateRefresh(Warehouse.scratch(spark, "state_refresh"), **options)
 
 
 def incremental_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What each of four triggered runs read and added: up to March, up to May, the rest, and nothing new."""
-    replay = Replay(read_feed(spark, sf_dir), "delivered_on", [MARCH, MAY])
-    refresh = _refresh_of(replay)
-    reports = [refresh.run_and_report(_FIRST_LAYERS) for _ in replay.deliveries()]
-    reports.append(refresh.run_and_report(_FIRST_LAYERS))
+    refresh, reports = _new_refresh(spark), []
+    for feed in replay(read_feed(spark, sf_dir), "delivered_on", [MARCH, MAY]):
+        reports.append(refresh.run_and_report(feed, _FIRST_LAYERS))
+    reports.append(refresh.run_and_report(feed, _FIRST_LAYERS))
     return union_all(report.select(F.lit(run).alias("run_no"), "*") for run, report in enumerate(reports, 1))
 
 
@@ -63,16 +57,23 @@ GROUP BY run_no
 """
 
 
+def _rows_around_second_run(spark: SparkSession, sf_dir: str, tables: Collection[str], full: bool) -> DataFrame:
+    """Refresh all tables up to May. Then the other rows arrive, and a second run refreshes `tables`."""
+    refresh, deliveries = _new_refresh(spark), replay(read_feed(spark, sf_dir), "delivered_on", [MAY])
+
+    def stored_rows(label: str) -> DataFrame:
+        return row_counts({name: refresh.read(name) for name in TABLES}).withColumnRenamed("row_count", label)
+
+    refresh.run(next(deliveries))
+    before = as_of_now(stored_rows("rows_before"))
+    refresh.run(next(deliveries), tables, full)
+    return side_by_side([before, stored_rows("rows_after")], ["table_name"])
+
+
 def selected_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rows per table after refreshing all of them up to May, and after refreshing only bronze and silver since."""
-    replay = Replay(read_feed(spark, sf_dir), "delivered_on", [MAY])
-    refresh, selection = _refresh_of(replay), ["bronze", "silver"]
-    replay.deliver()
-    refresh.run()
-    before = _stored_rows(refresh.warehouse, "rows_before")
-    replay.deliver()
-    refresh.run(selection)
-    counts = side_by_side([before, _stored_rows(refresh.warehouse, "rows_after")], ["table_name"])
+    selection = ["bronze", "silver"]
+    counts = _rows_around_second_run(spark, sf_dir, selection, full=False)
     refreshed = F.col("table_name").isin(selection).alias("refreshed")
     return counts.select("table_name", refreshed, "rows_before", "rows_after")
 
@@ -97,40 +98,29 @@ FROM ({ROWS_BY_MAY_AND_IN_ALL_SQL}) AS counts
 
 def full_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rows per table after refreshing up to May, and after a full refresh that reads the whole feed anew."""
-    replay = Replay(read_feed(spark, sf_dir), "delivered_on", [MAY])
-    refresh = _refresh_of(replay)
-    replay.deliver()
-    refresh.run()
-    before = _stored_rows(refresh.warehouse, "rows_before")
-    replay.deliver()
-    refresh.run(full_refresh=True)
-    return side_by_side([before, _stored_rows(refresh.warehouse, "rows_after")], ["table_name"])
+    return _rows_around_second_run(spark, sf_dir, TABLES, full=True)
 
 
 def streamed_silver(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The silver table as three incremental runs leave it. It equals the one built in a single pass."""
-    replay = Replay.in_periods(read_feed(spark, sf_dir), "delivered_on")
-    refresh = _refresh_of(replay, now=run_time())
-    for _ in replay.deliveries():
-        refresh.run(["bronze", "silver"])
-    return refresh.warehouse["silver"].read()
+    refresh = _new_refresh(spark, now=run_time())
+    for feed in replay_evenly(read_feed(spark, sf_dir), "delivered_on"):
+        refresh.run(feed, ["bronze", "silver"])
+    return refresh.read("silver")
 
 
 def restart_after_stop(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stored rows per load when the second of three batches is stopped after its bronze write, then restarted."""
-    stops = {("bronze", 1)}
-
-    def stop_once(table: str, batch: int) -> None:
-        if (table, batch) in stops:
-            stops.clear()
-            raise PlannedStop(f"stopping inside batch {batch} of {table}")
-
-    replay = Replay.in_periods(read_feed(spark, sf_dir), "delivered_on")
-    refresh = _refresh_of(replay, on_stored=stop_once)
-    for _ in replay.deliveries():
-        with suppress(PlannedStop):
-            refresh.run(_FIRST_LAYERS)
-    bronze, silver, quarantine = (refresh.warehouse[name].read().groupBy("delivered_on") for name in _FIRST_LAYERS)
+
+    def stop(batch: int) -> None:
+        raise PlannedStop(f"stopping inside batch {batch}")
+
+    refresh, deliveries = _new_refresh(spark), replay_evenly(read_feed(spark, sf_dir), "delivered_on")
+    refresh.run(next(deliveries), _FIRST_LAYERS)
+    with suppress(PlannedStop):
+        StateRefresh(refresh.warehouse, after_bronze=stop).run(next(deliveries), _FIRST_LAYERS)
+    refresh.run(next(deliveries), _FIRST_LAYERS)
+    bronze, silver, quarantine = (refresh.read(name).groupBy("delivered_on") for name in _FIRST_LAYERS)
     counts = [
         bronze.agg(F.count("*").alias("bronze_rows"), F.count_distinct("record_id").alias("bronze_records")),
         silver.agg(F.count("*").alias("silver_rows")),
@@ -149,10 +139,9 @@ FROM bronze GROUP BY delivered_on
 
 def rule_metrics_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Passed and failed rows per nightly load for the four drop rules, as the streams logged them."""
-    replay = Replay.in_periods(read_feed(spark, sf_dir), "delivered_on")
-    refresh = _refresh_of(replay)
-    for _ in replay.deliveries():
-        refresh.run(["bronze", "silver"])
+    refresh = _new_refresh(spark)
+    for feed in replay_evenly(read_feed(spark, sf_dir), "delivered_on"):
+        refresh.run(feed, ["bronze", "silver"])
     return refresh.rule_metrics()
 
 
@@ -176,14 +165,12 @@ def task_chain(spark: SparkSession, sf_dir: str) -> DataFrame:
         if table == "history":
             raise PlannedStop("history is written but kept from being published")
 
-    catalog, schema = "spark_catalog", f"state_{uuid.uuid4().hex[:12]}"
-    warehouse = Warehouse.in_catalog(spark, catalog, schema, work_folder(spark, "task-chain"))
-    spark.catalog.createTable(quoted(catalog, schema, state.SOURCE), source_path(sf_dir, state.SOURCE), "parquet")
+    warehouse, source = Warehouse.scratch(spark, "task_chain"), source_path(sf_dir, state.SOURCE)
     with suppress(ChainFailed):
-        run_chain(spark, catalog, schema, Attempt("rehearsal", 1, before_publish=refuse_history))
-    run_chain(spark, catalog, schema, Attempt("rehearsal", 2))
+        run_chain(spark, warehouse.catalog, warehouse.schema, Attempt("rehearsal", 1, source, refuse_history))
+    run_chain(spark, warehouse.catalog, warehouse.schema, Attempt("rehearsal", 2, source))
     return union_all(
-        spark.table(quoted(catalog, schema, task)).select(
+        warehouse[task].read().select(
             F.lit(task).alias("task"), F.lit(attempt).alias("finished_in"), F.count("*").alias("row_count")
         )
         for task, attempt in finished_tasks(warehouse, "rehearsal").items()

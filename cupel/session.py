@@ -1,7 +1,5 @@
 """Session set-up, shared work folders and concurrent Spark actions."""
 
-import atexit
-import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Mapping
@@ -19,6 +17,17 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_MAX_THREADS = 8
+
+
+def local_settings(cores: int) -> dict[str, str]:
+    """Settings for small data on one machine. Don't take them to a cluster."""
+    return {
+        "spark.sql.shuffle.partitions": str(cores),
+        # A local disk lists folders faster than a Spark job starts.
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+    }
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. Without `master`, the one given to `spark-submit` applies."""
@@ -26,23 +35,25 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def unique_name(stem: str) -> str:
+    """A name that is fit for a folder, schema or table, and that no other run uses."""
+    return f"{stem}_{uuid.uuid4().hex[:12]}"
+
+
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """Name a new folder inside the shared one."""
-    return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
+    return f"{shared_folder(spark)}/{unique_name(purpose)}"
 
 
 def shared_folder(spark: SparkSession) -> str:
     """`spark.checkpoint.dir`, which every executor can reach. A local session without it gets a temporary one."""
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if folder:
-        return folder
-    if not context.master.startswith("local"):
+        return folder.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    own_folder = tempfile.mkdtemp(prefix="cupel-")
-    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
-    context.setCheckpointDir(own_folder)
-    return context.getCheckpointDir()
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="cupel-"))
+    return spark.sparkContext.getCheckpointDir()
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
@@ -52,6 +63,6 @@ def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """
     if len(actions) <= 1:
         return [action() for action in actions]
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(_MAX_THREADS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

@@ -1,227 +1,205 @@
-"""Write, check, then publish: all-or-nothing writes to plain Parquet folders.
+"""Write, check, then publish: safe writes to external Parquet tables in Spark's catalog.
 
 Spark's `overwrite` mode empties its target before it writes, so a failed job would take the last
-good table with it. Here every write goes to a staging folder and becomes visible by one rename:
-
-    <table>/v3/load_id=0/    written by `overwrite`, which starts a version
-    <table>/v3/load_id=1/    added by `append` or `replace_partitions`
-
-Published files are never changed or removed, so running readers are safe and earlier states stay
-readable. A table takes one writer at a time and needs a file system with atomic folder renames.
+good table with it. Here rows first go to a staging table in a new folder. Only then does an
+`ALTER TABLE` point the real table, or some of its partitions, at that folder. No file is changed,
+moved or removed, so running readers are safe. A table takes one writer at a time.
 """
 
 import json
-import re
-from collections import defaultdict
-from collections.abc import Callable, Iterable, Mapping
-from dataclasses import dataclass, field, replace
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
+from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
-
-from cupel.functions.sql_text import quoted
-from cupel.sources.folders import Folders, Size
 
-LOAD_ID = "load_id"
-# Rows may carry this helper column: each of its values gets files of its own. Readers don't see it.
-FILE_GROUP = "file_group"
-
-_DESCRIPTION_FILE = "_load.json"
+from cupel.functions.sql_text import literal, name_list, quoted
+from cupel.session import run_together, unique_name
 
+# Names with their SQL types.
+Columns = Sequence[tuple[str, str]]
+# The value of each partition column, as text.
+Partition = Mapping[str, str | None]
+# Runs once the rows are written, and keeps them from being published by raising.
 Check = Callable[[], None]
 
+_NULL_IN_PATH = "__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclass(frozen=True)
-class Load:
-    """One published write, and what the table looked like after it."""
+class Table:
+    """The table `catalog.schema.name`. Each write to it gets a new folder inside `folder`."""
 
-    version: int
-    number: int
-    schema: StructType
-    partition_by: str | None = None
-    grouped: bool = False
-    replaced_in: Mapping[str, int] = field(default_factory=dict)
-    tags: Mapping[str, object] = field(default_factory=dict)
+    spark: SparkSession
+    catalog: str
+    schema: str
+    name: str
+    folder: str
 
     @property
-    def folder_columns(self) -> list[str]:
-        """The columns that name the folders inside a load."""
-        return [name for name in (self.partition_by, self.grouped and FILE_GROUP) if name]
+    def sql_name(self) -> str:
+        return quoted(self.catalog, self.schema, self.name)
+
+    def exists(self) -> bool:
+        return self.spark.catalog.tableExists(self.sql_name)
 
+    def read(self) -> DataFrame:
+        return self.spark.table(self.sql_name)
 
-class Table:
-    """A stored table. Writers may pass `tags`, which are published together with the rows."""
+    def location(self) -> str:
+        return self._description()["location"]
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self._folders = Folders(spark, path)
+    def partition_columns(self) -> list[str]:
+        return self._description().get("partition_columns", [])
+
+    def partitions(self) -> list[Partition]:
+        return list(self._partitions_by_path().values())
+
+    def properties(self) -> Mapping[str, str]:
+        """The table's properties; none if it doesn't exist."""
+        return self._description().get("table_properties", {}) if self.exists() else {}
+
+    def set_properties(self, properties: Mapping[str, object]) -> None:
+        if properties:
+            self._alter(f"SET {_properties_clause(properties)}")
+
+    def create(self, like: DataFrame, partition_by: Sequence[str] = (), properties: Mapping | None = None) -> None:
+        """Replace the table with an empty one that has the columns of `like`. No Spark job runs."""
+        with self._staging(like.dtypes, partition_by, properties) as staged:
+            self._give_name_to(staged)
 
     def overwrite(
         self,
         rows: DataFrame,
-        partition_by: str | None = None,
+        partition_by: Sequence[str] = (),
         check: Check | None = None,
-        tags: Mapping | None = None,
-    ) -> Load:
-        """Replace the whole table. If the write or the `check` after it raises, nothing changes."""
-        load = self._first_load(rows, partition_by, tags)
-        with self._folders.staging(self.path) as staged:
-            self._write(rows, load, f"{staged}/{LOAD_ID}=0", check)
-            self._describe(load, f"{staged}/{LOAD_ID}=0")
-            self._folders.rename(staged, self.location(load))
-        return load
-
-    def start_empty(self, like: DataFrame, partition_by: str | None = None, tags: Mapping | None = None) -> Load:
-        """Start a version with the columns of `like` and no rows. No Spark job runs."""
-        load = self._first_load(like, partition_by, tags)
-        with self._folders.staging(self.path) as staged:
-            self._describe(load, f"{staged}/{LOAD_ID}=0")
-            self._folders.rename(staged, self.location(load))
-        return load
-
-    def append(self, rows: DataFrame, check: Check | None = None, tags: Mapping | None = None) -> Load:
-        """Add rows, creating the table if need be. New columns are added and are null in older rows."""
-        if not self.exists():
-            return self.overwrite(rows, check=check, tags=tags)
-        return self._add(rows, None, check, tags)
+        properties: Mapping | None = None,
+    ) -> None:
+        """Replace all rows and properties. If the write or the `check` raises, nothing changes."""
+        with self._staging(rows.dtypes, partition_by, properties) as staged:
+            staged._insert(rows)
+            if check:
+                check()
+            if partition_by or not self.exists() or self.partition_columns() or self.read().dtypes != rows.dtypes:
+                self._give_name_to(staged)
+            else:
+                self._point_at(staged, properties or {})
+
+    def add_partitions(self, rows: DataFrame, column: str, value: int) -> None:
+        """Store `rows` under `value` of the first partition column. A partition that exists stays as it is.
+
+        Doing it twice therefore stores the rows once. Columns that the table lacks are added to it.
+        """
+        if {column: str(value)} in self.partitions():
+            return
+        partition_by = self.partition_columns()
+        spec = ", ".join([f"{quoted(column)} = {value}", *map(quoted, partition_by[1:])])
+        with self._staging(self._widen(rows), partition_by) as staged:
+            staged._insert(rows, f"PARTITION ({spec})")
+            self._attach(staged, staged._partitions_by_path())
 
     def replace_partitions(
-        self, rows: DataFrame, partitions: Iterable, check: Check | None = None, tags: Mapping | None = None
-    ) -> Load:
-        """Drop the rows of the given partitions and add `rows`, all in one step."""
-        return self._add(rows, {str(value) for value in partitions}, check, tags)
-
-    def exists(self) -> bool:
-        return bool(self.versions())
-
-    def versions(self) -> list[int]:
-        return self._numbered(self.path, "v")
-
-    def head(self, version: int | None = None) -> Load:
-        """The newest load of a version, by default of the current one."""
-        versions = self.versions()
-        if not versions or version not in (None, *versions):
-            raise FileNotFoundError(f"{self.path} holds no published table" + (f" v{version}" if version else ""))
-        folder = f"{self.path}/v{version or versions[-1]}"
-        number = self._numbered(folder, f"{LOAD_ID}=")[-1]
-        fields = json.loads(self._folders.read_text(f"{folder}/{LOAD_ID}={number}/{_DESCRIPTION_FILE}"))
-        return Load(**{**fields, "schema": StructType.fromJson(fields["schema"])})
-
-    def tags(self) -> Mapping:
-        return self.head().tags if self.exists() else {}
-
-    def location(self, load: Load) -> str:
-        """The folder of the version that `load` belongs to."""
-        return f"{self.path}/v{load.version}"
-
-    def read(self, at: Load | None = None, after: Load | None = None) -> DataFrame:
-        """The rows now or `at` an earlier load; with `after`, only those written since that load."""
-        at = at or self.head()
-        first = after.number + 1 if after and after.version == at.version else 0
-        if at.replaced_in:
-            folders = [folder for _, folder, live in self._partition_folders(at, first) if live]
-        else:
-            folders = [self._load_folder(at, number) for number in range(first, at.number + 1)]
-        if not folders:
-            return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in at.schema))
-        reader = self.spark.read.schema(at.schema).option("basePath", self.location(at))
-        return reader.parquet(*folders).selectExpr(*map(quoted, at.schema.names))
-
-    def read_stream(self) -> DataFrame:
-        """Follow the appends to the current version."""
-        head = self.head()
-        if head.partition_by:
-            raise ValueError(f"{self.path} is partitioned: a stream would take rewritten partitions for new rows")
-        reader = self.spark.readStream.schema(head.schema).option("recursiveFileLookup", True)
-        return reader.parquet(self.location(head))
-
-    def partitions(self) -> list[str]:
-        """The partition values that hold rows, as text."""
-        return sorted({value for value, _, live in self._partition_folders(self.head()) if live})
-
-    def partition_sizes(self) -> dict[str, Size]:
-        """Data files and bytes per partition value. No file is opened."""
-        sizes = defaultdict(list)
-        for value, folder, live in self._partition_folders(self.head()):
-            if live:
-                sizes[value].append(self._folders.size(folder))
-        return {value: Size(*map(sum, zip(*parts))) for value, parts in sizes.items()}
-
-    def superseded_folders(self) -> list[str]:
-        """Folders that the current table doesn't need, for a retention policy to act on."""
-        head = self.head()
-        old_versions = [f"{self.path}/v{version}" for version in self.versions() if version < head.version]
-        return old_versions + [folder for _, folder, live in self._partition_folders(head) if not live]
-
-    def _first_load(self, rows: DataFrame, partition_by: str | None, tags: Mapping | None) -> Load:
-        version = max(self.versions(), default=0) + 1
-        schema = _widen(StructType(), rows.schema)
-        return Load(version, 0, schema, partition_by, FILE_GROUP in rows.columns, tags=dict(tags or {}))
-
-    def _add(self, rows: DataFrame, replaced: set[str] | None, check: Check | None, tags: Mapping | None) -> Load:
-        head = self.head()
-        if replaced is not None and not head.partition_by:
-            raise ValueError(f"{self.path} has no partitions to replace")
-        load = replace(
-            head,
-            number=head.number + 1,
-            schema=_widen(head.schema, rows.schema),
-            replaced_in={**head.replaced_in, **dict.fromkeys(replaced or (), head.number + 1)},
-            tags={**head.tags, **(tags or {})},
+        self, rows: DataFrame, outdated: Iterable[Partition] = (), check: Check | None = None
+    ) -> None:
+        """Replace the partitions that `rows` fall in, then drop those of `outdated` that got no rows.
+
+        Each partition switches from all its old rows to all its new ones in one step.
+        """
+        self._require_external()
+        with self._staging(self._widen(rows), self.partition_columns()) as staged:
+            staged._insert(rows)
+            if check:
+                check()
+            written, stored = staged._partitions_by_path(), self._partitions_by_path()
+            self._attach(staged, {path: partition for path, partition in written.items() if path not in stored})
+            switches = [
+                partial(self._alter, f"{_partition_clause(written[path])} SET {staged._location_clause(path)}")
+                for path in written.keys() & stored.keys()
+            ]
+            run_together(self.spark, *switches)
+        refilled = set(map(_partition_clause, written.values()))
+        if emptied := [clause for clause in map(_partition_clause, outdated) if clause not in refilled]:
+            self._alter(f"DROP IF EXISTS {', '.join(emptied)}")
+
+    @contextmanager
+    def _staging(
+        self, columns: Columns, partition_by: Sequence[str], properties: Mapping | None = None
+    ) -> Iterator["Table"]:
+        """An empty table in a new folder. It is external, so its files outlive its name."""
+        write = unique_name("write")
+        staged = replace(self, name=f"{self.name}_{write}", folder=f"{self.folder}/{write}")
+        partitioning = f"PARTITIONED BY ({name_list(partition_by)})" if partition_by else ""
+        self.spark.sql(
+            f"CREATE TABLE {staged.sql_name} {_columns_clause(columns)} USING parquet {partitioning} "
+            f"{staged._location_clause()} {_properties_clause(properties or {})}"
         )
-        with self._folders.staging(self.path) as staged:
-            self._write(rows, load, staged, check)
-            self._describe(load, staged)
-            self._folders.rename(staged, self._load_folder(load, load.number))
-        return load
-
-    @staticmethod
-    def _write(rows: DataFrame, load: Load, folder: str, check: Check | None) -> None:
-        # Spark reads a set of folders in one scan only if all are nested alike.
-        if not load.grouped:
-            rows = rows.drop(FILE_GROUP)
-        elif FILE_GROUP not in rows.columns:
-            rows = rows.withColumn(FILE_GROUP, F.lit("all"))
-        rows.write.partitionBy(*load.folder_columns).parquet(folder)
-        if check:
-            check()
-
-    def _describe(self, load: Load, folder: str) -> None:
-        fields = {**vars(load), "schema": load.schema.jsonValue()}
-        self._folders.write_text(f"{folder}/{_DESCRIPTION_FILE}", json.dumps(fields))
-
-    def _load_folder(self, load: Load, number: int) -> str:
-        return f"{self.location(load)}/{LOAD_ID}={number}"
-
-    def _numbered(self, folder: str, prefix: str) -> list[int]:
-        names = self._folders.names(folder)
-        return sorted(int(name.removeprefix(prefix)) for name in names if re.fullmatch(rf"{prefix}\d+", name))
-
-    def _partitions_in(self, folder: str, load: Load) -> dict[str, str]:
-        prefix = f"{load.partition_by}="
-        names = self._folders.names(folder) if load.partition_by else []
-        return {unquote(name.removeprefix(prefix)): f"{folder}/{name}" for name in names if name.startswith(prefix)}
-
-    def _partition_folders(self, at: Load, first: int = 0) -> list[tuple[str, str, bool]]:
-        """Partition value, folder, and whether no later load has replaced it."""
-        return [
-            (value, folder, number >= at.replaced_in.get(value, 0))
-            for number in range(first, at.number + 1)
-            for value, folder in self._partitions_in(self._load_folder(at, number), at).items()
-        ]
-
-
-def _widen(stored: StructType, incoming: StructType) -> StructType:
-    """The stored columns followed by the new ones. A column keeps its type for good."""
-    fields = {f.name: f for f in stored}
-    for new in incoming:
-        if new.name == LOAD_ID:
-            raise ValueError(f"the column name {LOAD_ID} is reserved")
-        if new.name != FILE_GROUP:
-            kept = fields.setdefault(new.name, StructField(new.name, new.dataType))
-            if kept.simpleString() != new.simpleString():
-                raise TypeError(f"cannot store {new.simpleString()} in {kept.simpleString()}")
-    return StructType(list(fields.values()))
+        try:
+            yield staged
+        finally:
+            self.spark.sql(f"DROP TABLE IF EXISTS {staged.sql_name}")
+
+    def _widen(self, rows: DataFrame) -> Columns:
+        """Give the table the new columns of `rows`, and return all its columns."""
+        stored = self.read().dtypes
+        if added := [(name, data_type) for name, data_type in rows.dtypes if name not in dict(stored)]:
+            self._alter(f"ADD COLUMNS {_columns_clause(added)}")
+        return [*stored, *added]
+
+    def _insert(self, rows: DataFrame, partition_clause: str = "") -> None:
+        rows.sparkSession.sql(f"INSERT INTO {self.sql_name} {partition_clause} BY NAME TABLE {{rows}}", rows=rows)
+
+    def _point_at(self, staged: "Table", properties: Mapping) -> None:
+        """Properties describe rows, so those that change go before the switch and come back after it."""
+        if changing := [name for name, value in self.properties().items() if str(properties.get(name)) != value]:
+            self._alter(f"UNSET TBLPROPERTIES IF EXISTS ({', '.join(map(literal, changing))})")
+        self._alter(f"SET {staged._location_clause()}")
+        self.set_properties(properties)
+
+    def _give_name_to(self, staged: "Table") -> None:
+        """For new columns or partitions, which a location alone cannot switch. The name is free for a moment."""
+        if self.exists():
+            self._require_external()
+            self.spark.sql(f"DROP TABLE {self.sql_name}")
+        staged._alter(f"RENAME TO {quoted(self.schema, self.name)}")
+
+    def _attach(self, staged: "Table", partitions: Mapping[str, Partition]) -> None:
+        if partitions:
+            clauses = [f"{_partition_clause(found)} {staged._location_clause(path)}" for path, found in partitions.items()]
+            self._alter(f"ADD IF NOT EXISTS {' '.join(clauses)}")
+
+    def _require_external(self) -> None:
+        if self._description()["type"] != "EXTERNAL":
+            raise ValueError(f"{self.sql_name} is not an external table: replacing it would delete its files")
+
+    def _partitions_by_path(self) -> dict[str, Partition]:
+        paths = [row.partition for row in self.spark.sql(f"SHOW PARTITIONS {self.sql_name}").collect()]
+        return {path: dict(map(_column_and_value, path.split("/"))) for path in paths}
+
+    def _description(self) -> dict:
+        return json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.sql_name} AS JSON").collect()[0][0])
+
+    def _location_clause(self, *path: str) -> str:
+        return f"LOCATION {literal('/'.join([self.folder, *path]))}"
+
+    def _alter(self, action: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.sql_name} {action}")
+
+
+def _columns_clause(columns: Columns) -> str:
+    return "(" + ", ".join(f"{quoted(name)} {data_type}" for name, data_type in columns) + ")"
+
+
+def _properties_clause(properties: Mapping[str, object]) -> str:
+    pairs = ", ".join(f"{literal(name)} = {literal(str(value))}" for name, value in properties.items())
+    return f"TBLPROPERTIES ({pairs})" if pairs else ""
+
+
+def _partition_clause(partition: Partition) -> str:
+    return "PARTITION (" + ", ".join(f"{quoted(name)} = {literal(value)}" for name, value in partition.items()) + ")"
+
+
+def _column_and_value(folder_name: str) -> tuple[str, str | None]:
+    column, _, value = folder_name.partition("=")
+    return unquote(column), None if value == _NULL_IN_PATH else unquote(value)

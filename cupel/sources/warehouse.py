@@ -1,79 +1,37 @@
-"""A set of stored tables under one folder, and their names in Spark's catalog."""
+"""The schema that holds the tables built from one source."""
 
-from collections import defaultdict
+from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
 from cupel.functions.sql_text import literal, quoted
-from cupel.session import work_folder
-from cupel.sources.folders import Folders
-from cupel.sources.tables import FILE_GROUP, LOAD_ID, Load, Table
+from cupel.session import shared_folder, unique_name
+from cupel.sources.tables import Table
 
-# A table whose stored rows are not what readers should see names a query over `{rows}` in this tag.
-VIEW_TAG = "view"
+SESSION_CATALOG = "spark_catalog"
 
 
+@dataclass(frozen=True)
 class Warehouse:
-    """Tables under `root`. With a `namespace` (catalog, schema), `expose` also gives them SQL names."""
+    """`warehouse["silver"]` is the table `catalog.schema.silver`, whose files lie under `folder/silver`."""
 
-    def __init__(self, spark: SparkSession, root: str, namespace: tuple[str, str] | None = None):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.namespace = namespace
+    spark: SparkSession
+    catalog: str
+    schema: str
+    folder: str
 
     @classmethod
-    def in_catalog(cls, spark: SparkSession, catalog: str, schema: str, location: str | None = None) -> "Warehouse":
-        """The warehouse in the folder of `catalog.schema`. A missing schema is created, at `location` if given."""
+    def open(cls, spark: SparkSession, catalog: str, schema: str, location: str | None = None) -> "Warehouse":
+        """The warehouse in `catalog.schema`. A missing schema is created, at `location` if given."""
         where = f"LOCATION {literal(location)}" if location else ""
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(catalog, schema)} {where}")
-        return cls(spark, spark.catalog.getDatabase(quoted(catalog, schema)).locationUri, (catalog, schema))
+        return cls(spark, catalog, schema, spark.catalog.getDatabase(quoted(catalog, schema)).locationUri)
 
     @classmethod
     def scratch(cls, spark: SparkSession, purpose: str) -> "Warehouse":
         """A new, empty warehouse in the session's shared folder."""
-        return cls(spark, work_folder(spark, purpose))
+        schema = unique_name(purpose)
+        return cls.open(spark, SESSION_CATALOG, schema, f"{shared_folder(spark)}/{schema}")
 
     def __getitem__(self, name: str) -> Table:
-        return Table(self.spark, f"{self.root}/{name}")
-
-    def names(self) -> list[str]:
-        return sorted(name for name in Folders(self.spark, self.root).names(self.root) if self[name].exists())
-
-    def expose(self, *names: str) -> None:
-        """Make `catalog.schema.name` show each table's published state. Without a namespace, do nothing.
-
-        The name is a view on the external table `name_v<version>`, so SQL readers switch in one step.
-        """
-        for name in names if self.namespace else ():
-            head = self[name].head()
-            files = quoted(*self.namespace, f"{name}_v{head.version}")
-            self._declare_files(files, self[name].location(head), head)
-            rows = f"(SELECT {', '.join(map(quoted, head.schema.names))} FROM {files} WHERE {_not_replaced(head)})"
-            query = head.tags.get(VIEW_TAG, "{rows}").format(rows=rows)
-            self.spark.sql(f"CREATE OR REPLACE VIEW {quoted(*self.namespace, name)} AS {query}")
-
-    def _declare_files(self, sql_name: str, location: str, head: Load) -> None:
-        types = {f.name: f.dataType.simpleString() for f in head.schema} | {LOAD_ID: "int"}
-        if head.grouped:
-            types[FILE_GROUP] = "string"
-        columns = {name: f"{quoted(name)} {data_type}" for name, data_type in types.items()}
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {sql_name} ({', '.join(columns.values())}) USING parquet "
-            f"PARTITIONED BY ({', '.join(map(quoted, [LOAD_ID, *head.folder_columns]))}) LOCATION {literal(location)}"
-        )
-        declared = self.spark.table(sql_name).columns
-        if added := [column for name, column in columns.items() if name not in declared]:
-            self.spark.sql(f"ALTER TABLE {sql_name} ADD COLUMNS ({', '.join(added)})")
-        self.spark.catalog.recoverPartitions(sql_name)
-
-
-def _not_replaced(head: Load) -> str:
-    """A condition on partition columns that hides the folders which later loads have replaced."""
-    replaced = defaultdict(list)
-    for value, number in head.replaced_in.items():
-        replaced[number].append(literal(value))
-    hidden = [
-        f"{LOAD_ID} < {number} AND CAST({quoted(head.partition_by)} AS STRING) IN ({', '.join(values)})"
-        for number, values in replaced.items()
-    ]
-    return f"({' OR '.join(hidden)}) IS NOT TRUE" if hidden else "true"
+        return Table(self.spark, self.catalog, self.schema, name, f"{self.folder}/{name}")

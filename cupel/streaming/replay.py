@@ -1,52 +1,36 @@
-"""Play a stored table back as a stream, in the order in which its rows were delivered."""
+"""Play a stored table back as a stream, in the order in which its rows were delivered.
+
+This backfills the incremental tables from an archive, period by period.
+"""
 
 from collections.abc import Iterator, Sequence
 from datetime import date, timedelta
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.session import work_folder
-from cupel.sources.folders import Folders
 
 
-class Replay:
-    """Splits `rows` into deliveries by the date in `column`; each date in `cuts` starts a new one.
+def replay(rows: DataFrame, column: str, cuts: Sequence[date]) -> Iterator[DataFrame]:
+    """Land `rows` in a work folder one period at a time, yielding the stream over that folder after each.
 
-    `stream` sees a delivery once `deliver` has moved it into the landing folder. A delivery lands whole,
+    Each date in `cuts` starts a new period of the date or time in `column`. A period lands whole,
     however many files it has, so a triggered run after it handles exactly that period as one batch.
     """
-
-    def __init__(self, rows: DataFrame, column: str, cuts: Sequence[date]):
-        self._spark, self._no_rows = rows.sparkSession, rows.limit(0)
-        self._folder = work_folder(self._spark, "replay")
-        self._folders = Folders(self._spark, self._folder)
-        self._waiting = list(range(len(cuts) + 1))
-        day = F.col(column).cast("date")
-        delivery = sum(((day >= cut).cast("int") for cut in cuts), F.lit(0))
-        rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(f"{self._folder}/waiting")
-        self._folders.make(f"{self._folder}/landed")
-        reader = self._spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
-        self.stream = reader.parquet(f"{self._folder}/landed")
-
-    @classmethod
-    def in_periods(cls, rows: DataFrame, column: str, periods: int = 3) -> "Replay":
-        """Deliveries that each cover an equal share of the days that `rows` span."""
-        day = F.col(column).cast("date")
-        first, last = (bound or date.today() for bound in rows.agg(F.min(day), F.max(day)).first())
-        days = (last - first).days + 1
-        return cls(rows, column, [first + timedelta(days * period // periods) for period in range(1, periods)])
-
-    def deliver(self) -> None:
-        """Land the next delivery. A period without rows lands as an empty file."""
-        number = self._waiting.pop(0)
-        waiting = f"{self._folder}/waiting/delivery={number}"
-        if not self._folders.exists(waiting):
-            self._no_rows.write.parquet(waiting)
-        self._folders.rename(waiting, f"{self._folder}/landed/{number}")
-
-    def deliveries(self) -> Iterator[DataFrame]:
-        """Land the remaining deliveries one by one, yielding the stream after each."""
-        while self._waiting:
-            self.deliver()
-            yield self.stream
+    spark = rows.sparkSession
+    folder = work_folder(spark, "replay")
+    for start, end in pairwise([None, *cuts, None]):
+        from_start = rows if start is None else rows.where(F.col(column) >= start)
+        period = from_start if end is None else from_start.where(F.col(column).isNull() | (F.col(column) < end))
+        period.write.mode("append").parquet(folder)
+        yield spark.readStream.schema(rows.schema).parquet(folder)
+
+
+def replay_evenly(rows: DataFrame, column: str, periods: int = 3) -> Iterator[DataFrame]:
+    """A `replay` whose periods each cover an equal share of the days that `rows` span."""
+    day = F.col(column).cast("date")
+    first, last = (bound or date.today() for bound in rows.agg(F.min(day), F.max(day)).first())
+    days = (last - first).days + 1
+    return replay(rows, column, [first + timedelta(days * period // periods) for period in range(1, periods)])

@@ -1,29 +1,32 @@
 """The incremental refresh of the state layout.
 
-Every table is a stream of its own that follows the stored table before it. A run therefore handles
-only new rows, and a table that is left out keeps its progress and catches up in a later run.
+    feed -+-> bronze -+-> quarantine
+          |           +-> first_rows -+-> silver -> current, history, by_state
+          |                           +-> silver_quality_log
+          +-> bronze_quality_log
+
+One stream reads the feed. Every later table takes the batches that the table before it has and it
+lacks, so a table that is left out of a run keeps its progress and catches up in a later one.
 """
 
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cupel.functions.frames import union_all
 from cupel.operators.profile import side_by_side
-from cupel.operators.quality import rule_counts, split
+from cupel.operators.quality import enforce, rule_counts, split
 from cupel.plans import state
 from cupel.session import run_together
 from cupel.sources.feeds import STATE_FEED, require_columns
-from cupel.sources.folders import stored_copy
-from cupel.sources.tables import Load
 from cupel.sources.warehouse import Warehouse
-from cupel.streaming.trigger import Batch, Target, run_until_caught_up
+from cupel.streaming import batches
+from cupel.streaming.batches import NO_BATCH, Target
+from cupel.streaming.trigger import for_each_new_batch
 
-STAGES = (("bronze",), ("silver", "quarantine"), ("current", "history", "by_state"))
-TABLES = tuple(name for stage in STAGES for name in stage)
+TABLES = ("bronze", "silver", "quarantine", "current", "history", "by_state")
 
 _PER_LOAD = ("delivered_on",)
 _REPORTED = ("bronze_quality_log", "bronze", "silver", "quarantine")
@@ -31,129 +34,118 @@ _REPORTED = ("bronze_quality_log", "bronze", "silver", "quarantine")
 
 @dataclass(frozen=True)
 class StateRefresh:
-    """Keeps the tables of `warehouse` in step with the stream `feed`.
+    """Keeps the tables of `warehouse` in step with the feed named `source`.
 
-    Besides `TABLES` it writes `silver_dropped` (first rows that broke a rule) and the rule counts per
-    nightly load in `bronze_quality_log` and `silver_quality_log`. `on_stored` gets a table's name and
-    the batch number when that batch's rows are stored, before the batch counts as finished.
+    `after_bronze` gets a batch's number once its bronze rows are stored, before the batch is finished.
     """
 
     warehouse: Warehouse
-    feed: DataFrame
     source: str = state.SOURCE
     now: Column | None = None
-    on_stored: Callable[[str, int], None] | None = None
+    after_bronze: Callable[[int], None] | None = None
 
-    def run(self, tables: Collection[str] = TABLES, full_refresh: bool = False) -> None:
-        """Refresh the named tables in dependency order; a `full_refresh` rebuilds them from their input's start.
+    def run(self, feed: DataFrame, tables: Collection[str] = TABLES, full_refresh: bool = False) -> None:
+        """Work the new rows of the stream `feed` into the named tables, in dependency order.
 
-        A table whose input was rebuilt is rebuilt too, the next time it is selected.
+        A `full_refresh` rebuilds them from the start of their input. A table whose input was rebuilt
+        is rebuilt too, the next time it is selected.
         """
         if unknown := set(tables) - set(TABLES):
             raise ValueError(f"unknown tables {sorted(unknown)}; choose from {', '.join(TABLES)}")
-        steps = {
-            "bronze": self._bronze,
-            "silver": self._silver,
-            "quarantine": partial(self._projection, "quarantine", "bronze", partial(state.quarantine, now=self.now)),
-            "current": partial(self._projection, "current", "silver", partial(state.current, now=self.now)),
-            "history": partial(self._projection, "history", "silver", state.history),
-            "by_state": self._by_state,
-        }
-        for stage in STAGES:
-            selected = [partial(steps[name], full_refresh) for name in stage if name in tables]
-            run_together(self.warehouse.spark, *selected)
+        require_columns(feed, STATE_FEED)
+        for name in tables if full_refresh else ():
+            batches.forget_progress(self.warehouse["first_rows" if name == "silver" else name])
+        if "bronze" not in tables or not self._read_feed(feed, tables):
+            self._follow_bronze(tables)
 
-    def run_and_report(self, tables: Collection[str] = TABLES, full_refresh: bool = False) -> DataFrame:
+    def run_and_report(self, feed: DataFrame, tables: Collection[str] = TABLES, full_refresh: bool = False) -> DataFrame:
         """Like `run`; returns one line with the source rows read and the rows added to the first two layers."""
-        before = self._heads()
-        self.run(tables, full_refresh)
-        added = {name: self.warehouse[name].read(head, after=before.get(name)) for name, head in self._heads().items()}
+        before = self._progress()
+        self.run(feed, tables, full_refresh)
+        added = {
+            name: batches.read_batches(self.warehouse[name], before.get((name, generation), NO_BATCH), last)
+            for (name, generation), last in self._progress().items()
+        }
         judged = added.pop("bronze_quality_log").where(F.col("rule_name") == state.BRONZE_RULES[0].name)
         counts = [judged.selectExpr("passed + failed AS rows_read")]
-        counts += [rows.select(F.lit(1).alias(f"{name}_added")) for name, rows in added.items()]
+        counts += [rows.selectExpr(f"1 AS {name}_added") for name, rows in added.items()]
         return side_by_side(counts, by=[])
 
+    def read(self, name: str) -> DataFrame:
+        """A stored table, without the number of the batch that brought each row."""
+        return self.warehouse[name].read().drop(batches.BATCH_ID)
+
+    def dropped_rows(self) -> DataFrame:
+        """The first rows that silver refused, with the rules that they break."""
+        return split(self.read("first_rows"), state.SILVER_RULES)[1]
+
     def rule_metrics(self) -> DataFrame:
         """Passed and failed rows per nightly load for each of the four rules, from the stored logs."""
-        bronze_log, silver_log = (self.warehouse[f"{layer}_quality_log"].read() for layer in ("bronze", "silver"))
+        logs = [self.read(f"{layer}_quality_log").drop("rule_action") for layer in ("bronze", "silver")]
         silver_rules = F.explode(F.lit([rule.name for rule in state.SILVER_RULES])).alias("rule_name")
-        lines = [log.drop("rule_action") for log in (bronze_log, silver_log)]
-        return side_by_side([*lines, bronze_log.select(*_PER_LOAD, silver_rules)], [*_PER_LOAD, "rule_name"])
-
-    def _heads(self) -> dict[str, Load]:
-        return {name: self.warehouse[name].head() for name in _REPORTED if self.warehouse[name].exists()}
-
-    def _bronze(self, full_refresh: bool) -> None:
-        def outputs(feed: DataFrame) -> dict[str, DataFrame]:
-            return {
-                "bronze": state.bronze(feed, self.source, self.now),
-                "bronze_quality_log": rule_counts(feed, state.BRONZE_RULES, _PER_LOAD),
-            }
-
-        def store(batch: Batch) -> None:
-            self._append(batch, outputs(batch.rows))
-
-        feed = require_columns(self.feed, STATE_FEED)
-        self._follow(feed, self.source, outputs(feed), store, full_refresh)
+        # A load that brought no new account has no line in silver's log, but is reported all the same.
+        every_load = logs[0].select(*_PER_LOAD, silver_rules)
+        return side_by_side([*logs, every_load], [*_PER_LOAD, "rule_name"])
+
+    def _progress(self) -> dict[tuple[str, str], int]:
+        """The last batch by table name and generation."""
+        tables = [self.warehouse[name] for name in _REPORTED]
+        return {(table.name, batches.generation(table)): batches.last_batch(table) for table in tables if table.exists()}
+
+    def _read_feed(self, feed: DataFrame, tables: Collection[str]) -> list[int]:
+        """Take each new batch through all selected tables, and return the numbers of those batches."""
+        plans = {
+            "bronze": partial(state.bronze, source=self.source, now=self.now),
+            "bronze_quality_log": partial(rule_counts, rules=state.BRONZE_RULES, by=_PER_LOAD),
+        }
+        finished = []
+
+        def store(rows: DataFrame, number: int) -> None:
+            writes = [partial(batches.append_batch, self.warehouse[name], plans[name](rows), number) for name in plans]
+            run_together(self.warehouse.spark, *writes)
+            if self.after_bronze:
+                self.after_bronze(number)
+            self._follow_bronze(tables)
+            finished.append(number)
+
+        targets = [Target.by_batch(self.warehouse[name], plan(feed)) for name, plan in plans.items()]
+        for_each_new_batch(feed, targets, store, self.source)
+        return finished
+
+    def _follow_bronze(self, tables: Collection[str]) -> None:
+        second_layer = {
+            "silver": self._silver,
+            "quarantine": partial(self._follow, "quarantine", "bronze", state.quarantine, now=self.now),
+        }
+        third_layer = {
+            "current": partial(self._follow, "current", "silver", state.current, now=self.now),
+            "history": partial(self._follow, "history", "silver", state.history),
+            "by_state": self._by_state,
+        }
+        for layer in (second_layer, third_layer):
+            run_together(self.warehouse.spark, *(refresh for name, refresh in layer.items() if name in tables))
 
-    def _silver(self, full_refresh: bool) -> None:
-        """First row wins, across batches.
+    def _silver(self) -> None:
+        """An account's first row wins, across batches; `first_rows` is the record of the accounts seen.
 
         `dropDuplicates` would keep an arbitrary row of a batch and shuffle all rows of a hot account to
         one task. Instead each batch is reduced to its first rows, less the accounts stored before.
         """
-
-        def outputs(first_rows: DataFrame) -> dict[str, DataFrame]:
-            kept, dropped = split(first_rows, state.SILVER_RULES)
-            log = rule_counts(first_rows, state.SILVER_RULES, _PER_LOAD)
-            return {"silver": kept, "silver_dropped": dropped, "silver_quality_log": log}
-
-        def store(batch: Batch) -> None:
-            seen = union_all(batch.rows_before(self.warehouse[name]) for name in ("silver", "silver_dropped"))
-            unseen = state.silver_candidates(batch.rows, self.now).join(seen, list(state.KEYS), "left_anti")
-            with stored_copy(unseen) as first_rows:
-                self._append(batch, outputs(first_rows))
-
-        bronze, origin = self._stream_of("bronze")
-        self._follow(bronze, origin, outputs(state.silver_candidates(bronze, self.now)), store, full_refresh)
-
-    def _projection(self, name: str, source: str, plan: Callable[[DataFrame], DataFrame], full_refresh: bool) -> None:
-        stream, origin = self._stream_of(source)
-        rows = plan(stream)
-        self._follow(rows, origin, {name: rows}, lambda batch: self._append(batch, {name: batch.rows}), full_refresh)
-
-    def _by_state(self, full_refresh: bool) -> None:
+        candidates = partial(state.silver_candidates, now=self.now)
+        batches.catch_up(self.warehouse["first_rows"], self.warehouse["bronze"], candidates, once_per=state.KEYS)
+        run_together(
+            self.warehouse.spark,
+            lambda: self._follow("silver", "first_rows", enforce, rules=state.SILVER_RULES),
+            lambda: self._follow("silver_quality_log", "first_rows", rule_counts, rules=state.SILVER_RULES, by=_PER_LOAD),
+        )
+
+    def _by_state(self) -> None:
         """Silver takes each account once, so even the distinct counts of its batches add up."""
-        table = self.warehouse["by_state"]
-
-        def store(batch: Batch) -> None:
-            batch.overwrite(table, side_by_side([table.read(), state.by_state(batch.rows)], ["state", "status"]))
-
-        silver, origin = self._stream_of("silver")
-        rows = silver.select("state", "status", *state.KEYS)
-        self._follow(rows, origin, {"by_state": state.by_state(rows)}, store, full_refresh)
-
-    def _stream_of(self, name: str) -> tuple[DataFrame, str]:
-        table = self.warehouse[name]
-        return table.read_stream(), f"{name} v{table.head().version}"
-
-    def _append(self, batch: Batch, outputs: Mapping[str, DataFrame]) -> None:
-        writes = [partial(batch.append, self.warehouse[name], rows) for name, rows in outputs.items()]
-        run_together(self.warehouse.spark, *writes)
-
-    def _follow(
-        self,
-        stream: DataFrame,
-        origin: str,
-        outputs: Mapping[str, DataFrame],
-        store: Callable[[Batch], None],
-        full_refresh: bool,
-    ) -> None:
-        def store_and_tell(batch: Batch) -> None:
-            store(batch)
-            if self.on_stored:
-                self.on_stored(next(iter(outputs)), batch.number)
-
-        targets = [Target(self.warehouse[name], like) for name, like in outputs.items()]
-        run_until_caught_up(stream, targets, store_and_tell, origin, full_refresh)
-        self.warehouse.expose(*outputs)
+        self._follow("by_state_per_batch", "silver", state.by_state)
+        parts, table = self.warehouse["by_state_per_batch"], self.warehouse["by_state"]
+        origin = f"{batches.generation(parts)} up to batch {batches.last_batch(parts)}"
+        if table.properties().get("origin") != origin:
+            table.overwrite(side_by_side([self.read(parts.name)], ["state", "status"]), properties={"origin": origin})
+
+    def _follow(self, name: str, source: str, plan: Callable[..., DataFrame], **options) -> None:
+        batches.catch_up(self.warehouse[name], self.warehouse[source], partial(plan, **options))
