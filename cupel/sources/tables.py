@@ -59,7 +59,7 @@ class Table:
 
     def properties(self) -> Mapping[str, str]:
         """The table's properties; none if it doesn't exist."""
-        return self._description().get("table_properties", {}) if self.exists() else {}
+        return self._description().get("table_properties", {})
 
     def set_properties(self, properties: Mapping[str, object]) -> None:
         if properties:
@@ -107,7 +107,6 @@ class Table:
 
         Each partition switches from all its old rows to all its new ones in one step.
         """
-        self._require_external()
         with self._staging(self._widen(rows), self.partition_columns()) as staged:
             staged._insert(rows)
             if check:
@@ -159,8 +158,7 @@ class Table:
 
     def _give_name_to(self, staged: "Table") -> None:
         """For new columns or partitions, which a location alone cannot switch. The name is free for a moment."""
-        if self.exists():
-            self._require_external()
+        if self._description():
             self.spark.sql(f"DROP TABLE {self.sql_name}")
         staged._alter(f"RENAME TO {quoted(self.schema, self.name)}")
 
@@ -169,16 +167,18 @@ class Table:
             clauses = [f"{_partition_clause(found)} {staged._location_clause(path)}" for path, found in partitions.items()]
             self._alter(f"ADD IF NOT EXISTS {' '.join(clauses)}")
 
-    def _require_external(self) -> None:
-        if self._description()["type"] != "EXTERNAL":
-            raise ValueError(f"{self.sql_name} is not an external table: replacing it would delete its files")
-
     def _partitions_by_path(self) -> dict[str, Partition]:
         paths = [row.partition for row in self.spark.sql(f"SHOW PARTITIONS {self.sql_name}").collect()]
         return {path: dict(map(_column_and_value, path.split("/"))) for path in paths}
 
     def _description(self) -> dict:
-        return json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.sql_name} AS JSON").collect()[0][0])
+        """What the catalog knows of the table; nothing if it doesn't exist."""
+        if not self.exists():
+            return {}
+        description = json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.sql_name} AS JSON").collect()[0][0])
+        if description["type"] != "EXTERNAL":
+            raise ValueError(f"{self.sql_name} is not an external table: replacing it could delete its files")
+        return description
 
     def _location_clause(self, *path: str) -> str:
         return f"LOCATION {literal('/'.join([self.folder, *path]))}"

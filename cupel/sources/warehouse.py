@@ -1,6 +1,7 @@
 """The schema that holds the tables built from one source."""
 
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -25,7 +26,7 @@ class Warehouse:
         """The warehouse in `catalog.schema`. A missing schema is created, at `location` if given."""
         where = f"LOCATION {literal(location)}" if location else ""
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(catalog, schema)} {where}")
-        return cls(spark, catalog, schema, spark.catalog.getDatabase(quoted(catalog, schema)).locationUri)
+        return cls(spark, catalog, schema, unquote(spark.catalog.getDatabase(quoted(catalog, schema)).locationUri))
 
     @classmethod
     def scratch(cls, spark: SparkSession, purpose: str) -> "Warehouse":

@@ -70,9 +70,11 @@ def catch_up(table: Table, source: Table, plan: Callable[[DataFrame], DataFrame]
     If `source` has started over, so does `table`. With `once_per`, a row is left out if an earlier
     batch of `table` holds its values in those columns.
     """
-    origin, newest = generation(source), last_batch(source)
+    origin = generation(source)
+    if origin is None:
+        raise ValueError(f"{source.sql_name} holds no batches for {table.name} to follow; refresh it first")
     resumed = table.properties().get("origin") == origin
-    done = last_batch(table) if resumed else NO_BATCH
+    done, newest = last_batch(table) if resumed else NO_BATCH, last_batch(source)
     if resumed and done == newest:
         return
     rows = plan(read_batches(source, done, newest))

@@ -1,50 +1,83 @@
-"""Compare results as bags of rows, with a tolerance for sums of doubles."""
+"""Compare results as bags of rows, with a tolerance for sums of doubles, and look at plans and files."""
 
+import contextlib
+import io
 import math
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
+from cupel.sources.tables import Table
+
 SOURCES = ("country_feed", "state_feed", "customer_snapshots", "customer_files")
 
 
+class Interrupted(Exception):
+    """Stands for a crash."""
+
+
+def interrupt(*_) -> None:
+    raise Interrupted
+
+
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB connection with a view on each source table in `folder`."""
     connection = duckdb.connect()
     for name in SOURCES:
         path = Path(folder, f"{name}.parquet")
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
     return connection
 
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
-    """The given columns, by default all, as sorted tuples."""
-    return in_order(tuple(row) for row in frame.select(*(columns or frame.columns)).collect())
+    """The given columns, by default all, as tuples in ascending order with nulls first."""
+    return in_order(tuple(row) for row in (frame.select(*columns) if columns else frame).collect())
+
+
+def values_of(frame: DataFrame, column: str) -> list:
+    return [value for (value,) in rows_of(frame, column)]
 
 
-def in_order(rows) -> list[tuple]:
-    return sorted(rows, key=lambda row: [(v is not None, f"{v + 0.0:.6g}" if type(v) is float else str(v)) for v in row])
+def in_order(rows: Iterable[tuple]) -> list[tuple]:
+    return sorted(rows, key=lambda row: [_rank(value) for value in row])
+
+
+def files_of(table: Table) -> set[str]:
+    return set(table.read().inputFiles())
+
+
+def plan_of(frame: DataFrame, mode: str = "simple") -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        frame.explain(mode)
+    return text.getvalue()
 
 
 def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
-    assert len(actual) == len(expected)
+    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for left, right in zip(in_order(actual), in_order(expected)):
         assert len(left) == len(right) and all(map(_same_value, left, right)), f"{left} != {right}"
 
 
 def assert_same_frames(actual: DataFrame, expected: DataFrame) -> None:
-    assert dict(actual.dtypes) == dict(expected.dtypes)
+    assert dict(actual.dtypes) == dict(expected.dtypes), f"{actual.dtypes} != {expected.dtypes}"
     assert_same_rows(rows_of(actual, *expected.columns), rows_of(expected))
 
 
 def assert_matches_sql(frame: DataFrame, sql: str, folder: str) -> None:
     with duck(folder) as connection:
-        result = connection.sql(sql)
-        assert sorted(frame.columns) == sorted(result.columns)
-        assert_same_rows(rows_of(frame, *result.columns), result.fetchall())
+        expected = connection.execute(sql).fetchall()
+        columns = [column[0] for column in connection.description]
+    assert sorted(frame.columns) == sorted(columns), f"{frame.columns} != {columns}"
+    assert_same_rows(rows_of(frame, *columns), expected)
+
+
+def _rank(value) -> tuple:
+    if isinstance(value, float):
+        return (2, 0) if math.isnan(value) else (1, float(f"{value:.9g}"))
+    return (0, 0) if value is None else (1, value)
 
 
 def _same_value(left, right) -> bool:
