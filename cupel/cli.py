@@ -1,6 +1,7 @@
 """Run the jobs from the command line: `python -m cupel --schema NAME COMMAND ...`."""
 
 import argparse
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
@@ -11,10 +12,11 @@ from cupel.jobs import country_bronze, country_build, country_model, country_sil
 from cupel.jobs.change_capture import capture_changes
 from cupel.operators.clustering import skipping_report, write_clustered
 from cupel.operators.layout import compact, superseded_folders
-from cupel.plans import country, landing, register
+from cupel.operators.profile import cardinality_profile, null_profile
+from cupel.plans import country, landing, register, state
 from cupel.session import build_session
-from cupel.sources.csv_files import landing_stream, write_csv
-from cupel.sources.feeds import COUNTRY_FEED, STATE_FEED, open_source, open_stream, with_arrival
+from cupel.sources.csv_files import csv_stream, landing_stream, write_csv
+from cupel.sources.feeds import COUNTRY_ACCOUNT, COUNTRY_FEED, STATE_FEED, open_source, open_stream, with_arrival
 from cupel.sources.warehouse import SESSION_CATALOG, Warehouse
 from cupel.streaming import country_refresh, state_refresh
 from cupel.streaming.csv_ingest import ingest_csv
@@ -34,6 +36,7 @@ _ARGUMENTS = {
     "--last": {"type": date.fromisoformat, "required": True, "help": "last load date"},
     "--test-from": {"type": date.fromisoformat, "required": True, "help": "first load date to hold out"},
     "--strict": {"action": "store_true", "help": "abort if an account's latest row has an invalid e-mail"},
+    "--csv": {"action": "store_true", "help": "the source is a folder of CSV files with the eight account columns"},
     "--full-refresh": {"action": "store_true", "help": "start from empty tables and read everything again"},
     "--tables": {"nargs": "+", "choices": state_refresh.TABLES, "default": state_refresh.TABLES},
     "--sort-by": {"nargs": "+", "default": (), "help": "columns to sort each new file by"},
@@ -64,11 +67,11 @@ def _country_build(warehouse: Warehouse, source: str, strict: bool) -> None:
     country_build.build(warehouse, _country_feed(warehouse, source), strict)
 
 
-@_command("country-refresh", "source", "--full-refresh")
-def _country_refresh(warehouse: Warehouse, source: str, full_refresh: bool) -> DataFrame:
+@_command("country-refresh", "source", "--csv", "--full-refresh")
+def _country_refresh(warehouse: Warehouse, source: str, csv: bool, full_refresh: bool) -> DataFrame:
     """Work the source's new rows into the live tables of the country layout."""
-    feed = with_arrival(open_stream(warehouse.spark, source), COUNTRY_FEED)
-    country_refresh.refresh_all(warehouse, feed, source, full_refresh)
+    rows = csv_stream(warehouse.spark, source, COUNTRY_ACCOUNT) if csv else open_stream(warehouse.spark, source)
+    country_refresh.refresh_all(warehouse, with_arrival(rows, COUNTRY_FEED), source, full_refresh)
     return warehouse["running_sales"].read()
 
 
@@ -118,10 +121,24 @@ def _csv_build(warehouse: Warehouse, strict: bool) -> None:
 
 
 @_command("state-refresh", "source", "--tables", "--full-refresh")
-def _state_refresh(warehouse: Warehouse, source: str, tables: Sequence[str], full_refresh: bool) -> DataFrame:
+def _state_refresh(warehouse: Warehouse, source: str, tables: Sequence[str], full_refresh: bool) -> None:
     """Work the source's new rows into the tables of the state layout."""
     feed = with_arrival(open_stream(warehouse.spark, source), STATE_FEED)
-    return state_refresh.StateRefresh(warehouse, source).run_and_report(feed, tables, full_refresh)
+    print(state_refresh.StateRefresh(warehouse, source).run(feed, tables, full_refresh))
+
+
+@_command("state-metrics")
+def _state_metrics(warehouse: Warehouse) -> DataFrame:
+    """Show the passed and failed rows per rule that state-refresh has logged, latest load first."""
+    return state_refresh.StateRefresh(warehouse).rule_metrics().sort("delivered_on", "rule_name", ascending=False)
+
+
+@_command("state-reconcile", "source")
+def _state_reconcile(warehouse: Warehouse, source: str) -> DataFrame:
+    """Store where the rows of each load end up in reconciliation, and show the latest loads."""
+    feed = with_arrival(open_source(warehouse.spark, source), STATE_FEED)
+    warehouse["reconciliation"].overwrite(state.reconciliation(feed))
+    return warehouse["reconciliation"].read().sort("delivered_on", ascending=False)
 
 
 @_command("state-task", "task", "--feed")
@@ -144,6 +161,13 @@ def _register_history(warehouse: Warehouse, source: str) -> None:
     warehouse["register_history"].overwrite(register.history(warehouse["register_changes"].read()))
 
 
+@_command("profile", "source")
+def _profile(warehouse: Warehouse, source: str) -> DataFrame:
+    """Show nulls, blanks and estimated distinct values for every column of a source."""
+    rows = open_source(warehouse.spark, source)
+    return null_profile(rows, rows.columns).join(cardinality_profile(rows, rows.columns), "column_name")
+
+
 @_command("changes", "table", "columns")
 def _changes(warehouse: Warehouse, table: str, columns: Sequence[str]) -> DataFrame:
     """Add what has changed in a table since the last call to TABLE_changes; the columns are its key."""
@@ -200,6 +224,8 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     options = vars(_parser().parse_args(argv))
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("cupel").setLevel(logging.INFO)
     place = [options.pop(name) for name in ("catalog", "schema", "location")]
     warehouse = Warehouse.open(spark or build_session(settings=_SETTINGS), *place)
     report = options.pop("run")(warehouse, **options)

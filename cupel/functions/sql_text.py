@@ -12,6 +12,11 @@ def name_list(names: Iterable[str]) -> str:
     return ", ".join(map(quoted, names))
 
 
+def column_list(columns: Iterable[tuple[str, str]]) -> str:
+    """A schema, from names with their SQL types."""
+    return ", ".join(f"{quoted(name)} {data_type}" for name, data_type in columns)
+
+
 def literal(text: str | None) -> str:
     """A literal that reads back as exactly `text`."""
     if text is None:

@@ -10,8 +10,10 @@ from cupel.operators.history import IS_CURRENT
 from cupel.operators.quality import Audit
 from cupel.plans import country
 from cupel.session import run_together
+from cupel.sources.feeds import COUNTRY_FEED, require_columns
 from cupel.sources.warehouse import Warehouse
-from cupel.streaming.batches import BATCH_ID, Target, append_batch, last_batch, read_batches, resume_or_start_over
+from cupel.streaming.batches import BATCH_ID, BatchTable
+from cupel.streaming.lineage import resume_or_start_over
 
 TABLES = ("bronze", "rejects", "silver", "dim_type1", "dim_type2", "country_sales", "sales_view")
 
@@ -36,7 +38,11 @@ def build_from_bronze(warehouse: Warehouse, strict: bool = False, sequence: Sequ
         lambda: country_silver.refresh(warehouse["silver"], bronze, strict, sequence),
         lambda: warehouse["rejects"].overwrite(country.rejects(bronze)),
     )
-    run_together(warehouse.spark, lambda: _write_dimensions(warehouse, bronze, sequence), lambda: write_sales(warehouse))
+    run_together(
+        warehouse.spark,
+        lambda: _write_dimensions(warehouse, bronze, sequence),
+        lambda: write_sales(warehouse),
+    )
     return silver_audit
 
 
@@ -48,11 +54,11 @@ def write_sales(warehouse: Warehouse) -> None:
 
 def log_rule_metrics(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     """Judge the feed by all rules without building anything. Adds the counts to `quality_log` and returns them."""
-    log, lines = warehouse["quality_log"], country.rule_metrics(feed).withColumn("logged_at", F.current_timestamp())
-    resume_or_start_over([Target.by_batch(log, lines)], country.SOURCE)
-    previous = last_batch(log)
-    append_batch(log, lines, previous + 1)
-    return read_batches(log, previous, previous + 1)
+    log = BatchTable(warehouse["quality_log"])
+    lines = country.rule_metrics(require_columns(feed, COUNTRY_FEED)).withColumn("logged_at", F.current_timestamp())
+    resume_or_start_over([log.target(lines)], country.SOURCE)
+    log.append(lines, log.last_batch + 1)
+    return log.read(after=log.last_batch - 1)
 
 
 def _write_dimensions(warehouse: Warehouse, bronze: DataFrame, sequence: Sequence[str]) -> None:

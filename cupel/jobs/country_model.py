@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions.checks import COUNTRIES
-from cupel.operators.naive_bayes import NaiveBayes, feature
+from cupel.operators.naive_bayes import NaiveBayes
 from cupel.plans import country
 from cupel.sources.tables import Table
 
@@ -20,12 +20,9 @@ def country_classifier() -> NaiveBayes:
     """Goes by the exact city, the last letters of its name, and the words of the whole address."""
     words = F.regexp_extract_all(F.lower(F.coalesce("address", F.lit(""))), F.lit(r"\p{L}+"), 0)
     ending = F.right(F.lower(F.trim("city")), F.lit(_CITY_ENDING_LETTERS))
-    from_city = F.array(
-        feature(F.concat(F.lit("city:"), "city"), _CITY_SMOOTHING),
-        feature(F.concat(F.lit("ending:"), ending), _WORD_SMOOTHING),
-    )
-    from_address = F.transform(F.array_distinct(words), lambda word: feature(word, _WORD_SMOOTHING))
-    return NaiveBayes(sorted(COUNTRIES), F.concat(from_city, from_address))
+    from_city = F.array(F.concat(F.lit("city:"), "city"), F.concat(F.lit("ending:"), ending))
+    smoothing = F.when(F.col("feature").startswith("city:"), _CITY_SMOOTHING).otherwise(_WORD_SMOOTHING)
+    return NaiveBayes(sorted(COUNTRIES), F.concat(from_city, F.array_distinct(words)), smoothing)
 
 
 def labelled_records(feed: DataFrame, test_from: date) -> DataFrame:

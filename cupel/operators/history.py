@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cupel.functions.ranges import cut_points, range_index, sample_rows
 from cupel.operators.dedup import latest_per_key
+from cupel.session import shuffle_partitions
 
 START = "effective_start_date"
 END = "effective_end_date"
@@ -145,8 +146,7 @@ def _with_is_current(versions: DataFrame) -> DataFrame:
 
 
 def _default_slices(rows: DataFrame) -> int:
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return min(max(2 * partitions, _MIN_SLICES), _MAX_SLICES)
+    return min(max(2 * shuffle_partitions(rows.sparkSession), _MIN_SLICES), _MAX_SLICES)
 
 
 def _position(rows: DataFrame, instant: str) -> Column:

@@ -1,55 +1,66 @@
 """File sizes: decide which rows share a file, and compact partitions that have gathered many small ones."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import accumulate
 from math import ceil
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from cupel.functions.frames import small_frame
+from cupel.session import materialize
 from cupel.sources.tables import Check, Table
 
 TARGET_FILE_BYTES = 128 * 2**20
-# How many account rows fill such a file, for rows that have not been written yet.
-ROWS_PER_FILE = 3_000_000
+# About how many account rows fill such a file, for rows that have not been written yet.
+ROWS_PER_FILE = 2_000_000
+# Compaction publishes after about this much, which bounds its shuffle and the work that a failure costs.
+BYTES_PER_JOB = 2**40
+
+
+def starts_file() -> Column:
+    """True for one row of each file of a table, so that counting files needs no distinct paths."""
+    return F.col("_metadata.row_index") == 0
 
 
 def file_statistics(table: Table) -> DataFrame:
     """The number of data `files` in each partition, and their `bytes`. No column is read."""
-    partition = table.partition_columns()
-    first_rows = table.read().where("_metadata.row_index = 0")
-    return first_rows.groupBy(*partition).agg(F.count("*").alias("files"), F.sum("_metadata.file_size").alias("bytes"))
+    per_partition = table.read().where(starts_file()).groupBy(*table.partition_columns())
+    return per_partition.agg(F.count("*").alias("files"), F.sum("_metadata.file_size").alias("bytes"))
 
 
 def compact(
-    table: Table, target_bytes: int = TARGET_FILE_BYTES, sort_by: Sequence[str] = (), check: Check | None = None
+    table: Table,
+    target_bytes: int = TARGET_FILE_BYTES,
+    sort_by: Sequence[str] = (),
+    check: Check | None = None,
+    bytes_per_job: int = BYTES_PER_JOB,
 ) -> DataFrame:
     """Rewrite the partitions whose files average under half of `target_bytes`, and leave the others alone.
 
-    A partition switches to its new files in one step, so an interruption loses and doubles no row.
-    Returns the `file_statistics` from before.
+    A partition switches to its new files in one step, so an interruption loses and doubles no row, and
+    the next call goes on with the partitions that are left. Returns the `file_statistics` from before.
     """
-    spark, partition = table.spark, table.partition_columns()
-    if not partition:
+    if not table.partition_columns():
         raise ValueError(f"{table.sql_name} has no partitions to compact")
     statistics = file_statistics(table)
-    lines = [line.asDict() for line in statistics.collect()]
-    if small := [line for line in lines if line["files"] > max(1, 2 * line["bytes"] / target_bytes)]:
-        fragmented = small_frame(spark, small, statistics.schema)
-        rows = table.read()
-        for name in partition:
-            values = {line[name] for line in small}
-            rows = rows.where(F.col(name).isin(*values) | F.col(name).isNull())
-        groups = fragmented.select(*partition, (F.col("bytes") / target_bytes).alias("_fill"))
-        files = _deal_into_files(rows, groups, partition)
-        table.replace_partitions(files.sortWithinPartitions(*partition, *sort_by), check=check)
-    return small_frame(spark, lines, statistics.schema)
+    partitions = statistics.collect()
+    fragmented = [found for found in partitions if found.files > max(1, 2 * found.bytes / target_bytes)]
+    for job in _split_into_jobs(fragmented, bytes_per_job):
+        table.replace_partitions(_refiled(table, job, target_bytes, sort_by), check=check)
+    return small_frame(table.spark, map(Row.asDict, partitions), statistics.schema)
 
 
 def separate_files(rows: DataFrame, partition: Sequence[str], by: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     """Arrange rows for a partitioned write in which no file mixes values of the column `by`."""
-    groups = rows.groupBy(*partition, by).agg((F.count("*") / rows_per_file).alias("_fill"))
-    return _deal_into_files(rows, groups, partition)
+    groups = rows.groupBy(*partition, by).agg((F.count("*") / rows_per_file).alias("_full_files"))
+    last_slot = F.sum("_slots").over(Window.partitionBy(*partition).orderBy(by))
+    # Groups grow with the data. Once they are stored, Spark knows their size and broadcasts them only if they are few.
+    slots = materialize(groups.withColumn("_slots", F.ceil("_full_files")).withColumn("_last_slot", last_slot), "slots")
+    most_slots, full_files = slots.agg(F.max("_last_slot"), F.sum("_full_files")).first()
+    # Each partition starts at another task, or the first tasks would get a file of every partition.
+    staggered = slots.withColumn("_last_slot", F.col("_last_slot") + F.hash(*partition))
+    return _deal_into_files(rows, staggered, [*partition, by], max(most_slots or 0, ceil(full_files or 0)))
 
 
 def superseded_folders(table: Table) -> DataFrame:
@@ -57,22 +68,48 @@ def superseded_folders(table: Table) -> DataFrame:
     folder = F.regexp_replace("_metadata.file_path", "/[^/]*$", "").alias("folder")
     files = table.spark.read.load(table.folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.parquet")
     sizes = files.groupBy(folder).agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
-    return sizes.join(table.read().where("_metadata.row_index = 0").select(folder), "folder", "left_anti")
-
-
-def _deal_into_files(rows: DataFrame, groups: DataFrame, partition: Sequence[str]) -> DataFrame:
-    """Keep the rows of `groups` and give each group files of its own; `_fill` says how many it would fill.
-
-    A task writes one file per partition. So a group gets a slot per file, and the slots of a partition
-    go to different tasks. A hot group thus spreads over many tasks, and many small ones share a task.
+    return sizes.join(table.read().where(starts_file()).select(folder), "folder", "left_anti")
+
+
+def _split_into_jobs(partitions: Sequence[Row], bytes_per_job: int) -> Iterator[list[Row]]:
+    job, size = [], 0
+    for found in partitions:
+        if job and size + found.bytes > bytes_per_job:
+            yield job
+            job, size = [], 0
+        job.append(found)
+        size += found.bytes
+    if job:
+        yield job
+
+
+def _refiled(table: Table, partitions: Sequence[Row], target_bytes: int, sort_by: Sequence[str]) -> DataFrame:
+    """The rows of the `partitions`, arranged into as few files of at most about `target_bytes` as each needs."""
+    columns, rows = table.partition_columns(), table.read()
+    for name in columns:
+        values = {found[name] for found in partitions}
+        rows = rows.where(F.col(name).isin(*values) | (F.col(name).isNull() & F.lit(None in values)))
+    files = [ceil(found.bytes / target_bytes) for found in partitions]
+    lines = [
+        {**found.asDict(), "_slots": count, "_last_slot": last}
+        for found, count, last in zip(partitions, files, accumulate(files))
+    ]
+    # A line per partition of this job, which is no more than the catalog lists for any query.
+    slots = small_frame(table.spark, lines, rows.selectExpr(*columns, "0 AS _slots", "0 AS _last_slot").schema)
+    full_files = ceil(sum(found.bytes for found in partitions) / target_bytes)
+    return _deal_into_files(rows, F.broadcast(slots), columns, full_files).sortWithinPartitions(*columns, *sort_by)
+
+
+def _deal_into_files(rows: DataFrame, slots: DataFrame, group: Sequence[str], min_tasks: int) -> DataFrame:
+    """Keep the rows of the groups in `slots`, and deal each group's rows out over its `_slots` up to `_last_slot`.
+
+    A task writes one file per partition, and neighbouring slots go to different tasks, so every slot
+    becomes a file. A hot group thus spreads over many tasks, and many small ones share a task.
     """
-    key = F.struct(*(name for name in groups.columns if name != "_fill")).alias("_group")
-    slots = groups.withColumn("_slots", F.ceil("_fill"))
-    slots = slots.withColumn("_last_slot", F.sum("_slots").over(Window.partitionBy(*partition).orderBy(key)))
-    most_slots, full_files = slots.agg(F.max("_last_slot"), F.sum("_fill")).first()
-    tasks = max(most_slots or 0, ceil(full_files or 0), rows.sparkSession.sparkContext.defaultParallelism)
+    tasks = max(min_tasks, rows.sparkSession.sparkContext.defaultParallelism)
+    key = F.struct(*group).alias("_group")
     # Numbered as they are scanned, even copies differ, and a retried task numbers its rows alike.
     numbered = rows.select("*", key, F.monotonically_increasing_id().alias("_row_no"))
-    task = F.pmod(F.hash(*partition) + F.col("_last_slot") - F.pmod("_row_no", "_slots"), tasks)
     placed = numbered.join(slots.select(key, "_slots", "_last_slot"), "_group")
+    task = F.pmod(F.col("_last_slot") - F.pmod("_row_no", "_slots"), tasks)
     return placed.repartitionById(tasks, task.cast("int")).select(*rows.columns)

@@ -16,35 +16,45 @@ _EVERY_ROW = ""
 _UNIT = 1e-6
 
 
-def feature(name: Column, smoothing: float) -> Column:
-    """One feature of a row. It is trusted once it was seen clearly more often than `smoothing` times."""
-    return F.struct(name.alias("feature"), F.lit(float(smoothing)).alias("smoothing"))
-
-
 @dataclass(frozen=True)
 class NaiveBayes:
-    """Predicts one of `classes` from `features`, an array of `feature` values. Ties go to the earlier class."""
+    """Predicts one of `classes` from `features`, an array of strings. Ties go to the earlier class.
+
+    A feature is trusted once it was seen clearly more often than `smoothing` times. That is an
+    expression over the column `feature`, so that each kind of feature can have its own.
+    """
 
     classes: Sequence[str]
     features: Column
+    smoothing: Column
 
     def train(self, rows: DataFrame, label: str) -> DataFrame:
         """The model: for each feature, how often it occurred with each class."""
         counts = F.array(*(F.count_if(F.col(label) == name) for name in self.classes))
-        features = F.array_append(self.features, feature(F.lit(_EVERY_ROW), 1))
-        sightings = rows.select(label, F.inline(features)).where("feature IS NOT NULL")
-        return sightings.groupBy("feature").agg(counts.alias("counts"), F.count("*").alias("sightings"))
+        sightings = rows.select(label, F.explode_outer(F.array_append(self.features, _EVERY_ROW)).alias("feature"))
+        per_feature = sightings.where("feature IS NOT NULL").groupBy("feature")
+        return per_feature.agg(counts.alias("counts"), F.count("*").alias("sightings"))
 
     def predict(self, model: DataFrame, rows: DataFrame, ids: Sequence[str]) -> DataFrame:
-        """The `ids` of each row, which must identify it, with a `prediction` and its probability `confidence`."""
-        scores = []
-        for place, prior in enumerate(self._priors(model)):
-            # How much likelier the class is with the feature than without it. An unseen feature says nothing.
-            lift = f"coalesce((counts[{place}] / {prior!r}D + smoothing) / (sightings + smoothing), 1)"
-            scores.append(F.expr(f"sum(floor(ln({lift}) / {_UNIT})) * {_UNIT} + ln({prior!r}D)"))
-        evidence = rows.select(*ids, F.inline_outer(self.features)).join(model, "feature", "left")
-        scored = evidence.groupBy(*ids).agg(F.array(*scores).alias("scores")).withColumn("best", F.array_max("scores"))
-        return scored.select(
+        """The `ids` of each row, which must identify it, with a `prediction` and its probability `confidence`.
+
+        Spark broadcasts a stored model only while it is small. Beyond that it shuffles by feature and
+        splits the common features over several tasks.
+        """
+        priors = self._priors(model)
+        # How much likelier each class is with a feature than without it. An unseen feature says nothing.
+        weights = [
+            f"floor(ln((counts[{place}] / {prior!r}D + smoothing) / (sightings + smoothing)) / {_UNIT}) AS w{place}"
+            for place, prior in enumerate(priors)
+        ]
+        scores = [f"coalesce(sum(w{place}), 0) * {_UNIT} + ln({prior!r}D)" for place, prior in enumerate(priors)]
+        scored = (
+            rows.select(*ids, F.explode_outer(self.features).alias("feature"))
+            .join(model.withColumn("smoothing", self.smoothing).selectExpr("feature", *weights), "feature", "left")
+            .groupBy(*ids)
+            .agg(F.expr(f"array({', '.join(scores)}) AS scores"))
+        )
+        return scored.withColumn("best", F.array_max("scores")).select(
             *ids,
             F.element_at(F.lit(list(self.classes)), F.expr("int(array_position(scores, best))")).alias("prediction"),
             F.expr("1 / aggregate(scores, 0D, (total, score) -> total + exp(score - best))").alias("confidence"),

@@ -4,6 +4,7 @@ A condition that comes out null counts as broken. All rules of a set judge the s
 one rule drops is still counted by the others and can still fail the refresh.
 """
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from enum import StrEnum
@@ -17,6 +18,8 @@ from cupel.functions.sql_text import literal
 
 FAILED_RULES = "failed_rules"
 
+_log = logging.getLogger(__name__)
+
 
 class Action(StrEnum):
     WARN = "warn"
@@ -116,10 +119,12 @@ class Audit:
         return rows.observe(self._observation, *_tallies(self.rules)).where(kept_by(self.rules))
 
     def verify(self) -> None:
-        """After the write, raise `RuleViolation` if any row broke a fail rule."""
-        fatal = [line for line in self._lines if line["rule_action"] == Action.FAIL and line["failed"]]
-        if fatal:
-            raise RuleViolation({line["rule_name"]: line["failed"] for line in fatal})
+        """After the write, log every rule that rows broke, and raise `RuleViolation` if a fail rule is among them."""
+        broken = [line for line in self._lines if line["failed"]]
+        for line in broken:
+            _log.warning("%(failed)d row(s) break the %(rule_action)s rule %(rule_name)s", line)
+        if fatal := {line["rule_name"]: line["failed"] for line in broken if line["rule_action"] == Action.FAIL}:
+            raise RuleViolation(fatal)
 
     def counts(self, spark: SparkSession) -> DataFrame:
         """After the write, what `rule_counts` would return."""

@@ -13,6 +13,7 @@ from cupel.operators.layout import compact, file_statistics
 from cupel.plans import country
 from cupel.queries.country_tables import bronze, read_feed
 from cupel.sources.warehouse import Warehouse
+from cupel.streaming.replay import delivery_days
 
 MERGED_NIGHTS = 3
 
@@ -44,7 +45,7 @@ def silver_cluster_upkeep(spark: SparkSession, sf_dir: str) -> DataFrame:
     One line per night: the files and loose rows that upkeep found, what it rewrote, and silver's totals after it.
     """
     warehouse, rows = Warehouse.scratch(spark, "cluster_upkeep"), bronze(spark, sf_dir)
-    nights = sorted(row.load_date for row in rows.select("load_date").distinct().collect())[-MERGED_NIGHTS:]
+    nights = delivery_days(rows, "load_date")[-MERGED_NIGHTS:]
     country_silver.merge(warehouse, rows.where(~F.col("load_date").isin(nights)))
     lines = []
     for night in nights:

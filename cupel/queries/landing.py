@@ -10,7 +10,7 @@ from cupel.session import work_folder
 from cupel.sources.csv_files import read_csv, write_csv
 from cupel.sources.feeds import COUNTRY_ACCOUNT, read_source
 from cupel.sources.warehouse import Warehouse
-from cupel.streaming.batches import read_batches
+from cupel.streaming.batches import BATCH_ID
 from cupel.streaming.csv_ingest import ingest_csv
 from cupel.streaming.replay import replay_evenly
 
@@ -57,7 +57,7 @@ def _ingested_bronze(spark: SparkSession, sf_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark, "csv_ingest")
     for files in replay_evenly(read_source(spark, sf_dir, landing.SOURCE), "arrived_at"):
         ingest_csv(warehouse, files)
-    return read_batches(warehouse["bronze"])
+    return warehouse["bronze"].read().drop(BATCH_ID)
 
 
 def streamed_bronze(spark: SparkSession, sf_dir: str) -> DataFrame:

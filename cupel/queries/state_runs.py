@@ -1,17 +1,15 @@
-"""Rehearsals of the state layout's jobs on `state_feed`: refresh modes, restarts and resumed runs.
-
-Every figure is read back from the tables that the job stored.
-"""
+"""Rehearsals of the state layout's jobs on `state_feed`: refresh modes, restarts and resumed runs."""
 
 from collections.abc import Collection
 from contextlib import suppress
+from dataclasses import asdict
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.functions.checks import EMAIL_PATTERN, STATUSES
-from cupel.functions.frames import as_of_now, union_all
+from cupel.functions.frames import as_of_now, small_frame, union_all
 from cupel.jobs.state_tasks import Attempt, ChainFailed, finished_tasks, run_chain
 from cupel.operators.profile import row_counts, side_by_side
 from cupel.plans import state
@@ -24,6 +22,7 @@ from cupel.streaming.state_refresh import TABLES, StateRefresh
 MARCH, MAY = date(2025, 3, 1), date(2025, 5, 1)
 
 _FIRST_LAYERS = ("bronze", "silver", "quarantine")
+_RUN_REPORT = "run_no int, rows_read bigint, bronze_added bigint, silver_added bigint, quarantine_added bigint"
 
 
 class PlannedStop(Exception):
@@ -36,11 +35,10 @@ def _new_refresh(spark: SparkSession, **options) -> StateRefresh:
 
 def incremental_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What each of four triggered runs read and added: up to March, up to May, the rest, and nothing new."""
-    refresh, reports = _new_refresh(spark), []
-    for feed in replay(read_feed(spark, sf_dir), "delivered_on", [MARCH, MAY]):
-        reports.append(refresh.run_and_report(feed, _FIRST_LAYERS))
-    reports.append(refresh.run_and_report(feed, _FIRST_LAYERS))
-    return union_all(report.select(F.lit(run).alias("run_no"), "*") for run, report in enumerate(reports, 1))
+    refresh, feeds = _new_refresh(spark), replay(read_feed(spark, sf_dir), "delivered_on", [MARCH, MAY])
+    reports = [refresh.run(feed, _FIRST_LAYERS) for feed in [*feeds, feeds[-1]]]
+    lines = [{"run_no": number, **asdict(report)} for number, report in enumerate(reports, 1)]
+    return small_frame(spark, lines, _RUN_REPORT)
 
 
 ADDED_PER_RUN_SQL = f"""{STATE_LAYERS_SQL}, places (delivered_on, place) AS (
@@ -59,14 +57,15 @@ GROUP BY run_no
 
 def _rows_around_second_run(spark: SparkSession, sf_dir: str, tables: Collection[str], full: bool) -> DataFrame:
     """Refresh all tables up to May. Then the other rows arrive, and a second run refreshes `tables`."""
-    refresh, deliveries = _new_refresh(spark), replay(read_feed(spark, sf_dir), "delivered_on", [MAY])
+    refresh = _new_refresh(spark)
+    up_to_may, complete = replay(read_feed(spark, sf_dir), "delivered_on", [MAY])
 
     def stored_rows(label: str) -> DataFrame:
         return row_counts({name: refresh.read(name) for name in TABLES}).withColumnRenamed("row_count", label)
 
-    refresh.run(next(deliveries))
+    refresh.run(up_to_may)
     before = as_of_now(stored_rows("rows_before"))
-    refresh.run(next(deliveries), tables, full)
+    refresh.run(complete, tables, full)
     return side_by_side([before, stored_rows("rows_after")], ["table_name"])
 
 
@@ -115,11 +114,12 @@ def restart_after_stop(spark: SparkSession, sf_dir: str) -> DataFrame:
     def stop(batch: int) -> None:
         raise PlannedStop(f"stopping inside batch {batch}")
 
-    refresh, deliveries = _new_refresh(spark), replay_evenly(read_feed(spark, sf_dir), "delivered_on")
-    refresh.run(next(deliveries), _FIRST_LAYERS)
+    refresh = _new_refresh(spark)
+    first, second, third = replay_evenly(read_feed(spark, sf_dir), "delivered_on")
+    refresh.run(first, _FIRST_LAYERS)
     with suppress(PlannedStop):
-        StateRefresh(refresh.warehouse, after_bronze=stop).run(next(deliveries), _FIRST_LAYERS)
-    refresh.run(next(deliveries), _FIRST_LAYERS)
+        StateRefresh(refresh.warehouse, after_bronze=stop).run(second, _FIRST_LAYERS)
+    refresh.run(third, _FIRST_LAYERS)
     bronze, silver, quarantine = (refresh.read(name).groupBy("delivered_on") for name in _FIRST_LAYERS)
     counts = [
         bronze.agg(F.count("*").alias("bronze_rows"), F.count_distinct("record_id").alias("bronze_records")),

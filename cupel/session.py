@@ -6,7 +6,9 @@ from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -14,6 +16,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python line behind every column expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Every batch of a refresh runs the same plans, so keep their generated code and share it between streams.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
@@ -23,7 +28,7 @@ _MAX_THREADS = 8
 def local_settings(cores: int) -> dict[str, str]:
     """Settings for small data on one machine. Don't take them to a cluster."""
     return {
-        "spark.sql.shuffle.partitions": str(cores),
+        SHUFFLE_PARTITIONS: str(cores),
         # A local disk lists folders faster than a Spark job starts.
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
     }
@@ -35,6 +40,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions, which stands for the size of data that it is meant for."""
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
 def unique_name(stem: str) -> str:
     """A name that is fit for a folder, schema or table, and that no other run uses."""
     return f"{stem}_{uuid.uuid4().hex[:12]}"
@@ -45,6 +55,13 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{unique_name(purpose)}"
 
 
+def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute `rows` once, into a work folder. The result survives lost executors and has a known size."""
+    folder = work_folder(rows.sparkSession, purpose)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """`spark.checkpoint.dir`, which every executor can reach. A local session without it gets a temporary one."""
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

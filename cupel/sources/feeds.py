@@ -2,7 +2,8 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # An account as the country layout and the state layout describe it.
@@ -36,6 +37,9 @@ ARRIVAL = {"record_id": "bigint", "received_at": "timestamp_ntz", "delivered_on"
 COUNTRY_FEED = {**COUNTRY_ACCOUNT, **ARRIVAL, "export_file": "string"}
 STATE_FEED = {**STATE_ACCOUNT, **ARRIVAL}
 
+# By default a stream passes over files that are moved in with a modification time over a week old.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 
 class SchemaMismatch(ValueError):
     """A source lacks a required column or holds it in another type."""
@@ -51,15 +55,16 @@ def source_path(folder: str, name: str) -> str:
 
 
 def open_source(spark: SparkSession, source: str) -> DataFrame:
-    """A catalog table or, if `source` holds a slash, the Parquet files at that path."""
-    return spark.read.parquet(source) if "/" in source else spark.table(source)
+    """A catalog table or, if `source` holds a slash, the Parquet files at that path with all their columns."""
+    return spark.read.parquet(source, mergeSchema=True) if "/" in source else spark.table(source)
 
 
 def open_stream(spark: SparkSession, source: str) -> DataFrame:
     """The appends to a catalog table or to a folder of Parquet files."""
+    reader = spark.readStream.options(**ANY_FILE_AGE)
     if "/" not in source:
-        return spark.readStream.table(source)
-    return spark.readStream.schema(open_source(spark, source).schema).parquet(source)
+        return reader.table(source)
+    return reader.schema(open_source(spark, source).schema).parquet(source)
 
 
 def require_columns(rows: DataFrame, required: Mapping[str, str]) -> DataFrame:
@@ -85,7 +90,15 @@ def with_arrival(rows: DataFrame, layout: Mapping[str, str]) -> DataFrame:
         "record_id": F.xxhash64(F.to_json(F.struct("*"))),
         "received_at": F.localtimestamp(),
         "delivered_on": F.current_date(),
-        "export_file": F.input_file_name(),
+        "export_file": _file_path(rows),
     }
     missing = {name: value for name, value in defaults.items() if name in layout and name not in rows.columns}
     return rows.withColumns(missing) if missing else rows
+
+
+def _file_path(rows: DataFrame) -> Column:
+    """The file that each row was read from; empty for rows that don't come from files."""
+    try:
+        return rows.metadataColumn("_metadata")["file_path"]
+    except AnalysisException:
+        return F.lit("")

@@ -7,16 +7,17 @@ moved or removed, so running readers are safe. A table takes one writer at a tim
 """
 
 import json
+import logging
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass, replace
 from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cupel.functions.sql_text import literal, name_list, quoted
-from cupel.session import run_together, unique_name
+from cupel.functions.sql_text import column_list, literal, name_list, quoted
+from cupel.session import run_together, shuffle_partitions, unique_name
 
 # Names with their SQL types.
 Columns = Sequence[tuple[str, str]]
@@ -25,8 +26,12 @@ Partition = Mapping[str, str | None]
 # Runs once the rows are written, and keeps them from being published by raising.
 Check = Callable[[], None]
 
+# A row group is the unit that a scan can skip or give to another task, so a full file should hold several.
+_ROW_GROUP_BYTES = 16 * 2**20
 _NULL_IN_PATH = "__HIVE_DEFAULT_PARTITION__"
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Table:
@@ -49,6 +54,7 @@ class Table:
         return self.spark.table(self.sql_name)
 
     def location(self) -> str:
+        """The folder that holds the current rows, unless the table has partitions."""
         return self._description()["location"]
 
     def partition_columns(self) -> list[str]:
@@ -57,6 +63,9 @@ class Table:
     def partitions(self) -> list[Partition]:
         return list(self._partitions_by_path().values())
 
+    def bucket_count(self) -> int:
+        return int(self._description()["num_buckets"])
+
     def properties(self) -> Mapping[str, str]:
         """The table's properties; none if it doesn't exist."""
         return self._description().get("table_properties", {})
@@ -65,10 +74,20 @@ class Table:
         if properties:
             self._alter(f"SET {_properties_clause(properties)}")
 
-    def create(self, like: DataFrame, partition_by: Sequence[str] = (), properties: Mapping | None = None) -> None:
-        """Replace the table with an empty one that has the columns of `like`. No Spark job runs."""
-        with self._staging(like.dtypes, partition_by, properties) as staged:
-            self._give_name_to(staged)
+    def create(
+        self,
+        like: DataFrame,
+        partition_by: Sequence[str] = (),
+        properties: Mapping | None = None,
+        bucket_by: Sequence[str] = (),
+    ) -> None:
+        """Replace the table with an empty one that has the columns of `like`. No Spark job runs.
+
+        With `bucket_by`, the table gets a bucket per shuffle partition of the session and keeps that number.
+        """
+        layout = _layout_clause(partition_by, bucket_by, shuffle_partitions(self.spark))
+        self._drop()
+        replace(self, folder=f"{self.folder}/{unique_name('write')}")._define(like.dtypes, layout, properties)
 
     def overwrite(
         self,
@@ -78,36 +97,39 @@ class Table:
         properties: Mapping | None = None,
     ) -> None:
         """Replace all rows and properties. If the write or the `check` raises, nothing changes."""
-        with self._staging(rows.dtypes, partition_by, properties) as staged:
+        with self._staging(rows.dtypes, _layout_clause(partition_by), properties) as staged:
             staged._insert(rows)
             if check:
                 check()
-            if partition_by or not self.exists() or self.partition_columns() or self.read().dtypes != rows.dtypes:
-                self._give_name_to(staged)
+            stored = self._description()
+            in_one_folder = stored and not stored.keys() & {"partition_columns", "num_buckets"}
+            if in_one_folder and not partition_by and self.read().dtypes == rows.dtypes:
+                self._point_at(staged, stored.get("table_properties", {}), properties or {})
             else:
-                self._point_at(staged, properties or {})
+                self._give_name_to(staged)
 
-    def add_partitions(self, rows: DataFrame, column: str, value: int) -> None:
-        """Store `rows` under `value` of the first partition column. A partition that exists stays as it is.
+    def add_partition(self, rows: DataFrame, column: str, value: int) -> None:
+        """Store `rows`, even if there are none, under `value` of the only partition column.
 
-        Doing it twice therefore stores the rows once. Columns that the table lacks are added to it.
+        A partition that exists stays as it is, so doing this twice stores the rows once. Columns that
+        the table lacks are added to it.
         """
-        if {column: str(value)} in self.partitions():
+        partition = {column: str(value)}
+        if partition in self.partitions():
             return
-        partition_by = self.partition_columns()
-        spec = ", ".join([f"{quoted(column)} = {value}", *map(quoted, partition_by[1:])])
-        with self._staging(self._widen(rows), partition_by) as staged:
-            staged._insert(rows, f"PARTITION ({spec})")
-            self._attach(staged, staged._partitions_by_path())
+        with self._staging_for_partitions(rows) as staged:
+            staged._insert(rows, _partition_clause(partition))
+            self._attach(staged, {f"{column}={value}": partition})
 
     def replace_partitions(
         self, rows: DataFrame, outdated: Iterable[Partition] = (), check: Check | None = None
     ) -> None:
         """Replace the partitions that `rows` fall in, then drop those of `outdated` that got no rows.
 
-        Each partition switches from all its old rows to all its new ones in one step.
+        Each partition switches from all its old rows to all its new ones in one step. Columns that the
+        table lacks are added to it.
         """
-        with self._staging(self._widen(rows), self.partition_columns()) as staged:
+        with self._staging_for_partitions(rows) as staged:
             staged._insert(rows)
             if check:
                 check()
@@ -123,48 +145,59 @@ class Table:
             self._alter(f"DROP IF EXISTS {', '.join(emptied)}")
 
     @contextmanager
-    def _staging(
-        self, columns: Columns, partition_by: Sequence[str], properties: Mapping | None = None
-    ) -> Iterator["Table"]:
+    def _staging(self, columns: Columns, layout: str, properties: Mapping | None = None) -> Iterator["Table"]:
         """An empty table in a new folder. It is external, so its files outlive its name."""
         write = unique_name("write")
         staged = replace(self, name=f"{self.name}_{write}", folder=f"{self.folder}/{write}")
-        partitioning = f"PARTITIONED BY ({name_list(partition_by)})" if partition_by else ""
-        self.spark.sql(
-            f"CREATE TABLE {staged.sql_name} {_columns_clause(columns)} USING parquet {partitioning} "
-            f"{staged._location_clause()} {_properties_clause(properties or {})}"
-        )
+        staged._define(columns, layout, properties)
         try:
             yield staged
+            _log.info("published %s to %s", staged.folder, self.sql_name)
         finally:
             self.spark.sql(f"DROP TABLE IF EXISTS {staged.sql_name}")
 
-    def _widen(self, rows: DataFrame) -> Columns:
-        """Give the table the new columns of `rows`, and return all its columns."""
-        stored = self.read().dtypes
-        if added := [(name, data_type) for name, data_type in rows.dtypes if name not in dict(stored)]:
-            self._alter(f"ADD COLUMNS {_columns_clause(added)}")
-        return [*stored, *added]
+    def _staging_for_partitions(self, rows: DataFrame) -> AbstractContextManager["Table"]:
+        """Give the table the new columns of `rows`, and stage in a table with the same columns and layout."""
+        stored = self._description()
+        if "partition_columns" not in stored:
+            raise ValueError(f"{self.sql_name} is missing or has no partitions")
+        columns = self.read().dtypes
+        known = {name.lower() for name, _ in columns}
+        if added := [(name, data_type) for name, data_type in rows.dtypes if name.lower() not in known]:
+            self._alter(f"ADD COLUMNS ({column_list(added)})")
+        bucketing = stored.get("bucket_columns", ()), stored.get("num_buckets")
+        return self._staging([*columns, *added], _layout_clause(stored["partition_columns"], *bucketing))
+
+    def _define(self, columns: Columns, layout: str, properties: Mapping | None) -> None:
+        self.spark.sql(
+            f"CREATE TABLE {self.sql_name} ({column_list(columns)}) "
+            f"USING parquet OPTIONS ('parquet.block.size' = {_ROW_GROUP_BYTES}) "
+            f"{layout} {self._location_clause()} {_properties_clause(properties or {})}"
+        )
+
+    def _drop(self) -> None:
+        if self._description():
+            self.spark.sql(f"DROP TABLE {self.sql_name}")
 
     def _insert(self, rows: DataFrame, partition_clause: str = "") -> None:
         rows.sparkSession.sql(f"INSERT INTO {self.sql_name} {partition_clause} BY NAME TABLE {{rows}}", rows=rows)
 
-    def _point_at(self, staged: "Table", properties: Mapping) -> None:
+    def _point_at(self, staged: "Table", old_properties: Mapping[str, str], properties: Mapping) -> None:
         """Properties describe rows, so those that change go before the switch and come back after it."""
-        if changing := [name for name, value in self.properties().items() if str(properties.get(name)) != value]:
-            self._alter(f"UNSET TBLPROPERTIES IF EXISTS ({', '.join(map(literal, changing))})")
+        kept = {name for name, value in old_properties.items() if name in properties and str(properties[name]) == value}
+        if going := old_properties.keys() - kept:
+            self._alter(f"UNSET TBLPROPERTIES IF EXISTS ({', '.join(map(literal, going))})")
         self._alter(f"SET {staged._location_clause()}")
-        self.set_properties(properties)
+        self.set_properties({name: value for name, value in properties.items() if name not in kept})
 
     def _give_name_to(self, staged: "Table") -> None:
         """For new columns or partitions, which a location alone cannot switch. The name is free for a moment."""
-        if self._description():
-            self.spark.sql(f"DROP TABLE {self.sql_name}")
+        self._drop()
         staged._alter(f"RENAME TO {quoted(self.schema, self.name)}")
 
     def _attach(self, staged: "Table", partitions: Mapping[str, Partition]) -> None:
-        if partitions:
-            clauses = [f"{_partition_clause(found)} {staged._location_clause(path)}" for path, found in partitions.items()]
+        clauses = [f"{_partition_clause(found)} {staged._location_clause(path)}" for path, found in partitions.items()]
+        if clauses:
             self._alter(f"ADD IF NOT EXISTS {' '.join(clauses)}")
 
     def _partitions_by_path(self) -> dict[str, Partition]:
@@ -187,8 +220,9 @@ class Table:
         self.spark.sql(f"ALTER TABLE {self.sql_name} {action}")
 
 
-def _columns_clause(columns: Columns) -> str:
-    return "(" + ", ".join(f"{quoted(name)} {data_type}" for name, data_type in columns) + ")"
+def _layout_clause(partition_by: Sequence[str], bucket_by: Sequence[str] = (), buckets: int | None = None) -> str:
+    partitioning = f"PARTITIONED BY ({name_list(partition_by)})" if partition_by else ""
+    return f"{partitioning} CLUSTERED BY ({name_list(bucket_by)}) INTO {buckets} BUCKETS" if bucket_by else partitioning
 
 
 def _properties_clause(properties: Mapping[str, object]) -> str:

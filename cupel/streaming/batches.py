@@ -2,91 +2,81 @@
 
 Each batch is a partition of its table. Adding that partition publishes the rows and records the
 progress in one step, so a batch that is repeated after a stop is still stored once.
-
-A table's `generation` property changes whenever the table starts over. Its `origin` names what it
-is filled from, such as the generation of the table before it.
 """
 
+import logging
 from collections.abc import Callable, Sequence
-from typing import NamedTuple
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from cupel.session import unique_name
 from cupel.sources.tables import Table
+from cupel.streaming.lineage import Lineage, Target, start_over
 
 BATCH_ID = "batch_id"
 NO_BATCH = -1
 
+_log = logging.getLogger(__name__)
 
-class Target(NamedTuple):
-    """A table to fill, with the columns and partitions that it starts with."""
-
-    table: Table
-    like: DataFrame
-    partition_by: Sequence[str] = ()
-
-    @classmethod
-    def by_batch(cls, table: Table, like: DataFrame, *then_by: str) -> "Target":
-        """A target for `append_batch`."""
-        return cls(table, like.withColumn(BATCH_ID, F.lit(NO_BATCH)), (BATCH_ID, *then_by))
-
-
-def generation(table: Table) -> str | None:
-    return table.properties().get("generation")
-
-
-def resume_or_start_over(targets: Sequence[Target], origin: str) -> str:
-    """The generation that the targets share. Unless they were filled together from `origin`, all start empty."""
-    found = {(known.get("origin"), known.get("generation")) for known in (t.table.properties() for t in targets)}
-    found_origin, found_generation = found.pop()
-    return found_generation if found_origin == origin and not found else _start_over(targets, origin)
-
-
-def forget_progress(table: Table) -> None:
-    """Have `table` start over in its next refresh. Until then it stays readable."""
-    if table.exists():
-        table.set_properties({"origin": "forgotten"})
 
+class BatchTable:
+    """A table with a partition per batch.
 
-def last_batch(table: Table) -> int:
-    return max((int(partition[BATCH_ID]) for partition in table.partitions()), default=NO_BATCH)
-
-
-def read_batches(table: Table, after: int = NO_BATCH, until: int | None = None) -> DataFrame:
-    """The rows of a range of batches, by default of all. The files of other batches are not even listed."""
-    rows = table.read().where(f"{BATCH_ID} > {after}")
-    return (rows if until is None else rows.where(f"{BATCH_ID} <= {until}")).drop(BATCH_ID)
-
-
-def append_batch(table: Table, rows: DataFrame, number: int) -> None:
-    table.add_partitions(rows, BATCH_ID, number)
-
-
-def catch_up(table: Table, source: Table, plan: Callable[[DataFrame], DataFrame], once_per: Sequence[str] = ()) -> None:
-    """Append what `plan` makes of the batches that `source` has got since `table` last followed it.
-
-    If `source` has started over, so does `table`. With `once_per`, a row is left out if an earlier
-    batch of `table` holds its values in those columns.
+    The progress is looked up once and then kept in memory, so take a new instance for each run.
+    With `once_per`, `catch_up` stores only the first batch's row for each value of those columns.
     """
-    origin = generation(source)
-    if origin is None:
-        raise ValueError(f"{source.sql_name} holds no batches for {table.name} to follow; refresh it first")
-    resumed = table.properties().get("origin") == origin
-    done, newest = last_batch(table) if resumed else NO_BATCH, last_batch(source)
-    if resumed and done == newest:
-        return
-    rows = plan(read_batches(source, done, newest))
-    if not resumed:
-        _start_over([Target.by_batch(table, rows)], origin)
-    elif once_per:
-        rows = rows.join(table.read(), list(once_per), "left_anti")
-    append_batch(table, rows, newest)
-
-
-def _start_over(targets: Sequence[Target], origin: str) -> str:
-    new_generation = unique_name("generation")
-    for table, like, partition_by in targets:
-        table.create(like, partition_by, {"origin": origin, "generation": new_generation})
-    return new_generation
+
+    def __init__(self, table: Table, once_per: Sequence[str] = ()):
+        self.table = table
+        self.rows_appended = 0
+        self._once_per = list(once_per)
+
+    @cached_property
+    def lineage(self) -> Lineage:
+        return Lineage.of(self.table)
+
+    @cached_property
+    def last_batch(self) -> int:
+        return max((int(partition[BATCH_ID]) for partition in self.table.partitions()), default=NO_BATCH)
+
+    def target(self, like: DataFrame) -> Target:
+        """How to create the table for rows with the columns of `like`."""
+        return Target(self.table, like.withColumn(BATCH_ID, F.lit(NO_BATCH)), [BATCH_ID], self._once_per)
+
+    def read(self, after: int = NO_BATCH) -> DataFrame:
+        """The rows of all batches, or of those `after` one. The files of other batches are not even listed."""
+        return self.table.read().where(f"{BATCH_ID} > {after}").drop(BATCH_ID)
+
+    def append(self, rows: DataFrame, number: int) -> None:
+        """Store `rows` as the batch `number`, unless the table has already got that far."""
+        if number <= self.last_batch:
+            return
+        written = Observation()
+        self.table.add_partition(rows.observe(written, F.expr("count(*) AS rows")), BATCH_ID, number)
+        row_count = written.get["rows"]
+        self.last_batch, self.rows_appended = number, self.rows_appended + row_count
+        _log.info("batch %d added %d rows to %s", number, row_count, self.table.sql_name)
+
+    def catch_up(self, source: "BatchTable", plan: Callable[[DataFrame], DataFrame]) -> None:
+        """Append, as one batch, what `plan` makes of the batches that `source` has and this table lacks.
+
+        If `source` has started over, so does this table.
+        """
+        origin = source.lineage.generation
+        if origin is None:
+            raise ValueError(f"{source.table.sql_name} has no batches for {self.table.name}; refresh it first")
+        resumed = self.lineage.origin == origin
+        if resumed and self.last_batch == source.last_batch:
+            return
+        rows = plan(source.read(after=self.last_batch if resumed else NO_BATCH))
+        if not resumed:
+            self.lineage, self.last_batch = start_over([self.target(rows)], origin), NO_BATCH
+        self.append(self._unseen(rows) if self._once_per else rows, source.last_batch)
+
+    def _unseen(self, rows: DataFrame) -> DataFrame:
+        """The table is bucketed by `once_per`, so only the new rows are shuffled, however many are stored."""
+        in_buckets = rows.repartition(self.table.bucket_count(), *self._once_per)
+        if self.last_batch == NO_BATCH:
+            return in_buckets
+        return in_buckets.join(self.table.read().hint("merge"), self._once_per, "left_anti")

@@ -1,36 +1,43 @@
 """Play a stored table back as a stream, in the order in which its rows were delivered.
 
-This backfills the incremental tables from an archive, period by period.
+This backfills the incremental tables from an archive whose files mix all periods. A source that grows
+load by load needs no copy: read it with `open_stream`.
 """
 
-from collections.abc import Iterator, Sequence
-from datetime import date, timedelta
-from itertools import pairwise
+from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cupel.functions.sql_text import quoted
 from cupel.session import work_folder
 
+_PERIOD = "replay_period"
 
-def replay(rows: DataFrame, column: str, cuts: Sequence[date]) -> Iterator[DataFrame]:
-    """Land `rows` in a work folder one period at a time, yielding the stream over that folder after each.
 
-    Each date in `cuts` starts a new period of the date or time in `column`. A period lands whole,
-    however many files it has, so a triggered run after it handles exactly that period as one batch.
+def replay(rows: DataFrame, column: str, cuts: Sequence[date]) -> list[DataFrame]:
+    """The stream of `rows` as it stands after each period. Each date in `cuts` starts a new period of `column`.
+
+    One pass without a shuffle lands every period in a folder of its own, and each stream sees one more
+    of them. A triggered run that resumes on the next stream thus handles exactly one period as one batch,
+    however many files it has.
     """
     spark = rows.sparkSession
     folder = work_folder(spark, "replay")
-    for start, end in pairwise([None, *cuts, None]):
-        from_start = rows if start is None else rows.where(F.col(column) >= start)
-        period = from_start if end is None else from_start.where(F.col(column).isNull() | (F.col(column) < end))
-        period.write.mode("append").parquet(folder)
-        yield spark.readStream.schema(rows.schema).parquet(folder)
-
-
-def replay_evenly(rows: DataFrame, column: str, periods: int = 3) -> Iterator[DataFrame]:
-    """A `replay` whose periods each cover an equal share of the days that `rows` span."""
-    day = F.col(column).cast("date")
-    first, last = (bound or date.today() for bound in rows.agg(F.min(day), F.max(day)).first())
-    days = (last - first).days + 1
-    return replay(rows, column, [first + timedelta(days * period // periods) for period in range(1, periods)])
+    period = " + ".join(["0", *(f"if({quoted(column)} >= DATE '{cut}', 1, 0)" for cut in cuts)])
+    rows.withColumn(_PERIOD, F.expr(period)).write.partitionBy(_PERIOD).parquet(folder)
+    delivered = ["{" + ",".join(map(str, range(last + 1))) + "}" for last in range(len(cuts) + 1)]
+    return [spark.readStream.schema(rows.schema).parquet(f"{folder}/{_PERIOD}={periods}") for periods in delivered]
+
+
+def replay_evenly(rows: DataFrame, column: str, periods: int = 3) -> list[DataFrame]:
+    """A `replay` whose periods each cover an equal share of the days that have rows."""
+    days = delivery_days(rows, column) or [date.today()]
+    return replay(rows, column, [days[len(days) * period // periods] for period in range(1, periods)])
+
+
+def delivery_days(rows: DataFrame, column: str) -> list[date]:
+    """The days that occur in `column`, ascending. The calendar bounds their number, however many rows there are."""
+    days = rows.select(F.col(column).cast("date").alias("day")).dropna().distinct()
+    return sorted(row.day for row in days.collect())

@@ -13,7 +13,7 @@ from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cupel.operators.profile import side_by_side
@@ -22,14 +22,23 @@ from cupel.plans import state
 from cupel.session import run_together
 from cupel.sources.feeds import STATE_FEED, require_columns
 from cupel.sources.warehouse import Warehouse
-from cupel.streaming import batches
-from cupel.streaming.batches import NO_BATCH, Target
+from cupel.streaming.batches import BATCH_ID, BatchTable
+from cupel.streaming.lineage import Lineage, forget_progress
 from cupel.streaming.trigger import for_each_new_batch
 
 TABLES = ("bronze", "silver", "quarantine", "current", "history", "by_state")
 
 _PER_LOAD = ("delivered_on",)
-_REPORTED = ("bronze_quality_log", "bronze", "silver", "quarantine")
+
+
+@dataclass(frozen=True)
+class RunReport:
+    """The source rows that were new to a run, and the rows that it added to the first two layers."""
+
+    rows_read: int
+    bronze_added: int
+    silver_added: int
+    quarantine_added: int
 
 
 @dataclass(frozen=True)
@@ -44,7 +53,7 @@ class StateRefresh:
     now: Column | None = None
     after_bronze: Callable[[int], None] | None = None
 
-    def run(self, feed: DataFrame, tables: Collection[str] = TABLES, full_refresh: bool = False) -> None:
+    def run(self, feed: DataFrame, tables: Collection[str] = TABLES, full_refresh: bool = False) -> RunReport:
         """Work the new rows of the stream `feed` into the named tables, in dependency order.
 
         A `full_refresh` rebuilds them from the start of their input. A table whose input was rebuilt
@@ -53,27 +62,18 @@ class StateRefresh:
         if unknown := set(tables) - set(TABLES):
             raise ValueError(f"unknown tables {sorted(unknown)}; choose from {', '.join(TABLES)}")
         require_columns(feed, STATE_FEED)
-        for name in tables if full_refresh else ():
-            batches.forget_progress(self.warehouse["first_rows" if name == "silver" else name])
-        if "bronze" not in tables or not self._read_feed(feed, tables):
-            self._follow_bronze(tables)
-
-    def run_and_report(self, feed: DataFrame, tables: Collection[str] = TABLES, full_refresh: bool = False) -> DataFrame:
-        """Like `run`; returns one line with the source rows read and the rows added to the first two layers."""
-        before = self._progress()
-        self.run(feed, tables, full_refresh)
-        added = {
-            name: batches.read_batches(self.warehouse[name], before.get((name, generation), NO_BATCH), last)
-            for (name, generation), last in self._progress().items()
-        }
-        judged = added.pop("bronze_quality_log").where(F.col("rule_name") == state.BRONZE_RULES[0].name)
-        counts = [judged.selectExpr("passed + failed AS rows_read")]
-        counts += [rows.selectExpr(f"1 AS {name}_added") for name, rows in added.items()]
-        return side_by_side(counts, by=[])
+        if full_refresh:
+            for name in tables:
+                forget_progress(self.warehouse["first_rows" if name == "silver" else name])
+        run = _Run(self, tables)
+        if "bronze" in tables:
+            run.read_feed(feed)
+        run.follow_bronze()
+        return run.report()
 
     def read(self, name: str) -> DataFrame:
         """A stored table, without the number of the batch that brought each row."""
-        return self.warehouse[name].read().drop(batches.BATCH_ID)
+        return self.warehouse[name].read().drop(BATCH_ID)
 
     def dropped_rows(self) -> DataFrame:
         """The first rows that silver refused, with the rules that they break."""
@@ -87,65 +87,91 @@ class StateRefresh:
         every_load = logs[0].select(*_PER_LOAD, silver_rules)
         return side_by_side([*logs, every_load], [*_PER_LOAD, "rule_name"])
 
-    def _progress(self) -> dict[tuple[str, str], int]:
-        """The last batch by table name and generation."""
-        tables = [self.warehouse[name] for name in _REPORTED]
-        return {(table.name, batches.generation(table)): batches.last_batch(table) for table in tables if table.exists()}
 
-    def _read_feed(self, feed: DataFrame, tables: Collection[str]) -> list[int]:
-        """Take each new batch through all selected tables, and return the numbers of those batches."""
-        plans = {
-            "bronze": partial(state.bronze, source=self.source, now=self.now),
-            "bronze_quality_log": partial(rule_counts, rules=state.BRONZE_RULES, by=_PER_LOAD),
-        }
-        finished = []
-
-        def store(rows: DataFrame, number: int) -> None:
-            writes = [partial(batches.append_batch, self.warehouse[name], plans[name](rows), number) for name in plans]
-            run_together(self.warehouse.spark, *writes)
-            if self.after_bronze:
-                self.after_bronze(number)
-            self._follow_bronze(tables)
-            finished.append(number)
-
-        targets = [Target.by_batch(self.warehouse[name], plan(feed)) for name, plan in plans.items()]
-        for_each_new_batch(feed, targets, store, self.source)
-        return finished
-
-    def _follow_bronze(self, tables: Collection[str]) -> None:
+class _Run:
+    """One triggered run of a `StateRefresh` over the `selected` tables."""
+
+    def __init__(self, refresh: StateRefresh, selected: Collection[str]):
+        warehouse = refresh.warehouse
+        self._refresh, self._selected, self._spark = refresh, selected, warehouse.spark
+        self._bronze = BatchTable(warehouse["bronze"])
+        self._bronze_log = BatchTable(warehouse["bronze_quality_log"])
+        self._quarantine = BatchTable(warehouse["quarantine"])
+        self._first_rows = BatchTable(warehouse["first_rows"], once_per=state.KEYS)
+        self._silver = BatchTable(warehouse["silver"])
+        self._silver_log = BatchTable(warehouse["silver_quality_log"])
+        self._current = BatchTable(warehouse["current"])
+        self._history = BatchTable(warehouse["history"])
+        self._by_state_per_batch = BatchTable(warehouse["by_state_per_batch"])
+
+    def read_feed(self, feed: DataFrame) -> None:
+        """Take each new batch of the stream through bronze and on through the other selected tables."""
+        targets = [self._bronze.target(self._as_bronze(feed)), self._bronze_log.target(_bronze_counts(feed))]
+        for_each_new_batch(feed, targets, self._store_batch, self._refresh.source)
+
+    def follow_bronze(self) -> None:
+        """Bring the selected tables after bronze up to date. A table that lacks nothing costs no Spark job."""
+        now = self._refresh.now
         second_layer = {
-            "silver": self._silver,
-            "quarantine": partial(self._follow, "quarantine", "bronze", state.quarantine, now=self.now),
+            "silver": self._refresh_silver,
+            "quarantine": lambda: self._quarantine.catch_up(self._bronze, partial(state.quarantine, now=now)),
         }
         third_layer = {
-            "current": partial(self._follow, "current", "silver", state.current, now=self.now),
-            "history": partial(self._follow, "history", "silver", state.history),
-            "by_state": self._by_state,
+            "current": lambda: self._current.catch_up(self._silver, partial(state.current, now=now)),
+            "history": lambda: self._history.catch_up(self._silver, state.history),
+            "by_state": self._refresh_by_state,
         }
         for layer in (second_layer, third_layer):
-            run_together(self.warehouse.spark, *(refresh for name, refresh in layer.items() if name in tables))
+            run_together(self._spark, *(refresh for name, refresh in layer.items() if name in self._selected))
+
+    def report(self) -> RunReport:
+        added = (table.rows_appended for table in (self._bronze, self._silver, self._quarantine))
+        return RunReport(self._rows_read, *added)
 
-    def _silver(self) -> None:
+    def _as_bronze(self, rows: DataFrame) -> DataFrame:
+        return state.bronze(rows, self._refresh.source, self._refresh.now)
+
+    def _store_batch(self, rows: DataFrame, number: int) -> None:
+        run_together(
+            self._spark,
+            lambda: self._store_bronze(rows, number),
+            lambda: self._bronze_log.append(_bronze_counts(rows), number),
+        )
+        if self._refresh.after_bronze:
+            self._refresh.after_bronze(number)
+        self.follow_bronze()
+
+    def _store_bronze(self, rows: DataFrame, number: int) -> None:
+        if number > self._bronze.last_batch:
+            read = Observation()
+            self._bronze.append(self._as_bronze(rows.observe(read, F.expr("count(*) AS rows"))), number)
+            self._rows_read += read.get["rows"]
+
+    def _refresh_silver(self) -> None:
         """An account's first row wins, across batches; `first_rows` is the record of the accounts seen.
 
         `dropDuplicates` would keep an arbitrary row of a batch and shuffle all rows of a hot account to
         one task. Instead each batch is reduced to its first rows, less the accounts stored before.
         """
-        candidates = partial(state.silver_candidates, now=self.now)
-        batches.catch_up(self.warehouse["first_rows"], self.warehouse["bronze"], candidates, once_per=state.KEYS)
+        self._first_rows.catch_up(self._bronze, partial(state.silver_candidates, now=self._refresh.now))
         run_together(
-            self.warehouse.spark,
-            lambda: self._follow("silver", "first_rows", enforce, rules=state.SILVER_RULES),
-            lambda: self._follow("silver_quality_log", "first_rows", rule_counts, rules=state.SILVER_RULES, by=_PER_LOAD),
+            self._spark,
+            lambda: self._silver.catch_up(self._first_rows, partial(enforce, rules=state.SILVER_RULES)),
+            lambda: self._silver_log.catch_up(self._first_rows, _silver_counts),
         )
 
-    def _by_state(self) -> None:
+    def _refresh_by_state(self) -> None:
         """Silver takes each account once, so even the distinct counts of its batches add up."""
-        self._follow("by_state_per_batch", "silver", state.by_state)
-        parts, table = self.warehouse["by_state_per_batch"], self.warehouse["by_state"]
-        origin = f"{batches.generation(parts)} up to batch {batches.last_batch(parts)}"
-        if table.properties().get("origin") != origin:
-            table.overwrite(side_by_side([self.read(parts.name)], ["state", "status"]), properties={"origin": origin})
-
-    def _follow(self, name: str, source: str, plan: Callable[..., DataFrame], **options) -> None:
-        batches.catch_up(self.warehouse[name], self.warehouse[source], partial(plan, **options))
+        parts, table = self._by_state_per_batch, self._refresh.warehouse["by_state"]
+        parts.catch_up(self._silver, state.by_state)
+        origin = f"{parts.lineage.generation} up to batch {parts.last_batch}"
+        if Lineage.of(table).origin != origin:
+            table.overwrite(side_by_side([parts.read()], ["state", "status"]), properties={"origin": origin})
+
+
+def _bronze_counts(feed: DataFrame) -> DataFrame:
+    return rule_counts(feed, state.BRONZE_RULES, by=_PER_LOAD)
+
+
+def _silver_counts(first_rows: DataFrame) -> DataFrame:
+    return rule_counts(first_rows, state.SILVER_RULES, by=_PER_LOAD)

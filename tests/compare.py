@@ -3,10 +3,11 @@
 import contextlib
 import io
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from pathlib import Path
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame
 
 from cupel.sources.tables import Table
@@ -22,6 +23,12 @@ def interrupt(*_) -> None:
     raise Interrupted
 
 
+def interrupt_publishing(patch: pytest.MonkeyPatch, when: Callable[[Table, str], bool]) -> None:
+    """Crash instead of running an `ALTER TABLE` for which `when(table, action)` holds."""
+    alter = Table._alter
+    patch.setattr(Table, "_alter", lambda table, action: (interrupt if when(table, action) else alter)(table, action))
+
+
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB connection with a view on each source table in `folder`."""
     connection = duckdb.connect()
@@ -71,7 +78,11 @@ def assert_matches_sql(frame: DataFrame, sql: str, folder: str) -> None:
         expected = connection.execute(sql).fetchall()
         columns = [column[0] for column in connection.description]
     assert sorted(frame.columns) == sorted(columns), f"{frame.columns} != {columns}"
-    assert_same_rows(rows_of(frame, *columns), expected)
+    try:
+        assert_same_rows(rows_of(frame, *columns), expected)
+    except AssertionError as error:
+        error.add_note(f"on the tables in {folder}")
+        raise
 
 
 def _rank(value) -> tuple:

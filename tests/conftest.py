@@ -12,6 +12,8 @@ def spark(tmp_path_factory):
     settings = {
         **local_settings(8),
         "spark.driver.memory": "3g",
+        # On so few rows, the JVM's optimising compiler costs more time than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",
     }

@@ -30,7 +30,10 @@ _ODD_VALUES = {
     "customer_name": [None, "", " ", "Ola Brin", " Ola Brin ", "\tOla", "ユペ Brin"],
     "first_name": [None, "", " Ola ", "Ola "],
     "last_name": [None, "Brin", "Brin  "],
-    "email": [None, "", " a@b.test ", "a@b.test\n", "a@btest", "a@b.t|st", "é@b.test", *["a@b.test", "A.b+c@d.example"] * 7],
+    "email": [
+        *[None, "", " a@b.test ", "a@b.test\n", "a@btest", "a@b.t|st", "é@b.test"],
+        *["a@b.test", "A.b+c@d.example"] * 7,
+    ],
     "country": [None, "", "XX", "usa", " us ", "gb", "US", "US", "DE", "DE", "FR"],
     "city": [None, "", "Ulmby", "Ulmby", "Tor-lès-Prés"],
     "address": [None, "", "1 Elm Way", 'Flat "B", 2 Elm Way', "3 Elm Way\r\nRear", "4 \\ Elm", "Long " * 900],
@@ -60,8 +63,8 @@ def country_row(record_id: int, customer_id: str | None = "A", on: int = 0, **ch
 
 def state_row(record_id: int, customer_id: str | None = "A", on: int = 0, **changes) -> dict:
     """A valid row of the state feed that was received and delivered on day `on`, but for the `changes`."""
-    account = (customer_id, "Ola", "Brin", "ola@brin.test", "555-010-0199", "1 Elm Way", "Ulmby", "CA", "01009", "active")
-    return dict(zip(STATE_FEED, (*account, day(0), record_id, midnight(on), day(on)))) | changes
+    contact = ("Ola", "Brin", "ola@brin.test", "555-010-0199", "1 Elm Way", "Ulmby", "CA", "01009")
+    return dict(zip(STATE_FEED, (customer_id, *contact, "active", day(0), record_id, midnight(on), day(on)))) | changes
 
 
 def frame(spark: SparkSession, columns: Mapping[str, str], rows: Iterable) -> DataFrame:

@@ -19,7 +19,8 @@ def cupel(spark, warehouse, capsys):
 @pytest.fixture
 def inbox(spark, tmp_path):
     source = Inbox(spark, tmp_path, COUNTRY_FEED)
-    source.deliver(country_row(1, "A"), country_row(2, "B", on=1, email="none"), country_row(3, "C", on=2, country="de"))
+    rows = [country_row(1, "A"), country_row(2, "B", on=1, email="none"), country_row(3, "C", on=2, country="de")]
+    source.deliver(*rows)
     return source
 
 
@@ -44,6 +45,7 @@ def test_build_query_and_maintain_the_country_tables(spark, cupel, warehouse, in
 
 def test_reports_merges_and_streams_of_the_country_layout(cupel, warehouse, inbox):
     assert "valid_email_format" in cupel("country-metrics", inbox.folder)
+    assert "estimated_distinct" in cupel("profile", inbox.folder)
     assert "web_1.csv" in cupel("country-file-gate", inbox.folder)
     assert "|0.5 " in cupel("country-model", inbox.folder, "--test-from", day(1))
     cupel("country-merge", inbox.folder, "--first", day(0), "--last", day(2))
@@ -65,6 +67,9 @@ def test_a_catalog_table_of_bare_accounts_feeds_the_stream_and_the_tasks(spark,
         state_feed(spark, state_row(1, account)).select(*STATE_ACCOUNT).write.saveAsTable(source, mode="append")
         cupel("state-refresh", source)
     assert rows_of(warehouse["current"].read(), "customer_id", "batch_id") == [("A", 0), ("B", 1)]
+    assert "valid_phone" in cupel("state-metrics")
+    cupel("state-reconcile", source)
+    assert rows_of(warehouse["reconciliation"].read(), "source_rows", "silver_rows") == [(2, 2)]
     cupel("state-chain", "--run-id", "night")
     cupel("state-task", "by_state")
     assert "batch_id" not in warehouse["current"].read().columns

@@ -10,15 +10,16 @@ from tests.made_up import country_feed, country_row, day
 
 
 def test_a_source_of_bare_accounts_gets_audit_columns_and_loses_rows_without_id_or_country(spark, warehouse):
-    rows = [country_row(1, "A"), country_row(2, "B"), country_row(3, ""), country_row(4, None), country_row(5, country=None)]
-    accounts = country_feed(spark, *rows).select(*COUNTRY_ACCOUNT)
+    rows = [country_row(1, "A"), country_row(2, "B"), country_row(3, ""), country_row(4, None)]
+    accounts = country_feed(spark, *rows, country_row(5, country=None)).select(*COUNTRY_ACCOUNT)
     audit = country_bronze.load(warehouse["bronze"], with_arrival(accounts, COUNTRY_FEED))
     bronze = warehouse["bronze"].read()
     assert values_of(bronze.dropna(), "customer_id") == ["", "A", "B"]
     audit_types = {"ingestion_timestamp": "timestamp_ntz", "source_file_name": "string", "load_date": "date"}
     assert dict(bronze.dtypes) == {**COUNTRY_ACCOUNT, **audit_types, "record_id": "bigint"}
     assert warehouse["bronze"].partition_columns() == ["load_date"]
-    assert rows_of(audit.counts(spark), "rule_name", "passed", "failed") == [("valid_country", 4, 1), ("valid_customer_id", 4, 1)]
+    counts = rows_of(audit.counts(spark), "rule_name", "passed", "failed")
+    assert counts == [("valid_country", 4, 1), ("valid_customer_id", 4, 1)]
 
 
 def test_an_older_row_stands_in_for_a_bad_email_but_not_for_a_bad_country(spark):
@@ -104,7 +105,8 @@ def test_a_reload_replaces_exactly_its_dates_however_often_it_runs(spark, wareho
     second_delivery = country_feed(spark, *(country_row(10 + on, on=on) for on in (0, 1, 3)))
     for _ in range(2):
         country_bronze.reload(bronze, second_delivery, day(1), day(3))
-        assert rows_of(bronze.read(), "load_date", "record_id") == [(day(0), 0), (day(1), 11), (day(3), 13), (day(4), 4)]
+        stored = rows_of(bronze.read(), "load_date", "record_id")
+        assert stored == [(day(0), 0), (day(1), 11), (day(3), 13), (day(4), 4)]
     assert len(other_files) == 2 and other_files < files_of(bronze)
 
 

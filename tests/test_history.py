@@ -63,7 +63,9 @@ def test_slicing_hot_keys_never_changes_the_versions(spark, slices, stay):
     assert rows_of(versions) == versions_by_hand(changes)
 
 
-@pytest.mark.parametrize("instant", ["timestamp_micros(at)", "to_timestamp_ntz(timestamp_micros(at))", "date_from_unix_date(at)"])
+@pytest.mark.parametrize(
+    "instant", ["timestamp_micros(at)", "to_timestamp_ntz(timestamp_micros(at))", "date_from_unix_date(at)"]
+)
 def test_times_and_dates_are_sliced_like_numbers(spark, instant):
     changes = random_changes(0, 0.6)
     versions = HISTORY.build(frame(spark, COLUMNS, changes).withColumn("at", F.expr(instant)))

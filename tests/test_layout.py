@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from cupel.functions.ranges import cut_points, range_index
 from cupel.operators.clustering import Grid, read_between, skipping_report, write_clustered
 from cupel.operators.layout import compact, file_statistics, separate_files
-from cupel.sources.tables import Table
-from tests.compare import Interrupted, assert_same_frames, files_of, interrupt, rows_of, values_of
+from tests.compare import Interrupted, assert_same_frames, files_of, interrupt, interrupt_publishing, rows_of, values_of
 from tests.made_up import frame
 
 
@@ -17,7 +16,8 @@ from tests.made_up import frame
 def rows(spark):
     """Every row comes twice. Partition 0 is large, 1 and null are scattered, and 2 lies in one task."""
     part = "CASE WHEN id < 4 THEN 2 WHEN n % 100 = 0 THEN 1 WHEN n % 100 > 1 THEN 0 END AS part"
-    return spark.range(8000, numPartitions=16).withColumn("n", F.expr("id div 2")).selectExpr("n", "sha(string(n)) AS text", part)
+    twice = spark.range(8000, numPartitions=16).withColumn("n", F.expr("id div 2"))
+    return twice.selectExpr("n", "sha(string(n)) AS text", part)
 
 
 @pytest.fixture
@@ -47,18 +47,27 @@ def test_a_large_partition_gets_several_even_sorted_files(fragmented):
 
 
 def test_compaction_interrupted_before_or_amid_the_switch_loses_and_doubles_nothing(fragmented, rows, monkeypatch):
-    before, alter = files_of(fragmented), Table._alter
+    before = files_of(fragmented)
     with pytest.raises(Interrupted):
         compact(fragmented, check=interrupt)
     assert files_of(fragmented) == before
 
-    monkeypatch.setattr(Table, "_alter", lambda table, action: (interrupt if "= '1'" in action else alter)(table, action))
+    interrupt_publishing(monkeypatch, lambda _, action: "= '1'" in action)
     with pytest.raises(Interrupted):
         compact(fragmented)
     assert rows_of(file_statistics(fragmented), "part", "files") == [(None, 1), (0, 1), (1, 16), (2, 1)]
     assert_same_frames(fragmented.read(), rows)
 
 
+def test_compaction_keeps_the_jobs_that_it_finished_before_a_crash(fragmented, rows):
+    checks = iter([lambda: None, interrupt])
+    with pytest.raises(Interrupted):
+        compact(fragmented, check=lambda: next(checks)(), bytes_per_job=1)
+    assert values_of(compact(fragmented, bytes_per_job=1), "files") == [1, 1, 16, 16]
+    assert values_of(file_statistics(fragmented), "files") == [1, 1, 1, 1]
+    assert_same_frames(fragmented.read(), rows)
+
+
 def test_separate_files_mix_no_senders_and_split_a_hot_one(spark, warehouse):
     rows = spark.range(3000).selectExpr("id", "int(id % 2) AS part", "if(id % 3 = 0, NULL, id % 23) AS sender")
     warehouse["sent"].overwrite(separate_files(rows, ["part"], "sender", rows_per_file=100), ["part"])

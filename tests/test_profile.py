@@ -34,7 +34,10 @@ def test_cardinality_is_within_five_percent(spark, medium_dir):
 
 
 def test_quantiles_are_amounts_near_their_rank(spark, medium_dir):
-    sql = f"SELECT country, list(sales_amount ORDER BY sales_amount) FILTER (sales_amount IS NOT NULL) FROM ({country_tables.SILVER_SQL}) GROUP BY ALL"
+    sql = f"""
+        SELECT country, list(sales_amount ORDER BY sales_amount) FILTER (sales_amount IS NOT NULL)
+        FROM ({country_tables.SILVER_SQL}) GROUP BY ALL
+    """
     with duck(medium_dir) as connection:
         amounts = dict(connection.execute(sql).fetchall())
     lines = rows_of(country_quality.sales_quantiles(spark, medium_dir))

@@ -57,9 +57,17 @@ def test_audit_counts_all_violations_and_keeps_the_table_unpublished(warehouse,
     assert not warehouse["numbers"].exists()
 
 
+def test_audit_logs_the_rules_that_rows_broke(warehouse, numbers, caplog):
+    audit = Audit([POSITIVE, EVEN])
+    warehouse["numbers"].overwrite(audit.watch(numbers(1, 2, 3)), check=audit.verify)
+    warnings = [record.getMessage() for record in caplog.records if record.levelname == "WARNING"]
+    assert warnings == ["2 row(s) break the warn rule even"]
+
+
 def test_an_email_must_match_as_a_whole(spark):
     # All of these addresses are made up.
     valid = ["A.b_c%d+e-f@g-h.i.example", "a@b.test"]
-    invalid = [None, "", "a@btest", "a@b.t", "a@b.t|st", "a@b\\.test", "a@b.test\n", " a@b.test", "é@b.test", "a@@b.test"]
+    malformed = ["a@btest", "a@b.t", "a@b.t|st", "a@b\\.test", "é@b.test", "a@@b.test"]
+    invalid = [None, "", "a@b.test\n", " a@b.test", *malformed]
     emails = frame(spark, {"email": "string"}, [(email,) for email in valid + invalid])
     assert values_of(emails.where(is_email("email")), "email") == valid

@@ -1,5 +1,7 @@
 """Every ready-made query against its SQL, or against figures worked out another way."""
 
+from functools import partial
+
 import pytest
 
 from cupel.queries import (
@@ -12,6 +14,7 @@ from cupel.queries import (
     state_runs,
     state_tables,
 )
+from cupel.session import run_together
 from cupel.sources.feeds import COUNTRY_ACCOUNT
 from tests.compare import assert_matches_sql, assert_same_rows, duck, rows_of
 
@@ -70,8 +73,11 @@ def folder(request):
 
 
 @pytest.mark.parametrize("query", WITH_SQL, ids=lambda query: f"{query.__module__.rpartition('.')[2]}.{query.__name__}")
-def test_query_matches_its_sql(spark, folder, query):
-    assert_matches_sql(query(spark, folder), WITH_SQL[query], folder)
+def test_query_matches_its_sql(spark, small_dir, odd_dir, empty_dir, query):
+    def compare(folder: str) -> None:
+        assert_matches_sql(query(spark, folder), WITH_SQL[query], folder)
+
+    run_together(spark, *(partial(compare, folder) for folder in (small_dir, odd_dir, empty_dir)))
 
 
 def test_compaction_keeps_the_totals_and_leaves_a_file_per_date(spark, folder):

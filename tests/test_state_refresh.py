@@ -1,13 +1,17 @@
 import pytest
 
-from cupel.sources.feeds import STATE_FEED, SchemaMismatch
-from cupel.sources.tables import Table
-from cupel.streaming.state_refresh import TABLES, StateRefresh
-from tests.compare import Interrupted, files_of, interrupt, rows_of
+from cupel.sources.feeds import STATE_FEED, SchemaMismatch, open_stream
+from cupel.streaming.state_refresh import TABLES, RunReport, StateRefresh
+from tests.compare import Interrupted, files_of, interrupt, interrupt_publishing, rows_of
 from tests.made_up import Inbox, state_row
 
 FIRST = [state_row(2, "A", state="OH"), *[state_row(1, "A")] * 2, state_row(3, "B", phone=None), state_row(4, None)]
-SECOND = [state_row(5, "A", on=1), state_row(6, "B", on=1), state_row(7, "C", on=1), state_row(8, "D", on=1, status=None)]
+SECOND = [
+    state_row(5, "A", on=1),
+    state_row(6, "B", on=1),
+    state_row(7, "C", on=1),
+    state_row(8, "D", on=1, status=None),
+]
 AFTER_FIRST = {"bronze": 4, "silver": 1, "quarantine": 1, "current": 1, "history": 1, "by_state": 1}
 AFTER_BOTH = {"bronze": 8, "silver": 2, "quarantine": 2, "current": 2, "history": 2, "by_state": 1}
 
@@ -48,12 +52,12 @@ def assert_holds_both_deliveries(refresh: StateRefresh) -> None:
 def test_a_run_adds_only_new_rows_and_one_without_any_changes_nothing(refresh, inbox):
     assert stored_rows(refresh) == AFTER_FIRST
     first_bronze = files_of(refresh.warehouse["bronze"])
-    assert rows_of(refresh.run_and_report(inbox.deliver(*SECOND))) == [(4, 4, 1, 1)]
+    assert refresh.run(inbox.deliver(*SECOND)) == RunReport(4, 4, 1, 1)
     assert_holds_both_deliveries(refresh)
     assert rows_of(refresh.dropped_rows(), "record_id", "failed_rules") == [(3, ["valid_phone"]), (8, ["valid_status"])]
     before = stored_files(refresh)
     assert first_bronze < before["bronze"]
-    assert rows_of(refresh.run_and_report(inbox.stream)) == [(0, 0, 0, 0)]
+    assert refresh.run(inbox.stream) == RunReport(0, 0, 0, 0)
     assert stored_files(refresh) == before
 
 
@@ -87,9 +91,8 @@ def test_a_restart_repeats_only_the_batch_that_was_stopped(refresh, inbox):
 
 @pytest.mark.parametrize("failing", ["bronze", "first_rows", "silver", "history"])
 def test_a_crash_between_any_write_and_its_publication_doubles_nothing(refresh, inbox, monkeypatch, failing):
-    alter = Table._alter
     with monkeypatch.context() as patch, pytest.raises(Interrupted):
-        patch.setattr(Table, "_alter", lambda table, action: (interrupt if table.name == failing else alter)(table, action))
+        interrupt_publishing(patch, lambda table, _: table.name == failing)
         refresh.run(inbox.deliver(*SECOND[:3]))
     refresh.run(inbox.deliver(*SECOND[3:]))
     assert_holds_both_deliveries(refresh)
@@ -97,11 +100,19 @@ def test_a_crash_between_any_write_and_its_publication_doubles_nothing(refresh,
 
 def test_a_feed_without_any_file_leaves_empty_tables_that_fill_later(warehouse, inbox):
     refresh = StateRefresh(warehouse)
-    assert rows_of(refresh.run_and_report(inbox.stream)) == [(0, 0, 0, 0)]
-    refresh.run(inbox.deliver(*FIRST))
+    assert refresh.run(inbox.stream) == RunReport(0, 0, 0, 0)
+    assert refresh.run(inbox.deliver(*FIRST)) == RunReport(5, 4, 1, 1)
     assert stored_rows(refresh) == AFTER_FIRST
 
 
+def test_a_column_that_the_source_gains_reaches_bronze_and_quarantine(spark, refresh, inbox):
+    Inbox(spark, inbox.folder, {**STATE_FEED, "tier": "string"}).deliver(*(row | {"tier": "gold"} for row in SECOND))
+    refresh.run(open_stream(spark, str(inbox.folder)))
+    assert_holds_both_deliveries(refresh)
+    assert rows_of(refresh.read("quarantine"), "record_id", "tier") == [(3, None), (8, "gold")]
+    assert "tier" in refresh.read("bronze").columns and "tier" not in refresh.read("silver").columns
+
+
 def test_wrong_requests_are_refused_before_anything_is_written(warehouse, inbox):
     with pytest.raises(ValueError, match="unknown tables.*platinum"):
         StateRefresh(warehouse).run(inbox.stream, ["bronze", "platinum"])

@@ -1,3 +1,4 @@
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -81,24 +82,24 @@ def test_partition_values_may_be_null_or_hold_any_character(table, rows):
 
 def test_adding_a_partition_twice_stores_it_once_and_an_empty_one_counts(spark, table):
     table.create(spark.range(0).withColumn("batch", F.lit(0)), ["batch"])
-    table.add_partitions(spark.range(2), "batch", 0)
-    table.add_partitions(spark.range(5), "batch", 0)
-    table.add_partitions(spark.range(0), "batch", 1)
+    table.add_partition(spark.range(2), "batch", 0)
+    table.add_partition(spark.range(5), "batch", 0)
+    table.add_partition(spark.range(0), "batch", 1)
     assert rows_of(table.read()) == [(0, 0), (1, 0)]
     assert table.partitions() == [{"batch": "0"}, {"batch": "1"}]
 
 
 def test_adding_nested_partitions_completes_an_interrupted_attempt(table, rows):
     table.create(rows().withColumn("batch", F.lit(0)), ["batch", "part"])
-    table.add_partitions(rows((1, "a")), "batch", 7)
-    table.add_partitions(rows((1, "a"), (2, "b")), "batch", 7)
+    table.replace_partitions(rows((1, "a")).withColumn("batch", F.lit(7)))
+    table.replace_partitions(rows((1, "a"), (2, "b")).withColumn("batch", F.lit(7)))
     assert rows_of(table.read(), "n", "part", "batch") == [(1, "a", 7), (2, "b", 7)]
 
 
 def test_new_columns_are_added_and_missing_ones_are_null(spark, table):
     table.create(spark.range(0).withColumn("batch", F.lit(0)), ["batch"])
-    table.add_partitions(spark.range(1), "batch", 0)
-    table.add_partitions(spark.range(1).selectExpr("'gold' AS tier"), "batch", 1)
+    table.add_partition(spark.range(1), "batch", 0)
+    table.add_partition(spark.range(1).selectExpr("'gold' AS tier"), "batch", 1)
     assert rows_of(table.read(), "batch", "id", "tier") == [(0, 0, None), (1, None, "gold")]
 
 
@@ -110,6 +111,18 @@ def test_a_managed_table_of_the_same_name_is_refused(table, rows, partition_by):
     assert values_of(table.read(), "n") == [1]
 
 
+def test_partitions_cannot_be_written_to_a_table_without_any(table, rows):
+    table.overwrite(rows((1, "a")))
+    with pytest.raises(ValueError, match="has no partitions"):
+        table.replace_partitions(rows((2, "a")))
+
+
+def test_a_large_file_has_several_row_groups(spark, table):
+    table.overwrite(spark.range(300_000, numPartitions=1).selectExpr("sha2(string(id), 512) AS text"))
+    (path,) = files_of(table)
+    assert pq.read_metadata(path.removeprefix("file://")).num_row_groups > 1
+
+
 def test_superseded_folders_are_those_without_current_rows(table, rows):
     table.overwrite(rows((1, "a"), (2, "b")), ["part"])
     (old_folder,) = {path.rpartition("/")[0] for path in files_of(table) if "part=a" in path}
