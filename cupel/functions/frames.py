@@ -1,7 +1,8 @@
-"""Helpers for assembling reports."""
+"""Helpers for stacking frames and for results that are known to be small."""
 
 import json
 from collections.abc import Iterable, Mapping
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,12 @@ def small_frame(spark: SparkSession, rows: Iterable[Mapping], schema: str | Stru
     return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(text), f"array<{line}>")))
 
 
+def distinct_days(rows: DataFrame, column: str) -> list[date]:
+    """The days that occur in `column`, ascending. The calendar bounds their number, however many rows there are."""
+    days = rows.select(F.col(column).cast("date").alias("day")).where("day IS NOT NULL").distinct()
+    return sorted(row.day for row in days.collect())
+
+
 def as_of_now(report: DataFrame) -> DataFrame:
     """Evaluate a report of a few lines at once, so that later writes to its tables don't change it."""
     return small_frame(report.sparkSession, (line.asDict() for line in report.collect()), report.schema)

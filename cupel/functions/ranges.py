@@ -4,7 +4,9 @@ The cut points come from a bounded sample. They only decide where a row is proce
 never whether it is, so a poor sample costs balance and nothing else.
 """
 
+from bisect import bisect_right
 from collections.abc import Iterable, Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -16,11 +18,16 @@ def sample_rows(rows: DataFrame, size: int, row_count: int) -> list[Row]:
 
 
 def cut_points(sample: Iterable, ranges: int) -> list:
-    """Ascending values that cut `sample` into at most `ranges` equal parts; fewer if values repeat."""
+    """Ascending values that cut `sample` into at most `ranges` equal parts.
+
+    A value that fills several parts gets one range to itself, so that its neighbours are not read along with it.
+    """
     ordered = sorted(value for value in sample if value is not None)
     if not ordered:
         return []
-    return sorted({ordered[len(ordered) * part // ranges] for part in range(1, ranges)} - {ordered[0]})
+    starts = [ordered[len(ordered) * part // ranges] for part in range(ranges)]
+    hot = {start for start, next_start in pairwise(starts) if start == next_start != ordered[-1]}
+    return sorted({*starts, *(ordered[bisect_right(ordered, value)] for value in hot)} - {ordered[0]})
 
 
 def range_index(value: Column, cuts: Sequence) -> Column:

@@ -58,7 +58,7 @@ def log_rule_metrics(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     lines = country.rule_metrics(require_columns(feed, COUNTRY_FEED)).withColumn("logged_at", F.current_timestamp())
     resume_or_start_over([log.target(lines)], country.SOURCE)
     log.append(lines, log.last_batch + 1)
-    return log.read(after=log.last_batch - 1)
+    return log.read_batch(log.last_batch)
 
 
 def _write_dimensions(warehouse: Warehouse, bronze: DataFrame, sequence: Sequence[str]) -> None:

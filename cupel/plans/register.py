@@ -6,7 +6,7 @@ An account has at most one entry per copy, so no account can overload its task i
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cupel.functions.frames import small_frame
+from cupel.functions.frames import distinct_days, small_frame
 from cupel.operators.changes import CHANGE_TYPE, DELETE, PREIMAGE, changes_between
 from cupel.operators.dedup import latest_per_key
 from cupel.operators.history import END, IS_CURRENT, START
@@ -57,7 +57,7 @@ def history(change_rows: DataFrame) -> DataFrame:
 
 def _calendar(snapshots: DataFrame) -> DataFrame:
     """Each copy's date with those of its neighbours. At most a line per day, so it is safe to broadcast."""
-    dates = sorted(row.snapshot_date for row in snapshots.select("snapshot_date").distinct().collect())
+    dates = distinct_days(snapshots, "snapshot_date")
     lines = [
         {"previous_date": previous, "snapshot_date": day, "next_date": following}
         for previous, day, following in zip([None, *dates], dates, [*dates[1:], None])

@@ -1,19 +1,17 @@
 """Compaction and clustering of the tables built from `country_feed`."""
 
 from dataclasses import asdict
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cupel.functions.frames import small_frame
+from cupel.functions.frames import distinct_days, small_frame
 from cupel.jobs import country_bronze, country_silver
 from cupel.operators.clustering import skipping_report, write_clustered
 from cupel.operators.layout import compact, file_statistics
 from cupel.plans import country
 from cupel.queries.country_tables import bronze, read_feed
 from cupel.sources.warehouse import Warehouse
-from cupel.streaming.replay import delivery_days
 
 MERGED_NIGHTS = 3
 
@@ -45,7 +43,7 @@ def silver_cluster_upkeep(spark: SparkSession, sf_dir: str) -> DataFrame:
     One line per night: the files and loose rows that upkeep found, what it rewrote, and silver's totals after it.
     """
     warehouse, rows = Warehouse.scratch(spark, "cluster_upkeep"), bronze(spark, sf_dir)
-    nights = delivery_days(rows, "load_date")[-MERGED_NIGHTS:]
+    nights = distinct_days(rows, "load_date")[-MERGED_NIGHTS:]
     country_silver.merge(warehouse, rows.where(~F.col("load_date").isin(nights)))
     lines = []
     for night in nights:

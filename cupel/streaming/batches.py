@@ -48,6 +48,9 @@ class BatchTable:
         """The rows of all batches, or of those `after` one. The files of other batches are not even listed."""
         return self.table.read().where(f"{BATCH_ID} > {after}").drop(BATCH_ID)
 
+    def read_batch(self, number: int) -> DataFrame:
+        return self.table.read().where(f"{BATCH_ID} = {number}").drop(BATCH_ID)
+
     def append(self, rows: DataFrame, number: int) -> None:
         """Store `rows` as the batch `number`, unless the table has already got that far."""
         if number <= self.last_batch:

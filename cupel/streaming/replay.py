@@ -10,6 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cupel.functions.frames import distinct_days
 from cupel.functions.sql_text import quoted
 from cupel.session import work_folder
 
@@ -33,11 +34,5 @@ def replay(rows: DataFrame, column: str, cuts: Sequence[date]) -> list[DataFrame
 
 def replay_evenly(rows: DataFrame, column: str, periods: int = 3) -> list[DataFrame]:
     """A `replay` whose periods each cover an equal share of the days that have rows."""
-    days = delivery_days(rows, column) or [date.today()]
+    days = distinct_days(rows, column) or [date.today()]
     return replay(rows, column, [days[len(days) * period // periods] for period in range(1, periods)])
-
-
-def delivery_days(rows: DataFrame, column: str) -> list[date]:
-    """The days that occur in `column`, ascending. The calendar bounds their number, however many rows there are."""
-    days = rows.select(F.col(column).cast("date").alias("day")).dropna().distinct()
-    return sorted(row.day for row in days.collect())

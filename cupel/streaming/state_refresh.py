@@ -94,6 +94,7 @@ class _Run:
     def __init__(self, refresh: StateRefresh, selected: Collection[str]):
         warehouse = refresh.warehouse
         self._refresh, self._selected, self._spark = refresh, selected, warehouse.spark
+        self._rows_read = 0
         self._bronze = BatchTable(warehouse["bronze"])
         self._bronze_log = BatchTable(warehouse["bronze_quality_log"])
         self._quarantine = BatchTable(warehouse["quarantine"])

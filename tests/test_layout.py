@@ -92,6 +92,10 @@ def test_cut_points_skip_nulls_and_repeats():
     assert cut_points([None], 4) == []
 
 
+def test_a_hot_value_gets_a_range_to_itself():
+    assert cut_points([*range(40), *[15] * 40], 8) == [10, 15, 16, 20, 30]
+
+
 def test_a_filter_on_either_clustering_column_skips_most_files(spark, warehouse):
     rows = spark.range(20_000).selectExpr("nullif(md5(string(id % 5000)), md5('0')) AS account", "id % 7 AS region")
     table = warehouse["clustered"]
