@@ -29,8 +29,9 @@ _ARGUMENTS = {
     "source": {"help": "a catalog table, or a path (with a slash) of Parquet files"},
     "folder": {"help": "a folder of CSV files"},
     "table": {"help": "a table of the schema"},
-    "columns": {"nargs": "+"},
-    "statement": {},
+    "columns": {"nargs": "+", "help": "text or number columns of the table"},
+    "keys": {"nargs": "*", "help": "the columns that identify a row, if any do"},
+    "statement": {"help": "Spark SQL"},
     "task": {"choices": list(state_tasks.TASKS)},
     "--first": {"type": date.fromisoformat, "required": True, "help": "first load date"},
     "--last": {"type": date.fromisoformat, "required": True, "help": "last load date"},
@@ -168,10 +169,10 @@ def _profile(warehouse: Warehouse, source: str) -> DataFrame:
     return null_profile(rows, rows.columns).join(cardinality_profile(rows, rows.columns), "column_name")
 
 
-@_command("changes", "table", "columns")
-def _changes(warehouse: Warehouse, table: str, columns: Sequence[str]) -> DataFrame:
-    """Add what has changed in a table since the last call to TABLE_changes; the columns are its key."""
-    return capture_changes(warehouse, table, columns).groupBy("change_type").count()
+@_command("changes", "table", "keys")
+def _changes(warehouse: Warehouse, table: str, keys: Sequence[str]) -> DataFrame:
+    """Add what has changed in a table since the last call to TABLE_changes."""
+    return capture_changes(warehouse, table, keys).groupBy("change_type").count()
 
 
 @_command("compact", "table", "--sort-by")

@@ -1,33 +1,61 @@
-"""Keep the change feed of a table that is overwritten as a whole, such as silver or a dimension."""
+"""Keep the change feed of a stored table, for consumers that follow it.
 
-from collections.abc import Sequence
+A write never alters a folder; it only swaps some of a table's folders for new ones. So a capture
+compares the folders that the table has lost since the last capture with those that it has gained.
+The rows of untouched partitions are not compared.
+"""
+
+import json
+import re
+from collections.abc import Collection, Sequence
+from itertools import groupby
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cupel.operators.changes import change_feed
+from cupel.functions.frames import union_all
+from cupel.operators.changes import change_feed, keyless_change_feed
+from cupel.operators.layout import current_folders
+from cupel.sources.tables import STREAM_SINK, Table
 from cupel.sources.warehouse import Warehouse
 
 CAPTURE_NO = "capture_no"
 
+_FOLDERS = "captured_folders"
+
 
-def capture_changes(warehouse: Warehouse, name: str, keys: Sequence[str]) -> DataFrame:
+def capture_changes(warehouse: Warehouse, name: str, keys: Sequence[str] = ()) -> DataFrame:
     """Add to `<name>_changes` what has changed in the table since the last capture, and return those rows.
 
-    The first capture only notes the starting point. A capture compares with the files that the table
-    had at the last one, so run it before any clean-up of superseded folders.
+    Leave out `keys` for a table that has none, such as bronze. The first capture only notes the starting
+    point. Later ones need the table's earlier files, so run them before any clean-up of superseded folders.
     """
     table, log = warehouse[name], warehouse[f"{name}_changes"]
-    if table.partition_columns():
-        raise ValueError(f"{table.sql_name} is partitioned: its earlier rows don't lie in one folder")
-    rows, location, last = table.read(), table.location(), log.properties()
-    earlier_rows = warehouse.spark.read.schema(rows.schema).parquet(last.get("captured", location))
+    if STREAM_SINK in table.properties():
+        raise ValueError(f"a stream appends to {table.sql_name}; follow it with readStream.table")
+    folders, last = {unquote(line.folder) for line in current_folders(table).collect()}, log.properties()
+    earlier = set(json.loads(last[_FOLDERS])) if last else folders
+    old, new = _read_folders(table, earlier - folders), _read_folders(table, folders - earlier)
     number = int(last.get(CAPTURE_NO, 0)) + 1
-    changes = change_feed(earlier_rows, rows, keys).withColumn(CAPTURE_NO, F.lit(number))
+    changes = change_feed(old, new, keys) if keys else keyless_change_feed(old, new)
+    changes = changes.withColumn(CAPTURE_NO, F.lit(number))
+
+    position = {_FOLDERS: json.dumps(sorted(folders))}
     if not last:
-        log.create(changes, [CAPTURE_NO], {"captured": location})
-    if last.get("captured", location) == location:
+        log.create(changes, [CAPTURE_NO], position)
+    if earlier == folders:
         return log.read().limit(0)
     log.replace_partitions(changes, outdated=[{CAPTURE_NO: str(number)}])
-    log.set_properties({"captured": location, CAPTURE_NO: number})
+    log.set_properties({**position, CAPTURE_NO: number})
     return log.read().where(F.col(CAPTURE_NO) == number)
+
+
+def _read_folders(table: Table, folders: Collection[str]) -> DataFrame:
+    """The rows in some of the table's present or past folders, with the partition values that their paths spell."""
+    no_rows = table.read().limit(0)
+    per_write = [
+        table.spark.read.schema(no_rows.schema).option("basePath", root).parquet(*paths)
+        for root, paths in groupby(sorted(folders), key=lambda path: re.sub(r"(/[^/=]*=[^/]*)+$", "", path))
+    ]
+    return union_all([no_rows, *per_write])

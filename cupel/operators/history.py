@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cupel.functions.ranges import cut_points, range_index, sample_rows
 from cupel.operators.dedup import latest_per_key
+from cupel.operators.sieve import KeySieve
 from cupel.session import shuffle_partitions
 
 START = "effective_start_date"
@@ -24,6 +25,14 @@ _MAX_SLICES = 16_384
 _SAMPLE_ROWS_PER_SLICE = 20
 
 
+@dataclass(frozen=True)
+class _HotKeys:
+    """Tells the rows of hot keys, and the slice of time that each falls in."""
+
+    is_hot: Column
+    slice_no: Column
+
+
 @dataclass(frozen=True)
 class History:
     """How changes become versions.
@@ -31,15 +40,16 @@ class History:
     The first column of `sequence_by` is the instant of a change (a time, date or number). Among the
     changes of a key at one instant, only the greatest in the remaining columns counts.
 
-    An ordinary key takes one shuffle. A key with more than 1/`slices` of the rows would overload its
-    task, so its timeline is cut into slices, which are versioned side by side and then joined at their
-    edges. Both ways give the same versions. By default there are two slices per shuffle partition.
+    An ordinary key takes one shuffle. A key with more than `min_hot_rows` and 1/`slices` of all rows would
+    overload its task, so its timeline is cut into slices, which are versioned side by side and then joined
+    at their edges. Both ways give the same versions. By default there are two slices per shuffle partition.
     """
 
     keys: Sequence[str]
     sequence_by: Sequence[str]
     tracked: Sequence[str]
     slices: int | None = None
+    min_hot_rows: int = 20_000
 
     @property
     def instant(self) -> str:
@@ -51,40 +61,40 @@ class History:
         A small sample is drawn at once to find the hot keys. It can be drawn from `sampled`, a superset
         of the changes that is cheaper to scan.
         """
+        changes = changes.dropna(subset=[*self.keys, self.instant])
         hot = self._find_hot_keys(changes if sampled is None else sampled)
-        return self._versions(hot.other_rows(changes), hot.sliced_rows(changes))
+        if hot is None:
+            return _with_is_current(self._versions_per_key(changes))
+        ordinary = self._versions_per_key(changes.where(~hot.is_hot))
+        sliced = self._versions_per_slice(changes.where(hot.is_hot).withColumn("_slice", hot.slice_no))
+        return _with_is_current(ordinary.unionByName(sliced))
 
     def update(self, versions: DataFrame, log: DataFrame, new_changes: DataFrame) -> DataFrame:
         """`versions`, with those of the keys in `new_changes` built anew from the `log` of all changes.
 
-        Hot keys count as changed, so that none of them goes through a join.
+        Only the log rows that pass a sieve of those keys are shuffled. A key that passes by chance gets
+        the same versions again.
         """
-        keys, hot = list(self.keys), self._find_hot_keys(log)
-        changed = hot.other_rows(new_changes).select(*keys).distinct()
-        rebuilt = self._versions(hot.other_rows(log).join(changed, keys, "left_semi"), hot.sliced_rows(log))
-        return rebuilt.unionByName(hot.other_rows(versions).join(changed, keys, "left_anti"))
+        sieve = KeySieve(new_changes, self.keys)
+        return self.build(sieve.passed(log), sampled=log).unionByName(sieve.held_back(versions))
 
     def shape(self, changes: DataFrame) -> DataFrame:
         """A frame with the columns that `build` would return, made without running anything."""
         return _with_is_current(self._as_spans(changes))
 
-    def _find_hot_keys(self, rows: DataFrame) -> "_HotKeys":
-        slices = self.slices or _default_slices(rows)
+    def _find_hot_keys(self, rows: DataFrame) -> _HotKeys | None:
+        slices, row_count = self.slices or _default_slices(rows), rows.count()
+        if row_count <= self.min_hot_rows:
+            return None
         key_hash, position = F.xxhash64(*self.keys), _position(rows, self.instant)
-        sample = sample_rows(rows.select(key_hash, position), slices * _SAMPLE_ROWS_PER_SLICE, rows.count())
-        hashes = {key for key, count in Counter(key for key, _ in sample).items() if count * slices > len(sample)}
+        sample = sample_rows(rows.select(key_hash, position), slices * _SAMPLE_ROWS_PER_SLICE, row_count)
+        most_sightings = len(sample) * max(1 / slices, self.min_hot_rows / row_count)
+        hashes = {key for key, sightings in Counter(key for key, _ in sample).items() if sightings > most_sightings}
         if not hashes:
-            return _HotKeys()
+            return None
         cuts = cut_points([at for key, at in sample if key in hashes], slices)
         return _HotKeys(key_hash.isin(*hashes), range_index(position, cuts))
 
-    def _versions(self, ordinary_changes: DataFrame, sliced_changes: DataFrame | None) -> DataFrame:
-        needed = [*self.keys, self.instant]
-        versions = self._versions_per_key(ordinary_changes.dropna(subset=needed))
-        if sliced_changes is not None:
-            versions = versions.unionByName(self._versions_per_slice(sliced_changes.dropna(subset=needed)))
-        return _with_is_current(versions)
-
     def _versions_per_key(self, changes: DataFrame) -> DataFrame:
         in_sequence = Window.partitionBy(*self.keys).orderBy(*self.sequence_by)
         overruled = F.lead(self.instant).over(in_sequence).eqNullSafe(F.col(self.instant))
@@ -122,20 +132,6 @@ class History:
         return marked.withColumn(START, start).where("_runs_on IS NOT TRUE").drop("_runs_on")
 
 
-@dataclass(frozen=True)
-class _HotKeys:
-    """Tells the rows of hot keys, if there are any, and the slice of time that each falls in."""
-
-    is_hot: Column | None = None
-    slice_no: Column | None = None
-
-    def other_rows(self, rows: DataFrame) -> DataFrame:
-        return rows if self.is_hot is None else rows.where(~self.is_hot)
-
-    def sliced_rows(self, rows: DataFrame) -> DataFrame | None:
-        return None if self.is_hot is None else rows.where(self.is_hot).withColumn("_slice", self.slice_no)
-
-
 def as_of(versions: DataFrame, instant: Column) -> DataFrame:
     """The version of each key that was valid at `instant`."""
     return versions.where((F.col(START) <= instant) & (F.col(END).isNull() | (F.col(END) > instant)))

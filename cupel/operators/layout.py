@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cupel.functions.frames import small_frame
 from cupel.session import materialize
-from cupel.sources.tables import Check, Table
+from cupel.sources.tables import STREAM_SINK, Check, Table
 
 TARGET_FILE_BYTES = 128 * 2**20
 # About how many account rows fill such a file, for rows that have not been written yet.
@@ -43,6 +43,8 @@ def compact(
     """
     if not table.partition_columns():
         raise ValueError(f"{table.sql_name} has no partitions to compact")
+    if table.bucket_count() or STREAM_SINK in table.properties():
+        raise ValueError(f"the files of {table.sql_name} are fixed by its buckets or by the stream that fills it")
     statistics = file_statistics(table)
     partitions = statistics.collect()
     fragmented = [found for found in partitions if found.files > max(1, 2 * found.bytes / target_bytes)]
@@ -63,12 +65,20 @@ def separate_files(rows: DataFrame, partition: Sequence[str], by: str, rows_per_
     return _deal_into_files(rows, staggered, [*partition, by], max(most_slots or 0, ceil(full_files or 0)))
 
 
+def current_folders(table: Table) -> DataFrame:
+    """The URI of each `folder` that holds rows of `table`. There is at most one per partition."""
+    return table.read().where(starts_file()).select(_folder()).distinct()
+
+
 def superseded_folders(table: Table) -> DataFrame:
     """The folders under `table` that hold none of its rows any more, for a retention policy to act on."""
-    folder = F.regexp_replace("_metadata.file_path", "/[^/]*$", "").alias("folder")
     files = table.spark.read.load(table.folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.parquet")
-    sizes = files.groupBy(folder).agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
-    return sizes.join(table.read().where(starts_file()).select(folder), "folder", "left_anti")
+    sizes = files.groupBy(_folder()).agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
+    return sizes.join(current_folders(table), "folder", "left_anti")
+
+
+def _folder() -> Column:
+    return F.regexp_replace("_metadata.file_path", "/[^/]*$", "").alias("folder")
 
 
 def _split_into_jobs(partitions: Sequence[Row], bytes_per_job: int) -> Iterator[list[Row]]:

@@ -55,6 +55,12 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{unique_name(purpose)}"
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder on any file system that Spark can reach."""
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
+    path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).mkdirs(path)
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute `rows` once, into a work folder. The result survives lost executors and has a known size."""
     folder = work_folder(rows.sparkSession, purpose)

@@ -17,7 +17,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 
 from cupel.functions.sql_text import column_list, literal, name_list, quoted
-from cupel.session import run_together, shuffle_partitions, unique_name
+from cupel.session import make_folder, run_together, shuffle_partitions, unique_name
 
 # Names with their SQL types.
 Columns = Sequence[tuple[str, str]]
@@ -26,6 +26,11 @@ Partition = Mapping[str, str | None]
 # Runs once the rows are written, and keeps them from being published by raising.
 Check = Callable[[], None]
 
+# The property of tables that are filled another way: Spark's streaming file sink appends to them in place.
+STREAM_SINK = "stream_sink"
+
+# Every write to a bucketed table adds a file per bucket.
+_MAX_BUCKETS = 4096
 # A row group is the unit that a scan can skip or give to another task, so a full file should hold several.
 _ROW_GROUP_BYTES = 16 * 2**20
 _NULL_IN_PATH = "__HIVE_DEFAULT_PARTITION__"
@@ -53,10 +58,6 @@ class Table:
     def read(self) -> DataFrame:
         return self.spark.table(self.sql_name)
 
-    def location(self) -> str:
-        """The folder that holds the current rows, unless the table has partitions."""
-        return self._description()["location"]
-
     def partition_columns(self) -> list[str]:
         return self._description().get("partition_columns", [])
 
@@ -64,7 +65,8 @@ class Table:
         return list(self._partitions_by_path().values())
 
     def bucket_count(self) -> int:
-        return int(self._description()["num_buckets"])
+        """The number of buckets; 0 if the table has none."""
+        return int(self._description().get("num_buckets", 0))
 
     def properties(self) -> Mapping[str, str]:
         """The table's properties; none if it doesn't exist."""
@@ -85,7 +87,7 @@ class Table:
 
         With `bucket_by`, the table gets a bucket per shuffle partition of the session and keeps that number.
         """
-        layout = _layout_clause(partition_by, bucket_by, shuffle_partitions(self.spark))
+        layout = _layout_clause(partition_by, bucket_by, min(shuffle_partitions(self.spark), _MAX_BUCKETS))
         self._drop()
         replace(self, folder=f"{self.folder}/{unique_name('write')}")._define(like.dtypes, layout, properties)
 
@@ -169,6 +171,8 @@ class Table:
         return self._staging([*columns, *added], _layout_clause(stored["partition_columns"], *bucketing))
 
     def _define(self, columns: Columns, layout: str, properties: Mapping | None) -> None:
+        # Spark logs a stack trace each time it opens a table whose folder is missing.
+        make_folder(self.spark, self.folder)
         self.spark.sql(
             f"CREATE TABLE {self.sql_name} ({column_list(columns)}) "
             f"USING parquet OPTIONS ('parquet.block.size' = {_ROW_GROUP_BYTES}) "

@@ -2,12 +2,13 @@ import random
 
 import pytest
 
+from cupel.jobs import country_bronze
 from cupel.jobs.change_capture import capture_changes
 from cupel.operators.changes import apply_change_feed, change_feed
 from cupel.plans import register
 from cupel.sources.tables import Table
 from tests.compare import Interrupted, assert_same_frames, interrupt, rows_of
-from tests.made_up import SNAPSHOTS, day, frame
+from tests.made_up import SNAPSHOTS, country_feed, country_row, day, frame
 
 
 @pytest.fixture
@@ -54,6 +55,28 @@ def test_captures_log_each_change_once(warehouse, state, monkeypatch):
     assert rows_of(warehouse["accounts_changes"].read(), "capture_no", "key") == [(1, "b"), (2, "a"), (2, "c")]
 
 
+def test_a_capture_of_bronze_counts_the_copies_that_a_reload_took_and_brought(spark, warehouse):
+    bronze, kept = warehouse["bronze"], country_row(2, on=1)
+    country_bronze.load(bronze, country_feed(spark, country_row(1), kept, kept, kept, country_row(3, on=2)))
+    capture_changes(warehouse, "bronze")
+    country_bronze.reload(bronze, country_feed(spark, kept), day(1), day(2))
+    country_bronze.reload(bronze, country_feed(spark, country_row(4, on=3)), day(3), day(3))
+    assert rows_of(capture_changes(warehouse, "bronze"), "record_id", "load_date", "change_type", "copies") == [
+        (2, day(1), "delete", 2),
+        (3, day(2), "delete", 1),
+        (4, day(3), "insert", 1),
+    ]
+
+
+def test_a_row_that_moves_to_another_partition_is_an_update(spark, warehouse):
+    table, columns = warehouse["accounts"], {"key": "int", "region": "string"}
+    table.overwrite(frame(spark, columns, [(1, "a"), (2, "50% [b]"), (3, "50% [b]")]), ["region"])
+    capture_changes(warehouse, "accounts", ["key"])
+    table.replace_partitions(frame(spark, columns, [(2, "50% [b]"), (3, None)]))
+    changes = capture_changes(warehouse, "accounts", ["key"]).drop("capture_no")
+    assert rows_of(changes) == [(3, "update_postimage", None), (3, "update_preimage", "50% [b]")]
+
+
 def test_an_account_of_the_register_changes_vanishes_and_returns(spark):
     listed = [("a", 0, "x"), ("a", 1, "z"), ("a", 1, "x"), ("a", 2, "y"), (None, 3, "x"), ("a", 4, "y")]
     snapshots = [

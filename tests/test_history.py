@@ -7,11 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from cupel.operators.history import History, as_of
-from tests.compare import assert_same_frames, in_order, rows_of
+from cupel.plans import country
+from cupel.queries import country_tables
+from tests.compare import assert_matches_sql, assert_same_frames, in_order, rows_of
 from tests.made_up import frame
 
 COLUMNS = {"key": "string", "at": "int", "tiebreak": "int", "city": "string", "note": "string"}
-HISTORY = History(keys=["key"], sequence_by=["at", "tiebreak"], tracked=["city"])
+HISTORY = History(keys=["key"], sequence_by=["at", "tiebreak"], tracked=["city"], min_hot_rows=0)
 
 
 def versions_by_hand(changes: list[tuple]) -> list[tuple]:
@@ -72,6 +74,13 @@ def test_times_and_dates_are_sliced_like_numbers(spark, instant):
     assert rows_of(versions, "key", "note") == in_order((v[0], v[4]) for v in versions_by_hand(changes))
 
 
+@pytest.mark.parametrize("source", ["small_dir", "odd_dir"])
+def test_the_sliced_country_dimension_matches_its_sql(spark, request, source):
+    folder = request.getfixturevalue(source)
+    versions = replace(country.history(), min_hot_rows=0).build(country.accepted(country_tables.bronze(spark, folder)))
+    assert_matches_sql(versions, country_tables.DIM_TYPE2_SQL, folder)
+
+
 def test_update_with_late_changes_equals_a_new_build(spark):
     changes = random_changes(1, 0.6)
     old, new, log = (frame(spark, COLUMNS, part) for part in (changes[:-150], changes[-150:], changes))
