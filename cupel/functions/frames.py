@@ -1,11 +1,11 @@
-"""Helpers for stacking frames and for results that are known to be small."""
+"""Helpers for building frames, and for results that are known to be small."""
 
 import json
 from collections.abc import Iterable, Mapping
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,6 +15,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
+def computed_once(expression: str) -> Column:
+    """The value of costly SQL, held in a generator. Spark would copy a plain column's SQL into every filter on it."""
+    return F.expr(f"explode_outer(array({expression}))")
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Mapping], schema: str | StructType) -> DataFrame:
     """Turn a few dictionaries into a frame. Unlike `createDataFrame`, this starts no Python worker."""
     line = f"struct<{schema}>" if isinstance(schema, str) else schema.simpleString()

@@ -46,13 +46,14 @@ class ChainFailed(Exception):
 
 
 def bronze_task(spark: SparkSession, catalog: str, schema: str, attempt: Attempt = Attempt()) -> None:
+    """Check the feed's columns and store its rows that name an account and a well-formed e-mail."""
     source = attempt.source or quoted(catalog, schema, state.SOURCE)
     feed = require_columns(with_arrival(open_source(spark, source), STATE_FEED), STATE_FEED)
     _publish(Warehouse.open(spark, catalog, schema), "bronze", state.bronze(feed, source), attempt)
 
 
 def silver_task(spark: SparkSession, catalog: str, schema: str, attempt: Attempt = Attempt()) -> None:
-    """Writes the quarantine first, because publishing silver marks the task as finished."""
+    """Store the quarantine, then each account's first row. Publishing silver marks the task as finished."""
     warehouse = Warehouse.open(spark, catalog, schema)
     bronze = warehouse["bronze"].read()
     _publish(warehouse, "quarantine", state.quarantine(bronze), attempt)
@@ -60,16 +61,19 @@ def silver_task(spark: SparkSession, catalog: str, schema: str, attempt: Attempt
 
 
 def current_task(spark: SparkSession, catalog: str, schema: str, attempt: Attempt = Attempt()) -> None:
+    """Store the silver accounts in the shape that reporting uses."""
     warehouse = Warehouse.open(spark, catalog, schema)
     _publish(warehouse, "current", state.current(warehouse["silver"].read()), attempt)
 
 
 def history_task(spark: SparkSession, catalog: str, schema: str, attempt: Attempt = Attempt()) -> None:
+    """Store the silver accounts as open versions."""
     warehouse = Warehouse.open(spark, catalog, schema)
     _publish(warehouse, "history", state.history(warehouse["silver"].read()), attempt)
 
 
 def by_state_task(spark: SparkSession, catalog: str, schema: str, attempt: Attempt = Attempt()) -> None:
+    """Store the number of silver accounts per state and status."""
     warehouse = Warehouse.open(spark, catalog, schema)
     _publish(warehouse, "by_state", state.by_state(warehouse["silver"].read()), attempt)
 

@@ -22,6 +22,8 @@ _log = logging.getLogger(__name__)
 
 
 class Action(StrEnum):
+    """What becomes of a row that breaks a rule: it is kept and counted, left out, or stops the refresh."""
+
     WARN = "warn"
     DROP = "drop"
     FAIL = "fail"

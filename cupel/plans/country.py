@@ -96,10 +96,12 @@ def dim_type1(bronze_rows: DataFrame, sequence: Sequence[str] = SEQUENCE) -> Dat
 
 
 def as_dim_type1(latest_rows: DataFrame) -> DataFrame:
+    """The columns of the type 1 dimension, from one row per account."""
     return latest_rows.select(*KEYS, *TRACKED, F.col("ingestion_timestamp").alias("last_updated_at"))
 
 
 def history(sequence: Sequence[str] = SEQUENCE) -> History:
+    """How the accepted rows become versions of the type 2 dimension."""
     return History(KEYS, sequence, TRACKED)
 
 
@@ -129,6 +131,7 @@ def rule_metrics(feed: DataFrame) -> DataFrame:
 
 
 def by_layer(**counts: DataFrame) -> DataFrame:
+    """Stack rule counts, each under the name of its layer."""
     return union_all(lines.select(F.lit(layer).alias("layer"), "*") for layer, lines in counts.items())
 
 

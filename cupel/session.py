@@ -19,6 +19,8 @@ DEFAULT_SETTINGS = {
     # Every batch of a refresh runs the same plans, so keep their generated code and share it between streams.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # The JVM only interprets longer methods, and the conversion of a wide CSV file would be one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.ui.enabled": "false",
 }
 

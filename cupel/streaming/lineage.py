@@ -14,9 +14,16 @@ from pyspark.sql import DataFrame
 from cupel.session import unique_name
 from cupel.sources.tables import Table
 
+_GENERATION = "generation"
+_FORGOTTEN = f"{_GENERATION}_forgotten"
+
 _log = logging.getLogger(__name__)
 
 
+class SourceChanged(ValueError):
+    """A table that was filled from one source is to be refreshed from another."""
+
+
 class Lineage(NamedTuple):
     """Both are `None` for a table that is missing or was written by a batch job."""
 
@@ -39,14 +46,20 @@ class Target(NamedTuple):
 
 
 def resume_or_start_over(targets: Sequence[Target], origin: str) -> Lineage:
-    """The lineage that the targets share. Unless they were filled together from `origin`, all start empty."""
-    first, *others = {Lineage.of(target.table) for target in targets}
-    return first if first.origin == origin and not others else start_over(targets, origin)
+    """The lineage that the targets share. Unless they were filled together from `origin`, all start empty.
+
+    A table that was filled from another source raises instead, so that a mistyped path cannot empty it.
+    """
+    found = [Lineage.of(target.table) for target in targets]
+    for target, (stored, _) in zip(targets, found):
+        if stored not in (None, origin) and not stored.startswith(f"{_GENERATION}_"):
+            raise SourceChanged(f"{target.table.sql_name} holds {stored}; only a full refresh can switch to {origin}")
+    return found[0] if found[0].origin == origin and len(set(found)) == 1 else start_over(targets, origin)
 
 
 def start_over(targets: Sequence[Target], origin: str) -> Lineage:
     """Replace the targets with empty tables of one new generation."""
-    lineage = Lineage(origin, unique_name("generation"))
+    lineage = Lineage(origin, unique_name(_GENERATION))
     for table, like, partition_by, bucket_by in targets:
         _log.info("%s starts from empty, to be filled from %s", table.sql_name, origin)
         table.create(like, partition_by, lineage._asdict(), bucket_by)
@@ -56,4 +69,4 @@ def start_over(targets: Sequence[Target], origin: str) -> Lineage:
 def forget_progress(table: Table) -> None:
     """Have `table` start over in its next refresh. Until then it stays readable."""
     if table.exists():
-        table.set_properties({"origin": "forgotten"})
+        table.set_properties({"origin": _FORGOTTEN})
