@@ -7,6 +7,7 @@ never whether it is, so a poor sample costs balance and nothing else.
 from bisect import bisect_right
 from collections.abc import Iterable, Sequence
 from itertools import pairwise
+from math import isnan
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ def cut_points(sample: Iterable, ranges: int) -> list:
 
     A value that fills several parts gets one range to itself, so that its neighbours are not read along with it.
     """
-    ordered = sorted(value for value in sample if value is not None)
+    ordered = sorted(value for value in sample if value is not None and not _is_nan(value))
     if not ordered:
         return []
     starts = [ordered[len(ordered) * part // ranges] for part in range(ranges)]
@@ -41,3 +42,8 @@ def range_index(value: Column, cuts: Sequence) -> Column:
         F.lit(0),
         lambda passed, stride: F.when(F.get(bounds, passed + stride - 1) <= value, passed + stride).otherwise(passed),
     )
+
+
+def _is_nan(value: object) -> bool:
+    """Python cannot sort NaN. To Spark it is the greatest number, so it falls in the last range."""
+    return isinstance(value, float) and isnan(value)

@@ -1,6 +1,6 @@
 """Names and values as SQL text."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 
 def quoted(*parts: str) -> str:
@@ -25,6 +25,13 @@ def literal(text: str | None) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
 
 
+def is_one_of(name: str, data_type: str, values: Collection) -> str:
+    """A condition that a column holds one of `values`. Unlike `Column.isin`, it takes null and the date 0001-01-01."""
+    listed = [f"CAST({literal(str(value))} AS {data_type})" for value in values if value is not None]
+    among = f"{quoted(name)} IN ({', '.join(listed)})" if listed else "false"
+    return f"({among} OR {quoted(name)} IS NULL)" if None in values else among
+
+
 def wholly_matches(value: str, pattern: str) -> str:
     """A condition anchored at both ends. `$` would not do: it also matches before a final line break."""
     return f"{value} RLIKE " + literal(rf"\A(?:{pattern})\z")

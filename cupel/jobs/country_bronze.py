@@ -3,7 +3,6 @@
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cupel.operators.layout import separate_files
 from cupel.operators.quality import Audit
@@ -36,6 +35,7 @@ def reload(table: Table, feed: DataFrame, first: date, last: date) -> None:
     The files of other dates are not touched, and running it again changes no row. A date in the
     range for which the feed has no row ends up empty.
     """
-    rows = country.bronze(require_columns(feed, COUNTRY_FEED)).where(F.col(PARTITION).between(first, last))
+    rows = country.bronze(require_columns(feed, COUNTRY_FEED))
+    reloaded = rows.where(f"{PARTITION} BETWEEN DATE '{first}' AND DATE '{last}'")
     in_range = [found for found in table.partitions() if str(first) <= str(found[PARTITION]) <= str(last)]
-    table.replace_partitions(rows.hint("rebalance", PARTITION), outdated=in_range)
+    table.replace_partitions(reloaded.hint("rebalance", PARTITION), outdated=in_range)

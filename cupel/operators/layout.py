@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from cupel.functions.frames import small_frame
+from cupel.functions.sql_text import is_one_of
 from cupel.session import materialize
 from cupel.sources.tables import STREAM_SINK, Check, Table
 
@@ -97,8 +98,7 @@ def _refiled(table: Table, partitions: Sequence[Row], target_bytes: int, sort_by
     """The rows of the `partitions`, arranged into as few files of at most about `target_bytes` as each needs."""
     columns, rows = table.partition_columns(), table.read()
     for name in columns:
-        values = {found[name] for found in partitions}
-        rows = rows.where(F.col(name).isin(*values) | (F.col(name).isNull() & F.lit(None in values)))
+        rows = rows.where(is_one_of(name, dict(rows.dtypes)[name], {found[name] for found in partitions}))
     files = [ceil(found.bytes / target_bytes) for found in partitions]
     lines = [
         {**found.asDict(), "_slots": count, "_last_slot": last}

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.functions.frames import distinct_days, small_frame
+from cupel.functions.sql_text import is_one_of
 from cupel.jobs import country_bronze, country_silver
 from cupel.operators.clustering import skipping_report, write_clustered
 from cupel.operators.layout import compact, file_statistics
@@ -44,10 +45,10 @@ def silver_cluster_upkeep(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     warehouse, rows = Warehouse.scratch(spark, "cluster_upkeep"), bronze(spark, sf_dir)
     nights = distinct_days(rows, "load_date")[-MERGED_NIGHTS:]
-    country_silver.merge(warehouse, rows.where(~F.col("load_date").isin(nights)))
+    country_silver.merge(warehouse, rows.where(~F.expr(is_one_of("load_date", "date", nights))))
     lines = []
     for night in nights:
-        silver = country_silver.merge(warehouse, rows.where(F.col("load_date") == night))
+        silver = country_silver.merge(warehouse, rows.where(f"load_date = DATE '{night}'"))
         upkeep = silver.upkeep()
         totals = silver.read().selectExpr("count(*) AS silver_rows", "sum(sales_amount) AS total_sales").first()
         lines.append({"load_date": night, **asdict(upkeep), **totals.asDict()})

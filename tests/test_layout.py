@@ -1,5 +1,6 @@
 import random
 from bisect import bisect_right
+from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
@@ -68,6 +69,14 @@ def test_compaction_keeps_the_jobs_that_it_finished_before_a_crash(fragmented, r
     assert_same_frames(fragmented.read(), rows)
 
 
+def test_compaction_takes_placeholder_dates(spark, warehouse):
+    dates = frame(spark, {"n": "int", "part": "date"}, enumerate([date.min, date(1582, 10, 10), date.max]))
+    warehouse["dated"].overwrite(dates.union(dates), ["part"])
+    assert values_of(compact(warehouse["dated"]), "files") == [2, 2, 2]
+    assert values_of(file_statistics(warehouse["dated"]), "files") == [1, 1, 1]
+    assert_same_frames(warehouse["dated"].read(), dates.union(dates))
+
+
 def test_separate_files_mix_no_senders_and_split_a_hot_one(spark, warehouse):
     rows = spark.range(3000).selectExpr("id", "int(id % 2) AS part", "if(id % 3 = 0, NULL, id % 23) AS sender")
     warehouse["sent"].overwrite(separate_files(rows, ["part"], "sender", rows_per_file=100), ["part"])
@@ -90,6 +99,7 @@ def test_cut_points_skip_nulls_and_repeats():
     assert cut_points(range(100), 4) == [25, 50, 75]
     assert cut_points([None, *"aaaaaaab"], 8) == ["b"]
     assert cut_points([None], 4) == []
+    assert cut_points([2.0, float("nan"), 1.0], 4) == [2.0]
 
 
 def test_a_hot_value_gets_a_range_to_itself():
