@@ -52,8 +52,10 @@ class BatchTable:
         return self.table.read().where(f"{BATCH_ID} = {number}").drop(BATCH_ID)
 
     def append(self, rows: DataFrame, number: int) -> None:
-        """Store `rows` as the batch `number`, unless the table has already got that far."""
-        if number <= self.last_batch:
+        """Store `rows` as the batch `number`, unless that is the last one stored and is only being repeated."""
+        if number < self.last_batch:
+            raise ValueError(f"{self.table.sql_name} is ahead of its stream's checkpoint; it needs a full refresh")
+        if number == self.last_batch:
             return
         written = Observation()
         self.table.add_partition(rows.observe(written, F.expr("count(*) AS rows")), BATCH_ID, number)

@@ -143,7 +143,7 @@ class _Run:
         self.follow_bronze()
 
     def _store_bronze(self, rows: DataFrame, number: int) -> None:
-        if number > self._bronze.last_batch:
+        if number != self._bronze.last_batch:
             read = Observation()
             self._bronze.append(self._as_bronze(rows.observe(read, F.expr("count(*) AS rows"))), number)
             self._rows_read += read.get["rows"]
