@@ -13,6 +13,9 @@ from cupel.sources.tables import Table
 PARTITION = "load_date"
 CLUSTER_COLUMNS = ("customer_id", "country")
 
+# Files per export are compacted later, so a large export is better spread over many tasks than kept together.
+_ROWS_PER_LANDED_FILE = 200_000
+
 
 def load(table: Table, feed: DataFrame, files_per_export: bool = False) -> Audit:
     """Replace bronze with the whole feed, partitioned by load date, and return the counts of its rules.
@@ -21,7 +24,7 @@ def load(table: Table, feed: DataFrame, files_per_export: bool = False) -> Audit
     """
     rows = country.with_audit(require_columns(feed, COUNTRY_FEED))
     if files_per_export:
-        arranged = separate_files(rows, [PARTITION], by="source_file_name")
+        arranged = separate_files(rows, [PARTITION], "source_file_name", _ROWS_PER_LANDED_FILE)
     else:
         arranged = rows.hint("rebalance", PARTITION)
     audit = Audit(country.BRONZE_RULES)

@@ -1,12 +1,14 @@
 """The full build of the country layout, from the source to the sales view."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.jobs import country_bronze, country_silver
 from cupel.operators.history import IS_CURRENT
+from cupel.operators.layout import in_full_files
 from cupel.operators.quality import Audit
 from cupel.plans import country
 from cupel.session import run_together
@@ -33,17 +35,17 @@ def build(warehouse: Warehouse, feed: DataFrame, strict: bool = False) -> None:
 def build_from_bronze(warehouse: Warehouse, strict: bool = False, sequence: Sequence[str] = country.SEQUENCE) -> Audit:
     """Rebuild everything after the stored bronze table. If silver aborts, it and gold stay as they were."""
     bronze = warehouse["bronze"].read().drop(BATCH_ID)
-    silver_audit, _ = run_together(
-        warehouse.spark,
-        lambda: country_silver.refresh(warehouse["silver"], bronze, strict, sequence),
-        lambda: warehouse["rejects"].overwrite(country.rejects(bronze)),
-    )
-    run_together(
-        warehouse.spark,
-        lambda: _write_dimensions(warehouse, bronze, sequence),
-        lambda: write_sales(warehouse),
-    )
-    return silver_audit
+    rejects = partial(warehouse["rejects"].overwrite, in_full_files(country.rejects(bronze)))
+    dimensions = partial(_write_dimensions, warehouse, bronze, sequence)
+    # Only a strict refresh lets an invalid e-mail reach the fail rule, so only then must the dimensions wait for it.
+    beside_silver, after_silver = ([rejects], [dimensions]) if strict else ([rejects, dimensions], [])
+
+    def silver_and_what_follows() -> Audit:
+        audit = country_silver.refresh(warehouse["silver"], bronze, strict, sequence)
+        run_together(warehouse.spark, partial(write_sales, warehouse), *after_silver)
+        return audit
+
+    return run_together(warehouse.spark, silver_and_what_follows, *beside_silver)[0]
 
 
 def write_sales(warehouse: Warehouse) -> None:

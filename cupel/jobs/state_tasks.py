@@ -14,6 +14,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from cupel.functions.sql_text import quoted
+from cupel.operators.layout import in_full_files
 from cupel.plans import state
 from cupel.session import run_together
 from cupel.sources.feeds import STATE_FEED, open_source, require_columns, with_arrival
@@ -56,7 +57,7 @@ def silver_task(spark: SparkSession, catalog: str, schema: str, attempt: Attempt
     """Store the quarantine, then each account's first row. Publishing silver marks the task as finished."""
     warehouse = Warehouse.open(spark, catalog, schema)
     bronze = warehouse["bronze"].read()
-    _publish(warehouse, "quarantine", state.quarantine(bronze), attempt)
+    _publish(warehouse, "quarantine", in_full_files(state.quarantine(bronze)), attempt)
     _publish(warehouse, "silver", state.silver(bronze), attempt)
 
 

@@ -13,8 +13,6 @@ from cupel.session import materialize
 from cupel.sources.tables import STREAM_SINK, Check, Table
 
 TARGET_FILE_BYTES = 128 * 2**20
-# About how many account rows fill such a file, for rows that have not been written yet.
-ROWS_PER_FILE = 2_000_000
 # Compaction publishes after about this much, which bounds its shuffle and the work that a failure costs.
 BYTES_PER_JOB = 2**40
 
@@ -47,6 +45,7 @@ def compact(
     if table.bucket_count() or STREAM_SINK in table.properties():
         raise ValueError(f"the files of {table.sql_name} are fixed by its buckets or by the stream that fills it")
     statistics = file_statistics(table)
+    # A line per partition, which is no more than the catalog lists for any query on the table.
     partitions = statistics.collect()
     fragmented = [found for found in partitions if found.files > max(1, 2 * found.bytes / target_bytes)]
     for job in _split_into_jobs(fragmented, bytes_per_job):
@@ -54,7 +53,12 @@ def compact(
     return small_frame(table.spark, map(Row.asDict, partitions), statistics.schema)
 
 
-def separate_files(rows: DataFrame, partition: Sequence[str], by: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+def in_full_files(rows: DataFrame) -> DataFrame:
+    """Gather the few rows that a filter leaves, which would otherwise make a tiny file for each task of its scan."""
+    return rows.hint("rebalance")
+
+
+def separate_files(rows: DataFrame, partition: Sequence[str], by: str, rows_per_file: int) -> DataFrame:
     """Arrange rows for a partitioned write in which no file mixes values of the column `by`."""
     groups = rows.groupBy(*partition, by).agg((F.count("*") / rows_per_file).alias("_full_files"))
     last_slot = F.sum("_slots").over(Window.partitionBy(*partition).orderBy(by))
@@ -104,7 +108,7 @@ def _refiled(table: Table, partitions: Sequence[Row], target_bytes: int, sort_by
         {**found.asDict(), "_slots": count, "_last_slot": last}
         for found, count, last in zip(partitions, files, accumulate(files))
     ]
-    # A line per partition of this job, which is no more than the catalog lists for any query.
+    # These lines are already in memory, one per partition, so they are safe to broadcast.
     slots = small_frame(table.spark, lines, rows.selectExpr(*columns, "0 AS _slots", "0 AS _last_slot").schema)
     full_files = ceil(sum(found.bytes for found in partitions) / target_bytes)
     return _deal_into_files(rows, F.broadcast(slots), columns, full_files).sortWithinPartitions(*columns, *sort_by)

@@ -16,6 +16,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from cupel.operators.layout import in_full_files
 from cupel.operators.profile import side_by_side
 from cupel.operators.quality import enforce, rule_counts, split
 from cupel.plans import state
@@ -112,13 +113,9 @@ class _Run:
 
     def follow_bronze(self) -> None:
         """Bring the selected tables after bronze up to date. A table that lacks nothing costs no Spark job."""
-        now = self._refresh.now
-        second_layer = {
-            "silver": self._refresh_silver,
-            "quarantine": lambda: self._quarantine.catch_up(self._bronze, partial(state.quarantine, now=now)),
-        }
+        second_layer = {"silver": self._refresh_silver, "quarantine": self._refresh_quarantine}
         third_layer = {
-            "current": lambda: self._current.catch_up(self._silver, partial(state.current, now=now)),
+            "current": lambda: self._current.catch_up(self._silver, partial(state.current, now=self._refresh.now)),
             "history": lambda: self._history.catch_up(self._silver, state.history),
             "by_state": self._refresh_by_state,
         }
@@ -148,6 +145,9 @@ class _Run:
             self._bronze.append(self._as_bronze(rows.observe(read, F.expr("count(*) AS rows"))), number)
             self._rows_read += read.get["rows"]
 
+    def _refresh_quarantine(self) -> None:
+        self._quarantine.catch_up(self._bronze, lambda rows: in_full_files(state.quarantine(rows, self._refresh.now)))
+
     def _refresh_silver(self) -> None:
         """An account's first row wins, across batches; `first_rows` is the record of the accounts seen.
 

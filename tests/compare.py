@@ -19,7 +19,7 @@ class Interrupted(Exception):
     """Stands for a crash."""
 
 
-def interrupt(*_) -> None:
+def interrupt(*_arguments, **_options) -> None:
     raise Interrupted
 
 

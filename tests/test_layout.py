@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cupel.functions.ranges import cut_points, range_index
 from cupel.operators.clustering import Grid, read_between, skipping_report, write_clustered
-from cupel.operators.layout import compact, file_statistics, separate_files
+from cupel.operators.layout import compact, file_statistics, in_full_files, separate_files
 from tests.compare import Interrupted, assert_same_frames, files_of, interrupt, interrupt_publishing, rows_of, values_of
 from tests.made_up import frame
 
@@ -77,6 +77,12 @@ def test_compaction_takes_placeholder_dates(spark, warehouse):
     assert_same_frames(warehouse["dated"].read(), dates.union(dates))
 
 
+def test_the_few_rows_that_many_tasks_leave_share_a_file(warehouse, rows):
+    warehouse["few"].overwrite(in_full_files(rows.where("part = 1")))
+    assert len(files_of(warehouse["few"])) == 1
+    assert_same_frames(warehouse["few"].read(), rows.where("part = 1"))
+
+
 def test_separate_files_mix_no_senders_and_split_a_hot_one(spark, warehouse):
     rows = spark.range(3000).selectExpr("id", "int(id % 2) AS part", "if(id % 3 = 0, NULL, id % 23) AS sender")
     warehouse["sent"].overwrite(separate_files(rows, ["part"], "sender", rows_per_file=100), ["part"])
