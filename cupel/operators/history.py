@@ -108,8 +108,9 @@ class History:
         spans = self._join_spans(self._as_spans(counted), per_slice)
         # Only a slice's first and last span can continue next door. Those meet in one small group per key.
         is_first = F.row_number().over(Window.partitionBy(*per_slice).orderBy(self.instant)) == 1
-        regrouped = spans.withColumn("_slice", F.when(is_first | F.col(END).isNull(), -1).otherwise(F.col("_slice")))
-        return self._join_spans(regrouped, per_slice).drop("_slice")
+        marked = spans.withColumn("_at_edge", is_first | F.col(END).isNull())
+        edges = self._join_spans(marked.where("_at_edge"), self.keys)
+        return marked.where("NOT _at_edge").unionByName(edges).drop("_slice", "_at_edge")
 
     def _as_spans(self, changes: DataFrame) -> DataFrame:
         no_end = F.lit(None).cast(changes.schema[self.instant].dataType)
