@@ -1,3 +1,6 @@
+"""The entry point for `python -m cupel` and for `spark-submit`."""
+
 from cupel.cli import main
 
-main()
+if __name__ == "__main__":
+    main()

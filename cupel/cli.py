@@ -32,18 +32,23 @@ _ARGUMENTS = {
     "columns": {"nargs": "+", "help": "text or number columns of the table"},
     "keys": {"nargs": "*", "help": "the columns that identify a row, if any do"},
     "statement": {"help": "Spark SQL"},
-    "task": {"choices": list(state_tasks.TASKS)},
+    "task": {"choices": list(state_tasks.TASKS), "help": "the task, named after the table that it writes"},
     "--first": {"type": date.fromisoformat, "required": True, "help": "first load date"},
     "--last": {"type": date.fromisoformat, "required": True, "help": "last load date"},
     "--test-from": {"type": date.fromisoformat, "required": True, "help": "first load date to hold out"},
     "--strict": {"action": "store_true", "help": "abort if an account's latest row has an invalid e-mail"},
     "--csv": {"action": "store_true", "help": "the source is a folder of CSV files with the eight account columns"},
     "--full-refresh": {"action": "store_true", "help": "start from empty tables and read everything again"},
-    "--tables": {"nargs": "+", "choices": state_refresh.TABLES, "default": state_refresh.TABLES},
+    "--tables": {
+        "nargs": "+",
+        "choices": state_refresh.TABLES,
+        "default": state_refresh.TABLES,
+        "help": "the tables to refresh; by default all",
+    },
     "--sort-by": {"nargs": "+", "default": (), "help": "columns to sort each new file by"},
     "--feed": {"help": "a catalog table or Parquet path; by default the table state_feed of the schema"},
     "--run-id": {"help": "attempts with the same id skip the tasks that are finished"},
-    "--attempt": {"type": int, "default": 1},
+    "--attempt": {"type": int, "default": 1, "help": "the number to note on the tasks that this attempt finishes"},
 }
 _COMMANDS: dict[str, tuple[Callable, Sequence[str]]] = {}
 
@@ -211,7 +216,7 @@ def _sql(warehouse: Warehouse, statement: str) -> DataFrame:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="cupel", description="Build and maintain bronze, silver and gold tables.")
-    parser.add_argument("--catalog", default=SESSION_CATALOG)
+    parser.add_argument("--catalog", default=SESSION_CATALOG, help="by default Spark's session catalog")
     parser.add_argument("--schema", required=True, help="the schema that holds the tables; use one per source")
     parser.add_argument("--location", help="the schema's folder, if the catalog doesn't know the schema yet")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")

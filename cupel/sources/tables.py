@@ -17,7 +17,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 
 from cupel.functions.sql_text import column_list, literal, name_list, quoted
-from cupel.session import make_folder, run_together, shuffle_partitions, unique_name
+from cupel.session import is_local, make_folder, run_together, shuffle_partitions, unique_name
 
 # Names with their SQL types.
 Columns = Sequence[tuple[str, str]]
@@ -29,8 +29,9 @@ Check = Callable[[], None]
 # The property of tables that are filled another way: Spark's streaming file sink appends to them in place.
 STREAM_SINK = "stream_sink"
 
-# Every write to a bucketed table adds a file per bucket.
+# Every write to a bucketed table adds a file per bucket, which limits how many are worth having.
 _MAX_BUCKETS = 4096
+_MAX_BUCKETS_PER_LOCAL_CORE = 2
 # A row group is the unit that a scan can skip or give to another task, so a full file should hold several.
 _ROW_GROUP_BYTES = 16 * 2**20
 _NULL_IN_PATH = "__HIVE_DEFAULT_PARTITION__"
@@ -85,9 +86,9 @@ class Table:
     ) -> None:
         """Replace the table with an empty one that has the columns of `like`. No Spark job runs.
 
-        With `bucket_by`, the table gets a bucket per shuffle partition of the session and keeps that number.
+        With `bucket_by`, the table gets up to a bucket per shuffle partition of the session and keeps that number.
         """
-        layout = _layout_clause(partition_by, bucket_by, min(shuffle_partitions(self.spark), _MAX_BUCKETS))
+        layout = _layout_clause(partition_by, bucket_by, _new_bucket_count(self.spark))
         self._drop()
         replace(self, folder=f"{self.folder}/{unique_name('write')}")._define(like.dtypes, layout, properties)
 
@@ -104,8 +105,10 @@ class Table:
             if check:
                 check()
             stored = self._description()
-            in_one_folder = stored and not stored.keys() & {"partition_columns", "num_buckets"}
-            if in_one_folder and not partition_by and self.read().dtypes == rows.dtypes:
+            in_one_folder = not partition_by and stored.keys().isdisjoint({"partition_columns", "num_buckets"})
+            if not stored:
+                staged._rename(self.name)
+            elif in_one_folder and self.read().dtypes == rows.dtypes:
                 self._point_at(staged, stored.get("table_properties", {}), properties or {})
             else:
                 self._give_name_to(staged)
@@ -196,8 +199,17 @@ class Table:
 
     def _give_name_to(self, staged: "Table") -> None:
         """For new columns or partitions, which a location alone cannot switch. The name is free for a moment."""
-        self._drop()
-        staged._alter(f"RENAME TO {quoted(self.schema, self.name)}")
+        retired = self._rename(unique_name(f"{self.name}_retired"))
+        try:
+            staged._rename(self.name)
+        except BaseException:
+            retired._rename(self.name)
+            raise
+        retired._drop()
+
+    def _rename(self, name: str) -> "Table":
+        self._alter(f"RENAME TO {quoted(self.schema, name)}")
+        return replace(self, name=name)
 
     def _attach(self, staged: "Table", partitions: Mapping[str, Partition]) -> None:
         clauses = [f"{_partition_clause(found)} {staged._location_clause(path)}" for path, found in partitions.items()]
@@ -224,6 +236,11 @@ class Table:
         self.spark.sql(f"ALTER TABLE {self.sql_name} {action}")
 
 
+def _new_bucket_count(spark: SparkSession) -> int:
+    most = _MAX_BUCKETS_PER_LOCAL_CORE * spark.sparkContext.defaultParallelism if is_local(spark) else _MAX_BUCKETS
+    return min(shuffle_partitions(spark), most)
+
+
 def _layout_clause(partition_by: Sequence[str], bucket_by: Sequence[str] = (), buckets: int | None = None) -> str:
     partitioning = f"PARTITIONED BY ({name_list(partition_by)})" if partition_by else ""
     return f"{partitioning} CLUSTERED BY ({name_list(bucket_by)}) INTO {buckets} BUCKETS" if bucket_by else partitioning

@@ -7,7 +7,7 @@ from cupel.functions.sql_text import literal, quoted
 from cupel.operators.layout import superseded_folders
 from cupel.session import unique_name
 from cupel.sources.warehouse import SESSION_CATALOG, Warehouse
-from tests.compare import Interrupted, files_of, interrupt, rows_of, values_of
+from tests.compare import Interrupted, files_of, interrupt, interrupt_publishing, rows_of, values_of
 from tests.made_up import frame
 
 
@@ -49,6 +49,17 @@ def test_failed_write_or_check_leaves_the_table_and_no_staging_table(spark, tabl
     assert values_of(spark.sql(f"SHOW TABLES IN {quoted(table.schema)}"), "tableName") == ["numbers"]
 
 
+def test_a_table_gets_its_name_back_if_its_successor_cannot_take_it(spark, table, rows, monkeypatch):
+    table.overwrite(rows((1, "a")), ["part"])
+    with monkeypatch.context() as patch, pytest.raises(Interrupted):
+        interrupt_publishing(patch, lambda altered, _: "write" in altered.name)
+        table.overwrite(rows((2, "a")), ["part"])
+    assert rows_of(table.read()) == [(1, "a")]
+    table.overwrite(rows((3, "b")), ["part"])
+    assert rows_of(table.read()) == [(3, "b")]
+    assert values_of(spark.sql(f"SHOW TABLES IN {quoted(table.schema)}"), "tableName") == ["numbers"]
+
+
 def test_failed_first_write_leaves_no_table(table, rows):
     with pytest.raises(Interrupted):
         table.overwrite(rows((1, "a")), check=interrupt)
