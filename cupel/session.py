@@ -33,8 +33,6 @@ def local_settings(cores: int) -> dict[str, str]:
         SHUFFLE_PARTITIONS: str(cores),
         # A local disk lists files faster than a Spark job starts.
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
-        # It also opens them quickly. With the usual cost, many small files crowd the large ones into one task.
-        "spark.sql.files.openCostInBytes": "512k",
     }
 
 
