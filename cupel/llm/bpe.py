@@ -1,10 +1,11 @@
 """Byte-level BPE encoding and decoding of text columns, with the results of the tokenizers library.
 
 Spark streams each partition through Arrow, and nothing is shuffled. A task reduces a block of texts to its
-distinct words, encodes those that it has not met yet in one walk of their trie, and gathers the ids back.
+distinct words, encodes those that its process has not met yet in one walk of their trie, and gathers the ids back.
 """
 
-from collections.abc import Iterator
+import gc
+from collections.abc import Iterable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -22,11 +23,10 @@ from cupel.llm.bpe_vocabulary import Vocabulary
 # The words of byte-level BPE: no token reaches across two matches of this pattern.
 _WORD = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # From this character on, what counts as a letter depends on the version of Unicode.
-_UNSETTLED = "Ԁ"
+_UNSETTLED = "\u0500"
 
-_BLOCK_BYTES = 2 << 20
 _BLOCK_TOKENS = 1 << 20
-_REMEMBERED_CHUNKS = 300_000
+_REMEMBERED_BYTES = 48 << 20
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", output: str = "token_ids") -> DataFrame:
@@ -34,14 +34,17 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", output:
 
     A null or empty text has no ids. Repeated rows stay.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(vars(vocabulary))
+    shared = docs.sparkSession.sparkContext.broadcast({"vocabulary": vars(vocabulary)})
 
     @F.arrow_udf("array<int>")
     def bpe_encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = BlockEncoder(Vocabulary(**shared.value))
+        # A process keeps its copy of a broadcast from task to task, and with it what the encoder remembers.
+        copy = shared.value
+        if "encoder" not in copy:
+            copy["encoder"] = BlockEncoder(Vocabulary(**copy["vocabulary"]))
         for texts in batches:
-            for rows in block_ranges(pc.binary_length(texts), _BLOCK_BYTES):
-                yield encoder.encode(texts[rows])
+            for rows in block_ranges(pc.binary_length(texts)):
+                yield copy["encoder"].encode(texts[rows])
 
     return docs.withColumn(output, bpe_encode(text))
 
@@ -64,41 +67,51 @@ def decode(docs: DataFrame, vocabulary: Vocabulary, ids: str = "token_ids", outp
 
 
 class BlockEncoder:
-    """Encodes the blocks of one task, and remembers a bounded number of encodings from block to block."""
+    """Encodes blocks of texts. It remembers the ids of the chunks that it met first, up to a fixed size."""
 
     def __init__(self, vocabulary: Vocabulary):
-        self._vocabulary = vocabulary
+        self._added = vocabulary.added
+        self._id_of_rank = np.array([*vocabulary.ids, *vocabulary.added.values()], np.int32)
+        self._added_ranks = {token: [rank] for rank, token in enumerate(vocabulary.added, len(vocabulary.ids))}
         self._trie = TrieEncoder(vocabulary.merges)
         self._find_words = regex.compile(_WORD).findall
         self._library_splitter = ByteLevel(add_prefix_space=False)
         longest_first = sorted(vocabulary.added, key=len, reverse=True)
         self._split_at_added = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})").split
-        self._known: dict[bytes, tuple[int, ...]] = {}
+        self._memory = pa.array([], pa.large_binary()), pa.array([], pa.list_(pa.int32()))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         data, offsets = flat_bytes(texts)
-        cuts = _chunk_cuts(data, offsets)
+        cuts = _chunk_cuts(data, offsets, self._added)
         chunks = binary_array(data, cuts).dictionary_encode()
-        distinct = chunks.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if len(self._known) > _REMEMBERED_CHUNKS:
-            self._known.clear()
-        self._learn([chunk for chunk in distinct if chunk not in self._known])
-        encodings = [self._known[chunk] for chunk in distinct]
-        table = pa.ListArray.from_arrays(
-            offsets_of(np.fromiter(map(len, encodings), np.int64)), np.fromiter(chain.from_iterable(encodings), np.int32)
-        )
-        by_chunk = table.take(chunks.indices)
+        by_chunk = self._ids_of(chunks.dictionary).take(chunks.indices)
         return pa.ListArray.from_arrays(by_chunk.offsets.take(np.searchsorted(cuts, offsets)), by_chunk.values)
 
-    def _learn(self, chunks: list[bytes]) -> None:
-        added, ids = self._vocabulary.added, self._vocabulary.ids
-        parts = [self._parts(chunk.decode()) for chunk in chunks]
-        ranks = self._trie.encode({part for chunk in parts for part in chunk} - added.keys())
-        for chunk, words in zip(chunks, parts):
-            encoded = []
-            for word in words:
-                encoded += [added[word]] if word in added else [ids[rank] for rank in ranks[word]]
-            self._known[chunk] = tuple(encoded)
+    def _ids_of(self, distinct: pa.Array) -> pa.ListArray:
+        known, encodings = self._memory
+        recurring = pc.index_in(known, distinct).fill_null(-1).to_numpy()
+        places = np.full(len(distinct), -1)
+        places[recurring[recurring >= 0]] = np.flatnonzero(recurring >= 0)
+        new = distinct.filter(places < 0)
+        places[places < 0] = len(known) + np.arange(len(new))
+        encodings = pa.concat_arrays([encodings, self._encoded(new)])
+        if known.nbytes + encodings.nbytes < _REMEMBERED_BYTES:
+            self._memory = pa.concat_arrays([known, new]), encodings
+        return encodings.take(places)
+
+    def _encoded(self, chunks: pa.Array) -> pa.ListArray:
+        # A trie has no cycles, and searching its many nodes for them would take longer than the walk.
+        gc.disable()
+        try:
+            parts = [self._parts(chunk) for chunk in chunks.cast(pa.large_string()).to_numpy(zero_copy_only=False)]
+            words = list(chain.from_iterable(parts))
+            ranks_of = self._trie.encode(set(words) - self._added.keys()) | self._added_ranks
+            ranks = [ranks_of[word] for word in words]
+        finally:
+            gc.enable()
+        word_offsets, rank_offsets = (offsets_of(np.fromiter(map(len, lists), np.int64)) for lists in (parts, ranks))
+        ids = self._id_of_rank[np.fromiter(chain.from_iterable(ranks), np.int32)]
+        return pa.ListArray.from_arrays(rank_offsets[word_offsets], ids)
 
     def _parts(self, chunk: str) -> list[bytes | str]:
         """The words of a chunk as bytes, and the added tokens between them as strings."""
@@ -107,18 +120,28 @@ class BlockEncoder:
             if place % 2:
                 parts.append(part)
             elif part.isascii() or max(part) < _UNSETTLED:
-                parts += [word.encode() for word in self._find_words(part)]
+                parts += map(str.encode, self._find_words(part))
             else:
                 parts += [part[start:end].encode() for _, (start, end) in self._library_splitter.pre_tokenize_str(part)]
         return parts
 
 
-def _chunk_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Offsets that no word reaches across: the ends of the texts, and spaces after what is surely not white space."""
-    visible = (data > 0x20) & (data < 0x7F)
-    visible[1:] |= (data[:-1] > 0xC2) & (data[:-1] < 0xE0)
+def _chunk_cuts(data: np.ndarray, offsets: np.ndarray, added: Iterable[str]) -> np.ndarray:
+    """Offsets at which a word surely ends, so that the chunks between them can be split on their own.
+
+    These are the ends of the texts, an ASCII non-letter after a Latin letter, and a space after a visible character.
+    """
+    is_ascii = data < 0x80
+    is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
+    # The second byte of À to ÿ, among which only × and ÷ are not letters.
+    is_letter[1:] |= (data[:-1] == 0xC3) & (data[1:] | 0x20 != 0xB7)
+    is_visible = is_ascii & (data > 0x20)
+    is_visible[1:] |= (data[:-1] > 0xC2) & (data[:-1] < 0xE0)
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = visible[:-1] & (data[1:] == 0x20)
+    is_cut[1:-1] = is_letter[:-1] & (is_ascii & ~is_letter)[1:] | is_visible[:-1] & (data[1:] == 0x20)
+    for token in added:
+        for match in regex.finditer(regex.escape(token.encode()), data.data, overlapped=True):
+            is_cut[match.start() + 1 : match.end()] = False
     is_cut[offsets] = True
     return np.flatnonzero(is_cut)
 

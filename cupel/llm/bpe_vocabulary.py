@@ -50,10 +50,7 @@ def _byte_alphabet() -> list[str]:
 def _require_plain_byte_level(spec: dict) -> None:
     splitter, model = spec.get("pre_tokenizer") or {}, spec["model"]
     options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
-    plain_added = all(
-        " " not in token["content"] and not (token["single_word"] or token["lstrip"] or token["rstrip"])
-        for token in spec["added_tokens"]
-    )
+    plain_added = not any(token["single_word"] or token["lstrip"] or token["rstrip"] for token in spec["added_tokens"])
     plain_splitter = (
         splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and not splitter["add_prefix_space"]
     )

@@ -15,7 +15,7 @@ from cupel.llm.bpe_vocabulary import DEFAULT_FILE, read_vocabulary
 from tests.compare import plan_of, rows_of
 from tests.llm.corpus import docs_of, texts_in
 
-FRAGMENTS = [*"'s 'll ' a é 7 ! <|endoftext|> <| \u0558 😀 the".split(), " ", "  ", "\n", "\t", "\u00a0", "\u2003", "\x85", "\x1c"]
+FRAGMENTS = [*"'s 'll ' a é × ÷ Z { 7 ! <|endoftext|> <| \u0558 😀 the".split(), " ", "  ", "\n", "\t", "\u00a0", "\u2003", "\x85", "\x1c"]
 
 
 @cache
@@ -51,6 +51,12 @@ def test_any_text_encodes_like_the_library(texts):
     assert_encodes_like_the_library(texts)
 
 
+def test_an_encoder_whose_memory_is_full_goes_on_alike(monkeypatch):
+    monkeypatch.setattr(bpe, "_REMEMBERED_BYTES", 0)
+    for _ in range(2):
+        assert_encodes_like_the_library(["the unremembered words", "the words"])
+
+
 def test_very_long_words_and_runs():
     assert_encodes_like_the_library(["a" * 100_001, "ab" * 30_000, "=" * 5_003, " " * 20_000 + "x", "0" * 999])
 
