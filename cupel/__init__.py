@@ -1,4 +1,4 @@
-"""Cupel refines raw customer feeds into bronze, silver and gold tables with PySpark."""
+"""Cupel refines raw account feeds into bronze, silver and gold tables with PySpark."""
 
 import logging
 

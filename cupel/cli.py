@@ -3,27 +3,31 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cupel.functions.sql_text import quoted
 from cupel.jobs import country_bronze, country_build, country_model, country_silver, state_tasks
 from cupel.jobs.change_capture import capture_changes
 from cupel.operators.clustering import skipping_report, write_clustered
+from cupel.operators.history import START, as_of
 from cupel.operators.layout import compact, superseded_folders
 from cupel.operators.profile import cardinality_profile, null_profile
 from cupel.plans import country, landing, register, state
 from cupel.session import build_session
-from cupel.sources.csv_files import csv_stream, landing_stream, write_csv
-from cupel.sources.feeds import COUNTRY_ACCOUNT, COUNTRY_FEED, STATE_FEED, open_source, open_stream, with_arrival
+from cupel.sources.csv_files import landing_stream, write_csv
+from cupel.sources.feeds import COUNTRY_FEED, STATE_FEED, open_source, open_stream, with_arrival
 from cupel.sources.warehouse import SESSION_CATALOG, Warehouse
-from cupel.streaming import country_refresh, state_refresh
+from cupel.streaming import country_watch, state_refresh
+from cupel.streaming.batches import STORED_WITH, BatchTable
+from cupel.streaming.country_refresh import CountryRefresh
 from cupel.streaming.csv_ingest import ingest_csv
 
 # Tables and their progress must outlive the process, so the catalog has to be a metastore.
 _SETTINGS = {"spark.sql.catalogImplementation": "hive"}
-_SHOWN_ROWS = 200
+_FILE_LAYOUTS = {"accounts": landing.ACCOUNT_FILES, "exports": landing.FEED_EXPORTS}
 
 _ARGUMENTS = {
     "source": {"help": "a catalog table, or a path (with a slash) of Parquet files"},
@@ -37,8 +41,18 @@ _ARGUMENTS = {
     "--last": {"type": date.fromisoformat, "required": True, "help": "last load date"},
     "--test-from": {"type": date.fromisoformat, "required": True, "help": "first load date to hold out"},
     "--strict": {"action": "store_true", "help": "abort if an account's latest row has an invalid e-mail"},
-    "--csv": {"action": "store_true", "help": "the source is a folder of CSV files with the eight account columns"},
-    "--full-refresh": {"action": "store_true", "help": "start from empty tables and read everything again"},
+    "--csv": {
+        "nargs": "?",
+        "const": "accounts",
+        "choices": list(_FILE_LAYOUTS),
+        "help": "the source is a folder of CSV files: of accounts, or exports that also hold record_id and received_at",
+    },
+    "--clock": {"type": datetime.fromisoformat, "help": "the UTC time of a source without received_at; by default now"},
+    "--at": {"type": datetime.fromisoformat, "required": True, "help": "a UTC time"},
+    "--time-column": {"default": "received_at", "help": "the source's column with the time of each record"},
+    "live_table": {"choices": ["bronze", "dim_type1"], "help": "a table that country-refresh keeps"},
+    "--from-batch": {"type": int, "default": 0, "help": "the first batch to show"},
+    "--full-refresh": {"action": "store_true", "help": "read everything again, then replace the tables"},
     "--tables": {
         "nargs": "+",
         "choices": state_refresh.TABLES,
@@ -67,20 +81,48 @@ def _country_feed(warehouse: Warehouse, source: str) -> DataFrame:
     return with_arrival(open_source(warehouse.spark, source), COUNTRY_FEED)
 
 
-@_command("country-build", "source", "--strict")
-def _country_build(warehouse: Warehouse, source: str, strict: bool) -> None:
-    """Rebuild all tables of the country layout."""
-    country_build.build(warehouse, _country_feed(warehouse, source), strict)
+@_command("country-build", "source", "--strict", "--clock")
+def _country_build(warehouse: Warehouse, source: str, strict: bool, clock: datetime | None) -> None:
+    """Rebuild all tables of the country layout. History goes on from build to build if the source has none."""
+    country_build.build(warehouse, open_source(warehouse.spark, source), strict, clock)
 
 
 @_command("country-refresh", "source", "--csv", "--full-refresh")
-def _country_refresh(warehouse: Warehouse, source: str, csv: bool, full_refresh: bool) -> DataFrame:
-    """Work the source's new rows into the live tables of the country layout."""
-    rows = csv_stream(warehouse.spark, source, COUNTRY_ACCOUNT) if csv else open_stream(warehouse.spark, source)
-    country_refresh.refresh_all(warehouse, with_arrival(rows, COUNTRY_FEED), source, full_refresh)
+def _country_refresh(warehouse: Warehouse, source: str, csv: str | None, full_refresh: bool) -> DataFrame:
+    """Work the source's new rows or files into the live tables of the country layout."""
+    stream = (landing_stream if csv else open_stream)(warehouse.spark, source)
+    CountryRefresh(warehouse, source, _FILE_LAYOUTS.get(csv)).run(stream, full_refresh)
+    return warehouse["live_sales_view"].read()
+
+
+@_command("country-changes", "live_table", "--from-batch")
+def _country_changes(warehouse: Warehouse, live_table: str, from_batch: int) -> DataFrame:
+    """Show the change feed that country-refresh has published for a live table."""
+    refresh = CountryRefresh(warehouse)
+    return (refresh.bronze_changes if live_table == "bronze" else refresh.dim_type1_changes)(from_batch)
+
+
+@_command("country-watch", "source", "--full-refresh")
+def _country_watch(warehouse: Warehouse, source: str, full_refresh: bool) -> DataFrame:
+    """Append the source's new rows and rejects to tables that streams can follow, and show the running sales."""
+    country_watch.refresh_all(warehouse, open_stream(warehouse.spark, source), source, full_refresh)
     return warehouse["running_sales"].read()
 
 
+@_command("as-of", "table", "--at")
+def _as_of(warehouse: Warehouse, table: str, at: datetime) -> DataFrame:
+    """Show a stored type 2 dimension as it stood at some time."""
+    return as_of(warehouse[table].read(), F.lit(str(at)).cast("timestamp_ntz"))
+
+
+@_command("time-join", "table", "source", "--time-column")
+def _time_join(warehouse: Warehouse, table: str, source: str, time_column: str) -> None:
+    """Store each record of the source with the version of a country dimension that held at its time in TABLE_joined."""
+    versions = warehouse[table].read().withColumn("version", F.struct(START, *country.TRACKED))
+    joined = country.history().look_up(versions, open_source(warehouse.spark, source), time_column, ["version"])
+    warehouse[f"{table}_joined"].overwrite(joined)
+
+
 @_command("country-metrics", "source")
 def _country_metrics(warehouse: Warehouse, source: str) -> DataFrame:
     """Log passed and failed rows per rule without building anything."""
@@ -129,8 +171,7 @@ def _csv_build(warehouse: Warehouse, strict: bool) -> None:
 @_command("state-refresh", "source", "--tables", "--full-refresh")
 def _state_refresh(warehouse: Warehouse, source: str, tables: Sequence[str], full_refresh: bool) -> None:
     """Work the source's new rows into the tables of the state layout."""
-    feed = with_arrival(open_stream(warehouse.spark, source), STATE_FEED)
-    print(state_refresh.StateRefresh(warehouse, source).run(feed, tables, full_refresh))
+    print(state_refresh.StateRefresh(warehouse, source).run(open_stream(warehouse.spark, source), tables, full_refresh))
 
 
 @_command("state-metrics")
@@ -182,8 +223,14 @@ def _changes(warehouse: Warehouse, table: str, keys: Sequence[str]) -> DataFrame
 
 @_command("compact", "table", "--sort-by")
 def _compact(warehouse: Warehouse, table: str, sort_by: Sequence[str]) -> None:
-    """Merge the small files of a partitioned table."""
-    compact(warehouse[table], sort_by=sort_by)
+    """Merge the small files of a partitioned table, across batches if a refresh fills it."""
+    stored = warehouse[table]
+    if stored.partition_columns() != [STORED_WITH]:
+        compact(stored, sort_by=sort_by)
+    elif stored.bucket_count():
+        BatchTable(stored, once_per=state.KEYS).compact()
+    else:
+        BatchTable(stored, cluster_by=sort_by).compact()
 
 
 @_command("cluster", "table", "columns")
@@ -219,6 +266,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--catalog", default=SESSION_CATALOG, help="by default Spark's session catalog")
     parser.add_argument("--schema", required=True, help="the schema that holds the tables; use one per source")
     parser.add_argument("--location", help="the schema's folder, if the catalog doesn't know the schema yet")
+    parser.add_argument("--rows", type=int, default=200, help="how many rows of a report to show; 0 shows all")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, (run, arguments) in _COMMANDS.items():
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
@@ -235,6 +283,12 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger("cupel").setLevel(logging.INFO)
     place = [options.pop(name) for name in ("catalog", "schema", "location")]
     warehouse = Warehouse.open(spark or build_session(settings=_SETTINGS), *place)
+    shown_rows = options.pop("rows")
     report = options.pop("run")(warehouse, **options)
-    if report is not None:
-        report.show(_SHOWN_ROWS, truncate=False)
+    if report is None:
+        return
+    if shown_rows:
+        report.show(shown_rows, truncate=False)
+    else:
+        for row in report.toLocalIterator():
+            print(*row, sep="\t")

@@ -9,6 +9,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# A hash table of this many rows of a few numbers each stays below about 100 MB.
+BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(stored: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
+    """Mark narrow rows for broadcast if there are at most `limit`. More of them are joined by a shuffle.
+
+    The rows are counted, so they should come straight from files.
+    """
+    return F.broadcast(stored) if stored.count() <= limit else stored
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null in its rows."""
@@ -33,6 +44,11 @@ def distinct_days(rows: DataFrame, column: str) -> list[date]:
     return sorted(row.day for row in days.collect())
 
 
+def distinct_months(rows: DataFrame, column: str) -> list[date]:
+    """The first day of each month that occurs in `column`, ascending."""
+    return distinct_days(rows.select(F.trunc(column, "month").alias(column)), column)
+
+
 def as_of_now(report: DataFrame) -> DataFrame:
     """Evaluate a report of a few lines at once, so that later writes to its tables don't change it."""
     return small_frame(report.sparkSession, (line.asDict() for line in report.collect()), report.schema)

@@ -2,10 +2,9 @@
 
 A write never alters a folder; it only swaps some of a table's folders for new ones. So a capture
 compares the folders that the table has lost since the last capture with those that it has gained.
-The rows of untouched partitions are not compared.
+The rows of untouched partitions are not compared. `<name>_captured` lists the folders of the last capture.
 """
 
-import json
 import re
 from collections.abc import Collection, Sequence
 from itertools import groupby
@@ -14,16 +13,15 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cupel.functions.frames import union_all
+from cupel.functions.frames import small_frame, union_all
 from cupel.operators.changes import change_feed, keyless_change_feed
 from cupel.operators.layout import current_folders
 from cupel.sources.tables import STREAM_SINK, Table
 from cupel.sources.warehouse import Warehouse
+from cupel.streaming.batches import STORED_WITH
 
 CAPTURE_NO = "capture_no"
 
-_FOLDERS = "captured_folders"
-
 
 def capture_changes(warehouse: Warehouse, name: str, keys: Sequence[str] = ()) -> DataFrame:
     """Add to `<name>_changes` what has changed in the table since the last capture, and return those rows.
@@ -31,26 +29,34 @@ def capture_changes(warehouse: Warehouse, name: str, keys: Sequence[str] = ()) -
     Leave out `keys` for a table that has none, such as bronze. The first capture only notes the starting
     point. Later ones need the table's earlier files, so run them before any clean-up of superseded folders.
     """
-    table, log = warehouse[name], warehouse[f"{name}_changes"]
+    table, log, captured = warehouse[name], warehouse[f"{name}_changes"], warehouse[f"{name}_captured"]
     if STREAM_SINK in table.properties():
         raise ValueError(f"a stream appends to {table.sql_name}; follow it with readStream.table")
-    folders, last = {unquote(line.folder) for line in current_folders(table).collect()}, log.properties()
-    earlier = set(json.loads(last[_FOLDERS])) if last else folders
-    old, new = _read_folders(table, earlier - folders), _read_folders(table, folders - earlier)
-    number = int(last.get(CAPTURE_NO, 0)) + 1
+    folders, started = current_folders(table), captured.exists()
+    number, lost, gained = 0, [], []
+    if started:
+        number, earlier = captured.read().first()[CAPTURE_NO] + 1, captured.read().select("folder").dropna()
+        lost, gained = _only_in(earlier, folders), _only_in(folders, earlier)
+    old, new = _read_folders(table, lost), _read_folders(table, gained)
     changes = change_feed(old, new, keys) if keys else keyless_change_feed(old, new)
     changes = changes.withColumn(CAPTURE_NO, F.lit(number))
 
-    position = {_FOLDERS: json.dumps(sorted(folders))}
-    if not last:
-        log.create(changes, [CAPTURE_NO], position)
-    if earlier == folders:
+    if not started:
+        log.create(changes, [CAPTURE_NO])
+    elif lost or gained:
+        log.replace_partitions(changes, outdated=[{CAPTURE_NO: str(number)}])
+    else:
         return log.read().limit(0)
-    log.replace_partitions(changes, outdated=[{CAPTURE_NO: str(number)}])
-    log.set_properties({**position, CAPTURE_NO: number})
+    # The line without a folder keeps the capture's number even if the table is empty.
+    listed = folders.union(small_frame(warehouse.spark, [{}], folders.schema))
+    captured.overwrite(listed.withColumn(CAPTURE_NO, F.lit(number)))
     return log.read().where(F.col(CAPTURE_NO) == number)
 
 
+def _only_in(folders: DataFrame, others: DataFrame) -> list[str]:
+    return [unquote(line.folder) for line in folders.subtract(others).collect()]
+
+
 def _read_folders(table: Table, folders: Collection[str]) -> DataFrame:
     """The rows in some of the table's present or past folders, with the partition values that their paths spell."""
     no_rows = table.read().limit(0)
@@ -58,4 +64,5 @@ def _read_folders(table: Table, folders: Collection[str]) -> DataFrame:
         table.spark.read.schema(no_rows.schema).option("basePath", root).parquet(*paths)
         for root, paths in groupby(sorted(folders), key=lambda path: re.sub(r"(/[^/=]*=[^/]*)+$", "", path))
     ]
-    return union_all([no_rows, *per_write])
+    # Merging batches moves rows to another partition without changing them.
+    return union_all([no_rows, *per_write]).drop(STORED_WITH)

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from cupel.operators.layout import separate_files
+from cupel.operators.layout import clustered, separate_files
 from cupel.operators.quality import Audit
 from cupel.plans import country
 from cupel.sources.feeds import COUNTRY_FEED, require_columns
@@ -13,6 +13,8 @@ from cupel.sources.tables import Table
 PARTITION = "load_date"
 CLUSTER_COLUMNS = ("customer_id", "country")
 
+# The order of rows in files. The record id spreads a hot account over many of them.
+_FILE_ORDER = (PARTITION, *CLUSTER_COLUMNS, "record_id")
 # Files per export are compacted later, so a large export is better spread over many tasks than kept together.
 _ROWS_PER_LANDED_FILE = 200_000
 
@@ -20,15 +22,15 @@ _ROWS_PER_LANDED_FILE = 200_000
 def load(table: Table, feed: DataFrame, files_per_export: bool = False) -> Audit:
     """Replace bronze with the whole feed, partitioned by load date, and return the counts of its rules.
 
-    With `files_per_export`, no stored file mixes rows of different export files.
+    Each date is clustered by account. With `files_per_export`, no file mixes rows of different export files instead.
     """
     rows = country.with_audit(require_columns(feed, COUNTRY_FEED))
+    audit = Audit(country.BRONZE_RULES)
     if files_per_export:
-        arranged = separate_files(rows, [PARTITION], "source_file_name", _ROWS_PER_LANDED_FILE)
+        arranged = audit.watch(separate_files(rows, [PARTITION], "source_file_name", _ROWS_PER_LANDED_FILE))
     else:
-        arranged = rows.hint("rebalance", PARTITION)
-    audit = Audit(country.BRONZE_RULES)
-    table.overwrite(audit.watch(arranged), [PARTITION], check=audit.verify)
+        arranged = clustered(rows, _FILE_ORDER, audit.watch)
+    table.overwrite(arranged, [PARTITION], check=audit.verify)
     return audit
 
 
@@ -41,4 +43,4 @@ def reload(table: Table, feed: DataFrame, first: date, last: date) -> None:
     rows = country.bronze(require_columns(feed, COUNTRY_FEED))
     reloaded = rows.where(f"{PARTITION} BETWEEN DATE '{first}' AND DATE '{last}'")
     in_range = [found for found in table.partitions() if str(first) <= str(found[PARTITION]) <= str(last)]
-    table.replace_partitions(reloaded.hint("rebalance", PARTITION), outdated=in_range)
+    table.replace_partitions(clustered(reloaded, _FILE_ORDER), outdated=in_range)

@@ -1,42 +1,63 @@
 """The full build of the country layout, from the source to the sales view."""
 
 from collections.abc import Sequence
+from dataclasses import replace
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.jobs import country_bronze, country_silver
-from cupel.operators.history import IS_CURRENT
-from cupel.operators.layout import in_full_files
+from cupel.operators.history import IS_CURRENT, START
+from cupel.operators.layout import clustered, in_full_files, row_group_rows
 from cupel.operators.quality import Audit
 from cupel.plans import country
 from cupel.session import run_together
-from cupel.sources.feeds import COUNTRY_FEED, require_columns
+from cupel.sources.feeds import COUNTRY_ACCOUNT, COUNTRY_FEED, require_columns, with_arrival
+from cupel.sources.tables import Table
 from cupel.sources.warehouse import Warehouse
-from cupel.streaming.batches import BATCH_ID, BatchTable
+from cupel.streaming.batches import BATCH_COLUMNS, BatchTable
 from cupel.streaming.lineage import resume_or_start_over
 
 TABLES = ("bronze", "rejects", "silver", "dim_type1", "dim_type2", "country_sales", "sales_view")
 
 
-def build(warehouse: Warehouse, feed: DataFrame, strict: bool = False) -> None:
-    """Rebuild all `TABLES` from the feed, and store the counts of both layers' rules in `rule_counts`.
+def build(warehouse: Warehouse, source: DataFrame, strict: bool = False, clock: datetime | None = None) -> None:
+    """Rebuild all `TABLES` from the source, and store the counts of both layers' rules in `rule_counts`.
 
-    A feed with missing or mistyped columns raises before anything is written. No stored value comes
-    from the clock, so a second run leaves the same tables.
+    A source with `received_at` is a log of all changes: no stored value comes from the clock, so a second run
+    leaves the same tables. One without it shows the accounts as they are at `clock` (UTC, by default now), and
+    the dimensions go on from what earlier builds stored; an unchanged source adds no version.
+
+    Bronze, silver and both dimensions are clustered by account. A source with missing or mistyped columns,
+    or a clock that has gone back, raises before any table is written.
     """
+    require_columns(source, COUNTRY_ACCOUNT)
+    now = F.lit(str(clock or datetime.now(UTC).replace(tzinfo=None))).cast("timestamp_ntz")
+    continued = "received_at" not in source.columns and warehouse["dim_type2"].exists()
+    if continued and not warehouse["dim_type2"].read().where(F.col("ingestion_timestamp") > now).isEmpty():
+        raise ValueError(f"{warehouse['dim_type2'].sql_name} holds changes from after this build's clock")
+    feed = require_columns(with_arrival(source, COUNTRY_FEED, now), COUNTRY_FEED)
+    rows, loads = feed.agg(F.count("*"), F.approx_count_distinct("delivered_on")).first()
+    warehouse = replace(warehouse, row_group_rows=row_group_rows(rows, loads))
+
     bronze_audit = country_bronze.load(warehouse["bronze"], feed)
-    silver_audit = build_from_bronze(warehouse, strict)
+    silver_audit = build_from_bronze(warehouse, strict, continued=continued)
     counts = country.by_layer(bronze=bronze_audit.counts(warehouse.spark), silver=silver_audit.counts(warehouse.spark))
     warehouse["rule_counts"].overwrite(counts)
 
 
-def build_from_bronze(warehouse: Warehouse, strict: bool = False, sequence: Sequence[str] = country.SEQUENCE) -> Audit:
-    """Rebuild everything after the stored bronze table. If silver aborts, it and gold stay as they were."""
-    bronze = warehouse["bronze"].read().drop(BATCH_ID)
+def build_from_bronze(
+    warehouse: Warehouse, strict: bool = False, sequence: Sequence[str] = country.SEQUENCE, continued: bool = False
+) -> Audit:
+    """Rebuild everything after the stored bronze table. If silver aborts, it and gold stay as they were.
+
+    If the dimensions are to be `continued`, bronze is one snapshot that follows their stored versions.
+    """
+    bronze = warehouse["bronze"].read().drop(*BATCH_COLUMNS)
     rejects = partial(warehouse["rejects"].overwrite, in_full_files(country.rejects(bronze)))
-    dimensions = partial(_write_dimensions, warehouse, bronze, sequence)
+    dimensions = partial(_write_dimensions, warehouse, bronze, sequence, continued)
     # Only a strict refresh lets an invalid e-mail reach the fail rule, so only then must the dimensions wait for it.
     beside_silver, after_silver = ([rejects], [dimensions]) if strict else ([rejects, dimensions], [])
 
@@ -48,6 +69,11 @@ def build_from_bronze(warehouse: Warehouse, strict: bool = False, sequence: Sequ
     return run_together(warehouse.spark, silver_and_what_follows, *beside_silver)[0]
 
 
+def write_versions(table: Table, versions: DataFrame) -> None:
+    """Store a type 2 dimension, clustered by account and start."""
+    table.overwrite(clustered(versions, [*country.KEYS, START]))
+
+
 def write_sales(warehouse: Warehouse) -> None:
     """Recompute the country sales from the stored silver table, and refresh their materialized view."""
     warehouse["country_sales"].overwrite(country.country_sales(warehouse["silver"].read()))
@@ -63,7 +89,12 @@ def log_rule_metrics(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     return log.read_batch(log.last_batch)
 
 
-def _write_dimensions(warehouse: Warehouse, bronze: DataFrame, sequence: Sequence[str]) -> None:
-    warehouse["dim_type2"].overwrite(country.dim_type2(bronze, sequence))
-    # An account's current version holds its latest row, so type 1 needs no shuffle of its own.
-    warehouse["dim_type1"].overwrite(country.as_dim_type1(warehouse["dim_type2"].read().where(IS_CURRENT)))
+def _write_dimensions(warehouse: Warehouse, bronze: DataFrame, sequence: Sequence[str], continued: bool) -> None:
+    table = warehouse["dim_type2"]
+    if continued:
+        write_versions(table, country.history(sequence).extend(table.read(), country.accepted(bronze)))
+    else:
+        write_versions(table, country.dim_type2(bronze, sequence))
+    # An account's current version holds its latest row, and the versions are clustered, so type 1 needs no shuffle.
+    current = country.as_dim_type1(table.read().where(IS_CURRENT))
+    warehouse["dim_type1"].overwrite(current.sortWithinPartitions(*country.KEYS))

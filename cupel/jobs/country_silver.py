@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cupel.operators.layout import clustered
 from cupel.operators.quality import Audit, fatal_for, kept_by
 from cupel.operators.upsert import UpsertTable
 from cupel.plans import country
@@ -16,14 +17,14 @@ from cupel.sources.warehouse import Warehouse
 def refresh(
     table: Table, bronze_rows: DataFrame, strict: bool = False, sequence: Sequence[str] = country.SEQUENCE
 ) -> Audit:
-    """Rebuild silver and return the counts of its rules.
+    """Rebuild silver, clustered by account, and return the counts of its rules.
 
     If an invalid e-mail would reach the table, this raises `RuleViolation` with the rule's name and
     the number of such rows, and the table stays as it was.
     """
     audit = Audit(country.SILVER_RULES)
-    rows = audit.watch(country.silver_candidates(bronze_rows, strict, sequence))
-    table.overwrite(rows.sortWithinPartitions("country", "customer_id"), check=audit.verify)
+    rows = clustered(country.silver_candidates(bronze_rows, strict, sequence), country.KEYS, audit.watch)
+    table.overwrite(rows, check=audit.verify)
     return audit
 
 

@@ -4,17 +4,19 @@
                       +-> history -+
 
 Each task takes a catalog and a schema, reads the stored table before it and overwrites its own.
+Bronze and silver are clustered by account.
 """
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cupel.functions.sql_text import quoted
-from cupel.operators.layout import in_full_files
+from cupel.operators.layout import clustered, in_full_files, row_group_rows
 from cupel.plans import state
 from cupel.session import run_together
 from cupel.sources.feeds import STATE_FEED, open_source, require_columns, with_arrival
@@ -50,7 +52,8 @@ def bronze_task(spark: SparkSession, catalog: str, schema: str, attempt: Attempt
     """Check the feed's columns and store its rows that name an account and a well-formed e-mail."""
     source = attempt.source or quoted(catalog, schema, state.SOURCE)
     feed = require_columns(with_arrival(open_source(spark, source), STATE_FEED), STATE_FEED)
-    _publish(Warehouse.open(spark, catalog, schema), "bronze", state.bronze(feed, source), attempt)
+    warehouse = replace(Warehouse.open(spark, catalog, schema), row_group_rows=row_group_rows(feed.count()))
+    _publish(warehouse, "bronze", clustered(state.bronze(feed, source), state.CLUSTER_ORDER), attempt)
 
 
 def silver_task(spark: SparkSession, catalog: str, schema: str, attempt: Attempt = Attempt()) -> None:
@@ -58,7 +61,9 @@ def silver_task(spark: SparkSession, catalog: str, schema: str, attempt: Attempt
     warehouse = Warehouse.open(spark, catalog, schema)
     bronze = warehouse["bronze"].read()
     _publish(warehouse, "quarantine", in_full_files(state.quarantine(bronze)), attempt)
-    _publish(warehouse, "silver", state.silver(bronze), attempt)
+    accounts = bronze.agg(F.approx_count_distinct(*state.KEYS)).first()[0]
+    finely_grouped = replace(warehouse, row_group_rows=row_group_rows(accounts))
+    _publish(finely_grouped, "silver", clustered(state.silver(bronze), state.KEYS), attempt)
 
 
 def current_task(spark: SparkSession, catalog: str, schema: str, attempt: Attempt = Attempt()) -> None:

@@ -1 +1 @@
-"""Building blocks that know nothing about customers: rules, deduplication, history, layout."""
+"""Building blocks that know nothing about accounts: rules, deduplication, history, layout."""

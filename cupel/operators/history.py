@@ -11,10 +11,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cupel.functions.frames import union_all
 from cupel.functions.ranges import cut_points, range_index, sample_rows
+from cupel.operators.changes import CHANGE_TYPE, DELETE, PREIMAGE, change_feed
 from cupel.operators.dedup import latest_per_key
 from cupel.operators.sieve import KeySieve
-from cupel.session import shuffle_partitions
+from cupel.session import materialize, shuffle_partitions
 
 START = "effective_start_date"
 END = "effective_end_date"
@@ -27,10 +29,13 @@ _SAMPLE_ROWS_PER_SLICE = 20
 
 @dataclass(frozen=True)
 class _HotKeys:
-    """Tells the rows of hot keys, and the slice of time that each falls in."""
+    """Tells the rows of hot keys, and the slice of time that an instant falls in."""
 
     is_hot: Column
-    slice_no: Column
+    cuts: Sequence
+
+    def slice_no(self, rows: DataFrame, instant: str) -> Column:
+        return range_index(_position(rows, instant), self.cuts)
 
 
 @dataclass(frozen=True)
@@ -66,17 +71,57 @@ class History:
         if hot is None:
             return _with_is_current(self._versions_per_key(changes))
         ordinary = self._versions_per_key(changes.where(~hot.is_hot))
-        sliced = self._versions_per_slice(changes.where(hot.is_hot).withColumn("_slice", hot.slice_no))
+        slice_no = hot.slice_no(changes, self.instant)
+        sliced = self._versions_per_slice(changes.where(hot.is_hot).withColumn("_slice", slice_no))
         return _with_is_current(ordinary.unionByName(sliced))
 
-    def update(self, versions: DataFrame, log: DataFrame, new_changes: DataFrame) -> DataFrame:
-        """`versions`, with those of the keys in `new_changes` built anew from the `log` of all changes.
+    def corrections(self, versions: DataFrame, log: DataFrame, new_changes: DataFrame) -> DataFrame:
+        """The versions that `new_changes`, however late, add to `versions` or alter, known by key and start.
 
-        Only the log rows that pass a sieve of those keys are shuffled. A key that passes by chance gets
-        the same versions again.
+        One that no longer exists comes with a null `is_current`. The `log` of all changes, the new ones included, is
+        scanned once through a sieve of the new keys; only the rows that pass are stored, shuffled and compared.
         """
         sieve = KeySieve(new_changes, self.keys)
-        return self.build(sieve.passed(log), sampled=log).unionByName(sieve.held_back(versions))
+        rebuilt = self.build(materialize(sieve.passed(log), "changed_keys"))
+        differences = change_feed(sieve.passed(versions), rebuilt, [*self.keys, START])
+        still_there = F.when(F.col(CHANGE_TYPE) != DELETE, F.col(IS_CURRENT))
+        return differences.where(F.col(CHANGE_TYPE) != PREIMAGE).withColumn(IS_CURRENT, still_there).drop(CHANGE_TYPE)
+
+    def extend(self, versions: DataFrame, snapshot: DataFrame) -> DataFrame:
+        """`versions`, continued by the rows of one instant that is not before any of theirs.
+
+        No log is needed. A key that the `snapshot` lacks keeps its open version, and closed ones are not shuffled.
+        """
+        latest = latest_per_key(snapshot.dropna(subset=[*self.keys, self.instant]), self.keys, self.sequence_by)
+        spans = union_all([versions.where(IS_CURRENT), self._as_spans(latest)])
+        joined = self._join_spans(spans, self.keys, order=F.col(IS_CURRENT).isNull())
+        lasting = joined.where(~F.col(START).eqNullSafe(F.col(END)))
+        return union_all([versions.where(~F.col(IS_CURRENT)), _with_is_current(lasting)])
+
+    def look_up(self, versions: DataFrame, events: DataFrame, at: str, columns: Sequence[str]) -> DataFrame:
+        """Give each of the `events` the `columns` of its key's version that held at its instant `at`, or nulls.
+
+        A join would pair each event of a key with each of its versions. Instead both are sorted into one timeline,
+        in which an event takes the last version before it. A hot key's timeline is cut into slices, and a version
+        goes to every slice that it reaches into.
+        """
+        version = F.struct(F.struct(*columns).alias("values"), F.col(END).alias("end")).alias("_version")
+        timeline = union_all(
+            [
+                versions.select(*self.keys, F.col(START).alias(self.instant), END, version),
+                events.select(*self.keys, F.col(at).alias(self.instant), F.struct("*").alias("_event")),
+            ]
+        )
+        is_event, slices = F.col("_version").isNull(), F.lit([0])
+        if hot := self._find_hot_keys(timeline):
+            first = hot.slice_no(timeline, self.instant)
+            last = F.when(is_event, first).when(F.col(END).isNull(), len(hot.cuts)).otherwise(hot.slice_no(timeline, END))
+            slices = F.when(hot.is_hot, F.sequence(first, last)).otherwise(slices)
+        in_time = Window.partitionBy(*self.keys, "_slice").orderBy(self.instant, is_event)
+        before = F.last("_version", True).over(in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        matched = timeline.withColumn("_slice", F.explode(slices)).withColumn("_held", before).where(is_event)
+        lasts = F.col("_held.end").isNull() | (F.col("_held.end") > F.col(self.instant))
+        return matched.withColumn("_held", F.when(lasts, F.col("_held.values"))).select("_event.*", "_held.*")
 
     def shape(self, changes: DataFrame) -> DataFrame:
         """A frame with the columns that `build` would return, made without running anything."""
@@ -93,7 +138,7 @@ class History:
         if not hashes:
             return None
         cuts = cut_points([at for key, at in sample if key in hashes], slices)
-        return _HotKeys(key_hash.isin(*hashes), range_index(position, cuts))
+        return _HotKeys(key_hash.isin(*hashes), cuts)
 
     def _versions_per_key(self, changes: DataFrame) -> DataFrame:
         in_sequence = Window.partitionBy(*self.keys).orderBy(*self.sequence_by)
@@ -116,9 +161,9 @@ class History:
         no_end = F.lit(None).cast(changes.schema[self.instant].dataType)
         return changes.withColumns({START: F.col(self.instant), END: no_end})
 
-    def _join_spans(self, spans: DataFrame, group: Sequence[str]) -> DataFrame:
+    def _join_spans(self, spans: DataFrame, group: Sequence[str], order: Column | None = None) -> DataFrame:
         """Let each open span run into the next of its group if they are alike, else end where that starts."""
-        in_time = Window.partitionBy(*group).orderBy(self.instant)
+        in_time = Window.partitionBy(*group).orderBy(self.instant if order is None else order)
         values = F.struct(*self.tracked)
         open_values = F.when(F.col(END).isNull(), values)
         continues = F.lag(open_values).over(in_time).eqNullSafe(values)

@@ -1,6 +1,6 @@
 """File sizes: decide which rows share a file, and compact partitions that have gathered many small ones."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import accumulate
 from math import ceil
 
@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from cupel.functions.frames import small_frame
 from cupel.functions.sql_text import is_one_of
 from cupel.session import materialize
-from cupel.sources.tables import STREAM_SINK, Check, Table
+from cupel.sources.tables import MAX_ROW_GROUP_ROWS, STREAM_SINK, Check, Table
 
 TARGET_FILE_BYTES = 128 * 2**20
 # Compaction publishes after about this much, which bounds its shuffle and the work that a failure costs.
 BYTES_PER_JOB = 2**40
 
+_MIN_ROW_GROUPS = 4
+
 
 def starts_file() -> Column:
     """True for one row of each file of a table, so that counting files needs no distinct paths."""
@@ -58,6 +60,29 @@ def in_full_files(rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance")
 
 
+def clustered(rows: DataFrame, columns: Sequence[str], watch: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """Arrange rows so that each file and row group covers a narrow range of `columns`, and a filter skips the others.
+
+    End `columns` in one that tells a hot key's rows apart, so that they spread over many files. `watch` is applied
+    after the shuffle, where an `Audit` counts each row once.
+    """
+    ranged = rows.repartitionByRange(*columns)
+    return (watch(ranged) if watch else ranged).sortWithinPartitions(*columns)
+
+
+def row_group_rows(row_count: int, partitions: int = 1) -> int:
+    """A limit that leaves even a small partition several row groups to skip. Large ones end theirs by size."""
+    return min(max(row_count // (_MIN_ROW_GROUPS * max(partitions, 1)), 1), MAX_ROW_GROUP_ROWS)
+
+
+def rows_scanned(table: Table, condition: Column) -> int:
+    """How many rows Spark has to read for `condition` after skipping by the minima and maxima in the files."""
+    by_statistics = table.spark.read.option("parquet.filter.dictionary.enabled", False).table(table.sql_name)
+    query = by_statistics.where(condition).select()._jdf.queryExecution()
+    query.toRdd().count()
+    return query.executedPlan().collectLeaves().head().longMetric("numOutputRows").value()
+
+
 def separate_files(rows: DataFrame, partition: Sequence[str], by: str, rows_per_file: int) -> DataFrame:
     """Arrange rows for a partitioned write in which no file mixes values of the column `by`."""
     groups = rows.groupBy(*partition, by).agg((F.count("*") / rows_per_file).alias("_full_files"))

@@ -10,7 +10,7 @@ SLOTS = 2**22
 
 
 class KeySieve:
-    """Divides the rows of any table into those whose key may occur in `batch`, and those whose key doesn't.
+    """Lets those rows of any table pass whose key may occur in `batch`.
 
     Keys are hashed into a fixed number of slots, and the slots that the batch takes are broadcast. As with
     a Bloom filter, other keys pass too, the more the larger the batch. All rows of a key go the same way.
@@ -23,6 +23,3 @@ class KeySieve:
 
     def passed(self, rows: DataFrame) -> DataFrame:
         return rows.join(self._taken, self._slot == F.col("_taken_slot"), "left_semi")
-
-    def held_back(self, rows: DataFrame) -> DataFrame:
-        return rows.join(self._taken, self._slot == F.col("_taken_slot"), "left_anti")

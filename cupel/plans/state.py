@@ -20,6 +20,8 @@ from cupel.sources.feeds import ARRIVAL, STATE_ACCOUNT
 KEYS = ("customer_id",)
 ARRIVAL_ORDER = ("delivered_on", "record_id")
 CHANGE_ORDER = ("received_at", "record_id")
+# The order of rows in files. The record id spreads a hot account over many of them.
+CLUSTER_ORDER = (*KEYS, "record_id")
 SOURCE = "state_feed"
 
 BRONZE_RULES = (

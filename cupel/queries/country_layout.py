@@ -1,24 +1,32 @@
-"""Compaction and clustering of the tables built from `country_feed`."""
+"""Compaction and clustering of the tables built from the feeds."""
 
 from dataclasses import asdict
+from functools import partial
+from itertools import groupby
+from statistics import fmean
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.functions.frames import distinct_days, small_frame
-from cupel.functions.sql_text import is_one_of
-from cupel.jobs import country_bronze, country_silver
+from cupel.jobs import country_bronze, country_build, country_silver, state_tasks
 from cupel.operators.clustering import skipping_report, write_clustered
-from cupel.operators.layout import compact, file_statistics
-from cupel.plans import country
+from cupel.operators.layout import compact, file_statistics, rows_scanned, starts_file
+from cupel.plans import country, state
 from cupel.queries.country_tables import bronze, read_feed
+from cupel.session import run_together
+from cupel.sources.feeds import source_path
+from cupel.sources.tables import Table
 from cupel.sources.warehouse import Warehouse
 
-MERGED_NIGHTS = 3
+PROBED_ACCOUNTS = 5
 
 _UPKEEP_REPORT = """
-    load_date date, files bigint, files_rewritten bigint, loose_rows bigint, rows_rewritten bigint,
-    silver_rows bigint, total_sales double
+    first_load date, load_date date, ranges bigint, ranges_rewritten bigint, ranges_still_due bigint, files bigint,
+    files_rewritten bigint, loose_rows bigint, rows_rewritten bigint, silver_rows bigint, total_sales double
+"""
+_SKIPPING_REPORT = """
+    layout string, table_name string, row_count bigint, files bigint, rows_read double, skipped_share double
 """
 
 
@@ -39,17 +47,48 @@ def bronze_two_column_layout(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def silver_cluster_upkeep(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Build a clustered silver table from all but the last loads, then merge those in, with upkeep after each.
+    """Merge every load into a clustered silver table, month by month and the last night alone, with upkeep after each.
 
-    One line per night: the files and loose rows that upkeep found, what it rewrote, and silver's totals after it.
+    One line per merge, for the loads from `first_load` to `load_date`: the key ranges, files and loose rows that
+    upkeep found, what it rewrote, and silver's totals after it. The first merge builds the table.
     """
     warehouse, rows = Warehouse.scratch(spark, "cluster_upkeep"), bronze(spark, sf_dir)
-    nights = distinct_days(rows, "load_date")[-MERGED_NIGHTS:]
-    country_silver.merge(warehouse, rows.where(~F.expr(is_one_of("load_date", "date", nights))))
-    lines = []
-    for night in nights:
-        silver = country_silver.merge(warehouse, rows.where(f"load_date = DATE '{night}'"))
-        upkeep = silver.upkeep()
-        totals = silver.read().selectExpr("count(*) AS silver_rows", "sum(sales_amount) AS total_sales").first()
-        lines.append({"load_date": night, **asdict(upkeep), **totals.asDict()})
+    nights, lines = distinct_days(rows, "load_date"), []
+    for _, period in groupby(nights, lambda night: (night.year, night.month, night == nights[-1])):
+        loads = list(period)
+        merged = rows.where(f"load_date BETWEEN DATE '{loads[0]}' AND DATE '{loads[-1]}'")
+        silver = country_silver.merge(warehouse, merged)
+        line = {"first_load": loads[0], "load_date": loads[-1], **asdict(silver.upkeep())}
+        totals = silver.read().selectExpr("count(*) AS silver_rows", "sum(sales_amount) AS total_sales")
+        total, still_due = run_together(spark, totals.first, silver.due_ranges)
+        lines.append({**line, **total.asDict(), "ranges_still_due": len(still_due)})
     return small_frame(spark, lines, _UPKEEP_REPORT)
+
+
+def built_tables_clustering(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Run the builds of both layouts, and measure how much of each clustered table a filter on one account skips.
+
+    `rows_read` is what Spark's scan really returned, on average over a few accounts of that table.
+    """
+    by_country, by_state = Warehouse.scratch(spark, "country_build"), Warehouse.scratch(spark, "task_chain")
+    attempt = state_tasks.Attempt(source=source_path(sf_dir, state.SOURCE))
+    run_together(
+        spark,
+        lambda: country_build.build(by_country, read_feed(spark, sf_dir)),
+        lambda: state_tasks.run_chain(spark, by_state.catalog, by_state.schema, attempt),
+    )
+    measures = [
+        *(partial(_skipping, "country", by_country[name]) for name in ("bronze", "silver", "dim_type1", "dim_type2")),
+        *(partial(_skipping, "state", by_state[name]) for name in ("bronze", "silver")),
+    ]
+    return small_frame(spark, run_together(spark, *measures), _SKIPPING_REPORT)
+
+
+def _skipping(layout: str, table: Table) -> dict:
+    row_count, files = table.read().select(starts_file().alias("first")).agg(F.count("*"), F.count_if("first")).first()
+    line = {"layout": layout, "table_name": table.name, "row_count": row_count, "files": files}
+    if not row_count:
+        return line
+    accounts = table.read().select("customer_id").distinct().orderBy(F.xxhash64("customer_id")).take(PROBED_ACCOUNTS)
+    rows_read = fmean(rows_scanned(table, F.col("customer_id") == account) for (account,) in accounts)
+    return {**line, "rows_read": rows_read, "skipped_share": 1 - rows_read / row_count}

@@ -3,35 +3,42 @@
 Each period of the replay is handled by a run of its own, which resumes from the checkpoint.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cupel.functions.frames import distinct_months
+from cupel.operators.changes import CHANGE_TYPE
 from cupel.plans import country
-from cupel.queries.country_tables import COUNTRY_LAYERS_SQL, read_feed
+from cupel.queries.country_tables import COUNTRY_LAYERS_SQL, read_feed, with_account_names
 from cupel.sources.warehouse import Warehouse
-from cupel.streaming import country_refresh
-from cupel.streaming.replay import replay_evenly
+from cupel.streaming import country_watch
+from cupel.streaming.batches import BATCH_ID
+from cupel.streaming.country_refresh import CountryRefresh
+from cupel.streaming.replay import replay, replay_evenly
 
 
-def _replayed(feed: DataFrame, refresh: Callable[[Warehouse, DataFrame], DataFrame]) -> DataFrame:
-    warehouse = Warehouse.scratch(feed.sparkSession, "country_stream")
-    *_, final = (refresh(warehouse, country.bronze(stream)) for stream in replay_evenly(feed, "delivered_on"))
-    return final
+def _refreshed(spark: SparkSession, feeds: list[DataFrame], table: str) -> CountryRefresh:
+    refresh = CountryRefresh(Warehouse.scratch(spark, "country_stream"), tables=[table])
+    for feed in feeds:
+        refresh.run(feed)
+    return refresh
 
 
 def rejects(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The rejects as two chained streams leave them: one fills bronze, the other follows that table."""
     warehouse = Warehouse.scratch(spark, "country_stream")
     for feed in replay_evenly(read_feed(spark, sf_dir), "delivered_on"):
-        country_refresh.refresh_rejects(warehouse, country_refresh.refresh_bronze(warehouse, feed))
-    return warehouse["live_rejects"].read()
+        country_watch.refresh_rejects(warehouse, country_watch.refresh_bronze(warehouse, feed))
+    return warehouse["watched_rejects"].read()
 
 
 def running_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Sales figures per country over every valid row, repeats and older rows included."""
-    feed = read_feed(spark, sf_dir).select("customer_id", "email", "country", "sales_amount", "delivered_on")
-    return _replayed(feed, country_refresh.refresh_running_sales)
+    warehouse, feed = Warehouse.scratch(spark, "country_stream"), read_feed(country_watch.sales_session(spark), sf_dir)
+    needed = feed.select("customer_id", "email", "country", "sales_amount", "delivered_on")
+    for stream in replay_evenly(needed, "delivered_on"):
+        country_watch.refresh_running_sales(warehouse, country.bronze(stream))
+    return warehouse["running_sales"].read()
 
 
 RUNNING_SALES_SQL = f"""{COUNTRY_LAYERS_SQL}
@@ -43,9 +50,36 @@ FROM accepted GROUP BY country
 
 def dim_type1(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The type 1 dimension kept by upserts. Despite late rows it equals the one built in a single pass."""
-    return _replayed(read_feed(spark, sf_dir), country_refresh.refresh_dim_type1)
+    refresh = _refreshed(spark, replay_evenly(read_feed(spark, sf_dir), "delivered_on"), "dim_type1")
+    return country.as_dim_type1(refresh.dim_type1.read())
+
+
+def dim_type1_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The change feed that the type 1 dimension publishes when each month's loads are merged into it."""
+    feed = read_feed(spark, sf_dir)
+    months = distinct_months(feed, "delivered_on")
+    changes = _refreshed(spark, replay(feed, "delivered_on", months[1:]), "dim_type1").dim_type1_changes()
+    month = F.lit(list(map(str, months))).cast("array<date>")[F.col(BATCH_ID)].alias("load_month")
+    return with_account_names(changes.select(month, CHANGE_TYPE, *country.KEYS, *country.TRACKED))
+
+
+DIM_TYPE1_CHANGES_SQL = f"""{COUNTRY_LAYERS_SQL}, months AS (
+    SELECT DISTINCT date_trunc('month', delivered_on)::DATE AS load_month FROM country_feed
+), states AS (
+    SELECT DISTINCT ON (load_month, customer_id) load_month, customer_id, [customer_name, email, country, city] AS held
+    FROM months JOIN accepted ON date_trunc('month', load_date) <= load_month
+    ORDER BY ingestion_timestamp DESC, record_id DESC
+), steps AS (
+    SELECT *, lag(held) OVER (PARTITION BY customer_id ORDER BY load_month) AS earlier
+    FROM states QUALIFY held IS DISTINCT FROM earlier
+), images (load_month, change_type, account_id, image) AS (
+    SELECT load_month, if(earlier IS NULL, 'insert', 'update_postimage'), customer_id, held FROM steps
+    UNION ALL SELECT load_month, 'update_preimage', customer_id, earlier FROM steps WHERE earlier IS NOT NULL
+)
+SELECT * EXCLUDE (image), image[1] AS account_name, image[2] AS email, image[3] AS country, image[4] AS city FROM images
+"""
 
 
 def dim_type2(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The type 2 dimension kept batch by batch. Despite late rows it equals the one built in a single pass."""
-    return _replayed(read_feed(spark, sf_dir), country_refresh.refresh_dim_type2)
+    return _refreshed(spark, replay_evenly(read_feed(spark, sf_dir), "delivered_on"), "dim_type2").dim_type2.read()

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from cupel.functions.checks import COUNTRIES, EMAIL_PATTERN
 from cupel.jobs import country_build, country_silver
 from cupel.jobs.change_capture import CAPTURE_NO, capture_changes
-from cupel.operators.history import as_of
+from cupel.operators.history import START, as_of
 from cupel.operators.profile import row_counts
-from cupel.plans import country
+from cupel.plans import country, state
 from cupel.sources.feeds import read_source
 from cupel.sources.warehouse import Warehouse
 
@@ -45,6 +45,10 @@ def read_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_source(spark, sf_dir, country.SOURCE)
 
 
+def with_account_names(rows: DataFrame) -> DataFrame:
+    return rows.withColumnsRenamed({"customer_id": "account_id", "customer_name": "account_name"})
+
+
 def bronze(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rows with an account and a country, with their audit columns."""
     return country.bronze(read_feed(spark, sf_dir))
@@ -116,6 +120,24 @@ WHERE effective_start_date <= TIMESTAMP '{QUARTER_END}' ORDER BY effective_start
 """
 
 
+def dim_time_join(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Store the type 2 dimension, and give each record of `state_feed` the version that held when it was received."""
+    dimension = Warehouse.scratch(spark, "time_join")["dim_type2"]
+    country_build.write_versions(dimension, dim_type2(spark, sf_dir))
+    records = read_source(spark, sf_dir, state.SOURCE).select("record_id", *state.KEYS, "received_at").distinct()
+    joined = country.history().look_up(dimension.read(), records, "received_at", [START, *country.TRACKED])
+    return with_account_names(joined)
+
+
+DIM_TIME_JOIN_SQL = f"""
+SELECT records.record_id, records.customer_id AS account_id, received_at, effective_start_date,
+    customer_name AS account_name, email, country, city
+FROM (SELECT DISTINCT record_id, customer_id, received_at FROM state_feed) AS records
+ASOF LEFT JOIN ({DIM_TYPE2_SQL}) AS versions
+    ON records.customer_id = versions.customer_id AND received_at >= effective_start_date
+"""
+
+
 def sales(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Accounts and sales per country, from the feed to gold in one plan."""
     return country.country_sales(silver(spark, sf_dir))

@@ -4,13 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.functions.checks import COUNTRIES, EMAIL_PATTERN
+from cupel.functions.sql_text import quoted
+from cupel.operators.evolution import RESCUED
 from cupel.plans import country, landing
 from cupel.queries import country_tables
 from cupel.session import work_folder
 from cupel.sources.csv_files import read_csv, write_csv
 from cupel.sources.feeds import COUNTRY_ACCOUNT, read_source
 from cupel.sources.warehouse import Warehouse
-from cupel.streaming.batches import BATCH_ID
+from cupel.streaming.batches import BATCH_COLUMNS
 from cupel.streaming.csv_ingest import ingest_csv
 from cupel.streaming.replay import replay_evenly
 
@@ -57,15 +59,15 @@ def _ingested_bronze(spark: SparkSession, sf_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark, "csv_ingest")
     for files in replay_evenly(read_source(spark, sf_dir, landing.SOURCE), "arrived_at"):
         ingest_csv(warehouse, files)
-    return warehouse["bronze"].read().drop(BATCH_ID)
+    return warehouse["bronze"].read().drop(*BATCH_COLUMNS)
 
 
 def streamed_bronze(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The account and audit columns of bronze after three runs have each loaded the files new to them."""
-    return _ingested_bronze(spark, sf_dir).select(*COUNTRY_ACCOUNT, *landing.AUDIT)
+    """All of bronze after three runs have each loaded the files new to them, with the rescued values as JSON."""
+    return _ingested_bronze(spark, sf_dir).withColumn(RESCUED, F.to_json(RESCUED))
 
 
-BRONZE_SQL = f"{LANDING_LAYERS_SQL} SELECT * EXCLUDE (by_name) FROM bronze"
+FIXED_BRONZE_COLUMNS_SQL = f"{LANDING_LAYERS_SQL} SELECT * EXCLUDE (by_name) FROM bronze"
 
 
 def schema_evolution(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -76,8 +78,8 @@ def schema_evolution(spark: SparkSession, sf_dir: str) -> DataFrame:
             F.lit(name).alias("column_name"),
             F.lit(place).alias("place"),
             F.lit(data_type).alias("data_type"),
-            F.min(F.when(F.col(name).isNotNull(), F.col("load_date"))).alias("first_filled_on"),
-            F.count(name).alias("filled_rows"),
+            F.min(F.when(F.col(quoted(name)).isNotNull(), F.col("load_date"))).alias("first_filled_on"),
+            F.count(quoted(name)).alias("filled_rows"),
         )
         for place, (name, data_type) in enumerate(landing.data_columns(rows).items(), 1)
     ]

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.functions.checks import EMAIL_PATTERN, STATUSES
-from cupel.functions.frames import as_of_now, small_frame, union_all
+from cupel.functions.frames import as_of_now, distinct_days, small_frame, union_all
 from cupel.jobs.state_tasks import Attempt, ChainFailed, finished_tasks, run_chain
+from cupel.operators.layout import file_statistics
 from cupel.operators.profile import row_counts, side_by_side
 from cupel.plans import state
 from cupel.queries.state_tables import STATE_LAYERS_SQL, read_feed, run_time
@@ -20,6 +21,7 @@ from cupel.streaming.replay import replay, replay_evenly
 from cupel.streaming.state_refresh import TABLES, StateRefresh
 
 MARCH, MAY = date(2025, 3, 1), date(2025, 5, 1)
+COMPACTED_BATCHES, BATCHES_PER_COMPACTION = 12, 6
 
 _FIRST_LAYERS = ("bronze", "silver", "quarantine")
 _RUN_REPORT = "run_no int, rows_read bigint, bronze_added bigint, silver_added bigint, quarantine_added bigint"
@@ -114,11 +116,13 @@ def restart_after_stop(spark: SparkSession, sf_dir: str) -> DataFrame:
     def stop(batch: int) -> None:
         raise PlannedStop(f"stopping inside batch {batch}")
 
-    refresh = _new_refresh(spark)
-    first, second, third = replay_evenly(read_feed(spark, sf_dir), "delivered_on")
+    refresh, feed = _new_refresh(spark), read_feed(spark, sf_dir)
+    first, second, third = replay_evenly(feed, "delivered_on")
     refresh.run(first, _FIRST_LAYERS)
     with suppress(PlannedStop):
         StateRefresh(refresh.warehouse, after_bronze=stop).run(second, _FIRST_LAYERS)
+        if len(distinct_days(feed, "delivered_on")) > 1:
+            raise RuntimeError("the middle batch ran to its end instead of stopping")
     refresh.run(third, _FIRST_LAYERS)
     bronze, silver, quarantine = (refresh.read(name).groupBy("delivered_on") for name in _FIRST_LAYERS)
     counts = [
@@ -137,6 +141,38 @@ FROM bronze GROUP BY delivered_on
 """
 
 
+def stream_compaction(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rows, accounts and files of three tables that a stream fills in twelve batches and compacts after every sixth."""
+    refresh = _new_refresh(spark, compact_every=None)
+
+    def stored_files(*figures: str) -> DataFrame:
+        tables = (file_statistics(refresh.warehouse[name]).withColumn("table_name", F.lit(name)) for name in _FIRST_LAYERS)
+        return as_of_now(union_all(tables).groupBy("table_name").agg(*map(F.expr, figures)))
+
+    counts = []
+    for batch, feed in enumerate(replay_evenly(read_feed(spark, sf_dir), "delivered_on", COMPACTED_BATCHES), 1):
+        refresh.run(feed, _FIRST_LAYERS)
+        if batch % BATCHES_PER_COMPACTION == 0:
+            counts.append(stored_files("sum(files) AS files_appended"))
+            refresh.compact(_FIRST_LAYERS)
+            if batch < COMPACTED_BATCHES:
+                counts.append(stored_files("-sum(files) AS files_appended"))
+    contents = union_all(
+        refresh.read(name).selectExpr(
+            f"'{name}' AS table_name", "count(*) AS row_count", "count(DISTINCT customer_id) AS accounts"
+        )
+        for name in _FIRST_LAYERS
+    )
+    final = stored_files("sum(files) AS files_after", "sum(bytes) AS bytes_after")
+    return side_by_side([contents, *counts, final], ["table_name"])
+
+
+COMPACTED_CONTENTS_SQL = STATE_LAYERS_SQL + " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*) AS row_count, count(DISTINCT customer_id) AS accounts FROM {name}"
+    for name in _FIRST_LAYERS
+)
+
+
 def rule_metrics_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Passed and failed rows per nightly load for the four drop rules, as the streams logged them."""
     refresh = _new_refresh(spark)

@@ -3,9 +3,12 @@
 from collections.abc import Mapping
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cupel.functions.frames import broadcast_if_small
+from cupel.session import materialize
+
 # An account as the country layout and the state layout describe it.
 COUNTRY_ACCOUNT = {
     "customer_id": "string",
@@ -40,11 +43,19 @@ STATE_FEED = {**STATE_ACCOUNT, **ARRIVAL}
 # By default a stream passes over files that are moved in with a modification time over a week old.
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
+_FILE = "_read_from"
+# A task numbers its rows in this many bits.
+_ROW_BITS = 33
+
 
 class SchemaMismatch(ValueError):
     """A source lacks a required column or holds it in another type."""
 
 
+class UnorderedSource(ValueError):
+    """A source holds different rows of one account, and nothing tells which is the later."""
+
+
 def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet table `name` in a folder of source tables."""
     return spark.read.parquet(source_path(folder, name))
@@ -80,25 +91,70 @@ def require_columns(rows: DataFrame, required: Mapping[str, str]) -> DataFrame:
     return rows
 
 
-def with_arrival(rows: DataFrame, layout: Mapping[str, str]) -> DataFrame:
+def with_arrival(rows: DataFrame, layout: Mapping[str, str], now: Column | None = None) -> DataFrame:
     """Complete a source that holds only account columns with the arrival columns of `layout`.
 
-    Its rows count as received and delivered now. The record id is a hash of the row, so that ties
-    are broken alike in every run.
+    A row counts as received `now` if that is given, and else when its file was written. Record ids ascend with
+    the file's time, then its path, then the place in the file. Rows that don't come from files have no order, so
+    `UnorderedSource` is raised if it would matter.
+
+    A stream cannot be numbered, and its record ids are mere hashes. Where order counts, pass the stream through
+    `with_file_details` and each of its batches through this function.
     """
-    defaults = {
-        "record_id": F.xxhash64(F.to_json(F.struct("*"))),
-        "received_at": F.localtimestamp(),
-        "delivered_on": F.current_date(),
-        "export_file": _file_path(rows),
-    }
-    missing = {name: value for name, value in defaults.items() if name in layout and name not in rows.columns}
-    return rows.withColumns(missing) if missing else rows
-
-
-def _file_path(rows: DataFrame) -> Column:
-    """The file that each row was read from; empty for rows that don't come from files."""
+    missing = [name for name in (*ARRIVAL, "export_file") if name in layout and name not in rows.columns]
+    if not missing:
+        return rows
+    content = F.xxhash64(F.to_json(F.struct("*")))
+    rows = with_file_details(rows, layout)
+    clock = in_utc(F.current_timestamp()) if now is None else now
+    defaults = {"record_id": content, "received_at": clock, "delivered_on": F.to_date(clock), "export_file": F.lit("")}
+    if _FILE in rows.columns:
+        defaults["export_file"] = F.col(_FILE)["file_path"]
+        if now is None:
+            defaults["received_at"] = in_utc(F.col(_FILE)["file_modification_time"])
+    if "record_id" in missing and not rows.isStreaming:
+        if _FILE in rows.columns:
+            rows, defaults["record_id"] = _numbered_in_file_order(rows), F.col("record_id")
+        else:
+            _require_no_rivals(rows, content)
+    return rows.withColumns({name: defaults[name] for name in missing}).drop(_FILE)
+
+
+def with_file_details(rows: DataFrame, layout: Mapping[str, str]) -> DataFrame:
+    """Have rows that lack columns of `layout` carry what `with_arrival` needs to know of their files, if any."""
+    if _FILE in rows.columns or set(layout) <= set(rows.columns):
+        return rows
     try:
-        return rows.metadataColumn("_metadata")["file_path"]
+        return rows.withColumn(_FILE, rows.metadataColumn("_metadata"))
     except AnalysisException:
-        return F.lit("")
+        return rows
+
+
+def in_utc(instant: Column) -> Column:
+    """A timestamp as UTC without a time zone, whatever the session's is."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"))
+
+
+def _numbered_in_file_order(rows: DataFrame) -> DataFrame:
+    """Add a `record_id` made of the rank of a row's file and its place in there.
+
+    Parquet knows that place. In other formats each block of a file is ranked, which one task reads in order.
+    """
+    order, place = ["file_modification_time", "file_path"], F.col(_FILE)["row_index"]
+    if "row_index" not in rows.schema[_FILE].dataType.names:
+        order, place = [*order, "file_block_start"], F.monotonically_increasing_id() % (1 << _ROW_BITS)
+    block = F.struct(*(F.col(_FILE)[name].alias(name) for name in order))
+    # A line per file, which is no more than Spark lists to plan the scan.
+    blocks = rows.select(block.alias("block")).distinct()
+    rank = F.row_number().over(Window.orderBy("block")).cast("long")
+    ranks = materialize(blocks.select(F.xxhash64("block").alias("_block"), rank.alias("_rank")), "files")
+    placed = rows.withColumns({"_block": F.xxhash64(block), "record_id": place})
+    ranked = placed.join(broadcast_if_small(ranks), "_block", "left")
+    return ranked.withColumn("record_id", F.shiftleft("_rank", _ROW_BITS) + F.col("record_id")).drop("_block", "_rank")
+
+
+def _require_no_rivals(rows: DataFrame, content: Column) -> None:
+    moment = [name for name in ("customer_id", "received_at") if name in rows.columns]
+    versions = rows.where("customer_id IS NOT NULL").select(*moment, content.alias("content")).groupBy(*moment)
+    if rival := versions.agg((F.min("content") < F.max("content")).alias("differ")).where("differ").first():
+        raise UnorderedSource(f"account {rival.customer_id} has differing rows; give the source a record_id column")

@@ -17,7 +17,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 
 from cupel.functions.sql_text import column_list, literal, name_list, quoted
-from cupel.session import is_local, make_folder, run_together, shuffle_partitions, unique_name
+from cupel.session import make_folder, run_together, shuffle_partitions, unique_name
 
 # Names with their SQL types.
 Columns = Sequence[tuple[str, str]]
@@ -31,9 +31,9 @@ STREAM_SINK = "stream_sink"
 
 # Every write to a bucketed table adds a file per bucket, which limits how many are worth having.
 _MAX_BUCKETS = 4096
-_MAX_BUCKETS_PER_LOCAL_CORE = 2
 # A row group is the unit that a scan can skip or give to another task, so a full file should hold several.
 _ROW_GROUP_BYTES = 16 * 2**20
+MAX_ROW_GROUP_ROWS = 2**30
 _NULL_IN_PATH = "__HIVE_DEFAULT_PARTITION__"
 
 _log = logging.getLogger(__name__)
@@ -41,13 +41,17 @@ _log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Table:
-    """The table `catalog.schema.name`. Each write to it gets a new folder inside `folder`."""
+    """The table `catalog.schema.name`. Each write to it gets a new folder inside `folder`.
+
+    A row group of its files ends after 16 MB or `row_group_rows` rows.
+    """
 
     spark: SparkSession
     catalog: str
     schema: str
     name: str
     folder: str
+    row_group_rows: int = MAX_ROW_GROUP_ROWS
 
     @property
     def sql_name(self) -> str:
@@ -88,7 +92,7 @@ class Table:
 
         With `bucket_by`, the table gets up to a bucket per shuffle partition of the session and keeps that number.
         """
-        layout = _layout_clause(partition_by, bucket_by, _new_bucket_count(self.spark))
+        layout = _layout_clause(partition_by, bucket_by, min(shuffle_partitions(self.spark), _MAX_BUCKETS))
         self._drop()
         replace(self, folder=f"{self.folder}/{unique_name('write')}")._define(like.dtypes, layout, properties)
 
@@ -149,6 +153,33 @@ class Table:
         if emptied := [clause for clause in map(_partition_clause, outdated) if clause not in refilled]:
             self._alter(f"DROP IF EXISTS {', '.join(emptied)}")
 
+    def merge_partitions(self, rows: DataFrame, merged: Sequence[Partition], into: Partition) -> None:
+        """Replace the partitions `merged` with the one partition `into`, which holds `rows`.
+
+        No statement switches several partitions at once, so a twin of the table gets the new partition and the
+        folders of all that stay, and then takes the table's name. No reader sees a row twice or misses one.
+        """
+        staying = [_partition_clause(partition) for partition in self.partitions() if partition not in merged]
+        with self._staging_for_partitions(rows) as twin:
+            twin._insert(rows, _partition_clause(into))
+            twin.set_properties(self.properties())
+            if located := run_together(self.spark, *(partial(self._with_location, clause) for clause in staying)):
+                twin._alter(f"ADD {' '.join(located)}")
+            self._give_name_to(twin)
+
+    @contextmanager
+    def successor(self) -> Iterator["Table"]:
+        """A table under a spare name, yet to be created. It takes this one's name if the block ends without error."""
+        draft = replace(self, name=unique_name(f"{self.name}_next"))
+        try:
+            yield draft
+            if self._description():
+                self._give_name_to(draft)
+            else:
+                draft._rename(self.name)
+        finally:
+            self.spark.sql(f"DROP TABLE IF EXISTS {draft.sql_name}")
+
     @contextmanager
     def _staging(self, columns: Columns, layout: str, properties: Mapping | None = None) -> Iterator["Table"]:
         """An empty table in a new folder. It is external, so its files outlive its name."""
@@ -178,7 +209,8 @@ class Table:
         make_folder(self.spark, self.folder)
         self.spark.sql(
             f"CREATE TABLE {self.sql_name} ({column_list(columns)}) "
-            f"USING parquet OPTIONS ('parquet.block.size' = {_ROW_GROUP_BYTES}) "
+            f"USING parquet OPTIONS ('parquet.block.size' = {_ROW_GROUP_BYTES}, "
+            f"'parquet.block.row.count.limit' = {self.row_group_rows}) "
             f"{layout} {self._location_clause()} {_properties_clause(properties or {})}"
         )
 
@@ -216,6 +248,11 @@ class Table:
         if clauses:
             self._alter(f"ADD IF NOT EXISTS {' '.join(clauses)}")
 
+    def _with_location(self, partition_clause: str) -> str:
+        described = self.spark.sql(f"DESCRIBE EXTENDED {self.sql_name} {partition_clause}").collect()
+        folder = next(line.data_type for line in described if line.col_name == "Location")
+        return f"{partition_clause} LOCATION {literal(folder)}"
+
     def _partitions_by_path(self) -> dict[str, Partition]:
         paths = [row.partition for row in self.spark.sql(f"SHOW PARTITIONS {self.sql_name}").collect()]
         return {path: dict(map(_column_and_value, path.split("/"))) for path in paths}
@@ -225,6 +262,8 @@ class Table:
         if not self.exists():
             return {}
         description = json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.sql_name} AS JSON").collect()[0][0])
+        if description["type"] == "VIEW":
+            raise ValueError(f"{self.sql_name} is a view; the job that keeps it looks after its files and changes")
         if description["type"] != "EXTERNAL":
             raise ValueError(f"{self.sql_name} is not an external table: replacing it could delete its files")
         return description
@@ -236,11 +275,6 @@ class Table:
         self.spark.sql(f"ALTER TABLE {self.sql_name} {action}")
 
 
-def _new_bucket_count(spark: SparkSession) -> int:
-    most = _MAX_BUCKETS_PER_LOCAL_CORE * spark.sparkContext.defaultParallelism if is_local(spark) else _MAX_BUCKETS
-    return min(shuffle_partitions(spark), most)
-
-
 def _layout_clause(partition_by: Sequence[str], bucket_by: Sequence[str] = (), buckets: int | None = None) -> str:
     partitioning = f"PARTITIONED BY ({name_list(partition_by)})" if partition_by else ""
     return f"{partitioning} CLUSTERED BY ({name_list(bucket_by)}) INTO {buckets} BUCKETS" if bucket_by else partitioning

@@ -1,13 +1,15 @@
 """The schema that holds the tables built from one source."""
 
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import ExitStack, contextmanager
+from dataclasses import dataclass, field, replace
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
 from cupel.functions.sql_text import literal, quoted
 from cupel.session import shared_folder, unique_name
-from cupel.sources.tables import Table
+from cupel.sources.tables import MAX_ROW_GROUP_ROWS, Table
 
 SESSION_CATALOG = "spark_catalog"
 
@@ -20,10 +22,14 @@ class Warehouse:
     catalog: str
     schema: str
     folder: str
+    row_group_rows: int = MAX_ROW_GROUP_ROWS
+    drafts: Mapping[str, Table] = field(default_factory=dict)
 
     @classmethod
     def open(cls, spark: SparkSession, catalog: str, schema: str, location: str | None = None) -> "Warehouse":
         """The warehouse in `catalog.schema`. A missing schema is created, at `location` if given."""
+        if catalog.lower() != SESSION_CATALOG:
+            raise ValueError(f"cannot publish tables in the catalog {catalog}; only {SESSION_CATALOG} is supported")
         where = f"LOCATION {literal(location)}" if location else ""
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(catalog, schema)} {where}")
         return cls(spark, catalog, schema, unquote(spark.catalog.getDatabase(quoted(catalog, schema)).locationUri))
@@ -34,5 +40,15 @@ class Warehouse:
         schema = unique_name(purpose)
         return cls.open(spark, SESSION_CATALOG, schema, f"{shared_folder(spark)}/{schema}")
 
+    @contextmanager
+    def drafting(self, names: Iterable[str]) -> Iterator["Warehouse"]:
+        """A warehouse in which the named tables don't exist yet, while all others are the real ones.
+
+        The block must create them. They replace the real ones once it has ended; if it raises, those stay as they were.
+        """
+        with ExitStack() as successors:
+            yield replace(self, drafts={name: successors.enter_context(self[name].successor()) for name in names})
+
     def __getitem__(self, name: str) -> Table:
-        return Table(self.spark, self.catalog, self.schema, name, f"{self.folder}/{name}")
+        real = Table(self.spark, self.catalog, self.schema, name, f"{self.folder}/{name}", self.row_group_rows)
+        return self.drafts.get(name, real)

@@ -1,36 +1,44 @@
 """Tables that grow batch by batch, and tables that follow them.
 
-Each batch is a partition of its table. Adding that partition publishes the rows and records the
-progress in one step, so a batch that is repeated after a stop is still stored once.
+Each batch starts as a partition of its table. Adding that partition publishes the rows and records the
+progress in one step, so a batch that is repeated after a stop is still stored once. Compaction later stores small
+batches together, under the number of the latest. Rows keep their own batch's number, so followers notice nothing.
 """
 
 import logging
 from collections.abc import Callable, Sequence
 from functools import cached_property
+from math import ceil
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from cupel.operators.layout import TARGET_FILE_BYTES, file_statistics
+from cupel.operators.sieve import KeySieve
 from cupel.sources.tables import Table
 from cupel.streaming.lineage import Lineage, Target, start_over
 
 BATCH_ID = "batch_id"
+STORED_WITH = "stored_with_batch"
+BATCH_COLUMNS = (BATCH_ID, STORED_WITH)
 NO_BATCH = -1
+COMPACT_EVERY = 8
 
 _log = logging.getLogger(__name__)
 
 
 class BatchTable:
-    """A table with a partition per batch.
+    """A table that is partitioned by the batch that its rows are stored with.
 
     The progress is looked up once and then kept in memory, so take a new instance for each run.
     With `once_per`, `catch_up` stores only the first batch's row for each value of those columns.
+    New files are sorted by `cluster_by`, and compaction gives each file its own range of it.
     """
 
-    def __init__(self, table: Table, once_per: Sequence[str] = ()):
+    def __init__(self, table: Table, once_per: Sequence[str] = (), cluster_by: Sequence[str] = ()):
         self.table = table
         self.rows_appended = 0
-        self._once_per = list(once_per)
+        self._once_per, self._cluster_by = list(once_per), list(cluster_by)
 
     @cached_property
     def lineage(self) -> Lineage:
@@ -38,50 +46,97 @@ class BatchTable:
 
     @cached_property
     def last_batch(self) -> int:
-        return max((int(partition[BATCH_ID]) for partition in self.table.partitions()), default=NO_BATCH)
+        return max(self._partition_numbers(), default=NO_BATCH)
 
     def target(self, like: DataFrame) -> Target:
         """How to create the table for rows with the columns of `like`."""
-        return Target(self.table, like.withColumn(BATCH_ID, F.lit(NO_BATCH)), [BATCH_ID], self._once_per)
+        numbered = like.withColumns(dict.fromkeys(BATCH_COLUMNS, F.lit(NO_BATCH)))
+        return Target(self.table, numbered, [STORED_WITH], self._once_per)
 
     def read(self, after: int = NO_BATCH) -> DataFrame:
-        """The rows of all batches, or of those `after` one. The files of other batches are not even listed."""
-        return self.table.read().where(f"{BATCH_ID} > {after}").drop(BATCH_ID)
+        """The rows of all batches, or of those `after` one."""
+        return self.read_numbered(after + 1).drop(BATCH_ID)
 
     def read_batch(self, number: int) -> DataFrame:
-        return self.table.read().where(f"{BATCH_ID} = {number}").drop(BATCH_ID)
+        return self.read_numbered(number).where(f"{BATCH_ID} = {number}").drop(BATCH_ID)
+
+    def read_numbered(self, first: int = 0) -> DataFrame:
+        """The rows from the batch `first` on, with their `batch_id`. Earlier partitions are not even listed."""
+        return self.table.read().where(f"{STORED_WITH} >= {first} AND {BATCH_ID} >= {first}").drop(STORED_WITH)
 
     def append(self, rows: DataFrame, number: int) -> None:
         """Store `rows` as the batch `number`, unless that is the last one stored and is only being repeated."""
         if number < self.last_batch:
             raise ValueError(f"{self.table.sql_name} is ahead of its stream's checkpoint; it needs a full refresh")
-        if number == self.last_batch:
-            return
-        written = Observation()
-        self.table.add_partition(rows.observe(written, F.expr("count(*) AS rows")), BATCH_ID, number)
-        row_count = written.get["rows"]
-        self.last_batch, self.rows_appended = number, self.rows_appended + row_count
-        _log.info("batch %d added %d rows to %s", number, row_count, self.table.sql_name)
+        if number > self.last_batch:
+            self._store(self.table, rows, number)
 
     def catch_up(self, source: "BatchTable", plan: Callable[[DataFrame], DataFrame]) -> None:
         """Append, as one batch, what `plan` makes of the batches that `source` has and this table lacks.
 
-        If `source` has started over, so does this table.
+        If `source` has started over, so does this table. It keeps its old rows until the new ones are stored.
         """
         origin = source.lineage.generation
         if origin is None:
             raise ValueError(f"{source.table.sql_name} has no batches for {self.table.name}; refresh it first")
-        resumed = self.lineage.origin == origin
-        if resumed and self.last_batch == source.last_batch:
+        if self.lineage.origin != origin:
+            rows = plan(source.read())
+            with self.table.successor() as draft:
+                self.lineage, self.last_batch = start_over([self.target(rows)._replace(table=draft)], origin), NO_BATCH
+                if source.last_batch > NO_BATCH:
+                    self._store(draft, self._in_buckets(rows, draft), source.last_batch)
+        elif self.last_batch != source.last_batch:
+            new_rows = source.read(after=self.last_batch)
+            rows = self._in_buckets(plan(new_rows), self.table)
+            self.append(self._unseen(rows, new_rows) if self._once_per else rows, source.last_batch)
+
+    def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> None:
+        """Merge the partitions whose files average under half of `target_bytes` into one, in a single step.
+
+        Buckets can keep the files of a large partition small. Such a partition is only merged with others that
+        are together as large, so a row is rewritten a logarithmic number of times.
+        """
+        sizes = {number: (0, 0) for number in self._partition_numbers()}
+        sizes |= {line[STORED_WITH]: (line.bytes, line.files) for line in file_statistics(self.table).collect()}
+        small = [number for number, (size, files) in sizes.items() if 2 * size <= files * target_bytes]
+        small.sort(key=sizes.get)
+        total = sum(sizes[number][0] for number in small)
+        while self._once_per and small and sizes[small[-1]][0] > max(target_bytes, total / 2):
+            total -= sizes[small.pop()][0]
+        files = self.table.bucket_count() or max(ceil(total / target_bytes), 1)
+        if len(small) <= 1 and sum(sizes[number][1] for number in small) <= files:
             return
-        rows = plan(source.read(after=self.last_batch if resumed else NO_BATCH))
-        if not resumed:
-            self.lineage, self.last_batch = start_over([self.target(rows)], origin), NO_BATCH
-        self.append(self._unseen(rows) if self._once_per else rows, source.last_batch)
-
-    def _unseen(self, rows: DataFrame) -> DataFrame:
-        """The table is bucketed by `once_per`, so only the new rows are shuffled, however many are stored."""
-        in_buckets = rows.repartition(self.table.bucket_count(), *self._once_per)
-        if self.last_batch == NO_BATCH:
-            return in_buckets
-        return in_buckets.join(self.table.read().hint("merge"), self._once_per, "left_anti")
+        rows = self.table.read().where(F.col(STORED_WITH).isin(small)).drop(STORED_WITH)
+        merged = [{STORED_WITH: str(number)} for number in sorted(small)]
+        self.table.merge_partitions(self._in_files(rows, files), merged, into=merged[-1])
+        _log.info("merged %d partitions of %s into %d file(s)", len(small), self.table.sql_name, files)
+
+    def _partition_numbers(self) -> list[int]:
+        return [int(partition[STORED_WITH]) for partition in self.table.partitions()]
+
+    def _store(self, table: Table, rows: DataFrame, number: int) -> None:
+        written = Observation()
+        counted = rows.withColumn(BATCH_ID, F.lit(number)).observe(written, F.expr("count(*) AS rows"))
+        table.add_partition(self._sorted(counted), STORED_WITH, number)
+        row_count = written.get["rows"]
+        self.last_batch, self.rows_appended = number, self.rows_appended + row_count
+        _log.info("batch %d added %d rows to %s", number, row_count, self.table.sql_name)
+
+    def _sorted(self, rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions(*self._cluster_by) if self._cluster_by else rows
+
+    def _in_buckets(self, rows: DataFrame, table: Table) -> DataFrame:
+        return rows.repartition(table.bucket_count(), *self._once_per) if self._once_per else rows
+
+    def _in_files(self, rows: DataFrame, files: int) -> DataFrame:
+        if self._once_per:
+            # Spark would drop a plain repartition of a bucketed table, and then scan it without regard to buckets.
+            return rows.repartitionById(files, F.pmod(F.hash(*self._once_per), files))
+        if self._cluster_by:
+            return self._sorted(rows.repartitionByRange(files, *self._cluster_by))
+        return rows.repartition(files)
+
+    def _unseen(self, rows: DataFrame, source_rows: DataFrame) -> DataFrame:
+        """The table is bucketed by `once_per`, so no stored key is shuffled, and only those in the sieve are sorted."""
+        seen = KeySieve(source_rows, self._once_per).passed(self.table.read())
+        return rows.join(seen.hint("merge"), self._once_per, "left_anti")

@@ -6,7 +6,7 @@ of one table thereby carries on to all tables after it.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -46,15 +46,14 @@ class Target(NamedTuple):
 
 
 def resume_or_start_over(targets: Sequence[Target], origin: str) -> Lineage:
-    """The lineage that the targets share. Unless they were filled together from `origin`, all start empty.
+    """The lineage that the targets share. Unless they were filled together from `origin`, all start empty."""
+    return _shared_lineage([target.table for target in targets], origin) or start_over(targets, origin)
 
-    A table that was filled from another source raises instead, so that a mistyped path cannot empty it.
-    """
-    found = [Lineage.of(target.table) for target in targets]
-    for target, (stored, _) in zip(targets, found):
-        if stored not in (None, origin) and not stored.startswith(f"{_GENERATION}_"):
-            raise SourceChanged(f"{target.table.sql_name} holds {stored}; only a full refresh can switch to {origin}")
-    return found[0] if found[0].origin == origin and len(set(found)) == 1 else start_over(targets, origin)
+
+def must_be_replaced(tables: Iterable[Table], origin: str) -> bool:
+    """Whether starting over would empty one of the `tables`, which should then be drafted (see `Warehouse.drafting`)."""
+    tables = list(tables)
+    return _shared_lineage(tables, origin) is None and any(table.exists() for table in tables)
 
 
 def start_over(targets: Sequence[Target], origin: str) -> Lineage:
@@ -66,7 +65,10 @@ def start_over(targets: Sequence[Target], origin: str) -> Lineage:
     return lineage
 
 
-def forget_progress(table: Table) -> None:
-    """Have `table` start over in its next refresh. Until then it stays readable."""
-    if table.exists():
-        table.set_properties({"origin": _FORGOTTEN})
+def _shared_lineage(tables: Sequence[Table], origin: str) -> Lineage | None:
+    """A table that was filled from another source raises, so that a mistyped path cannot replace it."""
+    found = [Lineage.of(table) for table in tables]
+    for table, (stored, _) in zip(tables, found):
+        if stored not in (None, origin) and not stored.startswith(f"{_GENERATION}_"):
+            raise SourceChanged(f"{table.sql_name} holds {stored}; only a full refresh can switch to {origin}")
+    return found[0] if found[0].origin == origin and len(set(found)) == 1 else None

@@ -10,7 +10,7 @@ lacks, so a table that is left out of a run keeps its progress and catches up in
 """
 
 from collections.abc import Callable, Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -21,14 +21,21 @@ from cupel.operators.profile import side_by_side
 from cupel.operators.quality import enforce, rule_counts, split
 from cupel.plans import state
 from cupel.session import run_together
-from cupel.sources.feeds import STATE_FEED, require_columns
+from cupel.sources.feeds import STATE_FEED, require_columns, with_arrival, with_file_details
 from cupel.sources.warehouse import Warehouse
-from cupel.streaming.batches import BATCH_ID, BatchTable
-from cupel.streaming.lineage import Lineage, forget_progress
+from cupel.streaming.batches import BATCH_COLUMNS, COMPACT_EVERY, BatchTable
+from cupel.streaming.lineage import Lineage, must_be_replaced
 from cupel.streaming.trigger import for_each_new_batch
 
 TABLES = ("bronze", "silver", "quarantine", "current", "history", "by_state")
 
+# What is stored for each of them.
+_STORED = {
+    **{name: (name,) for name in TABLES},
+    "bronze": ("bronze", "bronze_quality_log"),
+    "silver": ("silver", "first_rows", "silver_quality_log"),
+    "by_state": ("by_state", "by_state_per_batch"),
+}
 _PER_LOAD = ("delivered_on",)
 
 
@@ -47,34 +54,41 @@ class StateRefresh:
     """Keeps the tables of `warehouse` in step with the feed named `source`.
 
     `after_bronze` gets a batch's number once its bronze rows are stored, before the batch is finished.
+    The small files of the selected tables are merged after every `compact_every` batches.
     """
 
     warehouse: Warehouse
     source: str = state.SOURCE
     now: Column | None = None
     after_bronze: Callable[[int], None] | None = None
+    compact_every: int | None = COMPACT_EVERY
 
     def run(self, feed: DataFrame, tables: Collection[str] = TABLES, full_refresh: bool = False) -> RunReport:
         """Work the new rows of the stream `feed` into the named tables, in dependency order.
 
         A `full_refresh` rebuilds them from the start of their input. A table whose input was rebuilt
-        is rebuilt too, the next time it is selected.
+        is rebuilt too, the next time it is selected. Either way the old rows stay until the new ones are complete.
         """
         if unknown := set(tables) - set(TABLES):
             raise ValueError(f"unknown tables {sorted(unknown)}; choose from {', '.join(TABLES)}")
-        require_columns(feed, STATE_FEED)
-        if full_refresh:
-            for name in tables:
-                forget_progress(self.warehouse["first_rows" if name == "silver" else name])
-        run = _Run(self, tables)
-        if "bronze" in tables:
-            run.read_feed(feed)
-        run.follow_bronze()
+        feed = with_file_details(feed, STATE_FEED)
+        require_columns(with_arrival(feed, STATE_FEED), STATE_FEED)
+        bronze_tables = (self.warehouse[name] for name in _STORED["bronze"])
+        anew = full_refresh or "bronze" in tables and must_be_replaced(bronze_tables, self.source)
+        with self.warehouse.drafting(_stored_for(tables) if anew else ()) as warehouse:
+            run = _Run(replace(self, warehouse=warehouse), tables)
+            if "bronze" in tables:
+                run.read_feed(feed)
+            run.follow_bronze()
         return run.report()
 
+    def compact(self, tables: Collection[str] = TABLES) -> None:
+        """Merge the small files of the named tables between two runs. Rows and progress stay as they are."""
+        _Run(self, tables).compact()
+
     def read(self, name: str) -> DataFrame:
         """A stored table, without the number of the batch that brought each row."""
-        return self.warehouse[name].read().drop(BATCH_ID)
+        return self.warehouse[name].read().drop(*BATCH_COLUMNS)
 
     def dropped_rows(self) -> DataFrame:
         """The first rows that silver refused, with the rules that they break."""
@@ -96,19 +110,20 @@ class _Run:
         warehouse = refresh.warehouse
         self._refresh, self._selected, self._spark = refresh, selected, warehouse.spark
         self._rows_read = 0
-        self._bronze = BatchTable(warehouse["bronze"])
+        self._bronze = BatchTable(warehouse["bronze"], cluster_by=state.CLUSTER_ORDER)
         self._bronze_log = BatchTable(warehouse["bronze_quality_log"])
         self._quarantine = BatchTable(warehouse["quarantine"])
         self._first_rows = BatchTable(warehouse["first_rows"], once_per=state.KEYS)
-        self._silver = BatchTable(warehouse["silver"])
+        self._silver = BatchTable(warehouse["silver"], cluster_by=state.KEYS)
         self._silver_log = BatchTable(warehouse["silver_quality_log"])
-        self._current = BatchTable(warehouse["current"])
-        self._history = BatchTable(warehouse["history"])
+        self._current = BatchTable(warehouse["current"], cluster_by=state.KEYS)
+        self._history = BatchTable(warehouse["history"], cluster_by=state.KEYS)
         self._by_state_per_batch = BatchTable(warehouse["by_state_per_batch"])
 
     def read_feed(self, feed: DataFrame) -> None:
         """Take each new batch of the stream through bronze and on through the other selected tables."""
-        targets = [self._bronze.target(self._as_bronze(feed)), self._bronze_log.target(_bronze_counts(feed))]
+        like = with_arrival(feed, STATE_FEED)
+        targets = [self._bronze.target(self._as_bronze(like)), self._bronze_log.target(_bronze_counts(like))]
         for_each_new_batch(feed, targets, self._store_batch, self._refresh.source)
 
     def follow_bronze(self) -> None:
@@ -122,6 +137,17 @@ class _Run:
         for layer in (second_layer, third_layer):
             run_together(self._spark, *(refresh for name, refresh in layer.items() if name in self._selected))
 
+    def compact(self) -> None:
+        growing = {
+            "bronze": [self._bronze, self._bronze_log],
+            "silver": [self._first_rows, self._silver, self._silver_log],
+            "quarantine": [self._quarantine],
+            "current": [self._current],
+            "history": [self._history],
+            "by_state": [self._by_state_per_batch],
+        }
+        run_together(self._spark, *(table.compact for name in set(self._selected) for table in growing[name]))
+
     def report(self) -> RunReport:
         added = (table.rows_appended for table in (self._bronze, self._silver, self._quarantine))
         return RunReport(self._rows_read, *added)
@@ -130,6 +156,7 @@ class _Run:
         return state.bronze(rows, self._refresh.source, self._refresh.now)
 
     def _store_batch(self, rows: DataFrame, number: int) -> None:
+        rows = with_arrival(rows, STATE_FEED)
         run_together(
             self._spark,
             lambda: self._store_bronze(rows, number),
@@ -138,6 +165,8 @@ class _Run:
         if self._refresh.after_bronze:
             self._refresh.after_bronze(number)
         self.follow_bronze()
+        if self._refresh.compact_every and (number + 1) % self._refresh.compact_every == 0:
+            self.compact()
 
     def _store_bronze(self, rows: DataFrame, number: int) -> None:
         if number != self._bronze.last_batch:
@@ -170,6 +199,10 @@ class _Run:
             table.overwrite(side_by_side([parts.read()], ["state", "status"]), properties={"origin": origin})
 
 
+def _stored_for(tables: Collection[str]) -> list[str]:
+    return [stored for name in TABLES if name in tables for stored in _STORED[name]]
+
+
 def _bronze_counts(feed: DataFrame) -> DataFrame:
     return rule_counts(feed, state.BRONZE_RULES, by=_PER_LOAD)
 

@@ -19,6 +19,7 @@ FILES = {"file_name": "string", "arrived_at": "timestamp_ntz", "file_text": "str
 
 _ARROW_TYPES = {
     "string": pa.string(),
+    "boolean": pa.bool_(),
     "int": pa.int32(),
     "bigint": pa.int64(),
     "double": pa.float64(),
@@ -136,7 +137,7 @@ def _odd_files(count: int) -> list[tuple]:
         names = [name.title() for name in header] if number % 2 else header
         texts.append(draw.choice(["", "﻿", "\n"]) + csv_text([names, *records], draw.choice(["\n", "\r\n"])))
     texts += ["", "customer_id,country", texts[0]] if count else []
-    return [(f"customers_{number}.csv", midnight(draw.randrange(0, 90, 15)), text) for number, text in enumerate(texts)]
+    return [(f"accounts_{number}.csv", midnight(draw.randrange(0, 90, 15)), text) for number, text in enumerate(texts)]
 
 
 def _arrow(columns: Mapping[str, str], rows: Iterable) -> pa.Table:

@@ -49,7 +49,7 @@ def test_captures_log_each_change_once(warehouse, state, monkeypatch):
     assert capture_changes(warehouse, "accounts", ["key"]).count() == 0
     warehouse["accounts"].overwrite(state({"b": 1.0}))
     with monkeypatch.context() as patch, pytest.raises(Interrupted):
-        patch.setattr(Table, "set_properties", interrupt)
+        patch.setattr(Table, "overwrite", interrupt)
         capture_changes(warehouse, "accounts", ["key"])
     assert capture_after({"b": 1.0, "c": 1.0}) == [("a", "delete"), ("c", "insert")]
     assert rows_of(warehouse["accounts_changes"].read(), "capture_no", "key") == [(1, "b"), (2, "a"), (2, "c")]

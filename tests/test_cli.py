@@ -50,7 +50,14 @@ def test_reports_merges_and_streams_of_the_country_layout(cupel, warehouse, inbo
     assert "|0.5 " in cupel("country-model", inbox.folder, "--test-from", day(1))
     cupel("country-merge", inbox.folder, "--first", day(0), "--last", day(2))
     assert values_of(warehouse["merged_silver"].read(), "customer_id") == ["A", "C"]
+    assert "|DE " in cupel("country-watch", inbox.folder)
     assert "|DE " in cupel("country-refresh", inbox.folder)
+    assert cupel("--rows", 0, "country-changes", "dim_type1").count("insert\t") == 2
+    assert cupel("country-changes", "bronze").count("insert") == 3
+    assert cupel("as-of", "live_dim_type2", "--at", day(1)).count("Ulmby") == 1
+    cupel("time-join", "live_dim_type2", inbox.folder)
+    assert values_of(warehouse["live_dim_type2_joined"].read(), "version.country") == [None, "DE", "US"]
+    cupel("compact", "live_bronze")
 
 
 def test_csv_files_reach_gold(cupel, warehouse, tmp_path):

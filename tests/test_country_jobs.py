@@ -1,17 +1,20 @@
+import os
+
+import pyarrow.parquet as pq
 import pytest
 
 from cupel.jobs import country_bronze, country_build, country_silver
 from cupel.operators.quality import RuleViolation
 from cupel.plans import country
 from cupel.queries import country_tables
-from cupel.sources.feeds import COUNTRY_ACCOUNT, COUNTRY_FEED, SchemaMismatch, with_arrival
+from cupel.sources.feeds import COUNTRY_ACCOUNT, COUNTRY_FEED, SchemaMismatch, UnorderedSource, with_arrival
 from tests.compare import assert_matches_sql, files_of, rows_of, values_of
-from tests.made_up import country_feed, country_row, day
+from tests.made_up import country_feed, country_row, day, midnight
 
 
 def test_a_source_of_bare_accounts_gets_audit_columns_and_loses_rows_without_id_or_country(spark, warehouse):
     rows = [country_row(1, "A"), country_row(2, "B"), country_row(3, ""), country_row(4, None)]
-    accounts = country_feed(spark, *rows, country_row(5, country=None)).select(*COUNTRY_ACCOUNT)
+    accounts = country_feed(spark, *rows, country_row(5, "D", country=None)).select(*COUNTRY_ACCOUNT)
     audit = country_bronze.load(warehouse["bronze"], with_arrival(accounts, COUNTRY_FEED))
     bronze = warehouse["bronze"].read()
     assert values_of(bronze.dropna(), "customer_id") == ["", "A", "B"]
@@ -63,6 +66,49 @@ def test_the_build_stores_the_same_tables_each_time(spark, warehouse, odd_dir):
     assert counts["valid_country_code"].passed == warehouse["silver"].read().count()
 
 
+def test_builds_from_a_source_without_history_keep_their_versions(spark, warehouse):
+    def build(on: int, *rows: dict) -> list[tuple]:
+        country_build.build(warehouse, country_feed(spark, *rows).select(*COUNTRY_ACCOUNT), clock=midnight(on))
+        return rows_of(warehouse["dim_type2"].read(), "customer_id", "city", "effective_start_date", "is_current")
+
+    build(0, country_row(1, "A", city="Old"), country_row(2, "B"))
+    expected = [("A", "New", midnight(1), True), ("A", "Old", midnight(0), False), ("B", "Ulmby", midnight(0), True)]
+    assert build(1, country_row(1, "A", city="New")) == build(2, country_row(1, "A", city="New")) == expected
+    assert values_of(warehouse["dim_type1"].read(), "city") == ["New", "Ulmby"]
+    with pytest.raises(ValueError, match="after this build's clock"):
+        build(1, country_row(1, "A"))
+
+
+def test_differing_rows_of_an_account_without_any_order_are_refused(spark):
+    accounts = country_feed(spark, country_row(1, city="x"), country_row(2, city="y")).select(*COUNTRY_ACCOUNT)
+    with pytest.raises(UnorderedSource, match="account A.*record_id"):
+        with_arrival(accounts, COUNTRY_FEED)
+
+
+@pytest.mark.parametrize("file_format", ["parquet", "json"])
+def test_bare_rows_are_numbered_by_file_time_then_path_then_place(spark, tmp_path, file_format):
+    for first, name, written in [(0, "z", 1000), (50, "a", 2000), (100, "b", 2000)]:
+        spark.range(first, first + 50, numPartitions=1).write.save(str(tmp_path / name), file_format)
+        for path in (tmp_path / name).iterdir():
+            os.utime(path, (written, written))
+    rows = with_arrival(spark.read.load(f"{tmp_path}/*", file_format), COUNTRY_FEED)
+    assert [row.id for row in rows.orderBy("record_id").collect()] == list(range(150))
+    assert str(rows.where("id = 0").first().received_at) == "1970-01-01 00:16:40"
+
+
+def test_the_footers_of_the_built_tables_let_a_filter_on_one_account_skip_most_rows(spark, warehouse):
+    rows = [country_row(n, f"C{n * 7919 % 1000:03}", on=n % 3, city=str(n)) for n in range(3000)]
+    country_build.build(warehouse, country_feed(spark, *rows))
+    assert warehouse["bronze"].partition_columns() == ["load_date"]
+    for name in ("bronze", "silver", "dim_type1", "dim_type2"):
+        read = 0
+        for footer in (pq.read_metadata(path.removeprefix("file://")) for path in files_of(warehouse[name])):
+            for group in map(footer.row_group, range(footer.num_row_groups)):
+                span = group.column(footer.schema.names.index("customer_id")).statistics
+                read += group.num_rows * (span.min <= "C400" <= span.max)
+        assert 0 < read <= 0.3 * warehouse[name].read().count()
+
+
 def test_the_build_names_every_wrong_column_before_it_writes(spark, warehouse):
     feed = country_feed(spark, country_row(1))
     with pytest.raises(SchemaMismatch, match="email is missing.*quantity is string, expected int"):

@@ -6,13 +6,15 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
-from cupel.operators.history import History, as_of
+from cupel.operators.history import END, IS_CURRENT, START, History, as_of
 from cupel.plans import country
 from cupel.queries import country_tables
+from cupel.session import materialize
 from tests.compare import assert_matches_sql, assert_same_frames, in_order, rows_of
 from tests.made_up import frame
 
 COLUMNS = {"key": "string", "at": "int", "tiebreak": "int", "city": "string", "note": "string"}
+VERSION = {**COLUMNS, START: "int", END: "int", IS_CURRENT: "boolean"}
 HISTORY = History(keys=["key"], sequence_by=["at", "tiebreak"], tracked=["city"], min_hot_rows=0)
 
 
@@ -81,10 +83,37 @@ def test_the_sliced_country_dimension_matches_its_sql(spark, request, source):
     assert_matches_sql(versions, country_tables.DIM_TYPE2_SQL, folder)
 
 
-def test_update_with_late_changes_equals_a_new_build(spark):
+def test_corrections_for_late_changes_are_just_what_differs_from_a_new_build(spark):
     changes = random_changes(1, 0.6)
-    old, new, log = (frame(spark, COLUMNS, part) for part in (changes[:-150], changes[-150:], changes))
-    assert_same_frames(HISTORY.update(HISTORY.build(old), log, new), HISTORY.build(log))
+    old, new, log = (frame(spark, COLUMNS, part) for part in (changes[:-200], changes[-200:], changes))
+    before, after = ({(row[0], row[5]): row for row in versions_by_hand(part)} for part in (changes[:-200], changes))
+    found = {(row[0], row[5]): row for row in rows_of(HISTORY.corrections(HISTORY.build(old), log, new), *VERSION)}
+    assert {place for place, row in found.items() if row[-1] is None} == before.keys() - after.keys() != set()
+    assert {row for row in found.values() if row[-1] is not None} == set(after.values()) - set(before.values())
+
+
+def test_snapshots_extend_the_versions_like_a_log(spark):
+    draw, versions, log = random.Random(0), HISTORY.build(frame(spark, COLUMNS, [])), []
+    for at in range(4):
+        snapshot = [(draw.choice([None, *"abcdefghij"]), at, n, draw.choice([None, "x"]), str(n)) for n in range(12)]
+        log += snapshot
+        versions = materialize(HISTORY.extend(versions, frame(spark, COLUMNS, snapshot)), "versions")
+    repeated = HISTORY.extend(versions, frame(spark, COLUMNS, snapshot))
+    assert rows_of(versions) == rows_of(repeated) == versions_by_hand(log)
+
+
+@pytest.mark.parametrize("slices", [1, 64])
+def test_each_event_gets_the_version_that_held_at_its_instant(spark, slices):
+    versions = [version for version in versions_by_hand(random_changes(2, 0.9)) if version[3] != "y"]
+    events = [(key, at) for key in (None, "hot", "warm", "7", "unknown") for at in (None, -1, 3, *range(160))]
+    stored, asked = frame(spark, VERSION, versions), frame(spark, {"key": "string", "seen": "int"}, events)
+
+    def note_at(key: str | None, at: int | None) -> str | None:
+        held = (v for v in versions if v[0] == key and at is not None and v[5] <= at and (v[6] is None or at < v[6]))
+        return next((version[4] for version in held), None)
+
+    found = replace(HISTORY, slices=slices).look_up(stored, asked, "seen", ["note"])
+    assert rows_of(found) == in_order((*event, note_at(*event)) for event in events)
 
 
 def test_no_changes_give_no_versions(spark):

@@ -4,6 +4,7 @@ from functools import partial
 
 import pytest
 
+from cupel.plans.landing import AUDIT
 from cupel.queries import (
     country_layout,
     country_quality,
@@ -25,6 +26,7 @@ WITH_SQL = {
     country_tables.dim_type1: country_tables.DIM_TYPE1_SQL,
     country_tables.dim_type2: country_tables.DIM_TYPE2_SQL,
     country_tables.dim_as_of: country_tables.DIM_AS_OF_SQL,
+    country_tables.dim_time_join: country_tables.DIM_TIME_JOIN_SQL,
     country_tables.sales: country_tables.SALES_SQL,
     country_tables.sales_view: country_tables.SALES_VIEW_SQL,
     country_tables.silver_changes: country_tables.SILVER_CHANGES_SQL,
@@ -37,6 +39,7 @@ WITH_SQL = {
     country_streams.rejects: country_tables.REJECTS_SQL,
     country_streams.running_sales: country_streams.RUNNING_SALES_SQL,
     country_streams.dim_type1: country_tables.DIM_TYPE1_SQL,
+    country_streams.dim_type1_changes: country_streams.DIM_TYPE1_CHANGES_SQL,
     country_streams.dim_type2: country_tables.DIM_TYPE2_SQL,
     state_tables.bronze: state_tables.BRONZE_SQL,
     state_tables.silver: state_tables.SILVER_SQL,
@@ -57,7 +60,6 @@ WITH_SQL = {
     state_runs.restart_after_stop: state_runs.STORED_PER_LOAD_SQL,
     state_runs.rule_metrics_stream: state_runs.RULE_METRICS_SQL,
     state_runs.task_chain: state_runs.TASK_CHAIN_SQL,
-    landing.streamed_bronze: landing.BRONZE_SQL,
     landing.malformed_records: landing.MALFORMED_RECORDS_SQL,
     landing.file_log: landing.FILE_LOG_SQL,
     landing.country_sales: landing.COUNTRY_SALES_SQL,
@@ -72,12 +74,43 @@ def folder(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def on_all_folders(spark, small_dir, odd_dir, empty_dir):
+    """Runs a check of a folder on all three side by side."""
+    return lambda check: run_together(spark, *(partial(check, folder) for folder in (small_dir, odd_dir, empty_dir)))
+
+
 @pytest.mark.parametrize("query", WITH_SQL, ids=lambda query: f"{query.__module__.rpartition('.')[2]}.{query.__name__}")
-def test_query_matches_its_sql(spark, small_dir, odd_dir, empty_dir, query):
-    def compare(folder: str) -> None:
-        assert_matches_sql(query(spark, folder), WITH_SQL[query], folder)
+def test_query_matches_its_sql(spark, on_all_folders, query):
+    on_all_folders(lambda folder: assert_matches_sql(query(spark, folder), WITH_SQL[query], folder))
+
+
+def test_compaction_amid_a_stream_keeps_the_rows_and_leaves_one_file(spark, on_all_folders):
+    def check(folder: str) -> None:
+        report = state_runs.stream_compaction(spark, folder)
+        contents = report.select("table_name", "row_count", "accounts")
+        assert_matches_sql(contents, state_runs.COMPACTED_CONTENTS_SQL, folder)
+        for line in report.collect():
+            assert line.files_after == min(line.row_count, 1) == min(line.bytes_after, 1) <= line.files_appended
+            assert line.table_name != "bronze" or line.files_appended >= min(line.row_count, 12)
+
+    on_all_folders(check)
+
+
+def test_a_filter_on_one_account_skips_most_of_each_built_table(spark, medium_dir, empty_dir):
+    reports = [partial(country_layout.built_tables_clustering, spark, folder) for folder in (medium_dir, empty_dir)]
+    filled, empty = run_together(spark, *reports)
+    assert filled.where("rows_read > 0 AND skipped_share > 0.6").count() == 6
+    assert rows_of(empty, "row_count", "skipped_share") == [(0, None)] * 6
 
-    run_together(spark, *(partial(compare, folder) for folder in (small_dir, odd_dir, empty_dir)))
+
+def test_streamed_bronze_has_its_fixed_columns_and_those_that_the_files_add(spark, on_all_folders, odd_dir):
+    def check(folder: str) -> None:
+        bronze = landing.streamed_bronze(spark, folder)
+        assert_matches_sql(bronze.select(*COUNTRY_ACCOUNT, *AUDIT), landing.FIXED_BRONZE_COLUMNS_SQL, folder)
+        assert "rescued_fields" in bronze.columns and (folder != odd_dir or "zip_code" in bronze.columns)
+
+    on_all_folders(check)
 
 
 def test_compaction_keeps_the_totals_and_leaves_a_file_per_date(spark, folder):
@@ -97,18 +130,28 @@ def test_the_layout_report_covers_all_of_bronze_for_each_column(spark, folder):
     assert report.where("skipped_share <= 0.5").count() == 0
 
 
-def test_silver_is_complete_after_each_nightly_merge(spark, folder):
-    report = country_layout.silver_cluster_upkeep(spark, folder)
-    sql = f"""{country_tables.COUNTRY_LAYERS_SQL}
-        SELECT $night, count(*), sum(sales_amount) FROM (
-            SELECT DISTINCT ON (customer_id) * FROM cleansed WHERE email_valid AND load_date <= $night
+def test_every_load_is_merged_and_upkeep_leaves_no_range_due(spark, on_all_folders):
+    layers = country_tables.COUNTRY_LAYERS_SQL
+    periods_sql = f"""{layers} SELECT min(load_date), max(load_date) FROM bronze
+        GROUP BY date_trunc('month', load_date), load_date = (SELECT max(load_date) FROM bronze)
+    """
+    silver_sql = f"""{layers}
+        SELECT $1, $2, count(*), sum(sales_amount), 0 FROM (
+            SELECT DISTINCT ON (customer_id) * FROM cleansed WHERE email_valid AND load_date <= $2
             ORDER BY ingestion_timestamp DESC, record_id DESC
         ) WHERE country_valid
     """
-    with duck(folder) as connection:
-        nights = connection.execute("SELECT DISTINCT delivered_on FROM country_feed ORDER BY 1 DESC LIMIT 3").fetchall()
-        expected = [connection.execute(sql, {"night": night}).fetchone() for (night,) in nights]
-    assert_same_rows(rows_of(report, "load_date", "silver_rows", "total_sales"), expected)
+
+    def check(folder: str) -> None:
+        report = country_layout.silver_cluster_upkeep(spark, folder)
+        with duck(folder) as connection:
+            periods = connection.execute(periods_sql).fetchall()
+            expected = [connection.execute(silver_sql, period).fetchone() for period in periods]
+        found = rows_of(report, "first_load", "load_date", "silver_rows", "total_sales", "ranges_still_due")
+        assert_same_rows(found, expected)
+        assert not periods or report.where("ranges_rewritten > 0 AND files_rewritten > 0").count() >= 3
+
+    on_all_folders(check)
 
 
 def test_the_evolved_schema_holds_every_value_of_the_files(spark, folder):

@@ -79,6 +79,21 @@ def test_a_full_refresh_rebuilds_the_selection_and_what_follows_it(refresh, inbo
     assert_holds_both_deliveries(refresh)
 
 
+def test_a_failed_full_refresh_leaves_the_old_rows_and_progress(spark, refresh, inbox):
+    before, names = stored_files(refresh), spark.catalog.listTables(refresh.warehouse.schema)
+    with pytest.raises(Interrupted):
+        StateRefresh(refresh.warehouse, after_bronze=interrupt).run(inbox.deliver(*SECOND), full_refresh=True)
+    assert stored_files(refresh) == before and spark.catalog.listTables(refresh.warehouse.schema) == names
+    assert refresh.run(inbox.stream) == RunReport(4, 4, 1, 1)
+
+
+def test_tables_that_lag_behind_a_compaction_get_each_row_once(refresh, inbox):
+    StateRefresh(refresh.warehouse, compact_every=2).run(inbox.deliver(*SECOND), ["bronze", "silver"])
+    assert len(stored_files(refresh)["bronze"]) == len(stored_files(refresh)["silver"]) == 1
+    refresh.run(inbox.stream)
+    assert_holds_both_deliveries(refresh)
+
+
 def test_a_restart_repeats_only_the_batch_that_was_stopped(refresh, inbox):
     with pytest.raises(Interrupted):
         StateRefresh(refresh.warehouse, after_bronze=interrupt).run(inbox.deliver(*SECOND))

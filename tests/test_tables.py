@@ -149,6 +149,14 @@ def test_a_warehouse_is_found_again_by_its_schema(spark, tmp_path, rows):
     table.replace_partitions(rows((2, "a")))
     assert values_of(spark.sql(f"SELECT n FROM {SESSION_CATALOG}.{schema}.numbers"), "n") == [2]
     assert len(list(folder.glob("numbers/*/part=a/*.parquet"))) == 2
+    table.merge_partitions(rows((3, "b")).drop("part"), [], into={"part": "b"})
+    assert rows_of(table.read()) == [(2, "a"), (3, "b")]
+
+
+def test_another_catalog_is_refused_before_anything_is_written(spark, tmp_path):
+    with pytest.raises(ValueError, match="only spark_catalog"):
+        Warehouse.open(spark, "elsewhere", "sales", str(tmp_path / "sales"))
+    assert not list(tmp_path.iterdir())
 
 
 @pytest.mark.parametrize("text", [None, "", "it's", "back\\slash\\", "${env:HOME}", "line\nbreak", "100%_\\%"])
