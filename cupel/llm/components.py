@@ -8,6 +8,7 @@ on the map side, and the join that hands it out is one whose hot keys Spark spli
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cupel.llm.joins import join_summary
 from cupel.session import materialize
 
 
@@ -27,7 +28,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _large_star(pointers: DataFrame) -> DataFrame:
     """Point each node's greater neighbours at its least neighbour."""
     least = pointers.groupBy(F.col("node").alias("component")).agg(F.min("component").alias("least"))
-    joined = pointers.join(least, "component", "left")
+    joined = join_summary(pointers, least, "component", "left")
     return joined.select("node", F.coalesce("least", "component").alias("component")).distinct()
 
 
@@ -35,7 +36,8 @@ def _small_star(pointers: DataFrame) -> DataFrame:
     """Point each node and its lesser neighbours at the least of those."""
     least = pointers.groupBy("node").agg(F.min("component").alias("least"))
     moved = F.when(F.col("component") == F.col("least"), F.col("node")).otherwise(F.col("component"))
-    return pointers.join(least, "node").select(moved.alias("node"), F.col("least").alias("component")).distinct()
+    joined = join_summary(pointers, least, "node")
+    return joined.select(moved.alias("node"), F.col("least").alias("component")).distinct()
 
 
 def _forms_stars(pointers: DataFrame) -> bool:

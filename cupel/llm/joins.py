@@ -1,18 +1,19 @@
-"""Join narrow per-document results to the documents without moving the texts, where size allows."""
+"""Joins that leave the texts where they are if size allows, and that bear a hot key."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A hash table of this many rows of a few numbers each stays below about 100 MB.
-BROADCAST_ROWS = 1_000_000
+from cupel.functions.frames import broadcast_if_small
 
 
-def broadcast_if_small(stored: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
-    """Mark narrow rows for broadcast if there are at most `limit`. More of them are joined by a shuffle.
+def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join `rows` to an aggregate by `key` in such a way that a hot key is spread over many tasks.
 
-    The rows are counted, so they should come straight from files.
+    Spark splits a hot key only if both sides come straight from a shuffle. It would leave the aggregate where it
+    was computed, so the key is hidden behind an expression.
     """
-    return F.broadcast(stored) if stored.count() <= limit else stored
+    same_key = F.greatest(key, key) == F.greatest("_key", "_key")
+    return rows.join(summary.withColumnRenamed(key, "_key"), same_key, how).drop("_key")
 
 
 def with_ids(docs: DataFrame, stored_ids: DataFrame) -> DataFrame:

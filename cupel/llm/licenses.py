@@ -14,9 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cupel.functions.frames import small_frame
+from cupel.functions.frames import BROADCAST_ROWS, small_frame
 from cupel.llm.columns import all_matches, gram_hashes, let, once, or_empty
-from cupel.llm.joins import BROADCAST_ROWS
 from cupel.llm.license_templates import TEMPLATES, Template
 
 # Letters and digits, where everything beyond ASCII counts as a letter.

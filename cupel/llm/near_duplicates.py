@@ -15,12 +15,12 @@ from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cupel.llm.blocks import binary_array, text_blocks
 from cupel.llm.components import connected_components
-from cupel.llm.joins import with_ids, without_ids
+from cupel.llm.joins import join_summary, with_ids, without_ids
 from cupel.llm.sketches import HashedSets, band_keys, shingle_set
 from cupel.operators.dedup import first_per_key
 from cupel.session import materialize
@@ -96,7 +96,7 @@ def _bucket_sharers(sketched: DataFrame) -> DataFrame:
     """The documents that share a bucket, with those `buckets` and the sum of their sizes as `centrality`."""
     places = sketched.select("doc_id", F.explode("buckets").alias("bucket"))
     shared = places.groupBy("bucket").count().where("count > 1")
-    by_document = places.join(shared, "bucket").groupBy("doc_id")
+    by_document = join_summary(places, shared, "bucket").groupBy("doc_id")
     return by_document.agg(F.collect_set("bucket").alias("buckets"), F.sum("count").alias("centrality"))
 
 
@@ -105,13 +105,15 @@ def _components(docs: DataFrame, sharers: DataFrame, similarity: Similarity) ->
     places = sharers.select("doc_id", "centrality", F.explode("buckets").alias("bucket"))
 
     centres = places.groupBy("bucket").agg(F.max(F.struct("centrality", "doc_id")).alias("centre"))
-    chosen = places.join(centres, "bucket").groupBy("doc_id").agg(F.max("centre")["doc_id"].alias("other_id"))
+    by_document = join_summary(places, centres, "bucket").groupBy("doc_id")
+    chosen = by_document.agg(F.max("centre")["doc_id"].alias("other_id"))
     settled = connected_components(_confirmed(chosen.where("doc_id <> other_id"), texts, similarity))
 
-    grouped = sharers.join(settled, F.col("doc_id") == F.col("node"), "left")
-    members = grouped.select("doc_id", F.coalesce("component", "doc_id").alias("group"), F.explode("buckets").alias("bucket"))
-    mixed = members.groupBy("bucket").agg((F.min("group") < F.max("group")).alias("mixed")).where("mixed")
-    unsettled = members.join(mixed, "bucket", "left_semi").select("doc_id", "group").distinct()
+    members = sharers.join(settled, F.col("doc_id") == F.col("node"), "left").select(
+        "doc_id", F.coalesce("component", "doc_id").alias("group"), F.explode("buckets").alias("bucket")
+    )
+    mixed = members.groupBy("bucket").agg(_spans_groups().alias("mixed")).where("mixed")
+    unsettled = join_summary(members, mixed, "bucket", "left_semi").select("doc_id", "group").distinct()
     proposed = _prefix_filtered(texts.join(unsettled, "doc_id"), similarity)
     return connected_components(settled.union(_confirmed(proposed, texts, similarity)))
 
@@ -126,10 +128,11 @@ def _prefix_filtered(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """
     percent = similarity.percent
     sets = materialize(_hashed_sets(texts, similarity.words), "shingles")
-    held = sets.select("doc_id", "group", F.size("shingles").cast("long").alias("size"), F.explode("shingles").alias("shingle"))
-    tallies = held.groupBy("shingle").agg(F.count("*").alias("holders"), (F.min("group") < F.max("group")).alias("shared"))
+    sized = sets.withColumn("size", F.size("shingles").cast("long"))
+    held = sized.select("doc_id", "group", "size", F.explode("shingles").alias("shingle"))
+    tallies = held.groupBy("shingle").agg(F.count("*").alias("holders"), _spans_groups().alias("shared"))
     frequent_first = Window.partitionBy("doc_id").orderBy(F.desc("holders"), "shingle")
-    ranked = held.join(tallies.where("shared"), "shingle").select(
+    ranked = join_summary(held, tallies.where("shared"), "shingle").select(
         *held.columns, F.row_number().over(frequent_first).cast("long").alias("remaining")
     )
     prefixes = materialize(ranked.where(100 * F.col("remaining") >= percent * F.col("size")), "prefixes")
@@ -142,14 +145,19 @@ def _prefix_filtered(texts: DataFrame, similarity: Similarity) -> DataFrame:
         F.min("other_size").alias("least_size"), F.max("other_remaining").alias("most_remaining")
     )
 
-    def could_suffice(remaining: str, size: str):
+    def could_suffice(remaining: str, size: str) -> Column:
         needed = percent * (F.col("size") + F.greatest("size", size))
         return (100 + percent) * F.least("remaining", remaining) >= needed
 
     across = smaller.join(offers, "shingle").where(F.col("group") != F.col("other_group"))
     met = across.where(could_suffice("most_remaining", "least_size")).join(larger, ["shingle", "other_group"])
-    is_smaller = F.struct("size", "doc_id") < F.struct(F.col("other_size").alias("size"), F.col("other_id").alias("doc_id"))
-    return met.where(is_smaller & could_suffice("other_remaining", "other_size")).select("doc_id", "other_id").distinct()
+    is_smaller = F.expr("size < other_size OR size = other_size AND doc_id < other_id")
+    proposed = met.where(is_smaller & could_suffice("other_remaining", "other_size"))
+    return proposed.select("doc_id", "other_id").distinct()
+
+
+def _spans_groups() -> Column:
+    return F.min("group") < F.max("group")
 
 
 def _hashed_sets(texts: DataFrame, words: int) -> DataFrame:

@@ -3,11 +3,12 @@
 from collections.abc import Mapping
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cupel.functions.frames import broadcast_if_small
 from cupel.functions.ranges import range_index
-from cupel.llm.joins import broadcast_if_small
+from cupel.llm.columns import indexes
 from cupel.session import materialize, shuffle_partitions
 
 MAX_LENGTH = 4096
@@ -45,7 +46,7 @@ def pack(
     np.add.at(members, np.searchsorted(bounds, list(histogram)), np.fromiter(histogram.values(), np.int64))
     first_batches = np.cumsum([0, *(-(-members // capacities))]).tolist()
 
-    def of_bucket(values: list[int]):
+    def of_bucket(values: list[int]) -> Column:
         return F.lit(values)[F.col("bucket")]
 
     bucketed = filled.withColumn("bucket", range_index(F.col("n_tokens") - 1, bounds))
@@ -59,6 +60,21 @@ def pack(
     return placed.unionByName(pieces.where("n_tokens = 0"), allowMissingColumns=True)
 
 
+def fill_batches(placed: DataFrame, encoded: DataFrame, pad_id: int, max_length: int = MAX_LENGTH) -> DataFrame:
+    """One row per batch of `pack`, with the padded `input_ids` and the `doc_ids` and true `lengths` of its slots.
+
+    `encoded` holds the `token_ids` of each `doc_id` once. The token budget bounds the size of a row.
+    """
+    count = F.ceil(F.size("token_ids") / max_length).cast("int")
+    pieces = F.transform(indexes(count), lambda piece: F.slice("token_ids", piece * max_length + 1, max_length))
+    tokens = encoded.select(F.col("doc_id").alias("of"), F.posexplode(pieces).alias("part", "ids"))
+    filled = placed.join(tokens, F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("piece") == F.col("part")))
+    padded = F.concat("ids", F.array_repeat(F.lit(pad_id), F.col("padded_length") - F.size("ids"))).alias("ids")
+    slots = F.sort_array(F.collect_list(F.struct("slot", "doc_id", "n_tokens", padded))).alias("slots")
+    batches = filled.groupBy("batch_id").agg(slots)
+    return batches.selectExpr("batch_id", "slots.ids AS input_ids", "slots.doc_id AS doc_ids", "slots.n_tokens AS lengths")
+
+
 def optimal_bounds(histogram: Mapping[int, int], buckets: int) -> list[int]:
     """The ascending padded lengths of at most `buckets` buckets that need the least padding for `histogram`.
 

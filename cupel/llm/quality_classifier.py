@@ -5,8 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cupel.functions.frames import broadcast_if_small
 from cupel.llm import ngram_model
-from cupel.llm.joins import broadcast_if_small, without_ids
+from cupel.llm.joins import without_ids
 from cupel.llm.ngram_model import VOCABULARY_SIZE, NgramModel
 from cupel.session import materialize
 

@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cupel.functions.frames import small_frame
+from cupel.functions.frames import BROADCAST_ROWS, small_frame
 from cupel.llm import bpe, licenses, near_duplicates, packing, pii, quality_classifier, quality_rules, url_filter
 from cupel.llm.bpe_vocabulary import read_vocabulary
 from cupel.llm.joins import with_ids
 from cupel.llm.license_templates import CORE_NAMES
+from cupel.session import materialize
 from cupel.sources.feeds import read_source
 
 URL_RULES = (
@@ -25,7 +26,10 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def trusted_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The rows of `docs` that the folder's `labels` give a quality of 1."""
-    return with_ids(docs, read_source(spark, folder, "labels").where("quality = 1"))
+    labels = read_source(spark, folder, "labels").where("quality = 1")
+    trusted = with_ids(docs, labels)
+    # Training reads them several times. Picking them anew is cheap only while it takes no shuffle.
+    return trusted if labels.count() <= BROADCAST_ROWS else materialize(trusted, "trusted")
 
 
 def license_scan(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cupel.llm.columns import let, or_empty
 from cupel.llm.components import connected_components
+from cupel.llm.joins import join_summary
 from cupel.llm.urls import address, host_of, host_suffixes, path_of, resolved
 from cupel.session import materialize
 
@@ -93,4 +94,4 @@ def _blocked_aliases(judged: DataFrame, edges: DataFrame, rules: DataFrame) -> D
     ruled = judged.select("url", "action").union(ends.select("url", "action")).where("action IS NOT NULL")
     classes = ruled.join(members, address("url") == F.col("node")).groupBy("component")
     decided = classes.agg(F.bool_and(F.col("action") == BLOCK).alias("blocked"), F.min("url").alias("blocked_via"))
-    return members.join(decided.where("blocked"), "component").select("node", "blocked_via")
+    return join_summary(members, decided.where("blocked"), "component").select("node", "blocked_via")

@@ -1,9 +1,13 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from cupel.functions.frames import small_frame
 from cupel.llm.components import connected_components
+from cupel.llm.joins import join_summary
+from cupel.session import side_session
+from tests.compare import values_of
 
 
 def least_reachable(edges):
@@ -41,3 +45,18 @@ def test_equals_union_find(spark, shape):
 def test_loops_repeats_and_null_ends_are_ignored(spark):
     assert components_of(spark, [(1, 1), (2, None), (None, None), (3, 4), (4, 3)]) == {4: 3}
     assert components_of(spark, []) == {}
+
+
+def test_the_join_that_hands_out_an_aggregate_splits_a_hot_key(spark):
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": False,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.shuffle.partitions": 50,
+    }
+    rows = side_session(spark, settings).range(90_000, numPartitions=8).selectExpr("id", "if(id % 3 = 0, -1, id) AS key")
+    joined = join_summary(rows, rows.groupBy("key").count(), "key")
+    per_task = joined.groupBy(F.spark_partition_id()).agg(F.expr("count_if(id % 3 = 0 AND count = 30000) AS hot"))
+    hot_rows = values_of(per_task, "hot")
+    assert sum(hot_rows) == 30_000 and max(hot_rows) < 10_000

@@ -1,10 +1,10 @@
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from cupel.llm import joins, queries
+from cupel.llm import queries
 from cupel.session import materialize
-from tests.compare import plan_of, rows_of, values_of
-from tests.llm.corpus import docs_of, document_table, edited, prose, write_folder
+from tests.compare import rows_of, values_of
+from tests.llm.corpus import document_table, edited, prose, write_folder
 
 
 def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_path):
@@ -38,11 +38,3 @@ def test_an_empty_table_runs_through(spark, empty_corpus):
 
 def test_of_odd_rows_only_prose_of_ten_words_or_more_is_packed(spark, odd_corpus):
     assert set(values_of(corpus_pipeline.run(spark, odd_corpus), "doc_id")) == {13, 14}
-
-
-def test_ids_beyond_the_limit_are_not_broadcast(spark):
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    docs, ids = docs_of(session, "abc"), session.range(3).toDF("doc_id")
-    assert "Broadcast" in plan_of(docs.join(joins.broadcast_if_small(ids, limit=3), "doc_id"))
-    assert "Broadcast" not in plan_of(docs.join(joins.broadcast_if_small(ids, limit=2), "doc_id"))

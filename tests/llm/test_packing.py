@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cupel.functions.frames import small_frame
 from cupel.llm import queries
-from cupel.llm.packing import optimal_bounds, pack
+from cupel.llm.packing import fill_batches, optimal_bounds, pack
 from tests.compare import rows_of
 
 
@@ -67,6 +67,17 @@ def test_empty_null_and_repeated_rows(spark):
     assert rows_of(packed.dropna(subset="slot"), "slot") == [(0,), (1,), (2,)]
 
 
+def test_filled_batches_hold_each_piece_with_its_padding(spark):
+    encoded = spark.range(1, 12).selectExpr("id AS doc_id", "sequence(1, int(id)) AS token_ids", "id AS n_tokens")
+    tokens = defaultdict(list)
+    for batch in fill_batches(pack(encoded, 4, 2, 12), encoded, pad_id=0, max_length=4).collect():
+        assert len({len(ids) for ids in batch.input_ids}) == 1 and sum(map(len, batch.input_ids)) <= 12
+        for ids, doc_id, length in zip(batch.input_ids, batch.doc_ids, batch.lengths):
+            tokens[doc_id] += ids[:length]
+            assert not any(ids[length:])
+    assert {doc_id: sorted(ids) for doc_id, ids in tokens.items()} == dict(rows_of(encoded, "doc_id", "token_ids"))
+
+
 def test_a_sequence_must_fit_the_budget(spark):
     with pytest.raises(ValueError, match="token budget"):
         pack(sized(spark, []), max_length=10, token_budget=9)
