@@ -3,13 +3,17 @@
 A stage takes a session, the documents that its predecessor kept, and the folder of source tables. All but the last
 return the columns that they got, further ones included. Null and empty texts leave at the first stage, repeated
 rows at the third, and an empty table passes through as an empty table.
+
+    spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py SOURCE_FOLDER NEW_OUTPUT_FOLDER
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.llm import near_duplicates, pii, quality_classifier, quality_rules, queries
-from cupel.session import materialize
+from cupel.session import build_session, materialize
 
 
 def drop_unlikely_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,3 +57,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    source_folder, output_folder = sys.argv[1:]
+    run(build_session(), source_folder).write.parquet(output_folder)
