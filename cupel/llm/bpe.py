@@ -149,7 +149,8 @@ def _chunk_cuts(data: np.ndarray, offsets: np.ndarray, added: Iterable[str]) ->
 def _spelled(arrays: pa.Array, spellings: pa.Array) -> pa.Array:
     """Decode a block. The last of the `spellings` is empty and stands for every unknown id."""
     ids = arrays.flatten().fill_null(-1).to_numpy()
-    data, token_offsets = flat_bytes(spellings.take(np.where((ids >= 0) & (ids < len(spellings)), ids, len(spellings) - 1)))
+    known_ids = np.where((ids >= 0) & (ids < len(spellings)), ids, len(spellings) - 1)
+    data, token_offsets = flat_bytes(spellings.take(known_ids))
     firsts = offsets_of(pc.list_value_length(arrays).fill_null(0).to_numpy())
     spelled = binary_array(data, token_offsets[firsts]).to_pylist()
     return pa.array([text.decode(errors="replace") for text in spelled], pa.string())

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cupel.functions.frames import BROADCAST_ROWS, small_frame
-from cupel.llm.columns import all_matches, gram_hashes, let, once, or_empty
+from cupel.llm.columns import all_matches, gram_hashes, once, or_empty
 from cupel.llm.license_templates import TEMPLATES, Template
 
 # Letters and digits, where everything beyond ASCII counts as a letter.
@@ -103,13 +103,11 @@ def _merged_diagonals(hits: DataFrame) -> DataFrame:
 def _span_words(hits: Column, end: Column) -> Column:
     """The words of a span: each of its ordered hits supplies those up to the next one."""
 
-    def supplied(ordered: Column) -> Column:
-        return F.transform(
-            ordered,
-            lambda hit, i: F.slice(hit["words"], 1, F.coalesce(F.get(ordered, i + 1)["position"], end) - hit["position"]),
-        )
+    def supplied(hit: Column, i: Column) -> Column:
+        stop = F.coalesce(F.get(hits, i + 1)["position"], end)
+        return F.slice(hit["words"], 1, stop - hit["position"])
 
-    return F.concat_ws(" ", F.flatten(let(hits, supplied)))
+    return F.concat_ws(" ", F.flatten(F.transform(hits, supplied)))
 
 
 def _verifier(templates: Sequence[Template]):

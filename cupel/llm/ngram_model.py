@@ -171,7 +171,8 @@ def _tallies(counts: DataFrame) -> dict[int, dict[int, int]]:
         for packet in packets_in(batches):
             grams, uses = _counted_grams(packet)
             small = uses[uses <= 4]
-            for order, values in ({3: small} if packet.kind == _TRIGRAMS else {2: small, 1: grams & kn.ID_MASK}).items():
+            by_order = {3: small} if packet.kind == _TRIGRAMS else {2: small, 1: grams & kn.ID_MASK}
+            for order, values in by_order.items():
                 distinct, times = np.unique(values, return_counts=True)
                 yield pa.record_batch({"order": np.full(len(distinct), order), "value": distinct, "times": times})
 

@@ -71,8 +71,8 @@ def fill_batches(placed: DataFrame, encoded: DataFrame, pad_id: int, max_length:
     filled = placed.join(tokens, F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("piece") == F.col("part")))
     padded = F.concat("ids", F.array_repeat(F.lit(pad_id), F.col("padded_length") - F.size("ids"))).alias("ids")
     slots = F.sort_array(F.collect_list(F.struct("slot", "doc_id", "n_tokens", padded))).alias("slots")
-    batches = filled.groupBy("batch_id").agg(slots)
-    return batches.selectExpr("batch_id", "slots.ids AS input_ids", "slots.doc_id AS doc_ids", "slots.n_tokens AS lengths")
+    fields = ["slots.ids AS input_ids", "slots.doc_id AS doc_ids", "slots.n_tokens AS lengths"]
+    return filled.groupBy("batch_id").agg(slots).selectExpr("batch_id", *fields)
 
 
 def optimal_bounds(histogram: Mapping[int, int], buckets: int) -> list[int]:

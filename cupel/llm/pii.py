@@ -37,7 +37,8 @@ def passes_luhn(value: Column) -> Column:
     """The check digit of payment cards: with every second digit from the right doubled, the digits sum to tens."""
     digits = F.split(F.reverse(_digits(value)), "").cast("array<int>")
     weighted = F.transform(digits, lambda digit, place: digit * (place % 2 + 1))
-    return F.aggregate(weighted, F.lit(0), lambda total, term: total + term - F.when(term > 9, 9).otherwise(0)) % 10 == 0
+    total = F.aggregate(weighted, F.lit(0), lambda total, term: total + F.when(term > 9, term - 9).otherwise(term))
+    return total % 10 == 0
 
 
 def passes_mod_97(value: Column) -> Column:
@@ -113,7 +114,12 @@ CORE_RECOGNIZERS = (
         "card", r"[0-9](?:[ -]?[0-9])++", score=0.7, validators=(has_digits(16, 19), passes_luhn), context=_CARD_WORDS
     ),
     Recognizer(
-        "phone", r"\+[0-9][ ().0-9-]+[0-9]", score=0.6, validators=(has_digits(8, 15),), context=_PHONE_WORDS, marker="+"
+        "phone",
+        r"\+[0-9][ ().0-9-]+[0-9]",
+        score=0.6,
+        validators=(has_digits(8, 15),),
+        context=_PHONE_WORDS,
+        marker="+",
     ),
 )
 # The last three kinds look like many other numbers, so they reach `MIN_SCORE` only with a context word.
@@ -187,7 +193,8 @@ def masked(text: Column, spans: Column) -> Column:
             ),
         )
 
-    by_position = F.transform(spans, lambda span: F.struct(*(span[name].alias(name) for name in ("start", "end", "kind"))))
+    order = ("start", "end", "kind")
+    by_position = F.transform(spans, lambda span: F.struct(*(span[name].alias(name) for name in order)))
     return let(F.sort_array(by_position), lambda ordered: F.when(F.size(ordered) > 0, mask(ordered)).otherwise(text))
 
 

@@ -45,10 +45,10 @@ class Detector:
                 match["after"].alias("after"),
             )
 
-        return F.transform(
-            located_matches(text, self.lead + self.value, CONTEXT_CHARS),
-            lambda match: let(F.regexp_extract(match["value"], rf"\A{self.lead}", 0), lambda lead: candidate(match, lead)),
-        )
+        def without_lead(match: Column) -> Column:
+            return let(F.regexp_extract(match["value"], rf"\A{self.lead}", 0), lambda lead: candidate(match, lead))
+
+        return F.transform(located_matches(text, self.lead + self.value, CONTEXT_CHARS), without_lead)
 
 
 DETECTORS = (

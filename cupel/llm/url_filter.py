@@ -66,8 +66,9 @@ def match_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     fits = (F.col("candidate") == F.col("suffix")) & path_of("url").startswith(F.col("prefix"))
     rule = F.concat("suffix", "prefix")
     rank = F.struct((-F.length(rule)).alias("shortness"), F.col("action"), rule.alias("rule"))
-    best = candidates.join(usable, fits, "left").groupBy(*urls.columns)
-    return best.agg(F.min(F.when(rule.isNotNull(), rank)).alias("best")).select(*urls.columns, "best.rule", "best.action")
+    best = F.min(F.when(rule.isNotNull(), rank)).alias("best")
+    per_url = candidates.join(usable, fits, "left").groupBy(*urls.columns)
+    return per_url.agg(best).select(*urls.columns, "best.rule", "best.action")
 
 
 def declared_aliases(url: str, html: str) -> Column:

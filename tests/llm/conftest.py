@@ -22,7 +22,10 @@ ODD_URLS = [
 
 @pytest.fixture(scope="session")
 def odd_corpus(tmp_path_factory):
-    licensed = ["CC BY cc-by-NC, cc by by", "mit_license! The GNU\nGeneral Public License; apache licensed éMIT license"]
+    licensed = [
+        "CC BY cc-by-NC, cc by by",
+        "mit_license! The GNU\nGeneral Public License; apache licensed éMIT license",
+    ]
     documents = corpus.document_table([*corpus.ODD_TEXTS, *licensed, corpus.prose(0, 30_000)])
     return corpus.write_folder(tmp_path_factory.mktemp("odd_corpus"), documents, range(0, 15, 2), ODD_URLS)
 

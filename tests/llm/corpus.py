@@ -34,7 +34,8 @@ ODD_TEXTS = [
 ]
 
 _SYLLABLES = "ba de fi go hu ka le mi no pu ra se".split()
-_WORDS = ["the", "of", "and", "to", "in", *("".join(parts) for size in (2, 3) for parts in product(_SYLLABLES, repeat=size))]
+_WORDS = ["the", "of", "and", "to", "in"]
+_WORDS += ["".join(parts) for size in (2, 3) for parts in product(_SYLLABLES, repeat=size)]
 _ZIPF = list(accumulate(1 / rank for rank in range(1, len(_WORDS) + 1)))
 
 
@@ -67,7 +68,9 @@ def docs_of(spark: SparkSession, texts: Iterable[str | None], ids=None, lang: st
     return spark.createDataFrame(document_table(texts, ids, lang))
 
 
-def write_folder(folder: Path, documents: pa.Table, trusted: Iterable[int] = (), urls: Sequence[str | None] = ()) -> str:
+def write_folder(
+    folder: Path, documents: pa.Table, trusted: Iterable[int] = (), urls: Sequence[str | None] = ()
+) -> str:
     labels = [{"doc_id": doc_id, "quality": 1} for doc_id in trusted]
     pages = [{"page_id": page_id, "url": url} for page_id, url in enumerate(urls)]
     pq.write_table(documents, folder / "documents.parquet")

@@ -15,7 +15,7 @@ from cupel.llm.bpe_vocabulary import DEFAULT_FILE, read_vocabulary
 from tests.compare import plan_of, rows_of
 from tests.llm.corpus import docs_of, texts_in
 
-FRAGMENTS = [*"'s 'll ' a é × ÷ Z { 7 ! <|endoftext|> <| \u0558 😀 the".split(), " ", "  ", "\n", "\t", "\u00a0", "\u2003", "\x85", "\x1c"]
+FRAGMENTS = [*"'s 'll ' a é × ÷ Z { 7 ! <|endoftext|> <| \u0558 😀 the".split(), "  ", *" \n\t\u00a0\u2003\x85\x1c"]
 
 
 @cache

@@ -25,7 +25,8 @@ def least_reachable(edges):
 
 
 def components_of(spark, edges):
-    rows = connected_components(small_frame(spark, [dict(zip("ab", edge)) for edge in edges], "a long, b long")).collect()
+    listed = small_frame(spark, [dict(zip("ab", edge)) for edge in edges], "a long, b long")
+    rows = connected_components(listed).collect()
     assert len(rows) == len(dict(rows))
     return dict(rows)
 
@@ -55,7 +56,8 @@ def test_the_join_that_hands_out_an_aggregate_splits_a_hot_key(spark):
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
         "spark.sql.shuffle.partitions": 50,
     }
-    rows = side_session(spark, settings).range(90_000, numPartitions=8).selectExpr("id", "if(id % 3 = 0, -1, id) AS key")
+    session = side_session(spark, settings)
+    rows = session.range(90_000, numPartitions=8).selectExpr("id", "if(id % 3 = 0, -1, id) AS key")
     joined = join_summary(rows, rows.groupBy("key").count(), "key")
     per_task = joined.groupBy(F.spark_partition_id()).agg(F.expr("count_if(id % 3 = 0 AND count = 30000) AS hot"))
     hot_rows = values_of(per_task, "hot")

@@ -35,7 +35,8 @@ def test_insertions_and_deletions_are_bridged_but_scattered_or_shuffled_parts_ar
     shuffled = [*greek[10:], *greek[:10]]
     docs = docs_of(spark, [" ".join(["intro", *parts]) for parts in (reworded, scattered, shuffled, greek + greek)])
     found = find_licenses(docs, [Template("greek", GREEK, min_coverage=0.7)])
-    assert rows_of(found, "doc_id", "start_word", "end_word", "coverage") == [(0, 1, 22, 0.95), (3, 1, 21, 1), (3, 21, 41, 1)]
+    expected = [(0, 1, 22, 0.95), (3, 1, 21, 1), (3, 21, 41, 1)]
+    assert rows_of(found, "doc_id", "start_word", "end_word", "coverage") == expected
 
 
 def test_repeated_rows_null_ids_and_clashing_columns(spark):

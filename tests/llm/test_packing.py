@@ -14,11 +14,13 @@ from tests.compare import rows_of
 
 
 def sized(spark, rows):
-    return small_frame(spark, [{"doc_id": doc_id, "n_tokens": size} for doc_id, size in rows], "doc_id long, n_tokens int")
+    lines = [{"doc_id": doc_id, "n_tokens": size} for doc_id, size in rows]
+    return small_frame(spark, lines, "doc_id long, n_tokens int")
 
 
 def padding(histogram, bounds):
-    return sum(count * (min(bound for bound in bounds if bound >= length) - length) for length, count in histogram.items())
+    spare = {length: min(bound for bound in bounds if bound >= length) - length for length in histogram}
+    return sum(count * spare[length] for length, count in histogram.items())
 
 
 @given(st.dictionaries(st.integers(1, 60), st.integers(1, 10**9), min_size=1, max_size=9), st.integers(1, 5))
@@ -53,7 +55,8 @@ def test_batches_do_not_depend_on_partitioning(spark):
     rows = [(doc_id, doc_id % 17 + 1) for doc_id in range(300)]
     wider = spark.newSession()
     wider.conf.set("spark.sql.shuffle.partitions", 37)
-    assert rows_of(pack(sized(spark, rows), 16, 3, 64)) == rows_of(pack(sized(wider, rows[::-1]).repartition(3), 16, 3, 64))
+    rearranged = sized(wider, rows[::-1]).repartition(3)
+    assert rows_of(pack(sized(spark, rows), 16, 3, 64)) == rows_of(pack(rearranged, 16, 3, 64))
 
 
 def test_empty_null_and_repeated_rows(spark):
