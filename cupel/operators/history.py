@@ -115,7 +115,8 @@ class History:
         is_event, slices = F.col("_version").isNull(), F.lit([0])
         if hot := self._find_hot_keys(timeline):
             first = hot.slice_no(timeline, self.instant)
-            last = F.when(is_event, first).when(F.col(END).isNull(), len(hot.cuts)).otherwise(hot.slice_no(timeline, END))
+            ends_in = F.when(F.col(END).isNull(), len(hot.cuts)).otherwise(hot.slice_no(timeline, END))
+            last = F.when(is_event, first).otherwise(ends_in)
             slices = F.when(hot.is_hot, F.sequence(first, last)).otherwise(slices)
         in_time = Window.partitionBy(*self.keys, "_slice").orderBy(self.instant, is_event)
         before = F.last("_version", True).over(in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow))

@@ -60,7 +60,9 @@ def in_full_files(rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance")
 
 
-def clustered(rows: DataFrame, columns: Sequence[str], watch: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+def clustered(
+    rows: DataFrame, columns: Sequence[str], watch: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
     """Arrange rows so that each file and row group covers a narrow range of `columns`, and a filter skips the others.
 
     End `columns` in one that tells a hot key's rows apart, so that they spread over many files. `watch` is applied

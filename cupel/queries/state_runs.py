@@ -146,7 +146,9 @@ def stream_compaction(spark: SparkSession, sf_dir: str) -> DataFrame:
     refresh = _new_refresh(spark, compact_every=None)
 
     def stored_files(*figures: str) -> DataFrame:
-        tables = (file_statistics(refresh.warehouse[name]).withColumn("table_name", F.lit(name)) for name in _FIRST_LAYERS)
+        tables = (
+            file_statistics(refresh.warehouse[name]).withColumn("table_name", F.lit(name)) for name in _FIRST_LAYERS
+        )
         return as_of_now(union_all(tables).groupBy("table_name").agg(*map(F.expr, figures)))
 
     counts = []

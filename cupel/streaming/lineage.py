@@ -51,7 +51,7 @@ def resume_or_start_over(targets: Sequence[Target], origin: str) -> Lineage:
 
 
 def must_be_replaced(tables: Iterable[Table], origin: str) -> bool:
-    """Whether starting over would empty one of the `tables`, which should then be drafted (see `Warehouse.drafting`)."""
+    """Whether starting over would empty one of the `tables`, so that drafts should be filled instead."""
     tables = list(tables)
     return _shared_lineage(tables, origin) is None and any(table.exists() for table in tables)
 
