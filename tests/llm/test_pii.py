@@ -83,9 +83,11 @@ def test_weak_patterns_need_a_context_word(spark):
 
 
 def test_redaction_masks_overlaps_once_and_leaves_the_rest(spark):
-    docs = docs_of(spark, ["😀 a@b.co,\ufeff x1.2.3.4@c.de é +1 202 555 0143", *ODD_TEXTS]).withColumn("pii", F.lit(1))
+    text = "😀 a@b.co,\ufeff x1.2.3.4@c.de é +1 202 555 0143"
+    docs = docs_of(spark, [text, *ODD_TEXTS]).withColumn("pii", F.lit(1))
     redacted = pii.redact(docs)
-    assert [row.text for row in redacted.orderBy("doc_id").collect()] == ["😀 [EMAIL],\ufeff [EMAIL] é [PHONE]", *ODD_TEXTS]
+    expected = ["😀 [EMAIL],\ufeff [EMAIL] é [PHONE]", *ODD_TEXTS]
+    assert [row.text for row in redacted.orderBy("doc_id").collect()] == expected
     assert redacted.columns == pii.find_personal_data(docs).columns == docs.columns
 
 

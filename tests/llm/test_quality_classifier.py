@@ -65,7 +65,8 @@ def test_sharded_model_equals_the_textbook_one(spark, small_dir, shards):
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", shards)
     texts = [*texts_in(small_dir).values(), *ODD_TEXTS]
-    trusted, scored = texts[:150] + ODD_TEXTS, [text[:300] for text in texts[140:160]] + ODD_TEXTS + ["of the " * 99] * 200
+    trusted = texts[:150] + ODD_TEXTS
+    scored = [text[:300] for text in texts[140:160]] + ODD_TEXTS + ["of the " * 99] * 200
     model, textbook = ngram_model.train(docs_of(session, trusted), 3000), TextbookModel(trusted, 3000)
     assert shards == 1 or model.lexicon.spread.max() > 1
     assert model.trigram_discounts == pytest.approx(textbook.discounts[3])
@@ -91,7 +92,8 @@ def test_packets_give_back_their_columns(columns):
 
 
 def test_quantiles_go_by_language(spark):
-    rows = [{"lang": lang, "perplexity": scale * step} for lang, scale in (("en", 1), (None, 50)) for step in range(1, 101)]
+    scales = {"en": 1, None: 50}
+    rows = [{"lang": lang, "perplexity": scale * step} for lang, scale in scales.items() for step in range(1, 101)]
     quantiles = quality_classifier.language_quantiles(small_frame(spark, rows, "lang string, perplexity double"), 0.9)
     assert dict(quantiles.collect()) == pytest.approx({"en": 90, None: 4500}, rel=0.011)
 

@@ -39,18 +39,21 @@ def test_a_value_at_the_bound_passes(spark):
 def test_a_language_without_stop_words_is_not_held_to_them(spark):
     text = " ".join(word for word in words(5, 200) if len(word) > 3)
     for lang in (None, "fi"):
-        assert rows_of(judge(docs_of(spark, [text], lang=lang)), "quality.n_stop_words", "quality.kept") == [(None, True)]
+        judged = judge(docs_of(spark, [text], lang=lang))
+        assert rows_of(judged, "quality.n_stop_words", "quality.kept") == [(None, True)]
 
 
 def test_filter_keeps_repeated_rows_null_ids_and_further_columns(spark):
-    docs = docs_of(spark, [prose(1), prose(1), prose(2), None], ids=[1, 1, None, 3]).withColumn("quality", F.lit("mine"))
+    texts = [prose(1), prose(1), prose(2), None]
+    docs = docs_of(spark, texts, ids=[1, 1, None, 3]).withColumn("quality", F.lit("mine"))
     assert rows_of(keep_prose(docs), "doc_id", "quality") == [(None, "mine"), (1, "mine"), (1, "mine")]
     assert judge(docs).columns == docs.columns
 
 
 def test_labelled_junk_goes_and_good_documents_stay(spark, medium_dir):
     judged = queries.rule_verdicts(spark, medium_dir).join(spark.read.parquet(f"{medium_dir}/labels.parquet"), "doc_id")
-    kept = dict(judged.where("quality = 0 OR NOT base_failed").groupBy("quality").agg(F.avg(F.expr("int(kept)"))).collect())
+    by_label = judged.where("quality = 0 OR NOT base_failed").groupBy("quality")
+    kept = dict(by_label.agg(F.avg(F.expr("int(kept)"))).collect())
     assert kept[0] < 0.02 and kept[1] > 0.99
 
 
