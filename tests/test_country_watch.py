@@ -55,7 +55,8 @@ def test_parallel_refreshes_keep_little_state_and_leave_the_session_as_it_is(spa
     warehouses = [replace(Warehouse.scratch(spark, "test"), spark=session) for _ in range(3)]
     run_together(session, *(partial(country_watch.refresh_all, warehouse, feed) for warehouse in warehouses))
     assert shuffle_partitions(session) == 2000
-    state_files = spark.read.load(f"{warehouses[0]['running_sales'].folder}/checkpoints/*/state/0/*/*.delta", "binaryFile")
+    checkpoints = f"{warehouses[0]['running_sales'].folder}/checkpoints"
+    state_files = spark.read.load(f"{checkpoints}/*/state/0/*/*.delta", "binaryFile")
     assert state_files.count() == 8
 
 
