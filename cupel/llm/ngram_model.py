@@ -2,24 +2,24 @@
 
 The counts are never gathered: they are a stored table, sharded by context. To score, each document sends its
 trigrams to the shards that hold their contexts and gets back one partial sum from each. Only the vocabulary, whose
-size is fixed, and a few numbers per word or shard reach the driver.
+size is fixed, and a few numbers per word or shard are collected.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, groupby
 from math import log
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.functions.frames import small_frame
 from cupel.llm import kneser_ney as kn
-from cupel.llm.blocks import WHITE_SPACE, offsets_of, split_words, text_blocks
+from cupel.llm.blocks import WHITE_SPACE, mixed, offsets_of, split_words, text_blocks
 from cupel.llm.packets import Packet, by_shard, deliver, packets_in, per_shard, sum_by_key, to_packets
 from cupel.session import materialize, shuffle_partitions
 
@@ -31,7 +31,10 @@ _SEPARATORS = WHITE_SPACE + b'.,;:"()'
 _COST_UNITS = 4096
 # The share of documents from which the load on each shard is estimated. It only affects balance.
 _LOAD_SAMPLE = 0.02
+# Runs of this many document ids take the same route, which keeps packets large.
+_IDS_PER_ROUTE = 256
 
+_PARAMETERS = ("unigrams", "bigram_discounts", "trigram_discounts")
 # The kinds of packet, in the order in which a shard needs them.
 _BIGRAMS, _SHARED_BIGRAMS, _TRIGRAMS, _QUESTIONS, _ANSWERS = range(5)
 
@@ -95,21 +98,36 @@ def train(texts: DataFrame, vocabulary_size: int = VOCABULARY_SIZE) -> NgramMode
     return NgramModel(lexicon, counts, unigrams, kn.discounts_for(tallies[2]), kn.discounts_for(tallies[3]))
 
 
+def save(model: NgramModel, folder: str) -> None:
+    """Write a model to a new folder."""
+    small_parts = vars(model.lexicon) | {name: list(getattr(model, name)) for name in _PARAMETERS}
+    words = pa.ListArray.from_arrays([0, len(model.lexicon.words)], model.lexicon.words.cast(pa.binary()))
+    line = pa.table({name: [value] for name, value in small_parts.items()} | {"words": words})
+    model.counts.write.parquet(f"{folder}/counts")
+    model.counts.sparkSession.createDataFrame(line).write.parquet(f"{folder}/lexicon")
+
+
+def load(spark: SparkSession, folder: str) -> NgramModel:
+    line = spark.read.parquet(f"{folder}/lexicon").first()
+    words = pa.array(map(bytes, line.words), pa.large_binary())
+    lexicon = Lexicon(words, line.unknown_words, line.shards, np.array(line.first_shard), np.array(line.spread))
+    return NgramModel(lexicon, spark.read.parquet(f"{folder}/counts"), *(np.array(line[name]) for name in _PARAMETERS))
+
+
 def perplexities(docs: DataFrame, model: NgramModel) -> DataFrame:
-    """The `perplexity` of the `text` of each integer `doc_id`, per word and end of text.
+    """For each integer `doc_id`, the `n_words` of its `text` and its `perplexity` per word and end of text.
 
     Texts without words and rows without an id are left out. Rows that share an id are scored as one document.
     """
     docs = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
-    lanes = _lanes(docs, model.lexicon)
-    first_task, collectors = offsets_of(lanes), shuffle_partitions(docs.sparkSession)
+    lanes, collectors = _lanes(docs, model.lexicon), shuffle_partitions(docs.sparkSession)
     copies = [{"of": shard, "task": task} for task, shard in enumerate(np.repeat(range(len(lanes)), lanes).tolist())]
     tasks = F.broadcast(small_frame(docs.sparkSession, copies, "of int, task int"))
     counts = model.counts.join(tasks, F.col("shard") == F.col("of")).selectExpr("task AS shard", "kind", "payload")
-    joined = counts.union(_questions(docs, model.lexicon, first_task, collectors))
-    sums = _summed_answers(per_shard(joined, len(copies), _answerer(model)), collectors)
+    joined = counts.union(_questions(docs, model.lexicon, lanes))
+    sums = _summed_answers(per_shard(joined, len(copies), _answerer(model, collectors)), collectors)
     mean_cost = F.sum("cost") / F.sum("trigrams") / _COST_UNITS
-    return sums.groupBy("doc_id").agg(F.exp(mean_cost).alias("perplexity"))
+    return sums.groupBy("doc_id").agg((F.sum("trigrams") - 1).alias("n_words"), F.exp(mean_cost).alias("perplexity"))
 
 
 def _lexicon(texts: DataFrame, size: int) -> Lexicon:
@@ -198,47 +216,54 @@ def _lanes(docs: DataFrame, lexicon: Lexicon) -> np.ndarray:
     return np.maximum(1, np.rint(loads / loads.sum() * shuffle_partitions(docs.sparkSession))).astype(int)
 
 
-def _questions(docs: DataFrame, lexicon: Lexicon, first_task: np.ndarray, collectors: int) -> DataFrame:
-    """Packets of document ids, trigrams, the index of each trigram's id, and the task that collects the answers."""
+def _route(doc_ids: np.ndarray) -> np.ndarray:
+    """A number that picks a document's tasks. It depends on nothing but the id, so a repeated task sends alike."""
+    return (mixed((doc_ids // _IDS_PER_ROUTE).view(np.uint64)) >> 1).view(np.int64)
+
+
+def _questions(docs: DataFrame, lexicon: Lexicon, lanes: np.ndarray) -> DataFrame:
+    """Packets of document ids, trigrams, and the index of each trigram's id, addressed to a lane of their shard."""
+    first_task = offsets_of(lanes)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[Packet]:
         for block in text_blocks(batches):
             doc_ids = block["doc_id"].to_numpy()
-            salt = xxhash.xxh32_intdigest(doc_ids.tobytes())
             grams, owners = lexicon.trigrams(block["text"])
             order = np.argsort(grams)
-            grams, askers = grams[order], doc_ids[owners[order]]
-            for shard, own in by_shard(lexicon.shard_of(grams)):
-                task = first_task[shard] + salt % (first_task[shard + 1] - first_task[shard])
-                ids, asker = np.unique(askers[own], return_inverse=True)
+            grams, owners = grams[order], owners[order]
+            shards = lexicon.shard_of(grams)
+            for task, own in by_shard(first_task[shards] + _route(doc_ids)[owners] % lanes[shards]):
+                ids, asker = np.unique(doc_ids[owners[own]], return_inverse=True)
                 contexts, words = _split(grams[own])
-                yield Packet.of(task, _QUESTIONS, ids, np.diff(contexts, prepend=0), words, asker, [salt % collectors])
+                yield Packet.of(task, _QUESTIONS, ids, np.diff(contexts, prepend=0), words, asker)
 
     return to_packets(docs, ask)
 
 
-def _answerer(model: NgramModel):
+def _answerer(model: NgramModel, collectors: int) -> Callable[[int, Iterator[Packet]], Iterator[Packet]]:
     """The work of one shard: load its counts, then stream through the questions and sum their costs per document."""
-    unigrams, bigram_discounts, trigram_discounts = model.unigrams, model.bigram_discounts, model.trigram_discounts
+    unigrams, bigram_discounts, trigram_discounts = (getattr(model, name) for name in _PARAMETERS)
     unknown_cost = log(model.lexicon.unknown_words + 1)
 
+    def costs_of(question: Packet, second: kn.Level, third: kn.Level) -> list[np.ndarray]:
+        ids, context_steps, words, asker = question.columns()
+        grams = np.cumsum(context_steps) << kn.ID_BITS | words
+        likelihood = third.interpolate(grams, second.interpolate(kn.bigrams_of(grams), unigrams[words]))
+        costs = np.rint((unknown_cost * (words == kn.UNKNOWN) - np.log(likelihood)) * _COST_UNITS)
+        return [ids, np.bincount(asker, costs).astype(np.int64), np.bincount(asker)]
+
     def answer(_shard: int, packets: Iterator[Packet]) -> Iterator[Packet]:
         nothing = np.zeros((2, 0), np.int64)
         bigrams, trigrams = [nothing], [nothing]
-        for packet in packets:
-            if packet.kind == _QUESTIONS:
-                break
-            (trigrams if packet.kind == _TRIGRAMS else bigrams).append(_counted_grams(packet))
-        else:
-            return
-        second = kn.Level(*sum_by_key(bigrams), bigram_discounts)
-        third = kn.Level(*sum_by_key(trigrams), trigram_discounts)
-        for question in chain([packet], packets):
-            ids, context_steps, words, asker, (collector,) = question.columns()
-            grams = np.cumsum(context_steps) << kn.ID_BITS | words
-            likelihood = third.interpolate(grams, second.interpolate(kn.bigrams_of(grams), unigrams[words]))
-            costs = np.rint((unknown_cost * (words == kn.UNKNOWN) - np.log(likelihood)) * _COST_UNITS)
-            yield Packet.of(collector, _ANSWERS, ids, np.bincount(asker, costs), np.bincount(asker))
+        for kind, of_kind in groupby(packets, attrgetter("kind")):
+            if kind != _QUESTIONS:
+                (trigrams if kind == _TRIGRAMS else bigrams).extend(map(_counted_grams, of_kind))
+                continue
+            second = kn.Level(*sum_by_key(bigrams), bigram_discounts)
+            third = kn.Level(*sum_by_key(trigrams), trigram_discounts)
+            ids, costs, counts = sum_by_key(costs_of(question, second, third) for question in of_kind)
+            for collector, own in by_shard(_route(ids) % collectors):
+                yield Packet.of(collector, _ANSWERS, ids[own], costs[own], counts[own])
 
     return answer
 

@@ -2,10 +2,10 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cupel.functions.frames import broadcast_if_small
+from cupel.functions.frames import broadcast_if_small, small_frame
 from cupel.llm import ngram_model
 from cupel.llm.joins import without_ids
 from cupel.llm.ngram_model import VOCABULARY_SIZE, NgramModel
@@ -13,6 +13,8 @@ from cupel.session import materialize
 
 QUANTILE = 0.99
 TOLERANCE = 2.0
+# In nats; about what two unknown words cost beyond usual ones.
+ALLOWANCE = 16.0
 HOLD_OUT_ONE_IN = 5
 
 # Quantiles are exact over all rows, up to this many steps per factor e of perplexity.
@@ -47,12 +49,29 @@ def fit(
     return QualityClassifier(model, quantile, materialize(language_quantiles(scored, quantile), "quantiles"))
 
 
-def classify(docs: DataFrame, classifier: QualityClassifier, tolerance: float = TOLERANCE) -> DataFrame:
-    """For each row of `docs`: `doc_id`, `lang`, `perplexity`, `threshold`, and whether it is `kept`.
+def save(classifier: QualityClassifier, folder: str) -> None:
+    """Write a classifier to a new folder."""
+    ngram_model.save(classifier.model, folder)
+    classifier.usual.write.parquet(f"{folder}/usual")
+    settings = small_frame(classifier.usual.sparkSession, [{"quantile": classifier.quantile}], "quantile double")
+    settings.write.parquet(f"{folder}/settings")
+
+
+def load(spark: SparkSession, folder: str) -> QualityClassifier:
+    quantile = spark.read.parquet(f"{folder}/settings").first().quantile
+    return QualityClassifier(ngram_model.load(spark, folder), quantile, spark.read.parquet(f"{folder}/usual"))
+
+
+def classify(
+    docs: DataFrame, classifier: QualityClassifier, tolerance: float = TOLERANCE, allowance: float = ALLOWANCE
+) -> DataFrame:
+    """For each row of `docs`: `doc_id`, `lang`, `n_words`, `perplexity`, `threshold`, and whether it is `kept`.
 
     A language's threshold is `tolerance` times its quantile among trusted texts, so a clean corpus loses next to
     nothing. A language without those takes the quantile among its own documents; null is a language of its own.
-    A document right at the threshold is kept. A text without words has no perplexity and is rejected. A row
+    Each text may exceed that by an `allowance` in total, so that a name or number cannot condemn a short one.
+
+    A document right at its threshold is kept. A text without words has no perplexity and is rejected. A row
     without an id cannot be scored and is kept. Rows that share an id share a perplexity.
     """
     perplexities = ngram_model.perplexities(docs, classifier.model)
@@ -63,7 +82,8 @@ def classify(docs: DataFrame, classifier: QualityClassifier, tolerance: float =
     thresholds = broadcast_if_small(materialize(both.agg(threshold.alias("threshold")), "thresholds"))
     kept = F.coalesce(F.col("perplexity") <= F.col("threshold"), F.col("doc_id").isNull())
     judged = scored.join(thresholds, F.col("lang").eqNullSafe(F.col("language")), "left")
-    return judged.select("doc_id", "lang", "perplexity", "threshold", kept.alias("kept"))
+    allowed = judged.withColumn("threshold", F.col("threshold") * F.exp(allowance / (F.col("n_words") + 1)))
+    return allowed.select("doc_id", "lang", "n_words", "perplexity", "threshold", kept.alias("kept"))
 
 
 def keep_fluent(docs: DataFrame, classifier: QualityClassifier, tolerance: float = TOLERANCE) -> DataFrame:

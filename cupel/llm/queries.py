@@ -21,7 +21,9 @@ URL_RULES = (
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
-    return read_source(spark, folder, "documents")
+    """The folder's documents. A single file may be one row group that only one task can read, so it is dealt out."""
+    docs = read_source(spark, folder, "documents")
+    return docs.hint("rebalance") if len(docs.inputFiles()) == 1 else docs
 
 
 def trusted_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

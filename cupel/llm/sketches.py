@@ -11,19 +11,12 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from cupel.llm.blocks import offsets_of, split_words
+from cupel.llm.blocks import mixed, offsets_of, split_words
 
 _EMPTY = np.uint64(2**64 - 1)
 _GOLDEN = 0x9E3779B97F4A7C15
 
 
-def mixed(values: np.ndarray) -> np.ndarray:
-    """The SplitMix64 finalizer: a one-to-one scrambling of 64-bit integers."""
-    values = (values ^ values >> 30) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ values >> 27) * np.uint64(0x94D049BB133111EB)
-    return values ^ values >> 31
-
-
 def shingle_set(text: bytes, width: int) -> set[tuple[bytes, ...]]:
     """The distinct runs of `width` words of a text, with A-Z in lower case. Fewer words make a single shingle."""
     words = text.lower().split()

@@ -75,8 +75,8 @@ def declared_aliases(url: str, html: str) -> Column:
     """The absolute URLs that a page names by its canonical link and its meta refresh, outside comments and scripts."""
 
     def target(markup: Column, tag: str, attribute: str) -> Column:
-        reference = F.regexp_extract(F.regexp_extract(markup, tag, 0), attribute, 1)
-        return let(F.replace(reference, F.lit("&amp;"), F.lit("&")), lambda found: resolved(F.col(url), found))
+        link = F.regexp_extract(F.regexp_extract(markup, tag, 0), attribute, 1)
+        return let(F.replace(link, F.lit("&amp;"), F.lit("&")), lambda found: resolved(F.col(url), found))
 
     return let(
         F.regexp_replace(or_empty(html), _INERT, ""),

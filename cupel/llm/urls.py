@@ -47,17 +47,17 @@ def address(url: Column | str) -> Column:
     )
 
 
-def resolved(base: Column, reference: Column) -> Column:
-    """The absolute URL that `reference` means on the page `base`; null if it names no other web page."""
+def resolved(base: Column, link: Column) -> Column:
+    """The absolute URL that `link` means on the page `base`; null if it names no other web page."""
     origin = F.regexp_extract(base, r"(?s)\A.*?://[^/?#]*", 0)
     folder = F.regexp_extract(path_of(base), r"(?s)\A(.*)/", 1)
     return (
-        F.when(reference.rlike(r"(?i)\Ahttps?://"), reference)
-        .when(reference.rlike(r"\A(?:#|\z|[A-Za-z][A-Za-z0-9+.-]*:)") | (origin == ""), None)
-        .when(reference.startswith("//"), F.concat(F.substring_index(origin, "//", 1), reference))
-        .when(reference.startswith("/"), F.concat(origin, _without_dot_segments(reference)))
-        .when(reference.startswith("?"), F.concat(origin, path_of(base), reference))
-        .otherwise(F.concat(origin, _without_dot_segments(F.concat(folder, F.lit("/"), reference))))
+        F.when(link.rlike(r"(?i)\Ahttps?://"), link)
+        .when(link.rlike(r"\A(?:#|\z|[A-Za-z][A-Za-z0-9+.-]*:)") | (origin == ""), None)
+        .when(link.startswith("//"), F.concat(F.substring_index(origin, "//", 1), link))
+        .when(link.startswith("/"), F.concat(origin, _without_dot_segments(link)))
+        .when(link.startswith("?"), F.concat(origin, path_of(base), link))
+        .otherwise(F.concat(origin, _without_dot_segments(F.concat(folder, F.lit("/"), link))))
     )
 
 

@@ -96,6 +96,7 @@ def test_other_kinds_of_vocabulary_are_refused():
         read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
-def test_report_encodes_once_and_shuffles_nothing(spark, small_dir):
-    plan = plan_of(queries.token_round_trip(spark, small_dir))
-    assert plan.count("bpe_encode(") == 1 and "Exchange" not in plan
+def test_a_round_trip_encodes_once_and_shuffles_nothing(spark, small_dir):
+    assert plan_of(queries.token_round_trip(spark, small_dir)).count("bpe_encode(") == 1
+    vocabulary = read_vocabulary()
+    assert "Exchange" not in plan_of(bpe.decode(bpe.encode(docs_of(spark, "ab"), vocabulary), vocabulary))

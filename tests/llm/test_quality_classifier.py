@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from cupel.functions.frames import small_frame
 from cupel.llm import kneser_ney, ngram_model, quality_classifier, queries
 from cupel.llm.packets import Packet
+from cupel.session import SHUFFLE_PARTITIONS, side_session
 from tests.compare import rows_of
 from tests.llm.corpus import ODD_TEXTS, docs_of, prose, texts_in
 
@@ -71,7 +72,7 @@ def test_sharded_model_equals_the_textbook_one(spark, small_dir, shards):
     assert shards == 1 or model.lexicon.spread.max() > 1
     assert model.trigram_discounts == pytest.approx(textbook.discounts[3])
     expected = {text: textbook.perplexity(text) for text in set(scored) if textbook.words(text)}
-    found = dict(ngram_model.perplexities(docs_of(session, scored), model).collect())
+    found = dict(ngram_model.perplexities(docs_of(session, scored), model).drop("n_words").collect())
     assert found == pytest.approx({n: expected[text] for n, text in enumerate(scored) if text in expected}, rel=2e-4)
 
 
@@ -110,6 +111,20 @@ def test_unseen_prose_stays_and_junk_goes(spark, classifier):
     assert rows_of(kept, "doc_id") == list(zip([None, 0, *range(101), *range(200, 205)]))
 
 
+def test_an_unknown_name_does_not_condemn_a_short_text(spark, classifier):
+    docs = docs_of(spark, ["Ola Brin"])
+    assert quality_classifier.classify(docs, classifier).first().kept
+    assert not quality_classifier.classify(docs, classifier, allowance=0).first().kept
+
+
+def test_a_saved_classifier_judges_alike_on_a_larger_cluster(spark, classifier, tmp_path):
+    quality_classifier.save(classifier, str(tmp_path))
+    larger = side_session(spark, {SHUFFLE_PARTITIONS: 20})
+    texts, ids = list(map(prose, range(50))), range(0, 50_000, 1000)
+    loaded = quality_classifier.classify(docs_of(larger, texts, ids), quality_classifier.load(larger, str(tmp_path)))
+    assert rows_of(loaded) == rows_of(quality_classifier.classify(docs_of(spark, texts, ids), classifier))
+
+
 def test_report_keeps_good_documents_that_it_has_not_seen(spark, medium_dir):
     docs, labels = queries.documents(spark, medium_dir), spark.read.parquet(f"{medium_dir}/labels.parquet")
     classifier = quality_classifier.fit(queries.trusted_documents(spark, docs, medium_dir).where("doc_id % 3 > 0"))

@@ -58,9 +58,10 @@ def test_labelled_junk_goes_and_good_documents_stay(spark, medium_dir):
 
 
 def test_plan_is_a_projection_that_splits_each_text_once(spark, small_dir):
-    report = queries.rule_verdicts(spark, small_dir)
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet")
+    report = judge(docs).select("quality.*")
     assert_runs_no_python(report)
-    for frame in (report, keep_prose(queries.documents(spark, small_dir))):
+    for frame in (report, keep_prose(docs), queries.rule_verdicts(spark, small_dir)):
         plan = frame._jdf.queryExecution().optimizedPlan().toString()
         assert plan.count("split(") == 1
     assert "Exchange" not in plan_of(report)
