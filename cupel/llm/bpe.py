@@ -4,7 +4,6 @@ Spark streams each partition through Arrow, and nothing is shuffled. A task redu
 distinct words, encodes those that its process has not met yet in one walk of their trie, and gathers the ids back.
 """
 
-import gc
 from collections.abc import Iterable, Iterator
 from itertools import chain
 
@@ -24,6 +23,7 @@ from cupel.llm.bpe_vocabulary import Vocabulary
 _WORD = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # From this character on, what counts as a letter depends on the version of Unicode.
 _UNSETTLED = "\u0500"
+_ONE_LATIN_WORD = r"\A ?[A-Za-zÀ-ÖØ-öø-ÿ]+\z"
 
 _BLOCK_TOKENS = 1 << 20
 _REMEMBERED_BYTES = 48 << 20
@@ -100,15 +100,13 @@ class BlockEncoder:
         return encodings.take(places)
 
     def _encoded(self, chunks: pa.Array) -> pa.ListArray:
-        # A trie has no cycles, and searching its many nodes for them would take longer than the walk.
-        gc.disable()
-        try:
-            parts = [self._parts(chunk) for chunk in chunks.cast(pa.large_string()).to_numpy(zero_copy_only=False)]
-            words = list(chain.from_iterable(parts))
-            ranks_of = self._trie.encode(set(words) - self._added.keys()) | self._added_ranks
-            ranks = [ranks_of[word] for word in words]
-        finally:
-            gc.enable()
+        is_word = pc.match_substring_regex(chunks.cast(pa.large_string()), _ONE_LATIN_WORD)
+        listed = zip(*(values.to_numpy(zero_copy_only=False).tolist() for values in (chunks, is_word)))
+        parts = [(chunk,) if whole else self._parts(chunk.decode()) for chunk, whole in listed]
+        words = list(chain.from_iterable(parts))
+        ranks_of = self._trie.encode(set(words).difference(self._added))
+        ranks_of.update(self._added_ranks)
+        ranks = [ranks_of[word] for word in words]
         word_offsets, rank_offsets = (offsets_of(np.fromiter(map(len, lists), np.int64)) for lists in (parts, ranks))
         ids = self._id_of_rank[np.fromiter(chain.from_iterable(ranks), np.int32)]
         return pa.ListArray.from_arrays(rank_offsets[word_offsets], ids)

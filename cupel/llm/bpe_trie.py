@@ -6,13 +6,28 @@ worked out once. Among the tokens that end a prefix, the last token is the only
 apart from the last token of what precedes it. See Berglund and van der Merwe, "Formalizing BPE Tokenization" (2023).
 """
 
-from collections.abc import Iterable, Sequence
-from functools import lru_cache
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 
 BYTE_TOKENS = 256
 
-_WORD_ENDS = -1
-_REMEMBERED = 1 << 17
+# The last token of the empty prefix.
+_NO_TOKEN = -1
+# Beyond this many, the answers that have been worked out are forgotten.
+_REMEMBERED = 1 << 20
+
+
+class _Answers(dict):
+    """A table that is filled in as it is asked."""
+
+    __slots__ = ("work_out", "candidates")
+
+    def __init__(self, work_out: Callable, candidates: Sequence = ()):
+        self.work_out, self.candidates = work_out, candidates
+
+    def __missing__(self, question):
+        answer = self[question] = self.work_out(question)
+        return answer
 
 
 class TrieEncoder:
@@ -26,40 +41,63 @@ class TrieEncoder:
         for rank, (left, right) in enumerate(merges, BYTE_TOKENS):
             spellings.append(spellings[left] + spellings[right])
             reachable.append(reachable[left] and reachable[right] and self._apart_until(left, right, rank))
+        self._lengths = list(map(len, spellings))
         self._tokens = {spelling: rank for rank, spelling in enumerate(spellings) if reachable[rank]}
         self._beginnings = {token[:stop] for token in self._tokens for stop in range(1, len(token) + 1)}
-        self._step = lru_cache(_REMEMBERED)(self._tokens_ending)
-        self._stay_apart = lru_cache(_REMEMBERED)(lambda left, right: self._apart_until(left, right, len(spellings)))
+        self._forget()
 
     def encode(self, words: Iterable[bytes]) -> dict[bytes, list[int]]:
-        """The tokens of each of the non-empty `words`."""
+        """The tokens of each of the `words`, from one depth-first walk of their trie."""
+        if self._answered > _REMEMBERED:
+            self._forget()
         encodings = {}
-        step, stay_apart = self._step, self._stay_apart
-        # The last token of each prefix on the way to the current node, and that token's length.
-        path: list[tuple[int, int]] = []
-        pending = [(0, b"", byte, node) for byte, node in _trie_of(words).items()]
-        while pending:
-            depth, tail, byte, node = pending.pop()
-            del path[depth:]
-            tail, candidates = step(tail, byte)
-            for state in candidates:
-                token, length = state
-                if length > depth or stay_apart(path[depth - length][0], token):
-                    path.append(state)
-                    break
-            for byte, child in node.items():
-                if byte == _WORD_ENDS:
-                    encodings[child] = _read_back(path)
-                else:
-                    pending.append((depth + 1, tail, byte, child))
+        # For each node on the way from the root: the tokens that end there, and the last token of its prefix.
+        tails, last_tokens = [self._tails[b""]], [_NO_TOKEN]
+        for depth, word in trie_branches(words):
+            del tails[depth + 1 :], last_tokens[depth + 1 :]
+            tail = tails[depth]
+            for byte in word[depth:]:
+                tail = tail[byte]
+                for token, start, may_follow in tail.candidates:
+                    if may_follow[last_tokens[start]]:
+                        last_tokens.append(token)
+                        break
+                tails.append(tail)
+            encodings[word] = self._read_back(last_tokens)
         return encodings
 
-    def _tokens_ending(self, tail: bytes, byte: int) -> tuple[bytes, tuple[tuple[int, int], ...]]:
-        """After one more byte: the longest suffix that could grow into a token, and the tokens that end here."""
-        text = tail + bytes([byte])
-        suffixes = [text[start:] for start in range(len(text))]
-        ending = tuple((self._tokens[suffix], len(suffix)) for suffix in suffixes if suffix in self._tokens)
-        return next(suffix for suffix in suffixes if suffix in self._beginnings), ending
+    def _read_back(self, last_tokens: list[int]) -> list[int]:
+        tokens, end = [], len(last_tokens) - 1
+        while end:
+            tokens.append(token := last_tokens[end])
+            end -= self._lengths[token]
+        return tokens[::-1]
+
+    def _forget(self) -> None:
+        self._answered = 0
+        self._tails = _Answers(self._tail)
+        self._may_follow = _Answers(lambda right: _Answers(partial(self._stay_apart, right=right)))
+
+    def _tail(self, text: bytes) -> _Answers:
+        """What matters of a prefix whose longest suffix that could grow into a token is `text`.
+
+        That is the tail after each further byte, and the tokens that end here, longest first, each with its start
+        counted from the end and the table of the tokens that it may follow.
+        """
+        ending = [self._tokens[text[start:]] for start in range(len(text)) if text[start:] in self._tokens]
+        candidates = [(token, -self._lengths[token], self._may_follow[token]) for token in ending]
+        return _Answers(partial(self._tail_after, text), candidates)
+
+    def _tail_after(self, text: bytes, byte: int) -> _Answers:
+        self._answered += 1
+        text += bytes([byte])
+        while text not in self._beginnings:
+            text = text[1:]
+        return self._tails[text]
+
+    def _stay_apart(self, left: int, right: int) -> bool:
+        self._answered += 1
+        return left == _NO_TOKEN or self._apart_until(left, right, len(self._lengths))
 
     def _apart_until(self, left: int, right: int, rank: int) -> bool:
         """Whether no merge before `rank` crosses the boundary of two tokens.
@@ -77,20 +115,15 @@ class TrieEncoder:
         return False
 
 
-def _trie_of(words: Iterable[bytes]) -> dict:
-    root: dict = {}
-    for word in words:
-        node = root
-        for byte in word:
-            node = node.get(byte) or node.setdefault(byte, {})
-        node[_WORD_ENDS] = word
-    return root
-
+def trie_branches(words: Iterable[bytes]) -> Iterator[tuple[int, bytes]]:
+    """The trie of `words` in depth-first order, as each word with the depth at which its own branch begins.
 
-def _read_back(path: list[tuple[int, int]]) -> list[int]:
-    tokens, end = [], len(path)
-    while end:
-        token, length = path[end - 1]
-        tokens.append(token)
-        end -= length
-    return tokens[::-1]
+    Inserted in ascending order, a word leaves the path of the one before where the two first differ, and its
+    remaining bytes are the new nodes.
+    """
+    previous = b""
+    for word in sorted(words):
+        length = min(len(previous), len(word))
+        difference = int.from_bytes(previous[:length]) ^ int.from_bytes(word[:length])
+        yield length - (difference.bit_length() + 7) // 8, word
+        previous = word
