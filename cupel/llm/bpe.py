@@ -4,6 +4,7 @@ Spark streams each partition through Arrow, and nothing is shuffled. A task redu
 distinct words, encodes those that its process has not met yet in one walk of their trie, and gathers the ids back.
 """
 
+import gc
 from collections.abc import Iterable, Iterator
 from itertools import chain
 
@@ -11,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
@@ -34,17 +36,11 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", output:
 
     A null or empty text has no ids. Repeated rows stay.
     """
-    shared = docs.sparkSession.sparkContext.broadcast({"vocabulary": vars(vocabulary)})
+    shared = _shared(docs, vocabulary)
 
     @F.arrow_udf("array<int>")
     def bpe_encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        # A process keeps its copy of a broadcast from task to task, and with it what the encoder remembers.
-        copy = shared.value
-        if "encoder" not in copy:
-            copy["encoder"] = BlockEncoder(Vocabulary(**copy["vocabulary"]))
-        for texts in batches:
-            for rows in block_ranges(pc.binary_length(texts)):
-                yield copy["encoder"].encode(texts[rows])
+        return _encoded_blocks(batches, shared)
 
     return docs.withColumn(output, bpe_encode(text))
 
@@ -54,11 +50,11 @@ def decode(docs: DataFrame, vocabulary: Vocabulary, ids: str = "token_ids", outp
 
     A null array is empty, null and unknown ids are skipped, and bytes that are not UTF-8 become U+FFFD.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary.spellings)
+    shared = _shared(docs, vocabulary)
 
     @F.arrow_udf("string")
     def bpe_decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        spellings = pa.array([*shared.value, b""], pa.large_binary())
+        spellings = _spellings(shared)
         for arrays in batches:
             for rows in block_ranges(pc.list_value_length(arrays), _BLOCK_TOKENS):
                 yield _spelled(arrays[rows], spellings)
@@ -66,6 +62,41 @@ def decode(docs: DataFrame, vocabulary: Vocabulary, ids: str = "token_ids", outp
     return docs.withColumn(output, bpe_decode(ids))
 
 
+def round_trip(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
+    """Add `token_ids` and `decoded` as `encode` and then `decode` would, but in one Python process instead of two."""
+    shared = _shared(docs, vocabulary)
+
+    @F.arrow_udf("ids array<int>, text string")
+    def bpe_round_trip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        spellings = _spellings(shared)
+        for ids in _encoded_blocks(batches, shared):
+            yield pa.StructArray.from_arrays([ids, _spelled(ids, spellings)], ["ids", "text"])
+
+    both = docs.withColumn("token_ids", bpe_round_trip(text))
+    return both.withColumns({"token_ids": F.col("token_ids.ids"), "decoded": F.col("token_ids.text")})
+
+
+def _shared(docs: DataFrame, vocabulary: Vocabulary) -> Broadcast:
+    return docs.sparkSession.sparkContext.broadcast({"vocabulary": vars(vocabulary)})
+
+
+def _spellings(shared: Broadcast) -> pa.Array:
+    """The bytes of each id, and a last, empty entry that stands for every unknown id."""
+    return pa.array([*shared.value["vocabulary"]["spellings"], b""], pa.large_binary())
+
+
+def _encoded_blocks(batches: Iterator[pa.Array], shared: Broadcast) -> Iterator[pa.ListArray]:
+    """A process keeps its copy of a broadcast from task to task, and with it what the encoder remembers."""
+    copy = shared.value
+    if "encoder" not in copy:
+        # The tables of an earlier job's encoder refer to each other, so only a collection frees them.
+        gc.collect()
+        copy["encoder"] = BlockEncoder(Vocabulary(**copy["vocabulary"]))
+    for texts in batches:
+        for rows in block_ranges(pc.binary_length(texts)):
+            yield copy["encoder"].encode(texts[rows])
+
+
 class BlockEncoder:
     """Encodes blocks of texts. It remembers the ids of the chunks that it met first, up to a fixed size."""
 
@@ -145,7 +176,6 @@ def _chunk_cuts(data: np.ndarray, offsets: np.ndarray, added: Iterable[str]) ->
 
 
 def _spelled(arrays: pa.Array, spellings: pa.Array) -> pa.Array:
-    """Decode a block. The last of the `spellings` is empty and stands for every unknown id."""
     ids = arrays.flatten().fill_null(-1).to_numpy()
     known_ids = np.where((ids >= 0) & (ids < len(spellings)), ids, len(spellings) - 1)
     data, token_offsets = flat_bytes(spellings.take(known_ids))

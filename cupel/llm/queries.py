@@ -105,8 +105,7 @@ def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its number of tokens, and digests of their ids and of the text that they decode to."""
-    vocabulary = read_vocabulary()
-    return bpe.decode(bpe.encode(documents(spark, folder), vocabulary), vocabulary).select(
+    return bpe.round_trip(documents(spark, folder), read_vocabulary()).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),

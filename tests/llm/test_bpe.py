@@ -13,7 +13,7 @@ from cupel.llm import bpe, queries
 from cupel.llm.bpe_trie import BYTE_TOKENS, TrieEncoder
 from cupel.llm.bpe_vocabulary import DEFAULT_FILE, read_vocabulary
 from tests.compare import plan_of, rows_of
-from tests.llm.corpus import docs_of, texts_in
+from tests.llm.corpus import ODD_TEXTS, docs_of, texts_in
 
 FRAGMENTS = [*"'s 'll ' a é × ÷ Z { 7 ! <|endoftext|> <| \u0558 😀 the".split(), "  ", *" \n\t\u00a0\u2003\x85\x1c"]
 
@@ -96,7 +96,8 @@ def test_other_kinds_of_vocabulary_are_refused():
         read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
-def test_a_round_trip_encodes_once_and_shuffles_nothing(spark, small_dir):
-    assert plan_of(queries.token_round_trip(spark, small_dir)).count("bpe_encode(") == 1
-    vocabulary = read_vocabulary()
-    assert "Exchange" not in plan_of(bpe.decode(bpe.encode(docs_of(spark, "ab"), vocabulary), vocabulary))
+def test_a_round_trip_equals_its_two_steps_runs_once_and_shuffles_nothing(spark):
+    docs, vocabulary = docs_of(spark, ODD_TEXTS), read_vocabulary()
+    together, in_turn = bpe.round_trip(docs, vocabulary), bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
+    assert rows_of(together) == rows_of(in_turn)
+    assert plan_of(together).count("bpe_round_trip(") == 1 and "Exchange" not in plan_of(together) + plan_of(in_turn)
