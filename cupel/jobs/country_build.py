@@ -39,11 +39,14 @@ def build(warehouse: Warehouse, source: DataFrame, strict: bool = False, clock:
     if continued and not warehouse["dim_type2"].read().where(F.col("ingestion_timestamp") > now).isEmpty():
         raise ValueError(f"{warehouse['dim_type2'].sql_name} holds changes from after this build's clock")
     feed = require_columns(with_arrival(source, COUNTRY_FEED, now), COUNTRY_FEED)
-    rows, loads = feed.agg(F.count("*"), F.approx_count_distinct("delivered_on")).first()
-    warehouse = replace(warehouse, row_group_rows=row_group_rows(rows, loads))
-
-    bronze_audit = country_bronze.load(warehouse["bronze"], feed)
-    silver_audit = build_from_bronze(warehouse, strict, continued=continued)
+    distinct = map(F.approx_count_distinct, ["delivered_on", *country.KEYS])
+    rows, loads, accounts = feed.agg(F.count("*"), *distinct).first()
+    by_load = replace(warehouse, row_group_rows=row_group_rows(rows, loads))
+    # Some accounts never pass the rules, so reckon with half of them.
+    by_account = replace(warehouse, row_group_rows=row_group_rows(accounts // 2))
+
+    bronze_audit = country_bronze.load(by_load["bronze"], feed)
+    silver_audit = build_from_bronze(by_account, strict, continued=continued)
     counts = country.by_layer(bronze=bronze_audit.counts(warehouse.spark), silver=silver_audit.counts(warehouse.spark))
     warehouse["rule_counts"].overwrite(counts)
 
