@@ -1,8 +1,8 @@
 """Group documents whose sets of word shingles are alike, and keep one of each group.
 
 1. Each text is sketched and the sketch cut into bands. Of texts with equal sets, only one goes on.
-2. Texts that agree in a band share a bucket. Each is compared with the most central text of its buckets, which
-   settles an ordinary group of copies, however large, with one comparison per member.
+2. Texts that agree in a band share a bucket. Each is compared with at most two of its buckets' most central
+   texts, which settles an ordinary group of copies, however large.
 3. A bucket that still spans several components is not expanded into pairs. Its texts go through a prefix filter,
    which proposes only pairs from different components and misses none that is similar enough.
 
@@ -100,14 +100,21 @@ def _bucket_sharers(sketched: DataFrame) -> DataFrame:
     return by_document.agg(F.collect_set("bucket").alias("buckets"), F.sum("count").alias("centrality"))
 
 
-def _components(docs: DataFrame, sharers: DataFrame, similarity: Similarity) -> DataFrame:
-    texts = materialize(with_ids(docs, sharers).distinct(), "texts")
-    places = sharers.select("doc_id", "centrality", F.explode("buckets").alias("bucket"))
+def _with_centres(sharers: DataFrame) -> DataFrame:
+    """Pair each document with the most central of its buckets' centres, and with the one that it meets most often.
 
+    The first ties a group together. The second serves a group that lies in the shadow of a larger, similar one.
+    """
+    places = sharers.select("doc_id", "centrality", F.explode("buckets").alias("bucket"))
     centres = places.groupBy("bucket").agg(F.max(F.struct("centrality", "doc_id")).alias("centre"))
-    by_document = join_summary(places, centres, "bucket").groupBy("doc_id")
-    chosen = by_document.agg(F.max("centre")["doc_id"].alias("other_id"))
-    settled = connected_components(_confirmed(chosen.where("doc_id <> other_id"), texts, similarity))
+    met = join_summary(places, centres, "bucket").where("doc_id <> centre.doc_id").groupBy("doc_id")
+    chosen = met.agg(F.array(F.max("centre")["doc_id"], F.mode("centre.doc_id", deterministic=True)).alias("others"))
+    return chosen.select("doc_id", F.explode(F.array_distinct("others")).alias("other_id"))
+
+
+def _components(docs: DataFrame, sharers: DataFrame, similarity: Similarity) -> DataFrame:
+    texts = materialize(with_ids(docs, sharers).distinct(), "texts")
+    settled = connected_components(_confirmed(_with_centres(sharers), texts, similarity))
 
     members = sharers.join(settled, F.col("doc_id") == F.col("node"), "left").select(
         "doc_id", F.coalesce("component", "doc_id").alias("group"), F.explode("buckets").alias("bucket")

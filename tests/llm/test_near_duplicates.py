@@ -57,7 +57,7 @@ def test_loose_families_and_a_passage_that_many_texts_share(spark):
     assert_equals_all_pairs(spark, families + sharing)
 
 
-def test_a_large_group_costs_one_comparison_per_member(spark, monkeypatch):
+def test_two_large_and_almost_linked_groups_cost_at_most_two_comparisons_per_text(spark, monkeypatch):
     compared, confirmed = [], near_duplicates._confirmed
 
     def counting(pairs, *arguments):
@@ -65,9 +65,12 @@ def test_a_large_group_costs_one_comparison_per_member(spark, monkeypatch):
         return confirmed(pairs, *arguments)
 
     monkeypatch.setattr(near_duplicates, "_confirmed", counting)
-    texts = [edited(prose(1, 200), seed, 4) for seed in range(1500)] + [prose(1, 200)] * 1500
-    assert rows_of(find_near_duplicates(docs_of(spark, texts)).groupBy("component_id").count()) == [(0, 3000)]
-    assert sum(compared) == 1500
+    original, relative = prose(1, 200), f"{prose(1, 165)} {prose(2, 35)}"
+    texts = [*(edited(original, seed, 4) for seed in range(1500)), *[original] * 1500]
+    texts += [edited(relative, seed, 1) for seed in range(2000, 2400)]
+    groups = find_near_duplicates(docs_of(spark, texts)).groupBy("component_id").count()
+    assert rows_of(groups) == [(0, 3000), (3000, 400)]
+    assert sum(compared) <= 2 * 1900
 
 
 def test_dropping_keeps_one_row_per_group_with_all_columns(spark):
