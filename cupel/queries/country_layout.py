@@ -19,6 +19,8 @@ from cupel.sources.feeds import source_path
 from cupel.sources.tables import Table
 from cupel.sources.warehouse import Warehouse
 
+# Earlier loads are merged month by month.
+NIGHTS_MERGED_SINGLY = 3
 PROBED_ACCOUNTS = 5
 
 _UPKEEP_REPORT = """
@@ -47,14 +49,15 @@ def bronze_two_column_layout(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def silver_cluster_upkeep(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Merge every load into a clustered silver table, month by month and the last night alone, with upkeep after each.
+    """Merge every load into a clustered silver table, by months and at last by nights, with upkeep after each.
 
     One line per merge, for the loads from `first_load` to `load_date`: the key ranges, files and loose rows that
     upkeep found, what it rewrote, and silver's totals after it. The first merge builds the table.
     """
     warehouse, rows = Warehouse.scratch(spark, "cluster_upkeep"), bronze(spark, sf_dir)
     nights, lines = distinct_days(rows, "load_date"), []
-    for _, period in groupby(nights, lambda night: (night.year, night.month, night == nights[-1])):
+    singly = nights[-NIGHTS_MERGED_SINGLY:]
+    for _, period in groupby(nights, lambda night: night if night in singly else (night.year, night.month)):
         loads = list(period)
         merged = rows.where(f"load_date BETWEEN DATE '{loads[0]}' AND DATE '{loads[-1]}'")
         silver = country_silver.merge(warehouse, merged)

@@ -132,8 +132,9 @@ def test_the_layout_report_covers_all_of_bronze_for_each_column(spark, folder):
 
 def test_every_load_is_merged_and_upkeep_leaves_no_range_due(spark, on_all_folders):
     layers = country_tables.COUNTRY_LAYERS_SQL
-    periods_sql = f"""{layers} SELECT min(load_date), max(load_date) FROM bronze
-        GROUP BY date_trunc('month', load_date), load_date = (SELECT max(load_date) FROM bronze)
+    periods_sql = f"""{layers} SELECT min(load_date), max(load_date)
+        FROM (SELECT load_date, dense_rank() OVER (ORDER BY load_date DESC) AS age FROM bronze)
+        GROUP BY date_trunc('month', load_date), least(age, {country_layout.NIGHTS_MERGED_SINGLY + 1})
     """
     silver_sql = f"""{layers}
         SELECT $1, $2, count(*), sum(sales_amount), 0 FROM (
