@@ -46,7 +46,10 @@ def fit(
     model = ngram_model.train(keyed.where(~is_held_out), vocabulary_size)
     held_out = keyed.where(is_held_out)
     scored = held_out.select("doc_id", "lang").distinct().join(ngram_model.perplexities(held_out, model), "doc_id")
-    return QualityClassifier(model, quantile, materialize(language_quantiles(scored, quantile), "quantiles"))
+    usual = materialize(language_quantiles(scored, quantile), "quantiles")
+    # Spark frees the shuffle files of training only after a garbage collection, and scoring needs the disk next.
+    trusted.sparkSession.sparkContext._jvm.System.gc()
+    return QualityClassifier(model, quantile, usual)
 
 
 def save(classifier: QualityClassifier, folder: str) -> None:
