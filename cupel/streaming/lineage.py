@@ -15,7 +15,6 @@ from cupel.session import unique_name
 from cupel.sources.tables import Table
 
 _GENERATION = "generation"
-_FORGOTTEN = f"{_GENERATION}_forgotten"
 
 _log = logging.getLogger(__name__)
 
