@@ -7,8 +7,8 @@ size is fixed, and a few numbers per word or shard are collected.
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import chain, groupby
-from math import log
+from itertools import groupby
+from math import ceil, log
 from operator import attrgetter
 
 import numpy as np
@@ -20,10 +20,12 @@ from pyspark.sql import functions as F
 from cupel.functions.frames import small_frame
 from cupel.llm import kneser_ney as kn
 from cupel.llm.blocks import WHITE_SPACE, mixed, offsets_of, split_words, text_blocks
-from cupel.llm.packets import Packet, by_shard, deliver, packets_in, per_shard, sum_by_key, to_packets
+from cupel.llm.packets import Packet, by_shard, deliver, packets_in, partial_sums, per_shard, sum_by_key, to_packets
 from cupel.session import materialize, shuffle_partitions
 
 VOCABULARY_SIZE = 50_000
+# A task holds one shard's counts in memory, at up to about 30 bytes for each word that was counted.
+WORDS_PER_SHARD = 8_000_000
 
 # Punctuation between words is not modelled. Other symbols stay, so that words cluttered with them are unknown.
 _SEPARATORS = WHITE_SPACE + b'.,;:"()'
@@ -77,16 +79,20 @@ class NgramModel:
     trigram_discounts: tuple[float, ...]
 
 
-def train(texts: DataFrame, vocabulary_size: int = VOCABULARY_SIZE) -> NgramModel:
+def train(
+    texts: DataFrame, vocabulary_size: int = VOCABULARY_SIZE, words_per_shard: int = WORDS_PER_SHARD
+) -> NgramModel:
     """Count every trigram of the column `text`. Null and empty texts add nothing, and repeated ones count again.
 
     The vocabulary is the `vocabulary_size` most frequent words that occur at least twice, ties going by spelling.
     All other words share one id, and its probability in equal parts.
+
+    There is a shard for every `words_per_shard`, and at least one per shuffle partition. No score depends on that.
     """
     if not 0 <= vocabulary_size <= kn.ID_MASK + 1 - kn.FIRST_WORD:
         raise ValueError(f"word ids have {kn.ID_BITS} bits")
     texts = texts.select("text")
-    lexicon = _lexicon(texts, vocabulary_size)
+    lexicon = _lexicon(texts, vocabulary_size, words_per_shard)
     trigrams = materialize(_trigram_counts(texts, lexicon), "trigrams")
     counts = trigrams.union(materialize(_continuation_counts(trigrams, lexicon), "bigrams"))
     tallies = _tallies(counts)
@@ -130,7 +136,7 @@ def perplexities(docs: DataFrame, model: NgramModel) -> DataFrame:
     return sums.groupBy("doc_id").agg((F.sum("trigrams") - 1).alias("n_words"), F.exp(mean_cost).alias("perplexity"))
 
 
-def _lexicon(texts: DataFrame, size: int) -> Lexicon:
+def _lexicon(texts: DataFrame, size: int, words_per_shard: int) -> Lexicon:
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
             words = split_words(block["text"], _SEPARATORS)
@@ -141,7 +147,7 @@ def _lexicon(texts: DataFrame, size: int) -> Lexicon:
     known = counted.where("uses > 1").orderBy(F.desc("uses"), "word").limit(size).collect()
     distinct, total = counted.agg(F.count("*"), F.coalesce(F.sum("uses"), F.lit(0))).first()
     uses = [row.uses for row in known]
-    shards = shuffle_partitions(texts.sparkSession)
+    shards = max(shuffle_partitions(texts.sparkSession), ceil(total / words_per_shard))
     widths = np.array([total - sum(uses), 1, *uses]) * (shards / (total + 1))
     first_shard = np.minimum(np.cumsum(widths) - widths, shards - 1).astype(np.int32)
     spread = np.clip(np.ceil(widths), 1, shards - first_shard).astype(np.int32)
@@ -261,17 +267,17 @@ def _answerer(model: NgramModel, collectors: int) -> Callable[[int, Iterator[Pac
                 continue
             second = kn.Level(*sum_by_key(bigrams), bigram_discounts)
             third = kn.Level(*sum_by_key(trigrams), trigram_discounts)
-            ids, costs, counts = sum_by_key(costs_of(question, second, third) for question in of_kind)
-            for collector, own in by_shard(_route(ids) % collectors):
-                yield Packet.of(collector, _ANSWERS, ids[own], costs[own], counts[own])
+            for ids, costs, counts in partial_sums(costs_of(question, second, third) for question in of_kind):
+                for collector, own in by_shard(_route(ids) % collectors):
+                    yield Packet.of(collector, _ANSWERS, ids[own], costs[own], counts[own])
 
     return answer
 
 
 def _summed_answers(answers: DataFrame, collectors: int) -> DataFrame:
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables = chain([np.zeros((3, 0), np.int64)], (packet.columns() for packet in packets_in(batches)))
-        yield pa.record_batch(sum_by_key(tables), names=["doc_id", "cost", "trigrams"])
+        for sums in partial_sums(packet.columns() for packet in packets_in(batches)):
+            yield pa.record_batch(sums, names=["doc_id", "cost", "trigrams"])
 
     return deliver(answers, collectors).mapInArrow(add_up, "doc_id long, cost long, trigrams long")
 

@@ -99,18 +99,32 @@ def sum_by_key(tables: Iterable[Sequence[np.ndarray]]) -> list[np.ndarray]:
 
     Memory follows the number of distinct keys, not the length of the stream.
     """
+    held, unmerged = [], 0
+    for table in tables:
+        held.append(table)
+        unmerged += len(table[0])
+        if unmerged > max(_UNMERGED_KEYS, len(held[0][0])):
+            held, unmerged = [_merged(held)], 0
+    return _merged(held)
 
-    def merged(parts: list[Sequence[np.ndarray]]) -> list[np.ndarray]:
-        keys, *numbers = map(np.concatenate, zip(*parts))
-        order = np.argsort(keys)
-        keys = keys[order]
-        firsts = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
-        return [keys[firsts], *(np.add.reduceat(values[order], firsts) for values in numbers)]
 
+def partial_sums(tables: Iterable[Sequence[np.ndarray]], max_keys: int = _UNMERGED_KEYS) -> Iterator[list[np.ndarray]]:
+    """Like `sum_by_key` in bounded memory: sums are handed on once they exceed `max_keys`, so a key may recur."""
     held, unmerged = [], 0
     for table in tables:
         held.append(table)
         unmerged += len(table[0])
-        if unmerged > max(_UNMERGED_KEYS, len(held[0][0])):
-            held, unmerged = [merged(held)], 0
-    return merged(held)
+        if unmerged > max_keys:
+            held, unmerged = [_merged(held)], 0
+            if len(held[0][0]) > max_keys:
+                yield held.pop()
+    if held:
+        yield _merged(held)
+
+
+def _merged(tables: Sequence[Sequence[np.ndarray]]) -> list[np.ndarray]:
+    keys, *numbers = map(np.concatenate, zip(*tables))
+    order = np.argsort(keys)
+    keys = keys[order]
+    firsts = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+    return [keys[firsts], *(np.add.reduceat(values[order], firsts) for values in numbers)]

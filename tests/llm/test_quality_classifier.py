@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cupel.functions.frames import small_frame
 from cupel.llm import kneser_ney, ngram_model, quality_classifier, queries
-from cupel.llm.packets import Packet
+from cupel.llm.packets import Packet, partial_sums
 from cupel.session import SHUFFLE_PARTITIONS, side_session
 from tests.compare import rows_of
 from tests.llm.corpus import ODD_TEXTS, docs_of, prose, texts_in
@@ -92,6 +92,24 @@ def test_packets_give_back_their_columns(columns):
     assert [column.tolist() for column in packet.columns()] == columns
 
 
+@given(st.lists(st.lists(st.integers(-20, 20), max_size=4), max_size=40))
+def test_partial_sums_stay_small_and_add_up_to_the_whole(key_lists):
+    tables = [[np.array(keys, np.int64), np.ones(len(keys), np.int64)] for keys in key_lists]
+    totals = Counter()
+    for keys, sums in partial_sums(tables, max_keys=5):
+        assert len(keys) <= 2 * 5 + 4
+        totals.update(dict(zip(keys.tolist(), sums.tolist())))
+    assert totals == Counter(key for keys in key_lists for key in keys)
+
+
+def test_more_trusted_text_makes_more_shards_and_not_larger_ones(spark):
+    trusted, scored = docs_of(spark, map(prose, range(300))), docs_of(spark, map(prose, range(290, 310)))
+    few, many = ngram_model.train(trusted), ngram_model.train(trusted, words_per_shard=1000)
+    assert (few.lexicon.shards, many.lexicon.shards) == (8, 36)
+    assert max(len(Packet(*packet).columns()[0]) for packet in many.counts.collect()) < 2000
+    assert rows_of(ngram_model.perplexities(scored, many)) == rows_of(ngram_model.perplexities(scored, few))
+
+
 def test_quantiles_go_by_language(spark):
     scales = {"en": 1, None: 50}
     rows = [{"lang": lang, "perplexity": scale * step} for lang, scale in scales.items() for step in range(1, 101)]
