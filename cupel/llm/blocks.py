@@ -2,21 +2,14 @@
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 4 << 20
-WHITE_SPACE = b" \t\n\v\f\r"
-
+from cupel.llm.memory import BLOCK_BYTES, block_ranges
 
-def block_ranges(sizes: pa.Array, budget: int = BLOCK_BYTES) -> Iterator[slice]:
-    """Consecutive ranges of rows whose `sizes` exceed `budget` by less than one row."""
-    ends = np.cumsum(sizes.fill_null(0).to_numpy(), dtype=np.int64)
-    firsts = np.flatnonzero(np.diff(ends // budget, prepend=-1))
-    return (slice(first, stop) for first, stop in pairwise([*firsts.tolist(), len(sizes)]))
+WHITE_SPACE = b" \t\n\v\f\r"
 
 
 def text_blocks(batches: Iterable[pa.RecordBatch], budget: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:

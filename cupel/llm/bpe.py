@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
-from cupel.llm.blocks import binary_array, block_ranges, flat_bytes, offsets_of
+from cupel.llm.blocks import binary_array, flat_bytes, offsets_of
 from cupel.llm.bpe_trie import TrieEncoder
 from cupel.llm.bpe_vocabulary import Vocabulary
+from cupel.llm.memory import block_ranges, limit_batches
 
 # The words of byte-level BPE: no token reaches across two matches of this pattern.
 _WORD = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -27,8 +28,10 @@ _WORD = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 _UNSETTLED = "\u0500"
 _ONE_LATIN_WORD = r"\A ?[A-Za-zÀ-ÖØ-öø-ÿ]+\z"
 
+# Encoding a block takes some twenty times its size, and looking its chunks up copies the remembered ones.
+_BLOCK_BYTES = 2 << 20
 _BLOCK_TOKENS = 1 << 20
-_REMEMBERED_BYTES = 48 << 20
+_REMEMBERED_BYTES = 16 << 20
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", output: str = "token_ids") -> DataFrame:
@@ -77,6 +80,7 @@ def round_trip(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> D
 
 
 def _shared(docs: DataFrame, vocabulary: Vocabulary) -> Broadcast:
+    limit_batches(docs.sparkSession)
     return docs.sparkSession.sparkContext.broadcast({"vocabulary": vars(vocabulary)})
 
 
@@ -93,7 +97,7 @@ def _encoded_blocks(batches: Iterator[pa.Array], shared: Broadcast) -> Iterator[
         gc.collect()
         copy["encoder"] = BlockEncoder(Vocabulary(**copy["vocabulary"]))
     for texts in batches:
-        for rows in block_ranges(pc.binary_length(texts)):
+        for rows in block_ranges(pc.binary_length(texts), _BLOCK_BYTES):
             yield copy["encoder"].encode(texts[rows])
 
 

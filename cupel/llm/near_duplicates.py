@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from cupel.llm.blocks import binary_array, text_blocks
 from cupel.llm.components import connected_components
 from cupel.llm.joins import join_summary, with_ids, without_ids
+from cupel.llm.memory import limit_batches
 from cupel.llm.sketches import HashedSets, band_keys, shingle_set
 from cupel.operators.dedup import first_per_key
 from cupel.session import materialize
@@ -45,6 +46,7 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     A text of fewer words than a shingle has one shingle. A text without words, null included, is linked with
     nothing. So is a row without an id, which is kept. Rows that share an id are one document with all their links.
     """
+    limit_batches(docs.sparkSession)
     docs = docs.select("doc_id", "text")
     sketched = materialize(_sketched(docs, similarity), "sketches")
     has_set = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)

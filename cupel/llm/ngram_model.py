@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from cupel.functions.frames import small_frame
 from cupel.llm import kneser_ney as kn
 from cupel.llm.blocks import WHITE_SPACE, mixed, offsets_of, split_words, text_blocks
+from cupel.llm.memory import limit_batches
 from cupel.llm.packets import Packet, by_shard, deliver, packets_in, partial_sums, per_shard, sum_by_key, to_packets
 from cupel.session import materialize, shuffle_partitions
 
@@ -91,6 +92,7 @@ def train(
     """
     if not 0 <= vocabulary_size <= kn.ID_MASK + 1 - kn.FIRST_WORD:
         raise ValueError(f"word ids have {kn.ID_BITS} bits")
+    limit_batches(texts.sparkSession)
     texts = texts.select("text")
     lexicon = _lexicon(texts, vocabulary_size, words_per_shard)
     trigrams = materialize(_trigram_counts(texts, lexicon), "trigrams")
@@ -125,6 +127,7 @@ def perplexities(docs: DataFrame, model: NgramModel) -> DataFrame:
 
     Texts without words and rows without an id are left out. Rows that share an id are scored as one document.
     """
+    limit_batches(docs.sparkSession)
     docs = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
     lanes, collectors = _lanes(docs, model.lexicon), shuffle_partitions(docs.sparkSession)
     copies = [{"of": shard, "task": task} for task, shard in enumerate(np.repeat(range(len(lanes)), lanes).tolist())]
