@@ -6,6 +6,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 from cupel.llm.memory import BLOCK_BYTES, block_ranges
 
@@ -37,6 +38,11 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
+def hashes_of(words: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each binary value."""
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words.to_numpy(zero_copy_only=False)), np.uint64, len(words))
+
+
 def mixed(values: np.ndarray) -> np.ndarray:
     """The SplitMix64 finalizer: a one-to-one scrambling of 64-bit integers."""
     values = (values ^ values >> 30) * np.uint64(0xBF58476D1CE4E5B9)

@@ -1,36 +1,20 @@
-"""Inside a task: the arithmetic of interpolated modified Kneser-Ney smoothing for word trigrams.
+"""Inside a task: the arithmetic of interpolated modified Kneser-Ney smoothing, on the tables of `grams`.
 
 See Chen and Goodman, "An Empirical Study of Smoothing Techniques for Language Modeling" (1998).
-
-An n-gram is one integer of 16-bit word ids. The word `w` after `u v` is `v u w`, so that sorting brings together
-first what shares `v` and then what shares the whole context; its bigram is `v w`.
 """
 
-from collections.abc import Mapping
+from collections import Counter
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from math import fsum
 
 import numpy as np
 
-ID_BITS = 16
-ID_MASK = (1 << ID_BITS) - 1
-# Every word outside the vocabulary has the first id. The second stands before and after each text.
-UNKNOWN, BOUNDARY, FIRST_WORD = 0, 1, 2
+from cupel.llm.grams import CODE_MASK, is_hashed, keys_of, summed
 
 _FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
 
 
-def trigrams_of(ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """A trigram for each word and each end of the texts whose ids stand in a row. No length may be 0."""
-    ends = np.cumsum(lengths)
-    words = np.insert(ids.astype(np.int64), ends, BOUNDARY)
-    last = np.roll(words, 1)
-    before_last = np.where(last == BOUNDARY, BOUNDARY, np.roll(words, 2))
-    return last << 2 * ID_BITS | before_last << ID_BITS | words
-
-
-def bigrams_of(trigrams: np.ndarray) -> np.ndarray:
-    return trigrams >> 2 * ID_BITS << ID_BITS | trigrams & ID_MASK
-
-
 def discounts_for(grams_by_count: Mapping[int, int]) -> tuple[float, ...]:
     """What is taken off a count of 0, 1, 2, and 3 or more, given how many n-grams have each count from 1 to 4.
 
@@ -44,21 +28,83 @@ def discounts_for(grams_by_count: Mapping[int, int]) -> tuple[float, ...]:
     return (0.0, *estimates) if min(estimates) > 0 else _FALLBACK_DISCOUNTS
 
 
+def hashed_contexts(trigrams: np.ndarray) -> np.ndarray:
+    """The distinct contexts that end in a hashed word. A word has one for each of its predecessors."""
+    return summed([trigrams[:2].compress(is_hashed(trigrams[0]), axis=1)], 2)
+
+
+@dataclass(frozen=True)
+class Smoothing:
+    """What all shards share: the `discounts` of the orders 1 to 3, the distinct `predecessors` of each coded word,
+    the number of distinct `bigrams`, and the probability of an `unseen` word.
+    """
+
+    discounts: Sequence[Sequence[float]]
+    predecessors: np.ndarray
+    bigrams: int
+    unseen: float
+
+    @classmethod
+    def of(cls, predecessors: np.ndarray, by_count: Sequence[Mapping[int, int]]) -> "Smoothing":
+        """`by_count` says how many hashed words, bigrams and trigrams have each count."""
+        words = Counter(by_count[0]) + Counter(predecessors[predecessors > 0].tolist())
+        discounts = [discounts_for(tally) for tally in (words, *by_count[1:])]
+        bigrams = sum(count * times for count, times in words.items())
+        taken = fsum(discounts[0][min(count, 3)] * times for count, times in words.items())
+        return cls(discounts, predecessors, bigrams, (taken / bigrams if bigrams else 1) / (words.total() + 1))
+
+    def unigram(self, predecessors: np.ndarray) -> np.ndarray:
+        """The probability, out of context, of words with so many distinct predecessors."""
+        taken = np.take(self.discounts[0], predecessors, mode="clip")
+        return (predecessors - taken) / max(self.bigrams, 1) + self.unseen
+
+
 class Level:
-    """The ascending n-grams of one order with their counts. It must hold all n-grams of each of its contexts."""
+    """The n-grams of one order, by ascending key, with their counts. It must hold all of each of its contexts."""
 
-    def __init__(self, grams: np.ndarray, counts: np.ndarray, discounts: tuple[float, ...]):
-        self._grams = grams
-        self._contexts, context = np.unique(grams >> ID_BITS, return_inverse=True)
-        taken = np.array(discounts)[np.minimum(counts, 3)]
+    def __init__(self, grams: np.ndarray, counts: np.ndarray, discounts: Sequence[float]):
+        self._contexts, context = np.unique(keys_of(grams[:-1]), return_inverse=True)
+        self.keys = keys_of(grams)
+        taken = np.take(discounts, counts, mode="clip")
         totals = np.bincount(context, counts)
         self._own_share = (counts - taken) / totals[context]
         self._passed_on = np.bincount(context, taken) / totals
 
     def interpolate(self, grams: np.ndarray, lower: np.ndarray | float) -> np.ndarray:
         """The probability of each n-gram's last word, given its probability one order `lower`."""
-        own = _look_up(self._grams, self._own_share, grams, missing=0.0)
-        return own + _look_up(self._contexts, self._passed_on, grams >> ID_BITS, missing=1.0) * lower
+        own = _look_up(self.keys, self._own_share, keys_of(grams), missing=0.0)
+        return own + _look_up(self._contexts, self._passed_on, keys_of(grams[:-1]), missing=1.0) * lower
+
+
+class Shard:
+    """The counts of some contexts, from summed tables.
+
+    `trigrams` have their uses. `bigrams` have their distinct predecessors, and those of a hashed last word.
+    """
+
+    def __init__(self, bigrams: np.ndarray, trigrams: np.ndarray, smoothing: Smoothing):
+        self._smoothing = smoothing
+        self._second = Level(bigrams[:2], bigrams[2], smoothing.discounts[1])
+        self._third = Level(trigrams[:3], trigrams[3], smoothing.discounts[2])
+        self._by_bigram = self._second.keys, bigrams[3].copy()
+        self._by_word = np.unique(keys_of(hashed_contexts(trigrams)[:1]), return_counts=True)
+
+    def costs(self, trigrams: np.ndarray) -> np.ndarray:
+        """A term for each trigram. Over a whole text, the terms add up to its negative log-likelihood.
+
+        A shard knows the unigram probability of `w` only if it has seen `v w`. But otherwise that is a mere factor
+        of the trigram's probability. So it is divided out here and charged with the next trigram, whose `v` it is.
+        """
+        bigrams = trigrams[::2]
+        alone = self._unigrams(bigrams, *self._by_bigram)
+        in_context = self._third.interpolate(trigrams, self._second.interpolate(bigrams, alone))
+        return -np.log(in_context / alone * self._unigrams(trigrams[:1], *self._by_word))
+
+    def _unigrams(self, grams: np.ndarray, keys: np.ndarray, of_hashed: np.ndarray) -> np.ndarray:
+        predecessors = self._smoothing.predecessors[grams[-1] & CODE_MASK]
+        hashed = np.flatnonzero(is_hashed(grams[-1]))
+        predecessors[hashed] = _look_up(keys, of_hashed, keys_of(grams.take(hashed, axis=1)), missing=0)
+        return self._smoothing.unigram(predecessors)
 
 
 def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, missing: float) -> np.ndarray:

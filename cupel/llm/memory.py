@@ -1,4 +1,4 @@
-"""Keep the memory that Python tasks need outside Spark's heap small, however long the texts are."""
+"""Keep what tasks need outside Spark's heap small, however long the texts are: Python's memory, and local disk."""
 
 from collections.abc import Iterator
 
@@ -19,6 +19,11 @@ def limit_batches(spark: SparkSession) -> None:
         spark.conf.set(BATCH_BYTES, BLOCK_BYTES)
 
 
+def free_shuffle_files(spark: SparkSession) -> None:
+    """Have Spark drop the shuffle files of finished jobs, which it only does after a garbage collection."""
+    spark.sparkContext._jvm.System.gc()
+
+
 def block_ranges(sizes: pa.Array, budget: int = BLOCK_BYTES) -> Iterator[slice]:
     """Consecutive ranges of rows whose `sizes` exceed `budget` by less than one row.
 

@@ -1,14 +1,14 @@
 """Train a Kneser-Ney trigram model on any amount of text, and score documents by joining them to its shards.
 
-The counts are never gathered: they are a stored table, sharded by context. To score, each document sends its
-trigrams to the shards that hold their contexts and gets back one partial sum from each. Only the vocabulary, whose
-size is fixed, and a few numbers per word or shard are collected.
+Every word, bigram and trigram is counted, however rare. The counts are never gathered: they are a stored table,
+sharded by context. To score, each document sends its trigrams to the shards that hold their contexts and gets back
+one partial sum from each. Only the words that have a short code, and a few numbers per code or shard, are collected.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import groupby
-from math import ceil, log
+from math import ceil
 from operator import attrgetter
 
 import numpy as np
@@ -17,16 +17,19 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cupel.functions.frames import small_frame
-from cupel.llm import kneser_ney as kn
-from cupel.llm.blocks import WHITE_SPACE, mixed, offsets_of, split_words, text_blocks
-from cupel.llm.memory import limit_batches
-from cupel.llm.packets import Packet, by_shard, deliver, packets_in, partial_sums, per_shard, sum_by_key, to_packets
+from cupel.functions.frames import small_frame, union_all
+from cupel.llm import grams
+from cupel.llm.blocks import WHITE_SPACE, hashes_of, mixed, offsets_of, split_words, text_blocks
+from cupel.llm.grams import CODE_BITS, CODE_MASK, FIRST_WORD, HASH_BITS, HASHED
+from cupel.llm.kneser_ney import Shard, Smoothing, hashed_contexts
+from cupel.llm.memory import BLOCK_BYTES, free_shuffle_files, limit_batches
+from cupel.llm.packets import Packet, by_shard, deliver, packets_in, partial_sums, per_shard, to_packets
 from cupel.session import materialize, shuffle_partitions
 
-VOCABULARY_SIZE = 50_000
-# A task holds one shard's counts in memory, at up to about 30 bytes for each word that was counted.
-WORDS_PER_SHARD = 8_000_000
+CODED_WORDS = CODE_MASK + 1 - FIRST_WORD
+# A task holds one shard's counts in memory, at up to about 100 bytes for each word that was counted.
+WORDS_PER_SHARD = 1_000_000
+PASSES = 3
 
 # Punctuation between words is not modelled. Other symbols stay, so that words cluttered with them are unknown.
 _SEPARATORS = WHITE_SPACE + b'.,;:"()'
@@ -36,22 +39,22 @@ _COST_UNITS = 4096
 _LOAD_SAMPLE = 0.02
 # Runs of this many document ids take the same route, which keeps packets large.
 _IDS_PER_ROUTE = 256
+# A block's trigrams take several times the memory of its text.
+_TRIGRAM_BLOCK_BYTES = BLOCK_BYTES // 2
 
-_PARAMETERS = ("unigrams", "bigram_discounts", "trigram_discounts")
 # The kinds of packet, in the order in which a shard needs them.
 _BIGRAMS, _SHARED_BIGRAMS, _TRIGRAMS, _QUESTIONS, _ANSWERS = range(5)
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The known `words`, the number of distinct `unknown_words`, and where the contexts that end in each id lie.
+    """The frequent `words`, which have codes, and where the contexts that end in each code lie.
 
-    The ids are laid out over the shards by frequency. A word that is too frequent for one shard is spread over
-    several, by the word before it.
+    The codes are laid out over the shards by frequency. A word that is too frequent for one shard is spread over
+    several, by the word before it. The words without a code are spread by their own hash.
     """
 
     words: pa.Array
-    unknown_words: int
     shards: int
     first_shard: np.ndarray
     spread: np.ndarray
@@ -59,56 +62,60 @@ class Lexicon:
     def trigrams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The trigrams of the texts that have words, and the index of each one's text."""
         words = split_words(texts, _SEPARATORS)
-        places = pc.index_in(words.distinct, self.words).fill_null(kn.UNKNOWN - kn.FIRST_WORD).to_numpy()
+        places = pc.index_in(words.distinct, self.words)
+        ids = places.fill_null(HASHED - FIRST_WORD).to_numpy().astype(np.int64) + FIRST_WORD
+        ids[ids == HASHED] = hashes_of(words.distinct.filter(places.is_null())) >> 64 - HASH_BITS << CODE_BITS
         worded = np.flatnonzero(words.counts)
         lengths = words.counts[worded]
-        return kn.trigrams_of(places[words.codes] + kn.FIRST_WORD, lengths), np.repeat(worded, lengths + 1)
+        return grams.trigrams_of(ids[words.codes], lengths), np.repeat(worded, lengths + 1)
+
+    def home_of(self, ids: np.ndarray) -> np.ndarray:
+        """The first shard with contexts that end in each word."""
+        return self._shard(ids, ids >> CODE_BITS)
+
+    def shards_with(self, ids: np.ndarray) -> np.ndarray:
+        """The number of shards with contexts that end in each word."""
+        return np.where(grams.is_hashed(ids), 1, self.spread[ids & CODE_MASK])
 
     def shard_of(self, trigrams: np.ndarray) -> np.ndarray:
-        last, before_last = trigrams >> 2 * kn.ID_BITS, trigrams >> kn.ID_BITS & kn.ID_MASK
-        return self.first_shard[last] + before_last % self.spread[last]
+        deciding = np.where(grams.is_hashed(trigrams[0]), trigrams[0], trigrams[1])
+        return self._shard(trigrams[0], deciding >> CODE_BITS | deciding & CODE_MASK)
+
+    def _shard(self, ids: np.ndarray, lots: np.ndarray) -> np.ndarray:
+        codes = ids & CODE_MASK
+        return self.first_shard[codes] + lots % self.spread[codes]
 
 
 @dataclass(frozen=True)
 class NgramModel:
-    """`counts` holds packets of trigram counts and bigram continuation counts; `unigrams` is a probability per id."""
+    """`counts` holds packets of trigram counts and bigram continuation counts."""
 
     lexicon: Lexicon
     counts: DataFrame
-    unigrams: np.ndarray
-    bigram_discounts: tuple[float, ...]
-    trigram_discounts: tuple[float, ...]
+    smoothing: Smoothing
 
 
-def train(
-    texts: DataFrame, vocabulary_size: int = VOCABULARY_SIZE, words_per_shard: int = WORDS_PER_SHARD
-) -> NgramModel:
+def train(texts: DataFrame, coded_words: int = CODED_WORDS, words_per_shard: int = WORDS_PER_SHARD) -> NgramModel:
     """Count every trigram of the column `text`. Null and empty texts add nothing, and repeated ones count again.
 
-    The vocabulary is the `vocabulary_size` most frequent words that occur at least twice, ties going by spelling.
-    All other words share one id, and its probability in equal parts.
-
-    There is a shard for every `words_per_shard`, and at least one per shuffle partition. No score depends on that.
+    The vocabulary is all words of the texts. The `coded_words` most frequent ones travel as short codes and the
+    others as hashes. There is a shard for every `words_per_shard`, and at least one per shuffle partition. No
+    score depends on either number.
     """
-    if not 0 <= vocabulary_size <= kn.ID_MASK + 1 - kn.FIRST_WORD:
-        raise ValueError(f"word ids have {kn.ID_BITS} bits")
+    if not 0 <= coded_words <= CODED_WORDS:
+        raise ValueError(f"there are codes for up to {CODED_WORDS} words")
     limit_batches(texts.sparkSession)
     texts = texts.select("text")
-    lexicon = _lexicon(texts, vocabulary_size, words_per_shard)
+    lexicon = _lexicon(texts, coded_words, words_per_shard)
     trigrams = materialize(_trigram_counts(texts, lexicon), "trigrams")
+    free_shuffle_files(texts.sparkSession)
     counts = trigrams.union(materialize(_continuation_counts(trigrams, lexicon), "bigrams"))
-    tallies = _tallies(counts)
-    words = np.array(sorted(tallies[1]), np.int64)
-    predecessors = np.array([tallies[1][word] for word in words], np.int64)
-    level = kn.Level(words, predecessors, kn.discounts_for(dict(zip(*np.unique(predecessors, return_counts=True)))))
-    ids = np.arange(len(lexicon.spread))
-    unigrams = level.interpolate(ids, 1 / len(ids))
-    return NgramModel(lexicon, counts, unigrams, kn.discounts_for(tallies[2]), kn.discounts_for(tallies[3]))
+    return NgramModel(lexicon, counts, _smoothing(counts, len(lexicon.spread)))
 
 
 def save(model: NgramModel, folder: str) -> None:
     """Write a model to a new folder."""
-    small_parts = vars(model.lexicon) | {name: list(getattr(model, name)) for name in _PARAMETERS}
+    small_parts = vars(model.lexicon) | vars(model.smoothing)
     words = pa.ListArray.from_arrays([0, len(model.lexicon.words)], model.lexicon.words.cast(pa.binary()))
     line = pa.table({name: [value] for name, value in small_parts.items()} | {"words": words})
     model.counts.write.parquet(f"{folder}/counts")
@@ -118,28 +125,36 @@ def save(model: NgramModel, folder: str) -> None:
 def load(spark: SparkSession, folder: str) -> NgramModel:
     line = spark.read.parquet(f"{folder}/lexicon").first()
     words = pa.array(map(bytes, line.words), pa.large_binary())
-    lexicon = Lexicon(words, line.unknown_words, line.shards, np.array(line.first_shard), np.array(line.spread))
-    return NgramModel(lexicon, spark.read.parquet(f"{folder}/counts"), *(np.array(line[name]) for name in _PARAMETERS))
+    lexicon = Lexicon(words, line.shards, np.array(line.first_shard), np.array(line.spread))
+    smoothing = Smoothing(line.discounts, np.array(line.predecessors), line.bigrams, line.unseen)
+    return NgramModel(lexicon, spark.read.parquet(f"{folder}/counts"), smoothing)
 
 
-def perplexities(docs: DataFrame, model: NgramModel) -> DataFrame:
+def perplexities(docs: DataFrame, model: NgramModel, passes: int = PASSES) -> DataFrame:
     """For each integer `doc_id`, the `n_words` of its `text` and its `perplexity` per word and end of text.
 
     Texts without words and rows without an id are left out. Rows that share an id are scored as one document.
+
+    The texts are read `passes` times, each time for another part of the shards. That divides the executors' need
+    for disk by as much, and changes no score.
     """
+    if passes < 1:
+        raise ValueError("scoring takes at least one pass")
     limit_batches(docs.sparkSession)
     docs = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
-    lanes, collectors = _lanes(docs, model.lexicon), shuffle_partitions(docs.sparkSession)
-    copies = [{"of": shard, "task": task} for task, shard in enumerate(np.repeat(range(len(lanes)), lanes).tolist())]
-    tasks = F.broadcast(small_frame(docs.sparkSession, copies, "of int, task int"))
-    counts = model.counts.join(tasks, F.col("shard") == F.col("of")).selectExpr("task AS shard", "kind", "payload")
-    joined = counts.union(_questions(docs, model.lexicon, lanes))
-    sums = _summed_answers(per_shard(joined, len(copies), _answerer(model, collectors)), collectors)
+    loads, parts = _loads(docs, model.lexicon), []
+    for turn in range(min(passes, len(loads))):
+        is_asked = np.arange(len(loads)) % passes == turn
+        # A shard gets tasks by its load, so that a context that is hot in `docs` does not hold one task up.
+        lanes = np.rint(loads / loads[is_asked].sum() * shuffle_partitions(docs.sparkSession)).astype(int)
+        free_shuffle_files(docs.sparkSession)
+        parts.append(materialize(_partial_costs(docs, model, np.maximum(lanes, 1) * is_asked), "costs"))
     mean_cost = F.sum("cost") / F.sum("trigrams") / _COST_UNITS
-    return sums.groupBy("doc_id").agg((F.sum("trigrams") - 1).alias("n_words"), F.exp(mean_cost).alias("perplexity"))
+    by_document = union_all(parts).groupBy("doc_id")
+    return by_document.agg((F.sum("trigrams") - 1).alias("n_words"), F.exp(mean_cost).alias("perplexity"))
 
 
-def _lexicon(texts: DataFrame, size: int, words_per_shard: int) -> Lexicon:
+def _lexicon(texts: DataFrame, coded_words: int, words_per_shard: int) -> Lexicon:
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
             words = split_words(block["text"], _SEPARATORS)
@@ -147,74 +162,81 @@ def _lexicon(texts: DataFrame, size: int, words_per_shard: int) -> Lexicon:
 
     partial = texts.mapInArrow(count_words, "word binary, uses long")
     counted = materialize(partial.groupBy("word").agg(F.sum("uses").alias("uses")), "words")
-    known = counted.where("uses > 1").orderBy(F.desc("uses"), "word").limit(size).collect()
-    distinct, total = counted.agg(F.count("*"), F.coalesce(F.sum("uses"), F.lit(0))).first()
-    uses = [row.uses for row in known]
+    coded = counted.orderBy(F.desc("uses"), "word").limit(coded_words).collect()
+    total = counted.agg(F.sum("uses")).first()[0] or 0
+    uses = [row.uses for row in coded]
     shards = max(shuffle_partitions(texts.sparkSession), ceil(total / words_per_shard))
     widths = np.array([total - sum(uses), 1, *uses]) * (shards / (total + 1))
     first_shard = np.minimum(np.cumsum(widths) - widths, shards - 1).astype(np.int32)
     spread = np.clip(np.ceil(widths), 1, shards - first_shard).astype(np.int32)
-    words = pa.array([bytes(row.word) for row in known], pa.large_binary())
-    return Lexicon(words, distinct - len(known), shards, first_shard, spread)
+    return Lexicon(pa.array([bytes(row.word) for row in coded], pa.large_binary()), shards, first_shard, spread)
 
 
 def _trigram_counts(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
     def count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Packet]:
-        for block in text_blocks(batches):
-            grams, counts = np.unique(lexicon.trigrams(block["text"])[0], return_counts=True)
-            for shard, own in by_shard(lexicon.shard_of(grams)):
-                yield Packet.of(shard, _TRIGRAMS, *_split(grams[own]), counts[own])
+        for block in text_blocks(batches, _TRIGRAM_BLOCK_BYTES):
+            trigrams, owners = lexicon.trigrams(block["text"])
+            counted = grams.summed([np.vstack([trigrams, np.ones_like(owners)])], 3)
+            yield from _dealt(counted, lexicon.shard_of(counted), _TRIGRAMS)
 
     def add_up(shard: int, packets: Iterator[Packet]) -> Iterator[Packet]:
-        grams, counts = sum_by_key(map(_counted_grams, packets))
-        yield Packet.of(shard, _TRIGRAMS, *_split(grams), counts)
+        yield _packet(shard, _TRIGRAMS, grams.summed(map(_table, packets), 3))
 
     return per_shard(to_packets(texts, count_blocks), lexicon.shards, add_up)
 
 
 def _continuation_counts(trigrams: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """For each bigram, how many distinct words precede it. Each shard of a spread word gets all its bigrams."""
+    """For each bigram, how many distinct words precede it, and how many precede its last word if that is hashed.
+
+    Each shard of a spread word gets all its bigrams.
+    """
 
     def count_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[Packet]:
-        for packet in packets_in(batches):
-            grams, counts = np.unique(kn.bigrams_of(_counted_grams(packet)[0]), return_counts=True)
-            for shard, own in by_shard(lexicon.first_shard[grams >> kn.ID_BITS]):
-                yield Packet.of(shard, _BIGRAMS, *_split(grams[own]), counts[own])
+        for table in map(_table, packets_in(batches)):
+            last, before_last = hashed_contexts(table)
+            _, word, predecessors = np.unique(last, return_inverse=True, return_counts=True)
+            endings = np.stack([before_last, last, np.zeros_like(last), predecessors[word]])
+            yield from _dealt(endings, lexicon.home_of(before_last), _BIGRAMS)
+            counted = grams.summed([np.vstack([table[:3:2], np.ones_like(table[0]), np.zeros_like(table[0])])], 2)
+            yield from _dealt(counted, lexicon.home_of(counted[0]), _BIGRAMS)
 
     def add_up(shard: int, packets: Iterator[Packet]) -> Iterator[Packet]:
-        grams, counts = sum_by_key(map(_counted_grams, packets))
-        spread = lexicon.spread[grams >> kn.ID_BITS]
-        for further in range(spread.max()):
-            own = spread > further
-            yield Packet.of(shard + further, _SHARED_BIGRAMS if further else _BIGRAMS, *_split(grams[own]), counts[own])
+        table = grams.summed(map(_table, packets), 2)
+        holders = lexicon.shards_with(table[0])
+        yield _packet(shard, _BIGRAMS, table)
+        for further in range(1, holders.max()):
+            yield _packet(shard + further, _SHARED_BIGRAMS, table.compress(holders > further, axis=1))
 
     return per_shard(to_packets(trigrams, count_shards), lexicon.shards, add_up)
 
 
-def _tallies(counts: DataFrame) -> dict[int, dict[int, int]]:
-    """By order: for 2 and 3 the number of n-grams with each small count, for 1 the predecessors of each id."""
+def _smoothing(counts: DataFrame, codes: int) -> Smoothing:
+    """Tally the predecessors of each code (order 0), and how many hashed words, bigrams and trigrams have a count."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for packet in packets_in(batches):
-            grams, uses = _counted_grams(packet)
-            small = uses[uses <= 4]
-            by_order = {3: small} if packet.kind == _TRIGRAMS else {2: small, 1: grams & kn.ID_MASK}
+            table, order = _table(packet), _order(packet.kind)
+            by_order = {order: table[order][table[order] <= 4]}
+            if order == 3:
+                by_order[1] = np.unique(hashed_contexts(table)[0], return_counts=True)[1]
+            else:
+                by_order[0] = table[1][~grams.is_hashed(table[1])]
             for order, values in by_order.items():
                 distinct, times = np.unique(values, return_counts=True)
                 yield pa.record_batch({"order": np.full(len(distinct), order), "value": distinct, "times": times})
 
     partial = counts.where(F.col("kind") != _SHARED_BIGRAMS).mapInArrow(tally, "order long, value long, times long")
-    tallies: dict[int, dict[int, int]] = {1: {}, 2: {}, 3: {}}
+    tallies: list[dict[int, int]] = [{}, {}, {}, {}]
     for order, value, times in partial.groupBy("order", "value").sum("times").collect():
         tallies[order][value] = times
-    return tallies
+    return Smoothing.of(np.array([tallies[0].get(code, 0) for code in range(codes)]), tallies[1:])
 
 
-def _lanes(docs: DataFrame, lexicon: Lexicon) -> np.ndarray:
-    """How many tasks answer for each shard, so that a context that is hot in `docs` does not hold one task up."""
+def _loads(docs: DataFrame, lexicon: Lexicon) -> np.ndarray:
+    """A positive estimate of each shard's share of the trigrams of `docs`."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
+        for block in text_blocks(batches, _TRIGRAM_BLOCK_BYTES):
             shards, load = np.unique(lexicon.shard_of(lexicon.trigrams(block["text"])[0]), return_counts=True)
             yield pa.record_batch({"shard": shards, "load": load})
 
@@ -222,7 +244,17 @@ def _lanes(docs: DataFrame, lexicon: Lexicon) -> np.ndarray:
     loads = np.ones(lexicon.shards)
     for shard, load in partial.groupBy("shard").sum("load").collect():
         loads[shard] += load
-    return np.maximum(1, np.rint(loads / loads.sum() * shuffle_partitions(docs.sparkSession))).astype(int)
+    return loads / loads.sum()
+
+
+def _partial_costs(docs: DataFrame, model: NgramModel, lanes: np.ndarray) -> DataFrame:
+    """Sums of `cost` and `trigrams` per document, from the shards that have `lanes`: tasks that answer for them."""
+    collectors = shuffle_partitions(docs.sparkSession)
+    copies = [{"of": shard, "task": task} for task, shard in enumerate(np.repeat(range(len(lanes)), lanes).tolist())]
+    tasks = F.broadcast(small_frame(docs.sparkSession, copies, "of int, task int"))
+    counts = model.counts.join(tasks, F.col("shard") == F.col("of")).selectExpr("task AS shard", "kind", "payload")
+    joined = counts.union(_questions(docs, model.lexicon, lanes))
+    return _summed_answers(per_shard(joined, len(copies), _answerer(model.smoothing, collectors)), collectors)
 
 
 def _route(doc_ids: np.ndarray) -> np.ndarray:
@@ -231,48 +263,47 @@ def _route(doc_ids: np.ndarray) -> np.ndarray:
 
 
 def _questions(docs: DataFrame, lexicon: Lexicon, lanes: np.ndarray) -> DataFrame:
-    """Packets of document ids, trigrams, and the index of each trigram's id, addressed to a lane of their shard."""
+    """Packets of trigrams, the index of each one's document id, and those ids, addressed to a lane of their shard."""
     first_task = offsets_of(lanes)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[Packet]:
-        for block in text_blocks(batches):
+        for block in text_blocks(batches, _TRIGRAM_BLOCK_BYTES):
             doc_ids = block["doc_id"].to_numpy()
-            grams, owners = lexicon.trigrams(block["text"])
-            order = np.argsort(grams)
-            grams, owners = grams[order], owners[order]
-            shards = lexicon.shard_of(grams)
+            trigrams, owners = lexicon.trigrams(block["text"])
+            shards = lexicon.shard_of(trigrams)
+            asked = np.flatnonzero(lanes[shards])
+            shards, owners = shards[asked], owners[asked]
             for task, own in by_shard(first_task[shards] + _route(doc_ids)[owners] % lanes[shards]):
-                ids, asker = np.unique(doc_ids[owners[own]], return_inverse=True)
-                contexts, words = _split(grams[own])
-                yield Packet.of(task, _QUESTIONS, ids, np.diff(contexts, prepend=0), words, asker)
+                is_first = np.diff(owners[own], prepend=-1) > 0
+                table = np.vstack([trigrams.take(asked[own], axis=1), np.cumsum(is_first) - 1])
+                yield Packet.of(task, _QUESTIONS, *grams.to_columns(table, 3), doc_ids[owners[own[is_first]]])
 
     return to_packets(docs, ask)
 
 
-def _answerer(model: NgramModel, collectors: int) -> Callable[[int, Iterator[Packet]], Iterator[Packet]]:
+def _answerer(smoothing: Smoothing, collectors: int) -> Callable[[int, Iterator[Packet]], Iterator[Packet]]:
     """The work of one shard: load its counts, then stream through the questions and sum their costs per document."""
-    unigrams, bigram_discounts, trigram_discounts = (getattr(model, name) for name in _PARAMETERS)
-    unknown_cost = log(model.lexicon.unknown_words + 1)
-
-    def costs_of(question: Packet, second: kn.Level, third: kn.Level) -> list[np.ndarray]:
-        ids, context_steps, words, asker = question.columns()
-        grams = np.cumsum(context_steps) << kn.ID_BITS | words
-        likelihood = third.interpolate(grams, second.interpolate(kn.bigrams_of(grams), unigrams[words]))
-        costs = np.rint((unknown_cost * (words == kn.UNKNOWN) - np.log(likelihood)) * _COST_UNITS)
-        return [ids, np.bincount(asker, costs).astype(np.int64), np.bincount(asker)]
-
-    def answer(_shard: int, packets: Iterator[Packet]) -> Iterator[Packet]:
-        nothing = np.zeros((2, 0), np.int64)
-        bigrams, trigrams = [nothing], [nothing]
+
+    def costs_of(question: Packet, shard: Shard) -> list[np.ndarray]:
+        *columns, ids = question.columns()
+        table = grams.from_columns(columns, 3)
+        costs = np.rint(shard.costs(table[:3]) * _COST_UNITS)
+        return [ids, np.bincount(table[3], costs).astype(np.int64), np.bincount(table[3])]
+
+    def of_order(counts: list[Packet], order: int) -> Iterator[np.ndarray]:
+        yield from (_table(packet) for packet in counts if _order(packet.kind) == order)
+        yield np.zeros((4, 0), np.int64)
+
+    def answer(_task: int, packets: Iterator[Packet]) -> Iterator[Packet]:
+        counts = []
         for kind, of_kind in groupby(packets, attrgetter("kind")):
             if kind != _QUESTIONS:
-                (trigrams if kind == _TRIGRAMS else bigrams).extend(map(_counted_grams, of_kind))
+                counts.extend(of_kind)
                 continue
-            second = kn.Level(*sum_by_key(bigrams), bigram_discounts)
-            third = kn.Level(*sum_by_key(trigrams), trigram_discounts)
-            for ids, costs, counts in partial_sums(costs_of(question, second, third) for question in of_kind):
+            shard = Shard(grams.summed(of_order(counts, 2), 2), grams.summed(of_order(counts, 3), 3), smoothing)
+            for ids, costs, trigrams in partial_sums(costs_of(question, shard) for question in of_kind):
                 for collector, own in by_shard(_route(ids) % collectors):
-                    yield Packet.of(collector, _ANSWERS, ids[own], costs[own], counts[own])
+                    yield Packet.of(collector, _ANSWERS, ids[own], costs[own], trigrams[own])
 
     return answer
 
@@ -285,11 +316,17 @@ def _summed_answers(answers: DataFrame, collectors: int) -> DataFrame:
     return deliver(answers, collectors).mapInArrow(add_up, "doc_id long, cost long, trigrams long")
 
 
-def _split(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The contexts and the last words, which pack better apart."""
-    return grams >> kn.ID_BITS, grams & kn.ID_MASK
+def _order(kind: int) -> int:
+    return 3 if kind == _TRIGRAMS else 2
+
+
+def _packet(shard: int, kind: int, table: np.ndarray) -> Packet:
+    return Packet.of(shard, kind, *grams.to_columns(table, _order(kind)))
+
+
+def _table(packet: Packet) -> np.ndarray:
+    return grams.from_columns(packet.columns(), _order(packet.kind))
 
 
-def _counted_grams(packet: Packet) -> tuple[np.ndarray, np.ndarray]:
-    contexts, words, counts = packet.columns()
-    return contexts << kn.ID_BITS | words, counts
+def _dealt(table: np.ndarray, shards: np.ndarray, kind: int) -> Iterator[Packet]:
+    return (_packet(shard, kind, table.take(own, axis=1)) for shard, own in by_shard(shards))

@@ -94,23 +94,12 @@ def by_shard(shards: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     return zip(shards[order[firsts]].tolist(), np.split(order, firsts[1:]))
 
 
-def sum_by_key(tables: Iterable[Sequence[np.ndarray]]) -> list[np.ndarray]:
-    """Merge one or more tables of a key column and number columns into ascending distinct keys with their sums.
+def partial_sums(tables: Iterable[Sequence[np.ndarray]], max_keys: int = _UNMERGED_KEYS) -> Iterator[list[np.ndarray]]:
+    """Merge tables of a key column and number columns into ascending distinct keys with their sums.
 
-    Memory follows the number of distinct keys, not the length of the stream.
+    Memory is bounded: sums are handed on once they exceed `max_keys`, so a key may recur.
     """
     held, unmerged = [], 0
-    for table in tables:
-        held.append(table)
-        unmerged += len(table[0])
-        if unmerged > max(_UNMERGED_KEYS, len(held[0][0])):
-            held, unmerged = [_merged(held)], 0
-    return _merged(held)
-
-
-def partial_sums(tables: Iterable[Sequence[np.ndarray]], max_keys: int = _UNMERGED_KEYS) -> Iterator[list[np.ndarray]]:
-    """Like `sum_by_key` in bounded memory: sums are handed on once they exceed `max_keys`, so a key may recur."""
-    held, unmerged = [], 0
     for table in tables:
         held.append(table)
         unmerged += len(table[0])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cupel.functions.frames import broadcast_if_small, small_frame
 from cupel.llm import ngram_model
 from cupel.llm.joins import without_ids
-from cupel.llm.ngram_model import VOCABULARY_SIZE, NgramModel
+from cupel.llm.ngram_model import NgramModel
 from cupel.session import materialize
 
 QUANTILE = 0.99
@@ -30,12 +30,7 @@ class QualityClassifier:
     usual: DataFrame
 
 
-def fit(
-    trusted: DataFrame,
-    quantile: float = QUANTILE,
-    hold_out_one_in: int = HOLD_OUT_ONE_IN,
-    vocabulary_size: int = VOCABULARY_SIZE,
-) -> QualityClassifier:
+def fit(trusted: DataFrame, quantile: float = QUANTILE, hold_out_one_in: int = HOLD_OUT_ONE_IN) -> QualityClassifier:
     """Learn from all rows (`text`, `lang`) of `trusted`.
 
     A model flatters the texts that it has seen, so one in `hold_out_one_in` serves for the quantiles instead. The
@@ -43,13 +38,11 @@ def fit(
     """
     keyed = trusted.select(F.xxhash64("text").alias("doc_id"), "text", "lang")
     is_held_out = F.pmod("doc_id", F.lit(hold_out_one_in)) == 0
-    model = ngram_model.train(keyed.where(~is_held_out), vocabulary_size)
+    model = ngram_model.train(keyed.where(~is_held_out))
     held_out = keyed.where(is_held_out)
-    scored = held_out.select("doc_id", "lang").distinct().join(ngram_model.perplexities(held_out, model), "doc_id")
-    usual = materialize(language_quantiles(scored, quantile), "quantiles")
-    # Spark frees the shuffle files of training only after a garbage collection, and scoring needs the disk next.
-    trusted.sparkSession.sparkContext._jvm.System.gc()
-    return QualityClassifier(model, quantile, usual)
+    perplexities = ngram_model.perplexities(held_out, model, passes=1)
+    scored = held_out.select("doc_id", "lang").distinct().join(perplexities, "doc_id")
+    return QualityClassifier(model, quantile, materialize(language_quantiles(scored, quantile), "quantiles"))
 
 
 def save(classifier: QualityClassifier, folder: str) -> None:

@@ -9,9 +9,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 
-from cupel.llm.blocks import mixed, offsets_of, split_words
+from cupel.llm.blocks import hashes_of, mixed, offsets_of, split_words
 
 _EMPTY = np.uint64(2**64 - 1)
 _GOLDEN = 0x9E3779B97F4A7C15
@@ -33,8 +32,7 @@ class HashedSets:
     @classmethod
     def of(cls, texts: pa.Array, width: int) -> "HashedSets":
         words = split_words(texts)
-        spellings = words.distinct.to_numpy(zero_copy_only=False)
-        word_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))[words.codes]
+        word_hashes = hashes_of(words.distinct)[words.codes]
         owners = words.owners
         words_left = words.offsets[1:][owners] - np.arange(len(owners))
         hashes = np.zeros(len(owners), np.uint64)

@@ -9,21 +9,26 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from cupel.functions.frames import small_frame
-from cupel.llm import kneser_ney, ngram_model, quality_classifier, queries
+from cupel.llm import grams, kneser_ney, ngram_model, quality_classifier, queries
 from cupel.llm.packets import Packet, partial_sums
 from cupel.session import SHUFFLE_PARTITIONS, side_session
 from tests.compare import rows_of
 from tests.llm.corpus import ODD_TEXTS, docs_of, prose, texts_in
 
+WORD_IDS = [grams.BOUNDARY, grams.FIRST_WORD, grams.CODE_MASK]
+WORD_IDS += [word_hash << grams.CODE_BITS for word_hash in (0, 1, 2, 2**grams.HASH_BITS - 1)]
+word_ids = st.sampled_from(WORD_IDS)
+
+
+def table_of(columns, rows):
+    return np.array(columns, np.int64).reshape(-1, rows).T
+
 
 class TextbookModel:
     """Interpolated modified Kneser-Ney on dictionaries of word tuples."""
 
-    def __init__(self, texts, vocabulary_size):
-        uses = Counter(word for text in texts for word in self.words(text))
-        frequent = sorted((word for word in uses if uses[word] > 1), key=lambda word: (-uses[word], word))
-        self.known = set(frequent[:vocabulary_size])
-        self.unknown_words = len(uses) - len(self.known)
+    def __init__(self, texts):
+        self.known = {word for text in texts for word in self.words(text)}
         counts = Counter(gram for text in texts for gram in self.trigrams(text))
         self.followers, self.discounts = defaultdict(dict), {}
         for order in (3, 2, 1):
@@ -51,9 +56,8 @@ class TextbookModel:
         return (count - discounts[min(count, 3)] + spare * lower) / sum(followers.values())
 
     def perplexity(self, text):
-        grams = self.trigrams(text)
-        spelling = sum(gram[-1] == "unknown" for gram in grams) * math.log(self.unknown_words + 1)
-        return math.exp((spelling - sum(math.log(self.probability(gram)) for gram in grams)) / len(grams))
+        trigrams = self.trigrams(text)
+        return math.exp(-sum(math.log(self.probability(gram)) for gram in trigrams) / len(trigrams))
 
 
 @pytest.fixture(scope="module")
@@ -61,31 +65,45 @@ def classifier(spark):
     return quality_classifier.fit(docs_of(spark, [*map(prose, range(400)), None, ""]).drop("doc_id"))
 
 
-@pytest.mark.parametrize("shards", [1, 23])
-def test_sharded_model_equals_the_textbook_one(spark, small_dir, shards):
+@pytest.mark.parametrize("shards, coded_words", [(1, ngram_model.CODED_WORDS), (23, 3000), (4, 0)])
+def test_sharded_model_equals_the_textbook_one_over_all_words(spark, small_dir, shards, coded_words):
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", shards)
     texts = [*texts_in(small_dir).values(), *ODD_TEXTS]
-    trusted = texts[:150] + ODD_TEXTS
+    trusted = texts[:150] + ODD_TEXTS + [text.replace(" ", " the ") for text in texts[120:150]]
     scored = [text[:300] for text in texts[140:160]] + ODD_TEXTS + ["of the " * 99] * 200
-    model, textbook = ngram_model.train(docs_of(session, trusted), 3000), TextbookModel(trusted, 3000)
-    assert shards == 1 or model.lexicon.spread.max() > 1
-    assert model.trigram_discounts == pytest.approx(textbook.discounts[3])
+    model, textbook = ngram_model.train(docs_of(session, trusted), coded_words), TextbookModel(trusted)
+    assert shards < 23 or model.lexicon.spread[[grams.HASHED, grams.FIRST_WORD]].min() > 1
+    for order, discounts in enumerate(model.smoothing.discounts, 1):
+        assert discounts == pytest.approx(textbook.discounts[order])
     expected = {text: textbook.perplexity(text) for text in set(scored) if textbook.words(text)}
     found = dict(ngram_model.perplexities(docs_of(session, scored), model).drop("n_words").collect())
     assert found == pytest.approx({n: expected[text] for n, text in enumerate(scored) if text in expected}, rel=2e-4)
 
 
-@given(st.dictionaries(st.tuples(st.integers(0, 3), st.integers(0, 5)), st.integers(1, 6)))
+@given(st.dictionaries(st.tuples(word_ids, word_ids), st.integers(1, 6)))
 def test_probabilities_after_any_context_sum_to_one(counts):
-    grams = np.array([context << 16 | word for context, word in sorted(counts)], np.int64)
-    discounts = kneser_ney.discounts_for(Counter(counts.values()))
-    level = kneser_ney.Level(grams, np.array([counts[gram] for gram in sorted(counts)], np.int64), discounts)
-    for context in range(5):
-        probabilities = level.interpolate(context << 16 | np.arange(6), 1 / 6)
+    table = grams.summed([table_of([(*gram, count) for gram, count in counts.items()], 3)], 2)
+    level = kneser_ney.Level(table[:2], table[2], kneser_ney.discounts_for(Counter(counts.values())))
+    for context in WORD_IDS:
+        probabilities = level.interpolate(table_of([(context, word) for word in WORD_IDS], 2), 1 / len(WORD_IDS))
         assert probabilities.min() > 0 and probabilities.sum() == pytest.approx(1)
 
 
+@given(st.lists(st.lists(st.tuples(word_ids, word_ids, word_ids)), min_size=1), st.sampled_from([2, 3]))
+def test_counts_of_coded_and_hashed_words_survive_summing_and_packing(blocks, order):
+    tables = [table_of([(*gram[:order], 1) for gram in block], order + 1) for block in blocks]
+    packet = Packet.of(0, 0, *grams.to_columns(grams.summed(tables, order), order))
+    expected = Counter(gram[:order] for block in blocks for gram in block)
+    found = grams.from_columns(packet.columns(), order).T.tolist()
+    assert sorted(found) == sorted([*gram, count] for gram, count in expected.items())
+
+
+def test_a_long_stream_of_few_grams_is_summed_as_it_comes():
+    table = np.tile(table_of([(word, word, 1) for word in WORD_IDS], 3), 50_000)
+    assert grams.summed((table for _ in range(9)), 2)[2].tolist() == [450_000] * len(WORD_IDS)
+
+
 @given(st.lists(st.lists(st.integers(-(2**63), 2**63 - 1)), min_size=1, max_size=3))
 def test_packets_give_back_their_columns(columns):
     packet = Packet.of(0, 0, *(np.array(column, np.int64) for column in columns))
@@ -107,7 +125,15 @@ def test_more_trusted_text_makes_more_shards_and_not_larger_ones(spark):
     few, many = ngram_model.train(trusted), ngram_model.train(trusted, words_per_shard=1000)
     assert (few.lexicon.shards, many.lexicon.shards) == (8, 36)
     assert max(len(Packet(*packet).columns()[0]) for packet in many.counts.collect()) < 2000
-    assert rows_of(ngram_model.perplexities(scored, many)) == rows_of(ngram_model.perplexities(scored, few))
+    assert rows_of(ngram_model.perplexities(scored, many)) == rows_of(ngram_model.perplexities(scored, few, passes=1))
+
+
+def test_the_vocabulary_grows_beyond_the_words_that_have_codes(spark):
+    texts = [" ".join(f"w{number}" for number in range(start, start + 1000)) for start in range(0, 101_000, 1000)]
+    model = ngram_model.train(docs_of(spark, texts[:100]))
+    *seen, unseen = (row[1] for row in rows_of(ngram_model.perplexities(docs_of(spark, texts), model).drop("n_words")))
+    assert len(model.lexicon.words) < 100_000
+    assert len(set(seen)) == 1 and seen[0] < 2 and unseen > 100_000
 
 
 def test_quantiles_go_by_language(spark):
