@@ -29,7 +29,7 @@ from cupel.session import materialize, shuffle_partitions
 CODED_WORDS = CODE_MASK + 1 - FIRST_WORD
 # A task holds one shard's counts in memory, at up to about 100 bytes for each word that was counted.
 WORDS_PER_SHARD = 1_000_000
-PASSES = 3
+PASSES = 2
 
 # Punctuation between words is not modelled. Other symbols stay, so that words cluttered with them are unknown.
 _SEPARATORS = WHITE_SPACE + b'.,;:"()'
@@ -100,7 +100,8 @@ def train(texts: DataFrame, coded_words: int = CODED_WORDS, words_per_shard: int
 
     The vocabulary is all words of the texts. The `coded_words` most frequent ones travel as short codes and the
     others as hashes. There is a shard for every `words_per_shard`, and at least one per shuffle partition. No
-    score depends on either number.
+    score depends on either number. A shard holds all distinct followers of its contexts, so those of the most
+    frequent words also grow with the vocabulary.
     """
     if not 0 <= coded_words <= CODED_WORDS:
         raise ValueError(f"there are codes for up to {CODED_WORDS} words")
@@ -142,13 +143,11 @@ def perplexities(docs: DataFrame, model: NgramModel, passes: int = PASSES) -> Da
         raise ValueError("scoring takes at least one pass")
     limit_batches(docs.sparkSession)
     docs = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
-    loads, parts = _loads(docs, model.lexicon), []
-    for turn in range(min(passes, len(loads))):
-        is_asked = np.arange(len(loads)) % passes == turn
-        # A shard gets tasks by its load, so that a context that is hot in `docs` does not hold one task up.
-        lanes = np.rint(loads / loads[is_asked].sum() * shuffle_partitions(docs.sparkSession)).astype(int)
+    lanes, parts = _lanes(docs, model.lexicon), []
+    for turn in range(min(passes, len(lanes))):
+        is_asked = np.arange(len(lanes)) % passes == turn
         free_shuffle_files(docs.sparkSession)
-        parts.append(materialize(_partial_costs(docs, model, np.maximum(lanes, 1) * is_asked), "costs"))
+        parts.append(materialize(_partial_costs(docs, model, lanes * is_asked), "costs"))
     mean_cost = F.sum("cost") / F.sum("trigrams") / _COST_UNITS
     by_document = union_all(parts).groupBy("doc_id")
     return by_document.agg((F.sum("trigrams") - 1).alias("n_words"), F.exp(mean_cost).alias("perplexity"))
@@ -232,8 +231,8 @@ def _smoothing(counts: DataFrame, codes: int) -> Smoothing:
     return Smoothing.of(np.array([tallies[0].get(code, 0) for code in range(codes)]), tallies[1:])
 
 
-def _loads(docs: DataFrame, lexicon: Lexicon) -> np.ndarray:
-    """A positive estimate of each shard's share of the trigrams of `docs`."""
+def _lanes(docs: DataFrame, lexicon: Lexicon) -> np.ndarray:
+    """How many tasks answer for each shard, so that a context that is hot in `docs` does not hold one task up."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, _TRIGRAM_BLOCK_BYTES):
@@ -244,7 +243,7 @@ def _loads(docs: DataFrame, lexicon: Lexicon) -> np.ndarray:
     loads = np.ones(lexicon.shards)
     for shard, load in partial.groupBy("shard").sum("load").collect():
         loads[shard] += load
-    return loads / loads.sum()
+    return np.maximum(1, np.rint(loads / loads.sum() * shuffle_partitions(docs.sparkSession))).astype(int)
 
 
 def _partial_costs(docs: DataFrame, model: NgramModel, lanes: np.ndarray) -> DataFrame:
