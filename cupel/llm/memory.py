@@ -4,7 +4,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from cupel.session import shared_folder
 
 BLOCK_BYTES = 4 << 20
 BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -20,10 +22,23 @@ def limit_batches(spark: SparkSession) -> None:
 
 
 def free_shuffle_files(spark: SparkSession) -> None:
-    """Have Spark drop the shuffle files of finished jobs, which it only does after a garbage collection."""
+    """Have Spark drop the shuffle files of long finished jobs, which it only does after a garbage collection."""
     spark.sparkContext._jvm.System.gc()
 
 
+def checkpoint_and_free(rows: DataFrame) -> DataFrame:
+    """Checkpoint `rows` in the shared folder, and have Spark drop the shuffle files behind them at once."""
+    folder, context = shared_folder(rows.sparkSession), rows.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    stored = rows.checkpoint()
+    lineage = rows._jdf.queryExecution().toRdd()
+    # Spark cleans only those dependencies that it has resolved, and describing the lineage resolves all.
+    lineage.toDebugString()
+    lineage.cleanShuffleDependencies(True)
+    return stored
+
+
 def block_ranges(sizes: pa.Array, budget: int = BLOCK_BYTES) -> Iterator[slice]:
     """Consecutive ranges of rows whose `sizes` exceed `budget` by less than one row.
 

@@ -22,14 +22,14 @@ from cupel.llm import grams
 from cupel.llm.blocks import WHITE_SPACE, hashes_of, mixed, offsets_of, split_words, text_blocks
 from cupel.llm.grams import CODE_BITS, CODE_MASK, FIRST_WORD, HASH_BITS, HASHED
 from cupel.llm.kneser_ney import Shard, Smoothing, hashed_contexts
-from cupel.llm.memory import BLOCK_BYTES, free_shuffle_files, limit_batches
+from cupel.llm.memory import BLOCK_BYTES, checkpoint_and_free, free_shuffle_files, limit_batches
 from cupel.llm.packets import Packet, by_shard, deliver, packets_in, partial_sums, per_shard, to_packets
 from cupel.session import materialize, shuffle_partitions
 
 CODED_WORDS = CODE_MASK + 1 - FIRST_WORD
 # A task holds one shard's counts in memory, at up to about 100 bytes for each word that was counted.
 WORDS_PER_SHARD = 1_000_000
-PASSES = 2
+PASSES = 3
 
 # Punctuation between words is not modelled. Other symbols stay, so that words cluttered with them are unknown.
 _SEPARATORS = WHITE_SPACE + b'.,;:"()'
@@ -147,7 +147,7 @@ def perplexities(docs: DataFrame, model: NgramModel, passes: int = PASSES) -> Da
     for turn in range(min(passes, len(lanes))):
         is_asked = np.arange(len(lanes)) % passes == turn
         free_shuffle_files(docs.sparkSession)
-        parts.append(materialize(_partial_costs(docs, model, lanes * is_asked), "costs"))
+        parts.append(checkpoint_and_free(_partial_costs(docs, model, lanes * is_asked)))
     mean_cost = F.sum("cost") / F.sum("trigrams") / _COST_UNITS
     by_document = union_all(parts).groupBy("doc_id")
     return by_document.agg((F.sum("trigrams") - 1).alias("n_words"), F.exp(mean_cost).alias("perplexity"))

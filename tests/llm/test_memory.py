@@ -2,7 +2,7 @@ import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 
-from cupel.llm.memory import BATCH_BYTES, BLOCK_BYTES, block_ranges, limit_batches
+from cupel.llm.memory import BATCH_BYTES, BLOCK_BYTES, block_ranges, checkpoint_and_free, limit_batches
 from tests.compare import values_of
 
 
@@ -28,3 +28,16 @@ def test_a_session_keeps_its_own_limit(spark):
     session.conf.set(BATCH_BYTES, "32m")
     limit_batches(session)
     assert session.conf.get(BATCH_BYTES) == "32m"
+
+
+def test_a_checkpoint_leaves_no_shuffle_files(spark):
+    def shuffle_files():
+        files = spark._jsc.env().blockManager().diskBlockManager().getAllFiles().mkString("\n")
+        return {name for name in files.splitlines() if "/shuffle_" in name}
+
+    before = shuffle_files()
+    rows = spark.range(1000).repartition(3).selectExpr("id % 10 AS digit").distinct()
+    stored = checkpoint_and_free(rows)
+    assert shuffle_files() <= before
+    assert sorted(stored.collect()) == sorted(rows.select("digit").collect())
+    assert shuffle_files() - before
