@@ -2,7 +2,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from cupel.session import run_together, shared_folder, work_folder
+from cupel.session import LISTING_TASKS, limit_listing_tasks, run_together, shared_folder, work_folder
 from tests.compare import Interrupted, interrupt
 
 
@@ -23,6 +23,13 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
         shared_folder(cluster_session({}))
 
 
+def test_a_session_keeps_its_own_limit_of_listing_tasks(spark):
+    session = spark.newSession()
+    session.conf.set(LISTING_TASKS, 5000)
+    limit_listing_tasks(session)
+    assert session.conf.get(LISTING_TASKS) == "5000"
+
+
 def test_actions_return_in_order_and_all_finish_before_an_error_is_raised(spark):
     assert run_together(spark, spark.range(3).count, spark.range(1).count) == [3, 1]
     finished = []
