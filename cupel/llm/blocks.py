@@ -1,4 +1,4 @@
-"""Inside a task: cut Arrow batches of texts into blocks of bounded size, and split a block into words."""
+"""Inside a task: regroup Arrow batches of texts into blocks of bounded size, and split a block into words."""
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -12,12 +12,23 @@ from cupel.llm.memory import BLOCK_BYTES, block_ranges
 
 WHITE_SPACE = b" \t\n\v\f\r"
 
+# A row takes memory even if its text is empty.
+_BLOCK_ROWS = 10_000
+
 
 def text_blocks(batches: Iterable[pa.RecordBatch], budget: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about `budget` bytes of the column `text`. No text is cut."""
+    """The same rows in batches of about `budget` bytes of the column `text`, however they came. No text is cut."""
+    held, used = [], 0
     for batch in batches:
-        for rows in block_ranges(pc.binary_length(batch["text"]), budget):
-            yield batch[rows]
+        sizes = pc.max_element_wise(pc.binary_length(batch["text"]), budget // _BLOCK_ROWS + 1)
+        for rows in block_ranges(sizes, budget, used):
+            held.append(batch[rows])
+            used += pc.sum(sizes[rows]).as_py()
+            if used >= budget:
+                block, held, used = pa.concat_batches(held), [], used % budget
+                yield block
+    if held:
+        yield pa.concat_batches(held)
 
 
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -1,7 +1,7 @@
 """Byte-level BPE encoding and decoding of text columns, with the results of the tokenizers library.
 
 Spark streams each partition through Arrow, and nothing is shuffled. A task reduces a block of texts to its
-distinct words, encodes those that its process has not met yet in one walk of their trie, and gathers the ids back.
+distinct words, encodes those that its process has not met yet by walking their trie, and gathers the ids back.
 """
 
 import gc
@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
-from cupel.llm.blocks import binary_array, flat_bytes, offsets_of
+from cupel.llm.blocks import binary_array, flat_bytes, offsets_of, text_blocks
 from cupel.llm.bpe_trie import TrieEncoder
 from cupel.llm.bpe_vocabulary import Vocabulary
-from cupel.llm.memory import block_ranges, limit_batches
+from cupel.llm.memory import block_ranges, frugal, limit_batches
 
 # The words of byte-level BPE: no token reaches across two matches of this pattern.
 _WORD = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -28,10 +28,12 @@ _WORD = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 _UNSETTLED = "\u0500"
 _ONE_LATIN_WORD = r"\A ?[A-Za-zÀ-ÖØ-öø-ÿ]+\z"
 
-# Encoding a block takes some twenty times its size, and looking its chunks up copies the remembered ones.
-_BLOCK_BYTES = 2 << 20
+# Encoding a block takes some thirty times its size.
+_BLOCK_BYTES = 1 << 20
 _BLOCK_TOKENS = 1 << 20
 _REMEMBERED_BYTES = 16 << 20
+# On its way through the trie, a chunk takes some 400 bytes of Python objects.
+_CHUNKS_PER_WALK = 1 << 13
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", output: str = "token_ids") -> DataFrame:
@@ -42,6 +44,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", output:
     shared = _shared(docs, vocabulary)
 
     @F.arrow_udf("array<int>")
+    @frugal
     def bpe_encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return _encoded_blocks(batches, shared)
 
@@ -56,6 +59,7 @@ def decode(docs: DataFrame, vocabulary: Vocabulary, ids: str = "token_ids", outp
     shared = _shared(docs, vocabulary)
 
     @F.arrow_udf("string")
+    @frugal
     def bpe_decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         spellings = _spellings(shared)
         for arrays in batches:
@@ -70,6 +74,7 @@ def round_trip(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> D
     shared = _shared(docs, vocabulary)
 
     @F.arrow_udf("ids array<int>, text string")
+    @frugal
     def bpe_round_trip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         spellings = _spellings(shared)
         for ids in _encoded_blocks(batches, shared):
@@ -96,9 +101,8 @@ def _encoded_blocks(batches: Iterator[pa.Array], shared: Broadcast) -> Iterator[
         # The tables of an earlier job's encoder refer to each other, so only a collection frees them.
         gc.collect()
         copy["encoder"] = BlockEncoder(Vocabulary(**copy["vocabulary"]))
-    for texts in batches:
-        for rows in block_ranges(pc.binary_length(texts), _BLOCK_BYTES):
-            yield copy["encoder"].encode(texts[rows])
+    for block in text_blocks((pa.record_batch({"text": texts}) for texts in batches), _BLOCK_BYTES):
+        yield copy["encoder"].encode(block["text"])
 
 
 class BlockEncoder:
@@ -125,14 +129,18 @@ class BlockEncoder:
     def _ids_of(self, distinct: pa.Array) -> pa.ListArray:
         known, encodings = self._memory
         recurring = pc.index_in(known, distinct).fill_null(-1).to_numpy()
+        met = np.flatnonzero(recurring >= 0)
         places = np.full(len(distinct), -1)
-        places[recurring[recurring >= 0]] = np.flatnonzero(recurring >= 0)
-        new = distinct.filter(places < 0)
-        places[places < 0] = len(known) + np.arange(len(new))
-        encodings = pa.concat_arrays([encodings, self._encoded(new)])
-        if known.nbytes + encodings.nbytes < _REMEMBERED_BYTES:
-            self._memory = pa.concat_arrays([known, new]), encodings
-        return encodings.take(places)
+        places[recurring[met]] = np.arange(len(met))
+        unmet = np.flatnonzero(places < 0)
+        # In ascending order, the chunks that share a prefix also share a walk.
+        unmet = unmet[pc.sort_indices(distinct.take(unmet)).to_numpy()]
+        places[unmet] = len(met) + np.arange(len(unmet))
+        new = distinct.take(unmet)
+        walks = [self._encoded(new.slice(first, _CHUNKS_PER_WALK)) for first in range(0, len(new), _CHUNKS_PER_WALK)]
+        if sum(part.nbytes for part in (known, encodings, *walks)) < _REMEMBERED_BYTES:
+            self._memory = pa.concat_arrays([known, new]), pa.concat_arrays([encodings, *walks])
+        return pa.concat_arrays([encodings.take(met), *walks]).take(places)
 
     def _encoded(self, chunks: pa.Array) -> pa.ListArray:
         is_word = pc.match_substring_regex(chunks.cast(pa.large_string()), _ONE_LATIN_WORD)

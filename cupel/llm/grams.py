@@ -11,6 +11,8 @@ from functools import reduce
 
 import numpy as np
 
+from cupel.llm.memory import piecewise, release_memory
+
 CODE_BITS, HASH_BITS = 16, 40
 CODE_MASK = (1 << CODE_BITS) - 1
 # The second code stands before and after each text.
@@ -37,6 +39,10 @@ def keys_of(grams: np.ndarray) -> np.ndarray:
 
     So n-grams that are close in the order of their codes are mostly close in that of their keys.
     """
+    return piecewise(_keys_of, grams)
+
+
+def _keys_of(grams: np.ndarray) -> np.ndarray:
     codes, hashes = np.zeros(grams.shape[1], np.int64), np.zeros(grams.shape[1], np.uint64)
     for place, ids in enumerate(grams):
         codes |= (ids & CODE_MASK) << 63 - CODE_BITS * (place + 1)
@@ -44,6 +50,34 @@ def keys_of(grams: np.ndarray) -> np.ndarray:
     return codes ^ (hashes >> CODE_BITS + 1).view(np.int64)
 
 
+def numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct `keys` in ascending order, and each key's index among them. The indexes overwrite the keys."""
+    ascending, is_first = _sort(keys)
+    distinct, ranks = keys[is_first], is_first.astype(np.int64)
+    ranks[:1] = 0
+    keys[ascending] = np.cumsum(ranks, out=ranks)
+    return distinct, keys
+
+
+def _sort(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sort `keys` in place. Returns where each one stood, and whether it is the first of its value."""
+    ascending = np.argsort(keys)
+    keys[:] = keys[ascending]
+    is_first = np.ones(len(keys), bool)
+    is_first[1:] = keys[1:] != keys[:-1]
+    return ascending, is_first
+
+
+def sum_in_place(table: np.ndarray, order: int) -> np.ndarray:
+    """As `summed`, for one table, which is overwritten."""
+    ascending, is_first = _sort(keys_of(table[:order]))
+    firsts = np.flatnonzero(is_first)
+    for place, row in enumerate(table):
+        row[:] = row[ascending]
+        row[: len(firsts)] = row[firsts] if place < order else np.add.reduceat(row, firsts)
+    return table[:, : len(firsts)]
+
+
 def summed(tables: Iterable[np.ndarray], order: int) -> np.ndarray:
     """The distinct n-grams of one or more tables, by ascending key, with the sums of their numbers.
 
@@ -52,14 +86,12 @@ def summed(tables: Iterable[np.ndarray], order: int) -> np.ndarray:
     held, unmerged = [], 0
 
     def merge() -> np.ndarray:
+        # A large table does not fit the gaps that its parts leave behind.
+        release_memory()
         table = np.hstack(held)
         held.clear()
-        keys = keys_of(table[:order])
-        ascending = np.argsort(keys)
-        firsts = np.flatnonzero(np.diff(keys[ascending], prepend=-1))
-        for place, row in enumerate(table):
-            row[: len(firsts)] = row[ascending[firsts]] if place < order else np.add.reduceat(row[ascending], firsts)
-        return table[:, : len(firsts)]
+        release_memory()
+        return sum_in_place(table, order)
 
     for more in tables:
         if held and unmerged > max(_UNMERGED_GRAMS, held[0].shape[1]):
@@ -71,18 +103,31 @@ def summed(tables: Iterable[np.ndarray], order: int) -> np.ndarray:
 
 
 def to_columns(table: np.ndarray, order: int) -> list[np.ndarray]:
-    """A table in the form that packs best: ascending codes of contexts, codes of words, only the hashes, numbers."""
-    codes = reduce(lambda before, code: before << CODE_BITS | code, table[:order] & CODE_MASK)
-    ascending = np.argsort(codes)
-    codes, rows = codes[ascending], (row[ascending] for row in table)
-    hashes = [ids[is_hashed(ids)] >> CODE_BITS for _, ids in zip(range(order), rows)]
-    return [codes >> CODE_BITS, codes & CODE_MASK, np.concatenate(hashes), *rows]
+    """A table in the form that packs best: ascending codes of contexts, codes of words, only the hashes, numbers.
+
+    The columns overwrite the table.
+    """
+    ascending = np.argsort(piecewise(_codes_of, table[:order]))
+    for row in table:
+        row[:] = row[ascending]
+    del ascending
+    hashes = table[:order][np.stack([is_hashed(ids) for ids in table[:order]])]
+    hashes >>= CODE_BITS
+    table[0] = piecewise(_codes_of, table[: order - 1])
+    table[order - 1] &= CODE_MASK
+    return [table[0], table[order - 1], hashes, *table[order:]]
+
+
+def _codes_of(grams: np.ndarray) -> np.ndarray:
+    return reduce(lambda before, code: before << CODE_BITS | code, grams & CODE_MASK)
 
 
 def from_columns(columns: Sequence[np.ndarray], order: int) -> np.ndarray:
-    """The table of bigrams or trigrams behind `to_columns`."""
+    """The table of bigrams or trigrams behind `to_columns`. The columns are used up."""
     contexts, words, hashes, *numbers = columns
-    table = np.stack([contexts >> CODE_BITS, contexts & CODE_MASK, words][-order:] + numbers)
+    table = np.stack([contexts, contexts, words][-order:] + numbers)
     ids = table[:order]
-    ids[ids == HASHED] = hashes << CODE_BITS
+    ids[:-2] >>= CODE_BITS
+    ids[-2] &= CODE_MASK
+    ids[ids == HASHED] = np.left_shift(hashes, CODE_BITS, out=hashes)
     return table

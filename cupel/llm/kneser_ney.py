@@ -4,13 +4,14 @@ See Chen and Goodman, "An Empirical Study of Smoothing Techniques for Language M
 """
 
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from math import fsum
 
 import numpy as np
 
-from cupel.llm.grams import CODE_MASK, is_hashed, keys_of, summed
+from cupel.llm.grams import CODE_MASK, is_hashed, keys_of, numbered, sum_in_place, summed
+from cupel.llm.memory import release_memory
 
 _FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
 
@@ -30,7 +31,7 @@ def discounts_for(grams_by_count: Mapping[int, int]) -> tuple[float, ...]:
 
 def hashed_contexts(trigrams: np.ndarray) -> np.ndarray:
     """The distinct contexts that end in a hashed word. A word has one for each of its predecessors."""
-    return summed([trigrams[:2].compress(is_hashed(trigrams[0]), axis=1)], 2)
+    return sum_in_place(trigrams[:2, is_hashed(trigrams[0])], 2)
 
 
 @dataclass(frozen=True)
@@ -63,12 +64,14 @@ class Level:
     """The n-grams of one order, by ascending key, with their counts. It must hold all of each of its contexts."""
 
     def __init__(self, grams: np.ndarray, counts: np.ndarray, discounts: Sequence[float]):
-        self._contexts, context = np.unique(keys_of(grams[:-1]), return_inverse=True)
-        self.keys = keys_of(grams)
-        taken = np.take(discounts, counts, mode="clip")
+        self._contexts, context = numbered(keys_of(grams[:-1]))
         totals = np.bincount(context, counts)
-        self._own_share = (counts - taken) / totals[context]
+        taken = np.take(discounts, counts, mode="clip")
         self._passed_on = np.bincount(context, taken) / totals
+        self._own_share = np.subtract(counts, taken, out=taken)
+        self._own_share /= totals[context]
+        del context, totals
+        self.keys = keys_of(grams)
 
     def interpolate(self, grams: np.ndarray, lower: np.ndarray | float) -> np.ndarray:
         """The probability of each n-gram's last word, given its probability one order `lower`."""
@@ -77,17 +80,21 @@ class Level:
 
 
 class Shard:
-    """The counts of some contexts, from summed tables.
+    """The counts of some contexts, from streams of tables. Only one order is unpacked at a time.
 
     `trigrams` have their uses. `bigrams` have their distinct predecessors, and those of a hashed last word.
     """
 
-    def __init__(self, bigrams: np.ndarray, trigrams: np.ndarray, smoothing: Smoothing):
+    def __init__(self, bigrams: Iterable[np.ndarray], trigrams: Iterable[np.ndarray], smoothing: Smoothing):
         self._smoothing = smoothing
-        self._second = Level(bigrams[:2], bigrams[2], smoothing.discounts[1])
-        self._third = Level(trigrams[:3], trigrams[3], smoothing.discounts[2])
-        self._by_bigram = self._second.keys, bigrams[3].copy()
-        self._by_word = np.unique(keys_of(hashed_contexts(trigrams)[:1]), return_counts=True)
+        table = summed(trigrams, 3)
+        self._by_word = np.unique(keys_of(hashed_contexts(table)[:1]), return_counts=True)
+        self._third = Level(table[:3], table[3], smoothing.discounts[2])
+        del table
+        release_memory()
+        table = summed(bigrams, 2)
+        self._second = Level(table[:2], table[2], smoothing.discounts[1])
+        self._by_bigram = self._second.keys, table[3].copy()
 
     def costs(self, trigrams: np.ndarray) -> np.ndarray:
         """A term for each trigram. Over a whole text, the terms add up to its negative log-likelihood.

@@ -21,11 +21,14 @@ from pyspark.sql import functions as F
 from cupel.llm.blocks import binary_array, text_blocks
 from cupel.llm.components import connected_components
 from cupel.llm.joins import join_summary, with_ids, without_ids
-from cupel.llm.memory import limit_batches
+from cupel.llm.memory import BLOCK_BYTES, frugal, limit_batches
 from cupel.llm.sketches import HashedSets, band_keys, shingle_set
 from cupel.operators.dedup import first_per_key
 from cupel.session import materialize
 
+# Hashing the shingles of a block takes some twenty times its size.
+_SHINGLE_BLOCK_BYTES = BLOCK_BYTES // 4
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -77,8 +80,9 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 
 def _sketched(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    @frugal
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
+        for block in text_blocks(batches, _SHINGLE_BLOCK_BYTES):
             sets = HashedSets.of(block["text"], similarity.words)
             keys = band_keys(sets.sketches(similarity.bands * similarity.rows), similarity.bands)
             digests, rows = sets.digests().view(np.uint8), np.arange(len(block) + 1)
@@ -170,8 +174,9 @@ def _spans_groups() -> Column:
 
 
 def _hashed_sets(texts: DataFrame, words: int) -> DataFrame:
+    @frugal
     def hash_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
+        for block in text_blocks(batches, _SHINGLE_BLOCK_BYTES):
             sets = HashedSets.of(block["text"], words)
             shingles = pa.ListArray.from_arrays(sets.offsets, sets.hashes.view(np.int64))
             yield pa.record_batch({"doc_id": block["doc_id"], "group": block["group"], "shingles": shingles})
@@ -183,6 +188,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Da
     """The pairs (`doc_id`, `other_id`) whose full sets, of words and not of hashes, are similar enough."""
 
     @F.arrow_udf("boolean")
+    @frugal
     def are_similar(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         # The join leaves the pairs of one other text side by side.
         set_of = lru_cache(4)(partial(shingle_set, width=similarity.words))

@@ -22,7 +22,15 @@ from cupel.llm import grams
 from cupel.llm.blocks import WHITE_SPACE, hashes_of, mixed, offsets_of, split_words, text_blocks
 from cupel.llm.grams import CODE_BITS, CODE_MASK, FIRST_WORD, HASH_BITS, HASHED
 from cupel.llm.kneser_ney import Shard, Smoothing, hashed_contexts
-from cupel.llm.memory import BLOCK_BYTES, checkpoint_and_free, free_shuffle_files, limit_batches
+from cupel.llm.memory import (
+    BLOCK_BYTES,
+    checkpoint_and_free,
+    free_shuffle_files,
+    frugal,
+    limit_batches,
+    piecewise,
+    release_memory,
+)
 from cupel.llm.packets import Packet, by_shard, deliver, packets_in, partial_sums, per_shard, to_packets
 from cupel.session import materialize, shuffle_partitions
 
@@ -71,11 +79,11 @@ class Lexicon:
 
     def home_of(self, ids: np.ndarray) -> np.ndarray:
         """The first shard with contexts that end in each word."""
-        return self._shard(ids, ids >> CODE_BITS)
+        return piecewise(lambda some: self._shard(some, some >> CODE_BITS), ids)
 
     def shards_with(self, ids: np.ndarray) -> np.ndarray:
         """The number of shards with contexts that end in each word."""
-        return np.where(grams.is_hashed(ids), 1, self.spread[ids & CODE_MASK])
+        return piecewise(lambda some: np.where(grams.is_hashed(some), 1, self.spread[some & CODE_MASK]), ids)
 
     def shard_of(self, trigrams: np.ndarray) -> np.ndarray:
         deciding = np.where(grams.is_hashed(trigrams[0]), trigrams[0], trigrams[1])
@@ -154,6 +162,7 @@ def perplexities(docs: DataFrame, model: NgramModel, passes: int = PASSES) -> Da
 
 
 def _lexicon(texts: DataFrame, coded_words: int, words_per_shard: int) -> Lexicon:
+    @frugal
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
             words = split_words(block["text"], _SEPARATORS)
@@ -175,7 +184,7 @@ def _trigram_counts(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
     def count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Packet]:
         for block in text_blocks(batches, _TRIGRAM_BLOCK_BYTES):
             trigrams, owners = lexicon.trigrams(block["text"])
-            counted = grams.summed([np.vstack([trigrams, np.ones_like(owners)])], 3)
+            counted = grams.sum_in_place(np.vstack([trigrams, np.ones_like(owners)]), 3)
             yield from _dealt(counted, lexicon.shard_of(counted), _TRIGRAMS)
 
     def add_up(shard: int, packets: Iterator[Packet]) -> Iterator[Packet]:
@@ -190,21 +199,35 @@ def _continuation_counts(trigrams: DataFrame, lexicon: Lexicon) -> DataFrame:
     Each shard of a spread word gets all its bigrams.
     """
 
+    # Both overwrite the table of trigrams that they get.
+    def endings(table: np.ndarray) -> np.ndarray:
+        last, before_last = hashed_contexts(table)
+        table = table[:, : len(last)]
+        table[0], table[1], table[2] = before_last, last, 0
+        word = grams.numbered(last)[1]
+        table[3] = np.bincount(word)[word]
+        return table
+
+    def continuations(table: np.ndarray) -> np.ndarray:
+        table[1] = table[2]
+        table[2], table[3] = 1, 0
+        return grams.sum_in_place(table, 2)
+
+    def sent_home(bigrams: np.ndarray) -> Iterator[Packet]:
+        return _dealt(bigrams, lexicon.home_of(bigrams[0]), _BIGRAMS)
+
     def count_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[Packet]:
-        for table in map(_table, packets_in(batches)):
-            last, before_last = hashed_contexts(table)
-            _, word, predecessors = np.unique(last, return_inverse=True, return_counts=True)
-            endings = np.stack([before_last, last, np.zeros_like(last), predecessors[word]])
-            yield from _dealt(endings, lexicon.home_of(before_last), _BIGRAMS)
-            counted = grams.summed([np.vstack([table[:3:2], np.ones_like(table[0]), np.zeros_like(table[0])])], 2)
-            yield from _dealt(counted, lexicon.home_of(counted[0]), _BIGRAMS)
+        for packet in packets_in(batches):
+            for bigrams_of in (endings, continuations):
+                yield from sent_home(bigrams_of(_table(packet)))
+                release_memory()
 
     def add_up(shard: int, packets: Iterator[Packet]) -> Iterator[Packet]:
         table = grams.summed(map(_table, packets), 2)
         holders = lexicon.shards_with(table[0])
-        yield _packet(shard, _BIGRAMS, table)
         for further in range(1, holders.max()):
-            yield _packet(shard + further, _SHARED_BIGRAMS, table.compress(holders > further, axis=1))
+            yield _packet(shard + further, _SHARED_BIGRAMS, _picked(table, np.flatnonzero(holders > further)))
+        yield _packet(shard, _BIGRAMS, table)
 
     return per_shard(to_packets(trigrams, count_shards), lexicon.shards, add_up)
 
@@ -212,17 +235,23 @@ def _continuation_counts(trigrams: DataFrame, lexicon: Lexicon) -> DataFrame:
 def _smoothing(counts: DataFrame, codes: int) -> Smoothing:
     """Tally the predecessors of each code (order 0), and how many hashed words, bigrams and trigrams have a count."""
 
+    def tallies_of(packet: Packet) -> Iterator[pa.RecordBatch]:
+        table, order = _table(packet), _order(packet.kind)
+        by_order = {}
+        if order == 3:
+            by_order[1] = np.unique(hashed_contexts(table)[0], return_counts=True)[1]
+        else:
+            by_order[0] = table[1][~grams.is_hashed(table[1])]
+        by_order[order] = table[order][table[order] <= 4]
+        for order, values in by_order.items():
+            distinct, times = np.unique(values, return_counts=True)
+            yield pa.record_batch({"order": np.full(len(distinct), order), "value": distinct, "times": times})
+
+    @frugal
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for packet in packets_in(batches):
-            table, order = _table(packet), _order(packet.kind)
-            by_order = {order: table[order][table[order] <= 4]}
-            if order == 3:
-                by_order[1] = np.unique(hashed_contexts(table)[0], return_counts=True)[1]
-            else:
-                by_order[0] = table[1][~grams.is_hashed(table[1])]
-            for order, values in by_order.items():
-                distinct, times = np.unique(values, return_counts=True)
-                yield pa.record_batch({"order": np.full(len(distinct), order), "value": distinct, "times": times})
+            yield from tallies_of(packet)
+            release_memory()
 
     partial = counts.where(F.col("kind") != _SHARED_BIGRAMS).mapInArrow(tally, "order long, value long, times long")
     tallies: list[dict[int, int]] = [{}, {}, {}, {}]
@@ -234,6 +263,7 @@ def _smoothing(counts: DataFrame, codes: int) -> Smoothing:
 def _lanes(docs: DataFrame, lexicon: Lexicon) -> np.ndarray:
     """How many tasks answer for each shard, so that a context that is hot in `docs` does not hold one task up."""
 
+    @frugal
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, _TRIGRAM_BLOCK_BYTES):
             shards, load = np.unique(lexicon.shard_of(lexicon.trigrams(block["text"])[0]), return_counts=True)
@@ -299,7 +329,8 @@ def _answerer(smoothing: Smoothing, collectors: int) -> Callable[[int, Iterator[
             if kind != _QUESTIONS:
                 counts.extend(of_kind)
                 continue
-            shard = Shard(grams.summed(of_order(counts, 2), 2), grams.summed(of_order(counts, 3), 3), smoothing)
+            shard = Shard(of_order(counts, 2), of_order(counts, 3), smoothing)
+            counts.clear()
             for ids, costs, trigrams in partial_sums(costs_of(question, shard) for question in of_kind):
                 for collector, own in by_shard(_route(ids) % collectors):
                     yield Packet.of(collector, _ANSWERS, ids[own], costs[own], trigrams[own])
@@ -308,6 +339,7 @@ def _answerer(smoothing: Smoothing, collectors: int) -> Callable[[int, Iterator[
 
 
 def _summed_answers(answers: DataFrame, collectors: int) -> DataFrame:
+    @frugal
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for sums in partial_sums(packet.columns() for packet in packets_in(batches)):
             yield pa.record_batch(sums, names=["doc_id", "cost", "trigrams"])
@@ -328,4 +360,12 @@ def _table(packet: Packet) -> np.ndarray:
 
 
 def _dealt(table: np.ndarray, shards: np.ndarray, kind: int) -> Iterator[Packet]:
-    return (_packet(shard, kind, table.take(own, axis=1)) for shard, own in by_shard(shards))
+    return (_packet(shard, kind, _picked(table, own)) for shard, own in by_shard(shards))
+
+
+def _picked(table: np.ndarray, indexes: np.ndarray) -> np.ndarray:
+    """Some n-grams of a table. Taken row by row, since NumPy would first copy all of a table that is a slice."""
+    picked = np.empty((len(table), len(indexes)), np.int64)
+    for place, row in enumerate(table):
+        picked[place] = row[indexes]
+    return picked

@@ -14,6 +14,8 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
+from cupel.llm.memory import frugal
+
 _SCHEMA = pa.schema({"shard": pa.int32(), "kind": pa.int32(), "payload": pa.binary()})
 _SPARK_SCHEMA = "shard int, kind int, payload binary"
 _PACKETS_PER_BATCH = 64
@@ -33,7 +35,7 @@ class Packet(NamedTuple):
 
         Each column is cut into planes of its first, second, ... bytes, which compress well one by one.
         """
-        arrays = [np.asarray(values, "<i8").view("<u8") for values in (np.diff(keys, prepend=0), *columns)]
+        arrays = [np.ascontiguousarray(values, "<i8").view("<u8") for values in (np.diff(keys, prepend=0), *columns)]
         shapes = [((int(values.max(initial=0)).bit_length() + 7) // 8, len(values)) for values in arrays]
         stream = zstandard.ZstdCompressor(level=1).compressobj(size=sum(width * size for width, size in shapes))
         parts = [bytes([len(arrays)]), np.array(shapes, "<u4").tobytes()]
@@ -52,12 +54,13 @@ class Packet(NamedTuple):
             values[:, :width] = planes[: width * size].reshape(width, size).T
             arrays.append(values.view("<i8").ravel())
             planes = planes[width * size :]
-        return [np.cumsum(arrays[0]), *arrays[1:]]
+        return [np.cumsum(arrays[0], out=arrays[0]), *arrays[1:]]
 
 
 def to_packets(rows: DataFrame, make: Callable[[Iterator[pa.RecordBatch]], Iterable[Packet]]) -> DataFrame:
     """The packets that `make` yields for each partition of `rows`."""
 
+    @frugal
     def as_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packets = iter(make(batches))
         while some := list(islice(packets, _PACKETS_PER_BATCH)):
@@ -90,8 +93,9 @@ def per_shard(packets: DataFrame, shards: int, work: Callable[[int, Iterator[Pac
 def by_shard(shards: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each number in `shards` with the ascending indexes at which it stands."""
     order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
-    firsts = np.flatnonzero(np.diff(shards[order], prepend=-1))
-    return zip(shards[order[firsts]].tolist(), np.split(order, firsts[1:]))
+    sizes = np.bincount(shards)
+    numbers = np.flatnonzero(sizes)
+    return zip(numbers.tolist(), np.split(order, np.cumsum(sizes[numbers])))
 
 
 def partial_sums(tables: Iterable[Sequence[np.ndarray]], max_keys: int = _UNMERGED_KEYS) -> Iterator[list[np.ndarray]]:

@@ -1,8 +1,18 @@
+import os
+import re
+import tracemalloc
+from pathlib import Path
+
+import numpy as np
 import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 
+from cupel.llm import grams, ngram_model
+from cupel.llm.blocks import text_blocks
+from cupel.llm.kneser_ney import Smoothing
 from cupel.llm.memory import BATCH_BYTES, BLOCK_BYTES, block_ranges, checkpoint_and_free, limit_batches
+from cupel.llm.packets import Packet, to_packets
 from tests.compare import values_of
 
 
@@ -23,6 +33,67 @@ def test_python_gets_long_texts_a_block_at_a_time(spark):
     assert max(values_of(texts.mapInArrow(batch_sizes, "bytes long"), "bytes")) < BLOCK_BYTES + 200_000
 
 
+def test_texts_travel_in_batches_far_smaller_than_the_blocks_that_they_form(spark):
+    def sizes(batches):
+        batches = list(batches)
+        yield pa.record_batch({"bytes": [max(b.nbytes for b in batches)], "blocks": [len([*text_blocks(batches)])]})
+
+    session = spark.newSession()
+    limit_batches(session)
+    texts = session.range(1000, numPartitions=1).selectExpr("repeat('a', 10000) AS text")
+    found = texts.mapInArrow(sizes, "bytes long, blocks long").first()
+    assert found.bytes < BLOCK_BYTES // 8 and found.blocks == 3
+
+
+@given(st.lists(st.lists(st.one_of(st.none(), st.text("aé", max_size=15)))))
+def test_blocks_do_not_depend_on_how_the_texts_came(groups):
+    def blocks_of(groups):
+        batches = (pa.record_batch({"text": pa.array(texts, pa.string())}) for texts in groups)
+        return [block["text"].to_pylist() for block in text_blocks(batches, budget=10)]
+
+    blocks, texts = blocks_of(groups), [text for texts in groups for text in texts]
+    assert blocks == blocks_of([texts])
+    assert [text for block in blocks for text in block] == texts
+    assert all(0 < len(block) <= 10 and len("".join(filter(None, block[:-1])).encode()) < 10 for block in blocks)
+
+
+def test_a_task_leaves_no_freed_memory_to_the_next(spark):
+    def resident_kb(process):
+        return int(re.search(r"RssAnon:\s+(\d+)", Path(f"/proc/{process}/status").read_text())[1])
+
+    def make(batches):
+        list(batches)
+        # Memory that lies between two arrays still in use is not given back by itself.
+        arrays = [np.ones(8000) for _ in range(3200)]
+        survivors.value.extend(arrays[::100])
+        yield Packet(os.getpid(), resident_kb("self"), b"")
+
+    survivors = spark.sparkContext.broadcast([])
+    [(process, at_peak, _)] = to_packets(spark.range(1, numPartitions=1), make).collect()
+    assert resident_kb(process) < at_peak - 100_000
+
+
+def test_loading_a_shard_of_rare_words_takes_about_a_hundred_bytes_a_word():
+    words = 400_000
+    ids = np.random.default_rng(0).integers(1, 2**grams.HASH_BITS, (3, words)) << grams.CODE_BITS
+    ids[0], ones = ids[0, np.arange(words) // 2], np.ones(words, np.int64)
+    question = grams.to_columns(np.vstack([ids[:, :1], [0]]), 3)
+    packets = [
+        ngram_model._packet(0, ngram_model._BIGRAMS, np.vstack([ids[::2], ones, ones])),
+        ngram_model._packet(0, ngram_model._TRIGRAMS, np.vstack([ids, ones])),
+        Packet.of(0, ngram_model._QUESTIONS, *question, np.array([7])),
+    ]
+    answer = ngram_model._answerer(Smoothing.of(np.zeros(2, int), [{1: words}] * 3), collectors=1)
+    tracemalloc.start()
+    try:
+        [answers] = answer(0, iter(packets))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert answers.columns()[0].tolist() == [7]
+    assert peak / words < 130
+
+
 def test_a_session_keeps_its_own_limit(spark):
     session = spark.newSession()
     session.conf.set(BATCH_BYTES, "32m")
